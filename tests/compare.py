@@ -25,15 +25,20 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """``actual`` has the columns and rows that DuckDB gives for ``sql`` on the folder's tables."""
+def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows that DuckDB gives for ``sql`` on the folder's tables."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for table in Path(data_dir).glob("*.parquet"):
             database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = database.sql(sql)
-        assert actual.columns == result.columns
-        assert_rows(actual, result.fetchall())
+        return result.columns, result.fetchall()
+
+
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+    columns, rows = run_sql(sql, data_dir)
+    assert actual.columns == columns
+    assert_rows(actual, rows)
 
 
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
