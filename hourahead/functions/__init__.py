@@ -1 +1,4 @@
-"""Column expressions: missing values, time, scaling, errors and line formats."""
+"""Column expressions: missing values, time, scaling, errors and line formats.
+
+Arguments of type ``str`` are column names or Spark SQL expressions.
+"""

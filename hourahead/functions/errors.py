@@ -2,73 +2,49 @@
 
 Three measures go by "percentage error" and are kept apart by name: ``ape`` is one forecast's
 error as a fraction, ``mape_pct`` the mean of those in percent, and ``nmae_pct`` the mean error
-as a percentage of the mean actual. Every function returns a column under its own name.
+as a percentage of the mean actual. A measure is null where it would divide by zero.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from hourahead.functions.values import percent, varies
+from hourahead.functions.values import named
 from hourahead.settings import EXPECTED_RANGE, NEAR_ZERO
 
+_ERROR = "(actual - yhat)"
+_APE = f"if(abs(actual) > {NEAR_ZERO}D, abs{_ERROR} / abs(actual), null)"
+_MAE = f"avg(abs{_ERROR})"
+_MSE = f"avg({_ERROR} * {_ERROR})"
 
-def signed_error(forecast: str = "yhat") -> Column:
-    return (F.col("actual") - F.col(forecast)).alias("signed_error")
+_PER_ROW = {
+    "signed_error": _ERROR,
+    "abs_error": f"abs{_ERROR}",
+    "ape": _APE,
+    "accuracy_pct": f"100 - try_divide(100 * abs{_ERROR}, actual)",
+}
+_PER_GROUP = {
+    "n": f"count{_ERROR}",
+    "mae": _MAE,
+    "mse": _MSE,
+    "rmse": f"sqrt({_MSE})",
+    "mean_actual": "avg(actual)",
+    "mape_pct": f"100 * avg({_APE})",
+    "nmae_pct": f"try_divide(100 * {_MAE}, avg(actual))",
+    "r2": f"if(min(actual) < max(actual), 1 - try_divide({_MSE}, var_pop(actual)), null)",
+}
 
 
-def abs_error(forecast: str = "yhat") -> Column:
-    return F.abs(signed_error(forecast)).alias("abs_error")
+def row_errors(*names: str) -> list[Column]:
+    """Any of signed_error, abs_error, ape and accuracy_pct, which isn't clipped."""
+    return named(**{name: _PER_ROW[name] for name in names})
 
 
-def ape() -> Column:
-    """Null where the actual is too close to zero to divide by."""
-    size = F.abs("actual")
-    return F.when(size > NEAR_ZERO, abs_error() / size).alias("ape")
+def group_errors(*names: str) -> list[Column]:
+    """Any of the aggregates n, mae, mse, rmse, mean_actual, mape_pct, nmae_pct and r2."""
+    return named(**{name: _PER_GROUP[name] for name in names})
 
 
-def accuracy_pct() -> Column:
-    """100 minus the error in percent of the signed actual; not clipped."""
-    return (100 - percent(abs_error(), "actual")).alias("accuracy_pct")
-
-
-def expected_range(share: float = EXPECTED_RANGE) -> tuple[Column, Column]:
+def expected_range(share: float = EXPECTED_RANGE) -> list[Column]:
     """The forecast minus and plus a fixed share of it; not a confidence interval."""
-    yhat = F.col("yhat")
-    return (yhat - yhat * share).alias("lower_bound"), (yhat + yhat * share).alias("upper_bound")
-
-
-def n_pairs() -> Column:
-    """The number of rows that have both a forecast and an actual."""
-    return F.count(signed_error()).alias("n")
-
-
-def mae(forecast: str = "yhat") -> Column:
-    return F.avg(abs_error(forecast)).alias("mae")
-
-
-def mse() -> Column:
-    error = signed_error()
-    return F.avg(error * error).alias("mse")
-
-
-def rmse() -> Column:
-    return F.sqrt(mse()).alias("rmse")
-
-
-def mean_actual() -> Column:
-    return F.avg("actual").alias("mean_actual")
-
-
-def mape_pct() -> Column:
-    return (F.avg(ape()) * 100).alias("mape_pct")
-
-
-def nmae_pct() -> Column:
-    return percent(mae(), mean_actual()).alias("nmae_pct")
-
-
-def r2() -> Column:
-    """Null when all actuals are equal."""
-    return F.when(varies("actual"), 1 - F.try_divide(mse(), F.var_pop("actual"))).alias("r2")
+    return named(lower_bound=f"yhat - yhat * {share}D", upper_bound=f"yhat + yhat * {share}D")

@@ -5,86 +5,82 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hourahead.functions.times import DAY, HOUR, MINUTE
-from hourahead.functions.values import ColumnOrName, finite_or_null
+from hourahead.functions.times import DAY, HOUR, MARKET_OFFSET, MINUTE
+from hourahead.functions.values import finite_or_null
 from hourahead.settings import MARKET_UTC_OFFSET_HOURS
 
 # Field formats of market exports: 05.03.2025, 14:00 and 27.310,58.
-_EXPORT_DATE = r"\A\d\d\.\d\d\.(?!0000)\d{4}\z"
-_EXPORT_TIME = r"\A([01]\d|2[0-3]):[0-5]\d\z"
-_EXPORT_AMOUNT = r"\A-?(\d++|\d{1,3}(\.\d{3})++)(,\d\d?)?\z"
+_EXPORT_DATE = r"\d\d\.\d\d\.(?!0000)\d{4}"
+_EXPORT_TIME = r"([01]\d|2[0-3]):[0-5]\d"
+_EXPORT_AMOUNT = r"-?(\d++|\d{1,3}(\.\d{3})++)(,\d\d?)?"
 
 # Time format of the archive: 2025-03-05T14:00:00, then Z, an offset, or nothing for market time.
-_ARCHIVE_TIME = (
-    r"\A(?!0000)\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]\d\d:[0-5]\d)?\z"
-)
+_ARCHIVE_TIME = r"(?!0000)\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]\d\d:[0-5]\d)?"
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', 'corrupt')"
+)
 
 
-def json_object(text: ColumnOrName, schema: str) -> Column:
+def json_object(text: str, schema: str) -> Column:
     """A struct of the fields in ``schema``, or null unless ``text`` is exactly one JSON object.
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed as the first
     item of a list whose second item, a seal made from the text's hash, has to come right after
     it. Declare fields as ``variant`` to accept any JSON type in them.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    parsed = F.from_json(
-        sealed, f"items array<struct<{schema}, _seal string>>, corrupt string", _STRICT_JSON
-    )
-    intact = F.filter(
-        F.array(parsed),
-        lambda doc: doc["corrupt"].isNull() & (F.get(doc["items"], 1)["_seal"] == seal),
-    )
-    return F.get(F.get(intact, 0)["items"], 0)
-
-
-def json_string(value: Column) -> Column:
+    seal = f"string(xxhash64({text}))"
+    sealed = f"""concat('{{"items":[', {text}, ',{{"_seal":"', {seal}, '"}}]}}')"""
+    layout = f"items array<struct<{schema}, _seal string>>, corrupt string"
+    parsed = f"from_json({sealed}, '{layout}', {_STRICT_JSON})"
+    is_intact = f"doc.corrupt is null and get(doc.items, 1)._seal = {seal}"
+    return F.expr(f"transform(array({parsed}), doc -> if({is_intact}, doc.items[0], null))[0]")
+
+
+def json_string(value: str) -> Column:
     """The variant's text if it is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.expr(f"if(schema_of_variant({value}) = 'STRING', try_cast({value} as string), null)")
 
 
-def json_integer(value: Column) -> Column:
+def json_integer(value: str) -> Column:
     """The variant's value if it is a JSON integer that fits 32 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+    return F.expr(f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} as int), null)")
 
 
-def json_number(value: Column) -> Column:
+def json_number(value: str) -> Column:
     """The variant's value if it is a finite JSON number; quoted digits and booleans aren't."""
-    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(is_number, finite_or_null(value.try_cast("double")))
+    is_number = F.expr(f"schema_of_variant({value}) not in ('STRING', 'BOOLEAN')")
+    return F.when(is_number, finite_or_null(f"try_cast({value} as double)"))
 
 
-def archive_instant(text: Column) -> Column:
+def archive_instant(text: str) -> Column:
     """The instant that an archive record's time names."""
-    has_no_zone = F.length(text) == len("yyyy-MM-ddTHH:mm:ss")
-    zone = F.when(has_no_zone, f"{MARKET_UTC_OFFSET_HOURS:+03d}:00").otherwise("")
-    return F.when(text.rlike(_ARCHIVE_TIME), F.concat(text, zone).try_cast("timestamp_ltz"))
+    has_no_zone = f"length({text}) = length('yyyy-MM-ddTHH:mm:ss')"
+    zone = f"if({has_no_zone}, '{MARKET_UTC_OFFSET_HOURS:+03d}:00', '')"
+    return _if_matches(text, _ARCHIVE_TIME, f"try_cast({text} || {zone} as timestamp_ltz)")
 
 
-def export_date(text: Column) -> Column:
-    iso = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    return F.when(text.rlike(_EXPORT_DATE), iso.try_cast("date"))
+def export_date(text: str) -> Column:
+    iso = f"concat_ws('-', substr({text}, 7, 4), substr({text}, 4, 2), substr({text}, 1, 2))"
+    return _if_matches(text, _EXPORT_DATE, f"try_cast({iso} as date)")
 
 
-def export_time(text: Column) -> Column:
+def export_time(text: str) -> Column:
     """The time of day in microseconds."""
-    hours, minutes = (text.substr(start, 2).try_cast("bigint") for start in (1, 4))
-    return F.when(text.rlike(_EXPORT_TIME), hours * HOUR + minutes * MINUTE)
+    hours, minutes = (f"try_cast(substr({text}, {start}, 2) as bigint)" for start in (1, 4))
+    return _if_matches(text, _EXPORT_TIME, f"{hours} * {HOUR} + {minutes} * {MINUTE}")
 
 
-def export_amount(text: Column) -> Column:
+def export_amount(text: str) -> Column:
     """The value of an amount with dots between thousands and a decimal comma."""
-    return F.when(text.rlike(_EXPORT_AMOUNT), F.translate(text, ",.", ".").try_cast("double"))
+    return _if_matches(text, _EXPORT_AMOUNT, f"try_cast(translate({text}, ',.', '.') as double)")
 
 
-def market_instant(date: ColumnOrName, time_of_day: Column) -> Column:
+def market_instant(date: str, time_of_day: str) -> Column:
     """The instant of a date and a time of day in market time."""
-    local = F.unix_date(date) * DAY + time_of_day
-    return F.timestamp_micros(local - MARKET_UTC_OFFSET_HOURS * HOUR)
+    return F.expr(f"timestamp_micros(unix_date({date}) * {DAY} + {time_of_day} - {MARKET_OFFSET})")
+
+
+def _if_matches(text: str, pattern: str, value: str) -> Column:
+    return F.expr(rf"if({text} rlike r'\A{pattern}\z', {value}, null)")

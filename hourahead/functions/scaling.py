@@ -5,23 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hourahead.functions.values import ColumnOrName, as_column
+from hourahead.settings import WINDOW
+
+# A constant series has the range 1, and therefore scales to 0.
+_RANGE = "if(data_max = data_min, 1D, data_max - data_min)"
 
 
 def data_range() -> Column:
-    """The scaler's width; 1 for a constant series, which therefore scales to 0."""
-    return F.expr("if(data_max = data_min, 1D, data_max - data_min)")
+    return F.expr(f"{_RANGE} as data_range")
 
 
-def scale(value: ColumnOrName) -> Column:
+def scale(value: str) -> Column:
     """MWh to model units. Values outside the fitted range aren't clipped."""
-    return (as_column(value) - F.col("data_min")) / data_range()
+    return F.expr(_scaled(value))
 
 
-def scale_all(values: ColumnOrName) -> Column:
-    return F.transform(values, scale)
+def scale_window(size: int = WINDOW) -> Column:
+    """``window`` in model units. Spelt out by entry, as ``transform`` gets no generated code."""
+    entries = ", ".join(_scaled(f"window[{place}]") for place in range(size))
+    return F.expr(f"array({entries}) as features")
 
 
-def unscale(value: ColumnOrName) -> Column:
+def unscale(value: Column) -> Column:
     """Model units to MWh."""
-    return as_column(value) * data_range() + F.col("data_min")
+    return value * F.expr(_RANGE) + F.expr("data_min")
+
+
+def _scaled(value: str) -> str:
+    return f"({value} - data_min) / {_RANGE}"

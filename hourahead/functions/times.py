@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hourahead.functions.values import ColumnOrName
 from hourahead.settings import MARKET_UTC_OFFSET_HOURS
 
 # Durations in microseconds, the resolution of Spark's timestamps.
@@ -14,39 +13,40 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
+MARKET_OFFSET = MARKET_UTC_OFFSET_HOURS * HOUR
 
 
-def shifted(ts: ColumnOrName, duration: Column | int) -> Column:
-    return F.timestamp_micros(F.unix_micros(ts) + duration)
+def plus_hours(ts: str, hours: str | int) -> Column:
+    return F.expr(f"timestamp_micros(unix_micros({ts}) + ({hours}) * {HOUR})")
 
 
-def elapsed(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return F.unix_micros(end) - F.unix_micros(start)
+def elapsed(start: str, end: str) -> Column:
+    return F.expr(f"unix_micros({end}) - unix_micros({start})")
 
 
-def period_no(ts: ColumnOrName, duration: int) -> Column:
+def period_no(ts: str, duration: int) -> Column:
     """The number of whole periods of ``duration`` from the Unix epoch to ``ts``."""
-    return F.floor(F.unix_seconds(ts) / (duration / SECOND))
+    return F.expr(_periods(ts, duration))
 
 
-def hour_start(ts: ColumnOrName = "ts") -> Column:
-    return F.timestamp_micros(period_no(ts, HOUR) * HOUR).alias("hour_start")
+def hour_start(ts: str = "ts") -> Column:
+    return F.expr(f"timestamp_micros({_periods(ts, HOUR)} * {HOUR}) as hour_start")
 
 
-def week_start(ts: ColumnOrName = "ts") -> Column:
+def week_start(ts: str = "ts") -> Column:
     """The Monday of the UTC week."""
-    return F.trunc(_utc_date(ts), "week").alias("week_start")
+    return F.expr(f"trunc(date_from_unix_date({_periods(ts, DAY)}), 'week') as week_start")
 
 
-def local_date(ts: ColumnOrName = "ts") -> Column:
+def local_date(ts: str = "ts") -> Column:
     """The date in market time."""
-    return _utc_date(shifted(ts, MARKET_UTC_OFFSET_HOURS * HOUR)).alias("local_date")
+    return F.expr(f"date_from_unix_date({_periods(ts, DAY, MARKET_OFFSET)}) as local_date")
 
 
-def local_hour(ts: ColumnOrName = "ts") -> Column:
+def local_hour(ts: str = "ts") -> Column:
     """The hour of the day in market time, 0 to 23."""
-    return F.pmod(period_no(ts, HOUR) + MARKET_UTC_OFFSET_HOURS, 24).cast("int")
+    return F.expr(f"int(pmod({_periods(ts, HOUR, MARKET_OFFSET)}, 24)) as local_hour")
 
 
-def _utc_date(ts: ColumnOrName) -> Column:
-    return F.date_from_unix_date(period_no(ts, DAY).cast("int"))
+def _periods(ts: str, duration: int, offset: int = 0) -> str:
+    return f"floor((unix_seconds({ts}) + {offset // SECOND}) / {duration // SECOND})"

@@ -2,40 +2,32 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
-
 
-def as_column(value: ColumnOrName) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def named(**expressions: str) -> list[Column]:
+    """Spark SQL expressions as columns with the given names."""
+    return [F.expr(f"{sql} as {name}") for name, sql in expressions.items()]
 
 
-def is_finite(value: ColumnOrName) -> Column:
+def is_finite(value: str) -> Column:
     """True or false, never null. Spark orders NaN above infinity, so one test excludes both."""
-    return F.isnotnull(value) & (F.abs(value) < math.inf)
+    return F.expr(f"{value} is not null and abs({value}) < double('inf')")
 
 
-def finite_or_null(value: ColumnOrName) -> Column:
-    return F.when(F.abs(value) < math.inf, as_column(value))
+def finite_or_null(value: str) -> Column:
+    return F.expr(f"if(abs({value}) < double('inf'), {value}, null)")
 
 
-def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+def percent(part: str, whole: str) -> Column:
     """``part`` as a percentage of ``whole``; null if ``whole`` is 0."""
-    return F.try_divide(as_column(part) * 100.0, whole)
+    return F.expr(f"try_divide(100D * ({part}), {whole})")
 
 
-def gain_pct(old: ColumnOrName, new: ColumnOrName) -> Column:
+def gain_pct(old: str, new: str) -> Column:
     """By how many percent an error fell from ``old`` to ``new``; negative if it rose."""
-    return percent(as_column(old) - as_column(new), old)
-
-
-def varies(value: ColumnOrName) -> Column:
-    """Aggregate: whether a group's values differ. A variance can't tell, being inexact."""
-    return F.min(value) < F.max(value)
+    return percent(f"{old} - {new}", old)
 
 
 def evaluated_once(value: Column) -> Column:

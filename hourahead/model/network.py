@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 
-# Windows per matrix product: few enough for the gate activations to stay in the CPU cache.
-_CHUNK = 64
+# Units times windows in one matrix product: few enough for the gates to stay in the CPU cache.
+_CHUNK_CELLS = 4_800
+
+
+def aligned(shape: tuple[int, ...], dtype: np.dtype = np.float64) -> np.ndarray:
+    """An uninitialised array that starts on a cache line, which makes vector loads faster."""
+    size = math.prod(shape) * np.dtype(dtype).itemsize
+    memory = np.empty(size + 64, np.uint8)
+    start = -memory.ctypes.data % 64
+    return memory[start : start + size].view(dtype).reshape(shape)
 
 
 @dataclass(frozen=True)
@@ -69,30 +78,31 @@ class Network:
 
     def predict(self, windows: np.ndarray) -> np.ndarray:
         """One double-precision output per row of ``windows``, each from a zero state."""
-        # With these factors 1 + exp(z) is 1 / sigmoid for i, f and o, and 2 / (1 + tanh) for g.
-        factors = np.repeat([-1.0, -1.0, -2.0, -1.0], self.hidden)[:, None]
-        layers = [factors * layer for layer in self.layers]
+        # With these factors, 1 + 2**z is 1 / sigmoid for i, f and o, and 2 / (1 + tanh) for g.
+        factors = np.array([-1, -1, -2, -1]).reshape(4, 1, 1) / math.log(2)
+        layers = [factors * layer.reshape(4, self.hidden, -1) for layer in self.layers]
+        chunk = 8 * max(_CHUNK_CELLS // (8 * self.hidden), 1)
         outputs = np.empty(len(windows))
         with np.errstate(over="ignore"):
-            for start in range(0, len(windows), _CHUNK):
-                top = self._last_state(layers, windows[start : start + _CHUNK])
-                outputs[start : start + _CHUNK] = self.head[:-1] @ top + self.head[-1]
+            for start in range(0, len(windows), chunk):
+                top = self._last_state(layers, windows[start : start + chunk])
+                outputs[start : start + chunk] = self.head[:-1] @ top + self.head[-1]
         return outputs
 
     def _last_state(self, layers: list[np.ndarray], windows: np.ndarray) -> np.ndarray:
         hidden, size = self.hidden, len(windows)
-        feeds = [np.zeros((layer.shape[1], size)) for layer in layers]
-        for feed in feeds:
-            feed[-2:] = 1
-        cells = np.zeros((len(layers), hidden, size))
-        gates = np.empty((4 * hidden, size))
-        i, f, g, o = gates.reshape(4, hidden, size)
+        feeds = [aligned((layer.shape[-1], size)) for layer in layers]
+        cells = aligned((len(layers), hidden, size))
+        for feed, cell in zip(feeds, cells):
+            feed[:-2], feed[-2:], cell[:] = 0, 1, 0
+        i, f, g, o = gates = aligned((4, hidden, size))
         for signal in windows.T:
             for layer, feed, cell in zip(layers, feeds, cells):
                 feed[: -hidden - 2] = signal
-                np.exp(np.matmul(layer, feed, out=gates), out=gates)
+                np.exp2(np.matmul(layer, feed, out=gates), out=gates)
                 gates += 1
+                np.subtract(np.divide(2, g, out=g), 1, out=g)
                 cell /= f
-                cell += (2 / g - 1) / i
-                signal = np.divide(np.tanh(cell), o, out=feed[-hidden - 2 : -2])
+                cell += np.divide(g, i, out=g)
+                signal = np.divide(np.tanh(cell, out=g), o, out=feed[-hidden - 2 : -2])
         return signal

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourahead.functions.scaling import scale_all, unscale
-from hourahead.functions.times import HOUR, shifted
+from hourahead.functions.scaling import scale_window, unscale
+from hourahead.functions.times import plus_hours
 from hourahead.model.network import Network
 from hourahead.operators.inference import (
     Forecaster,
@@ -14,30 +14,27 @@ from hourahead.operators.inference import (
     own_network_outputs,
     rollout,
 )
-from hourahead.operators.ordering import (
-    SERIES_BLOCK,
-    block_order,
-    join_blocks,
-    look_back,
-    per_block,
-    preceding,
-)
+from hourahead.operators.ordering import SERIES_BLOCK, join_blocks, look_back, per_block, preceding
 from hourahead.operators.profiling import resample_hourly
 from hourahead.operators.scalers import SCALER
-from hourahead.operators.windows import around, as_actuals, target_windows
-from hourahead.session import model_partitions
+from hourahead.operators.windows import as_actuals, known_actuals, target_windows
+from hourahead.session import task_count
 from hourahead.settings import WINDOW
 
 
 def forecast_of(forecaster: Forecaster) -> Column:
     """``yhat`` for rows that have a complete ``window`` and their scaler."""
-    return unscale(forecaster(scale_all("window"))).alias("yhat")
+    return unscale(forecaster(scale_window())).alias("yhat")
+
+
+def output_in_mwh() -> Column:
+    """``yhat`` for rows that have a network's ``output`` and their scaler."""
+    return unscale(F.col("output")).alias("yhat")
 
 
 def scaled_targets(actuals: DataFrame, scalers: DataFrame, **extra: Column) -> DataFrame:
-    """All targets, usable or not, with their scalers, spread over enough tasks to score them."""
-    partitions = model_partitions(actuals.sparkSession)
-    targets = target_windows(actuals, partitions=partitions, extra=extra)
+    """All ``target_windows`` with their scalers. Without a scaler, a window isn't usable."""
+    targets = target_windows(actuals, **extra)
     scaled = join_blocks(targets, per_block(scalers.select(*SCALER), actuals), how="left")
     return scaled.withColumn("is_usable", F.col("is_usable") & F.isnotnull("data_min"))
 
@@ -51,15 +48,15 @@ def forecast_on_hourly_grid(
     readings: DataFrame, scalers: DataFrame, forecaster: Forecaster
 ) -> DataFrame:
     """Forecast hourly means, and only those whose 24 preceding clock hours all have one."""
-    hourly = as_actuals(resample_hourly(readings).withColumnRenamed("hour_start", "ts"))
-    targets = scaled_targets(hourly.where(F.isnotnull("actual")), scalers).where("is_contiguous")
+    hourly = known_actuals(resample_hourly(readings).withColumnRenamed("hour_start", "ts"))
+    targets = scaled_targets(hourly, scalers).where("is_contiguous")
     return forecast_targets(targets, forecaster).withColumnRenamed("ts", "hour_start")
 
 
 def forecast_touched(readings: DataFrame, scalers: DataFrame, forecaster: Forecaster) -> DataFrame:
     """Forecast only the targets that are ``touched`` or have such a reading in their window."""
-    nearby = around(as_actuals(readings, "touched"), "touched")
-    targets = scaled_targets(nearby, scalers, stale=F.bool_or("touched").over(preceding(WINDOW)))
+    actuals = as_actuals(readings, "touched")
+    targets = scaled_targets(actuals, scalers, stale=preceding("any(touched)", WINDOW))
     return forecast_targets(targets.where("touched or stale"), forecaster)
 
 
@@ -70,11 +67,9 @@ def forecast_with_own_networks(
     actuals = as_actuals(readings)
     owners = scalers.join(series_checkpoints, "series_id", "semi")
     targets = scaled_targets(actuals, owners).where("is_usable")
-    inputs = targets.select(
-        *SERIES_BLOCK, "ts", "actual", "data_min", "data_max", scale_all("window").alias("features")
-    )
+    inputs = targets.select(*SERIES_BLOCK, "ts", "actual", "data_min", "data_max", scale_window())
     scored = own_network_outputs(inputs, per_block(series_checkpoints, actuals))
-    return scored.select("series_id", "ts", unscale("output").alias("yhat"), "actual")
+    return scored.select("series_id", "ts", output_in_mwh(), "actual")
 
 
 def forecast_after_each(
@@ -82,11 +77,10 @@ def forecast_after_each(
 ) -> DataFrame:
     """For every reading that completes a usable window, the forecast for one hour later."""
     actuals = as_actuals(readings)
-    window = {"window": F.collect_list("actual").over(block_order().rowsBetween(1 - WINDOW, 0))}
-    windows = look_back(actuals, WINDOW - 1, window, model_partitions(readings.sparkSession))
-    complete = windows.where(F.size("window") == WINDOW)
+    window = preceding("collect_list(actual)", WINDOW - 1, up_to="current row")
+    complete = look_back(actuals, WINDOW - 1, window=window).where(f"size(window) = {WINDOW}")
     scaled = join_blocks(complete, per_block(scalers.select(*SCALER), actuals))
-    return scaled.select("series_id", shifted("ts", HOUR).alias("ts"), forecast_of(forecaster))
+    return scaled.select("series_id", plus_hours("ts", 1).alias("ts"), forecast_of(forecaster))
 
 
 def forecast_next_hour(latest: DataFrame, scalers: DataFrame, forecaster: Forecaster) -> DataFrame:
@@ -98,10 +92,9 @@ def forecast_next_hour_by_version(
     latest: DataFrame, scalers: DataFrame, checkpoints: DataFrame
 ) -> DataFrame:
     """The next-hour forecast of every checkpoint; all see the same window and scaler."""
-    inputs = _ready(latest, scalers).withColumn("features", scale_all("window"))
-    return outputs_by_version(inputs, checkpoints).select(
-        "series_id", "model_version", "ts", unscale("output").alias("yhat")
-    )
+    inputs = _ready(latest, scalers).select("*", scale_window())
+    outputs = outputs_by_version(inputs, checkpoints)
+    return outputs.select("series_id", "model_version", "ts", output_in_mwh())
 
 
 def forecast_hours_ahead(
@@ -109,17 +102,13 @@ def forecast_hours_ahead(
 ) -> DataFrame:
     """Forecasts for horizons 1 to ``hours``, made by feeding the network its own output."""
     spark = latest.sparkSession
-    inputs = _ready(latest, scalers).repartition(model_partitions(spark), "series_id")
-    paths = inputs.withColumn("outputs", rollout(spark, network, scale_all("window"), hours))
-    horizon = F.col("step") + 1
-    return paths.select("*", F.posexplode_outer("outputs").alias("step", "output")).select(
-        "series_id",
-        horizon.alias("horizon"),
-        shifted("last_ts", horizon * HOUR).alias("ts"),
-        unscale("output").alias("yhat"),
-    )
+    inputs = _ready(latest, scalers).repartition(task_count(spark), "series_id")
+    paths = inputs.withColumn("outputs", rollout(spark, network, scale_window(), hours))
+    steps = paths.select("*", F.posexplode_outer("outputs").alias("step", "output"))
+    ts = plus_hours("last_ts", "step + 1").alias("ts")
+    return steps.select("series_id", F.expr("step + 1 as horizon"), ts, output_in_mwh())
 
 
 def _ready(latest: DataFrame, scalers: DataFrame) -> DataFrame:
-    ready = latest.where(F.col("status") == "ready").join(scalers.select(*SCALER), "series_id")
-    return ready.withColumn("ts", shifted("last_ts", HOUR))
+    ready = latest.where("status = 'ready'").join(scalers.select(*SCALER), "series_id")
+    return ready.withColumn("ts", plus_hours("last_ts", 1))

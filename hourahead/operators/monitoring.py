@@ -2,62 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourahead.functions import errors, parsing
-from hourahead.functions.times import DAY, HOUR, elapsed, hour_start, local_date, period_no
-from hourahead.functions.values import finite_or_null, gain_pct, percent
+from hourahead.functions import parsing
+from hourahead.functions.errors import expected_range, group_errors, row_errors
+from hourahead.functions.times import DAY, HOUR, hour_start, local_date, period_no
+from hourahead.functions.values import finite_or_null, gain_pct, named, percent
 from hourahead.operators.inference import Forecaster
 from hourahead.operators.ordering import block_summary, in_blocks, join_blocks, lagged, look_back
 from hourahead.operators.quantiles import approximate_quantiles
 from hourahead.operators.scoring import MODEL, SERIES_MODEL, finite_forecasts, look_up_actuals
-from hourahead.operators.windows import as_actuals, target_windows
+from hourahead.operators.windows import as_actuals, known_actuals, target_windows
 from hourahead.settings import EXPECTED_RANGE, NEXT_HOUR, SPIKE_APE, WINDOW
 from hourahead.sources.schemas import READINGS
 from hourahead.sources.tables import of_model
 
+_PER_MODEL = f"partition by {', '.join(SERIES_MODEL)}"
+
 
 def errors_per_forecast(pairs: DataFrame) -> DataFrame:
-    measures = errors.signed_error(), errors.abs_error(), errors.ape(), errors.accuracy_pct()
+    measures = row_errors("signed_error", "abs_error", "ape", "accuracy_pct")
     return pairs.select(*READINGS.key, *MODEL, "actual", "yhat", *measures)
 
 
 def errors_per_model(pairs: DataFrame) -> DataFrame:
     """Each version's and horizon's accuracy, with every pair weighing the same."""
     return pairs.groupBy(*MODEL).agg(
-        errors.n_pairs(),
-        F.count_distinct("series_id").alias("n_series"),
-        errors.mae(),
-        errors.mse(),
-        errors.rmse(),
-        errors.mean_actual(),
-        errors.mape_pct(),
-        errors.nmae_pct(),
-        errors.r2(),
+        *named(n="count(*)", n_series="count(distinct series_id)"),
+        *group_errors("mae", "mse", "rmse", "mean_actual", "mape_pct", "nmae_pct", "r2"),
     )
 
 
 def errors_per_hour(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*MODEL, hour_start()).agg(errors.n_pairs(), errors.mae(), errors.rmse())
+    return pairs.groupBy(*MODEL, hour_start()).agg(*group_errors("n", "mae", "rmse"))
 
 
 def errors_per_day(predictions: DataFrame, readings: DataFrame) -> DataFrame:
     """Per model and market day: forecasts issued, the share that could be scored, and errors."""
     rows = look_up_actuals(predictions.withColumn("yhat", finite_or_null("yhat")), readings)
     return rows.groupBy(*MODEL, local_date()).agg(
-        F.count("*").alias("n_forecasts"),
-        errors.n_pairs().alias("n_scored"),
-        percent(errors.n_pairs(), F.count("*")).alias("scored_pct"),
-        errors.mae(),
-        errors.rmse(),
-        errors.mape_pct(),
+        *named(n_forecasts="count(*)", n_scored="count(actual, yhat)"),
+        percent("count(actual, yhat)", "count(*)").alias("scored_pct"),
+        *group_errors("mae", "rmse", "mape_pct"),
     )
 
 
 def error_quantiles(pairs: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The median and tail of each model's percentage errors, as fractions."""
-    fractions = pairs.select(*MODEL, errors.ape()).where(F.isnotnull("ape"))
+    fractions = pairs.select(*MODEL, *row_errors("ape")).where("ape is not null")
     shares = {"ape_p50": 0.5, "ape_p95": 0.95, "ape_p99": 0.99}
     return approximate_quantiles(fractions, MODEL, "ape", shares, rank_error)
 
@@ -78,17 +71,15 @@ def forecasts_beside_actuals(predictions: DataFrame, readings: DataFrame) -> Dat
 
 def range_coverage(pairs: DataFrame, share: float = EXPECTED_RANGE) -> DataFrame:
     """How many actuals fell below, inside and above their forecast's expected range."""
-    lower, upper = errors.expected_range(share)
-    below = F.col("actual") < lower
-    above = ~below & (F.col("actual") > upper)
-    n_inside = F.count_if(~below & ~above)
-    return pairs.groupBy(*SERIES_MODEL).agg(
-        errors.n_pairs(),
-        F.count_if(below).alias("n_below"),
-        n_inside.alias("n_inside"),
-        F.count_if(above).alias("n_above"),
-        percent(n_inside, F.count("*")).alias("coverage_pct"),
+    is_inside = "actual between lower_bound and upper_bound"
+    counts = named(
+        n="count(*)",
+        n_below="count_if(actual < lower_bound)",
+        n_inside=f"count_if({is_inside})",
+        n_above="count_if(actual >= lower_bound and actual > upper_bound)",
+        coverage_pct=f"100D * count_if({is_inside}) / count(*)",
     )
+    return pairs.select("*", *expected_range(share)).groupBy(*SERIES_MODEL).agg(*counts)
 
 
 def rolling_errors(pairs: DataFrame, span: int = DAY) -> DataFrame:
@@ -99,39 +90,37 @@ def rolling_errors(pairs: DataFrame, span: int = DAY) -> DataFrame:
     own period plus the end of the one before. Both are running sums, so the work is linear,
     periods run in parallel, and no subtraction lets a past outlier blur later results.
     """
-    both_roles = pairs.select(
-        *SERIES_MODEL,
-        "ts",
-        errors.abs_error(),
-        errors.ape(),
-        F.pmod(F.unix_micros("ts"), F.lit(span)).alias("offset"),
-        F.explode(F.lit([False, True])).alias("is_carried"),
-    ).withColumn("period", period_no("ts", span) + F.col("is_carried").cast("int"))
-    period = Window.partitionBy(*SERIES_MODEL, "period")
-    up_to_now = period.orderBy("offset")
-    later_than_now = period.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
-
-    def over_frame(aggregate, name: str) -> Column:
-        own = aggregate(F.when(~F.col("is_carried"), F.col(name))).over(up_to_now)
-        carried = aggregate(F.when(F.col("is_carried"), F.col(name))).over(later_than_now)
-        return F.coalesce(own, F.lit(0)) + F.coalesce(carried, F.lit(0))
-
-    n = over_frame(F.count, "abs_error")
-    measures = {
-        "n": n,
-        "rolling_mae": F.try_divide(over_frame(F.sum, "abs_error"), n),
-        "rolling_mape_pct": percent(over_frame(F.sum, "ape"), over_frame(F.count, "ape")),
-    }
-    framed = both_roles.withColumns(measures).where("not is_carried")
-    return framed.select(*READINGS.key, *MODEL, *measures)
+    both_roles = (
+        pairs.select(*SERIES_MODEL, "ts", *row_errors("abs_error", "ape"))
+        .withColumn("phase", F.expr(f"pmod(unix_micros(ts), {span})"))
+        .withColumn("is_carried", F.expr("explode(array(false, true))"))
+        .withColumn("period", period_no("ts", span) + F.expr("int(is_carried)"))
+    )
+    up_to_now = f"{_PER_MODEL}, period order by phase"
+    later_than_now = f"{up_to_now} desc range between unbounded preceding and 1 preceding"
+
+    def in_frame(aggregate: str, value: str) -> str:
+        own = f"{aggregate}(if(is_carried, null, {value})) over ({up_to_now})"
+        carried = f"{aggregate}(if(is_carried, {value}, null)) over ({later_than_now})"
+        return f"(coalesce({own}, 0) + coalesce({carried}, 0))"
+
+    def mean(value: str) -> str:
+        return f"try_divide({in_frame('sum', value)}, {in_frame('count', value)})"
+
+    measures = named(
+        n=in_frame("count", "abs_error"),
+        rolling_mae=mean("abs_error"),
+        rolling_mape_pct=f"100 * {mean('ape')}",
+    )
+    framed = both_roles.select(*READINGS.key, *MODEL, *measures, "is_carried")
+    return framed.where("not is_carried").drop("is_carried")
 
 
 def trailing_day_errors(pairs: DataFrame) -> DataFrame:
     """Each model's errors over all series in the 24 hours before every full hour; streams too."""
-    windows = pairs.groupBy(*MODEL, F.window("ts", "24 hours", "1 hour")).agg(
-        errors.n_pairs(), errors.mae(), errors.mape_pct()
-    )
-    return windows.select(*MODEL, F.col("window.end").alias("window_end"), "n", "mae", "mape_pct")
+    days = pairs.groupBy(*MODEL, F.window("ts", "24 hours", "1 hour"))
+    errors = days.agg(*group_errors("n", "mae", "mape_pct"))
+    return errors.selectExpr(*MODEL, "window.end as window_end", "n", "mae", "mape_pct")
 
 
 def spike_episodes(pairs: DataFrame, threshold: float = SPIKE_APE) -> DataFrame:
@@ -140,117 +129,108 @@ def spike_episodes(pairs: DataFrame, threshold: float = SPIKE_APE) -> DataFrame:
     A stretch ends at a pair within the threshold or at a gap of more than an hour. Stretches
     are found block by block, and those that touch the edge of their block are then joined up.
     """
-    pieces = _spike_pieces(pairs, threshold)
     # A piece in the middle of its block is complete, so it gets a window to itself.
-    alone = F.when(~F.col("opens_block") & ~F.col("closes_block"), F.col("start_ts"))
-    edges = Window.partitionBy(*SERIES_MODEL, "alone").orderBy("start_ts")
-    continues = (
-        F.col("opens_block")
-        & F.lag("closes_block").over(edges)
-        & (elapsed(F.lag("end_ts").over(edges), "start_ts") <= HOUR)
+    alone = "if(opens_block or closes_block, null, start_ts)"
+    edges = f"over ({_PER_MODEL}, alone order by start_ts)"
+    follows_on = f"unix_micros(start_ts) - unix_micros(lag(end_ts) {edges}) <= {HOUR}"
+    continues = f"opens_block and lag(closes_block) {edges} and {follows_on}"
+    totals = named(
+        start_ts="min(start_ts)",
+        end_ts="max(end_ts)",
+        n="sum(n)",
+        peak_ape="max(peak_ape)",
+        n_over="sum(n_over)",
     )
     return (
-        pieces.withColumn("alone", alone)
-        .withColumn("is_start", ~F.coalesce(continues, F.lit(False)))
-        .withColumn("episode", F.count_if("is_start").over(edges))
+        _spike_pieces(pairs, threshold)
+        .withColumn("alone", F.expr(alone))
+        .withColumn("continues", F.expr(continues))
+        .withColumn("episode", F.expr(f"count_if(continues is not true) {edges}"))
         .groupBy(*SERIES_MODEL, "alone", "episode")
-        .agg(
-            F.min("start_ts").alias("start_ts"),
-            F.max("end_ts").alias("end_ts"),
-            F.sum("n").alias("n"),
-            F.max("peak_ape").alias("peak_ape"),
-            F.sum("n_over").alias("n_over"),
-        )
+        .agg(*totals)
         .drop("alone", "episode")
     )
 
 
 def _spike_pieces(pairs: DataFrame, threshold: float) -> DataFrame:
-    block = Window.partitionBy(*SERIES_MODEL, "block").orderBy("ts")
-    previous_ts = F.lag("ts").over(block)
-    continues = (F.lag("ape").over(block) > threshold) & (elapsed(previous_ts, "ts") <= HOUR)
-    marks = {
-        "is_start": ~F.coalesce(continues, F.lit(False)),
-        "opens_block": previous_ts.isNull(),
-        "closes_block": F.lead("ts").over(block).isNull(),
-    }
+    block = f"over ({_PER_MODEL}, block order by ts)"
+    follows_on = f"unix_micros(ts) - unix_micros(lag(ts) {block}) <= {HOUR}"
+    marks = named(
+        continues=f"lag(ape) {block} > {threshold}D and {follows_on}",
+        is_first=f"lag(ts) {block} is null",
+        is_last=f"lead(ts) {block} is null",
+    )
+    totals = named(
+        start_ts="min(ts)",
+        end_ts="max(ts)",
+        n="count(*)",
+        peak_ape="max(ape)",
+        n_over="count_if(yhat > actual)",
+        opens_block="any(is_first)",
+        closes_block="any(is_last)",
+    )
     return (
-        in_blocks(pairs.withColumn("ape", errors.ape()).where(F.isnotnull("ape")))
-        .withColumns(marks)
-        .where(F.col("ape") > threshold)
-        .withColumn("piece", F.count_if("is_start").over(block))
+        in_blocks(pairs.select("*", *row_errors("ape")).where("ape is not null"))
+        .select("*", *marks)
+        .where(f"ape > {threshold}D")
+        .withColumn("piece", F.expr(f"count_if(continues is not true) {block}"))
         .groupBy(*SERIES_MODEL, "block", "piece")
-        .agg(
-            F.min("ts").alias("start_ts"),
-            F.max("ts").alias("end_ts"),
-            F.count("*").alias("n"),
-            F.max("ape").alias("peak_ape"),
-            F.count_if(F.col("yhat") > F.col("actual")).alias("n_over"),
-            F.bool_or("opens_block").alias("opens_block"),
-            F.bool_or("closes_block").alias("closes_block"),
-        )
+        .agg(*totals)
     )
 
 
 def lab_beside_live(registry: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each registered model's settings and validation error beside its one-hour error in use."""
-    live = (
-        of_model(pairs, horizon=NEXT_HOUR)
-        .groupBy("model_version")
-        .agg(errors.n_pairs(), errors.mae().alias("live_mae"))
-    )
+    live = of_model(pairs, horizon=NEXT_HOUR).groupBy("model_version").agg(*group_errors("n", "mae"))
     settings = parsing.json_object("hyperparameters", "hidden_size variant, optimizer variant")
-    learning_rate = F.try_variant_get("settings.optimizer", "$.lr", "variant")
-    ratio = F.try_divide(finite_or_null("live_mae"), finite_or_null("validation_mae"))
+    learning_rate = "try_variant_get(settings.optimizer, '$.lr')"
     return (
         registry.withColumn("settings", settings)
         .join(live, "model_version", "left")
         .select(
             "model_version",
             "is_active",
-            parsing.json_integer(F.col("settings.hidden_size")).alias("hidden_size"),
+            parsing.json_integer("settings.hidden_size").alias("hidden_size"),
             parsing.json_number(learning_rate).alias("learning_rate"),
             F.array_size("feature_columns").alias("n_features"),
             "validation_mae",
-            F.coalesce("n", F.lit(0)).alias("n_live"),
-            "live_mae",
-            ratio.alias("live_to_lab"),
+            *named(n_live="coalesce(n, 0)", live_mae="mae"),
+            F.try_divide(*map(finite_or_null, ["mae", "validation_mae"])).alias("live_to_lab"),
         )
     )
 
 
 def head_to_head(predictions: DataFrame, readings: DataFrame, old: str, new: str) -> DataFrame:
     """Compare two versions' one-hour forecasts per series, on the targets that both forecast."""
-    shared = (
+    old_error, new_error = "abs(actual - old_yhat)", "abs(actual - new_yhat)"
+    measures = named(
+        n="count(*)",
+        old_mae=f"avg({old_error})",
+        new_mae=f"avg({new_error})",
+        old_wins=f"count_if({old_error} < {new_error})",
+        new_wins=f"count_if({new_error} < {old_error})",
+    )
+    return (
         _next_hour_forecasts(predictions, old, "old_yhat")
         .join(_next_hour_forecasts(predictions, new, "new_yhat"), READINGS.key)
-        .join(as_actuals(readings).where(F.isnotnull("actual")), READINGS.key)
-    )
-    old_error, new_error = errors.abs_error("old_yhat"), errors.abs_error("new_yhat")
-    return shared.groupBy("series_id").agg(
-        F.count("*").alias("n"),
-        F.avg(old_error).alias("old_mae"),
-        F.avg(new_error).alias("new_mae"),
-        F.count_if(old_error < new_error).alias("old_wins"),
-        F.count_if(new_error < old_error).alias("new_wins"),
-        gain_pct(F.avg(old_error), F.avg(new_error)).alias("improvement_pct"),
+        .join(known_actuals(readings), READINGS.key)
+        .groupBy("series_id")
+        .agg(*measures)
+        .withColumn("improvement_pct", gain_pct("old_mae", "new_mae"))
     )
 
 
 def against_naive(predictions: DataFrame, readings: DataFrame, version: str) -> DataFrame:
     """A version's one-hour errors beside those of the last value and the value 24 readings ago."""
     naive = {"last_value": lagged("actual", 1), "seasonal": lagged("actual", WINDOW)}
-    baselines = look_back(as_actuals(readings), WINDOW, naive).dropna(subset=["actual", *naive])
-    naive_maes = [errors.mae(name).alias(f"{name}_mae") for name in naive]
+    maes = {f"{name}_mae": f"avg(abs(actual - {name}))" for name in ("model", *naive)}
     return (
-        baselines.join(_next_hour_forecasts(predictions, version, "yhat"), READINGS.key)
+        look_back(as_actuals(readings), WINDOW, **naive)
+        .dropna(subset=["actual", *naive])
+        .join(_next_hour_forecasts(predictions, version, "model"), READINGS.key)
         .groupBy("series_id")
-        .agg(
-            errors.n_pairs(),
-            errors.mae().alias("model_mae"),
-            *naive_maes,
-            gain_pct(F.least(*naive_maes), errors.mae()).alias("gain_pct"),
-        )
+        .agg(*named(n="count(*)", **maes))
+        .withColumn("gain_pct", gain_pct("least(last_value_mae, seasonal_mae)", "model_mae"))
     )
 
 
@@ -260,7 +240,7 @@ def backtest(readings: DataFrame, forecaster: Forecaster) -> DataFrame:
     return (
         targets.withColumn("yhat", forecaster(F.col("window")))
         .groupBy("series_id")
-        .agg(errors.n_pairs(), errors.mae(), errors.rmse(), errors.mape_pct(), errors.nmae_pct())
+        .agg(*group_errors("n", "mae", "rmse", "mape_pct", "nmae_pct"))
     )
 
 

@@ -11,18 +11,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourahead.functions.times import WEEK, period_no
-from hourahead.functions.values import ColumnOrName
+from hourahead.session import task_count
 
 BLOCK_SPAN = WEEK
 SERIES = ("series_id",)
 SERIES_BLOCK = ["series_id", "block"]
 
+_BLOCK_ORDER = "partition by series_id, block order by ts"
 
-def block_of(ts: ColumnOrName = "ts") -> Column:
+
+def block_of(ts: str = "ts") -> Column:
     return period_no(ts, BLOCK_SPAN)
 
 
@@ -30,57 +32,52 @@ def in_blocks(rows: DataFrame) -> DataFrame:
     return rows.withColumn("block", block_of())
 
 
-def block_order() -> WindowSpec:
-    return Window.partitionBy(*SERIES_BLOCK).orderBy("ts")
-
+def preceding(aggregate: str, n: int, up_to: str = "1 preceding") -> Column:
+    """For ``look_back``: an aggregate over the ``n`` rows before the current one."""
+    return F.expr(f"{aggregate} over ({_BLOCK_ORDER} rows between {n} preceding and {up_to})")
 
-def preceding(n: int) -> WindowSpec:
-    """For ``look_back``: the frame of the ``n`` rows before the current one."""
-    return block_order().rowsBetween(-n, -1)
 
-
-def lagged(value: ColumnOrName, n: int) -> Column:
+def lagged(value: str, n: int) -> Column:
     """For ``look_back``: the value ``n`` rows before the current one."""
-    return F.lag(value, n).over(block_order())
+    return F.expr(f"lag({value}, {n}) over ({_BLOCK_ORDER})")
 
 
-def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column], n: int = 1) -> DataFrame:
-    """The first ``n`` rows of each group.
+def top_rows(rows: DataFrame, by: Sequence[str], order: str, n: int = 1) -> DataFrame:
+    """The first ``n`` rows of each group, in an ``order`` such as "ts desc".
 
     Spark applies the limit in every input partition before it shuffles (``WindowGroupLimit``),
     so even the largest group sends only ``n`` rows per partition.
     """
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
+    rank = F.expr(f"row_number() over (partition by {', '.join(by)} order by {order})")
+    return rows.withColumn("_rank", rank).where(f"_rank <= {n}").drop("_rank")
 
 
 def last_by(rows: DataFrame, key: Sequence[str], rank: Sequence[str]) -> DataFrame:
     """One row per key: that with the highest ``rank`` columns."""
-    return top_rows(rows, key, [F.desc(name) for name in rank])
+    return top_rows(rows, key, ", ".join(f"{name} desc" for name in rank))
 
 
-def look_back(
-    rows: DataFrame, n: int, columns: Mapping[str, Column], partitions: int | None = None
-) -> DataFrame:
-    """Add ``columns`` that read up to ``n`` earlier rows of the series, and ``block``.
+def look_back(rows: DataFrame, n: int, **columns: Column) -> DataFrame:
+    """Add ``block``, and ``columns`` that read up to ``n`` earlier rows of the series.
 
     Build the columns with ``preceding`` and ``lagged``. Each block gets copies of the ``n`` rows
     before it as a lead-in. These are found among the last ``n`` rows of all blocks, which are
-    the only rows ever grouped by series alone. The result is partitioned by series and block.
+    the only rows ever grouped by series alone. The input is shuffled once, and the result is
+    partitioned by series and block.
     """
-    blocked = in_blocks(rows)
-    ahead = Window.partitionBy(*SERIES).orderBy("ts").rowsBetween(1, n)
-    later_blocks = F.array_remove(F.collect_set("block").over(ahead), F.col("block"))
+    tasks = task_count(rows.sparkSession)
+    # Later joins would add this filter to one branch only, and so keep them from sharing a shuffle.
+    keyed = in_blocks(rows).where("series_id is not null and block is not null")
+    blocked = keyed.repartition(tasks, *SERIES_BLOCK)
+    ahead = f"partition by series_id order by ts rows between 1 following and {n} following"
     lead_ins = (
-        top_rows(blocked, SERIES_BLOCK, [F.desc("ts")], n)
-        .withColumn("block", later_blocks)
-        .withColumn("block", F.explode("block"))
-        .withColumn("_lead_in", F.lit(True))
+        top_rows(blocked, SERIES_BLOCK, "ts desc", n)
+        .withColumn("block", F.expr(f"array_remove(collect_set(block) over ({ahead}), block)"))
+        .withColumns({"block": F.explode("block"), "_lead_in": F.lit(True)})
+        .repartition(tasks, *SERIES_BLOCK)
     )
     padded = blocked.withColumn("_lead_in", F.lit(False)).unionByName(lead_ins)
-    if partitions:
-        padded = padded.repartition(partitions, *SERIES_BLOCK)
-    return padded.withColumns(dict(columns)).where("not _lead_in").drop("_lead_in")
+    return padded.withColumns(columns).where("not _lead_in").drop("_lead_in")
 
 
 def block_summary(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourahead.functions.times import HOUR, SECOND, elapsed, hour_start, local_date, local_hour
-from hourahead.functions.values import finite_or_null, is_finite, percent, varies
+from hourahead.functions.values import finite_or_null, is_finite, named
 from hourahead.operators.ordering import SERIES, lagged, look_back, top_rows
 from hourahead.operators.quantiles import QUARTILES, approximate_quantiles, describe
 from hourahead.settings import RUN_MINUTE, SCORING_WAIT_MINUTES
@@ -29,7 +29,7 @@ def estimate_quartiles(readings: DataFrame, rank_error: float = 0.001) -> DataFr
 
 def first_readings(readings: DataFrame, n: int = 5) -> DataFrame:
     """Each series' ``n`` earliest readings, as a preview."""
-    return top_rows(readings, SERIES, [F.asc("ts")], n)
+    return top_rows(readings, SERIES, "ts", n)
 
 
 def daily_profile(readings: DataFrame) -> DataFrame:
@@ -37,19 +37,18 @@ def daily_profile(readings: DataFrame) -> DataFrame:
 
     Only finite values count. Of equal peaks or troughs, the earliest gives the hour.
     """
-    value, hour = F.col("consumption_mwh"), F.col("hour")
-    finite = readings.where(is_finite(value)).withColumn("hour", local_hour())
-    first, last = F.min_by(value, "ts"), F.max_by(value, "ts")
-    return finite.groupBy("series_id", local_date()).agg(
-        F.count("*").alias("n"),
-        F.avg(value).alias("mean_mwh"),
-        F.when(varies(value), F.stddev_pop(value)).otherwise(0.0).alias("volatility"),
-        F.max(value).alias("peak_mwh"),
-        F.min_by(hour, F.struct(-value, hour)).alias("peak_hour"),
-        F.min(value).alias("trough_mwh"),
-        F.min_by(hour, F.struct(value, hour)).alias("trough_hour"),
-        percent(last - first, first).alias("trend_pct"),
+    values = readings.where(is_finite("consumption_mwh")).withColumnRenamed("consumption_mwh", "x")
+    measures = named(
+        n="count(*)",
+        mean_mwh="avg(x)",
+        volatility="if(min(x) = max(x), 0, stddev_pop(x))",
+        peak_mwh="max(x)",
+        peak_hour="min_by(local_hour, struct(-x, local_hour))",
+        trough_mwh="min(x)",
+        trough_hour="min_by(local_hour, struct(x, local_hour))",
+        trend_pct="try_divide(max_by(x, ts) - min_by(x, ts), min_by(x, ts)) * 100",
     )
+    return values.select("*", local_hour()).groupBy("series_id", local_date()).agg(*measures)
 
 
 def resample_hourly(readings: DataFrame) -> DataFrame:
@@ -71,7 +70,7 @@ def hourly_totals(events: DataFrame) -> DataFrame:
 
 def find_gaps(readings: DataFrame) -> DataFrame:
     """One row per pair of neighbouring readings that are more than an hour apart."""
-    steps = look_back(readings.select("series_id", "ts"), 1, {"gap_after": lagged("ts", 1)})
+    steps = look_back(readings.select("series_id", "ts"), 1, gap_after=lagged("ts", 1))
     distance = elapsed("gap_after", "ts")
     return steps.where(distance > HOUR).select(
         "series_id",

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add, or_
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourahead.functions.values import varies
+from hourahead.functions.values import named
 from hourahead.operators.joins import attach
 from hourahead.session import materialize
 
@@ -39,26 +36,21 @@ def describe(rows: DataFrame) -> DataFrame:
     just the values inside the brackets.
     """
     edges = [share + side for share in QUARTILES.values() for side in (-_MARGIN, _MARGIN)]
-    spread = F.when(varies("value"), F.stddev_samp("value")).when(F.count("value") > 1, 0.0)
-    statistics = materialize(
-        rows.groupBy("series_id").agg(
-            F.count("*").alias("n_rows"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("value").alias("n"),
-            F.avg("value").alias("mean"),
-            spread.alias("std"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-            F.percentile_approx("value", edges, _ACCURACY).alias("edges"),
-        )
+    measures = named(
+        n_rows="count(*)",
+        first_ts="min(ts)",
+        last_ts="max(ts)",
+        n="count(value)",
+        mean="avg(value)",
+        std="if(count(value) > 1 and min(value) = max(value), 0, stddev_samp(value))",
+        min="min(value)",
+        max="max(value)",
     )
+    sketch = F.percentile_approx("value", edges, _ACCURACY).alias("edges")
+    statistics = materialize(rows.groupBy("series_id").agg(*measures, sketch))
     bracketed = attach(rows.where(F.isnotnull("value")), statistics.select("series_id", "edges"))
-    quartiles = (
-        _ranked_runs(bracketed)
-        .groupBy("series_id")
-        .agg(*(_interpolated(share).alias(name) for name, share in QUARTILES.items()))
-    )
+    exact = named(**{name: _interpolated(share) for name, share in QUARTILES.items()})
+    quartiles = _ranked_runs(bracketed).groupBy("series_id").agg(*exact)
     return statistics.drop("edges").join(quartiles, "series_id", "left")
 
 
@@ -67,32 +59,25 @@ def _ranked_runs(bracketed: DataFrame) -> DataFrame:
 
     Every distinct value inside a bracket is a run, and so is each stretch between brackets.
     """
-    value, edges = F.col("value"), F.col("edges")
-    brackets = [(edges[2 * i], edges[2 * i + 1]) for i in range(len(QUARTILES))]
-    is_inside = reduce(or_, (value.between(low, high) for low, high in brackets))
-    stretch = reduce(add, ((value > high).cast("int") for _, high in brackets))
-    runs = bracketed.groupBy("series_id", stretch, F.when(is_inside, value)).agg(
-        F.count("*").alias("size"), F.min(value).alias("lowest"), F.max(value).alias("highest")
-    )
-    series = Window.partitionBy("series_id")
-    end = F.sum("size").over(series.orderBy("lowest"))
-    return runs.select(
-        "series_id",
-        "lowest",
-        "highest",
-        (end - F.col("size")).alias("first_rank"),
-        (end - 1).alias("last_rank"),
-        F.sum("size").over(series).alias("n"),
+    brackets = [(f"edges[{2 * i}]", f"edges[{2 * i + 1}]") for i in range(len(QUARTILES))]
+    is_inside = " or ".join(f"value between {low} and {high}" for low, high in brackets)
+    stretch = " + ".join(f"int(value > {high})" for _, high in brackets)
+    end = "sum(size) over (partition by series_id order by lowest)"
+    return (
+        bracketed.groupBy("series_id", *named(stretch=stretch, own=f"if({is_inside}, value, null)"))
+        .agg(*named(size="count(*)", lowest="min(value)", highest="max(value)"))
+        .select("*", *named(first_rank=f"{end} - size", last_rank=f"{end} - 1"))
+        .withColumn("n", F.expr("sum(size) over (partition by series_id)"))
     )
 
 
-def _interpolated(share: float) -> Column:
-    position = (F.col("n") - 1) * share
-    below, above = _value_at(F.floor(position)), _value_at(F.ceil(position))
-    return below + (above - below) * F.max(position - F.floor(position))
+def _interpolated(share: float) -> str:
+    position = f"(n - 1) * {share}D"
+    below, above = _value_at(f"floor({position})"), _value_at(f"ceil({position})")
+    return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
 
 
-def _value_at(rank: Column) -> Column:
+def _value_at(rank: str) -> str:
     """A wanted rank is inside a bracket or right next to it, so it is at one end of its run."""
-    value = F.when(rank == F.col("first_rank"), F.col("lowest")).otherwise(F.col("highest"))
-    return F.max(F.when(rank.between(F.col("first_rank"), F.col("last_rank")), value))
+    value = f"if({rank} = first_rank, lowest, highest)"
+    return f"max(if({rank} between first_rank and last_rank, {value}, null))"

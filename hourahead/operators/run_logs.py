@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourahead.functions.values import finite_or_null, gain_pct, is_finite
+from hourahead.functions.values import finite_or_null, named, percent
 from hourahead.settings import LEARNING_RATE, MIN_RATE_CUT, PLATEAU_GAIN, PLATEAU_PATIENCE
 
 TAIL_EPOCHS = 20
@@ -15,82 +13,63 @@ TAIL_EPOCHS = 20
 
 def running_best(runs: DataFrame) -> DataFrame:
     """Per epoch: the best loss so far, and whether it beat the incumbent and all earlier epochs."""
-    epochs = runs.dropDuplicates(["run_id"]).select(
-        "run_id",
-        finite_or_null("incumbent_loss").alias("incumbent_loss"),
-        F.posexplode(F.transform("val_losses", finite_or_null)).alias("epoch_no", "val_loss"),
-    )
-    in_order = Window.partitionBy("run_id").orderBy("epoch_no")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    loss, bar = F.col("val_loss"), F.least("incumbent_loss", F.min("val_loss").over(earlier))
-    return epochs.select(
-        "run_id",
-        "epoch_no",
-        "val_loss",
-        F.least(bar, loss).alias("best_loss"),
-        (loss.isNotNull() & (bar.isNull() | (loss < bar))).alias("kept"),
+    epochs = _clean(runs).selectExpr("*", "posexplode(val_losses) as (epoch_no, val_loss)")
+    bar = "least(incumbent_loss, array_min(slice(val_losses, 1, epoch_no)))"
+    verdicts = named(
+        best_loss=f"least({bar}, val_loss)",
+        kept=f"val_loss is not null and (val_loss < {bar}) is not false",
     )
+    return epochs.select("run_id", "epoch_no", "val_loss", *verdicts)
 
 
 def run_outcomes(runs: DataFrame) -> DataFrame:
     """Each run's best epoch, its verdict against the incumbent and its mean losses at the end."""
-    best = F.array_min(F.filter("val_losses", is_finite))
-    incumbent = finite_or_null("incumbent_loss")
-    outcome = (
-        F.when(best.isNull(), "no_result")
-        .when(incumbent.isNull(), "first_model")
-        .when(best < incumbent, "improved")
-        .otherwise("not_improved")
+    best = "array_min(val_losses)"
+    verdicts = named(
+        n_epochs="coalesce(array_size(val_losses), 0)",
+        best_epoch=f"int(array_position(val_losses, {best}) - 1)",
+        best_val_loss=best,
+        outcome=f"""case when {best} is null then 'no_result'
+                         when incumbent_loss is null then 'first_model'
+                         when {best} < incumbent_loss then 'improved' else 'not_improved' end""",
     )
-    return runs.select(
-        "run_id",
-        "series_id",
-        F.coalesce(F.array_size("val_losses"), F.lit(0)).alias("n_epochs"),
-        (F.array_position("val_losses", best) - 1).cast("int").alias("best_epoch"),
-        best.alias("best_val_loss"),
-        outcome.alias("outcome"),
-        F.when(best < incumbent, incumbent - best).alias("improvement"),
-        F.when(best < incumbent, gain_pct(incumbent, best)).alias("improvement_pct"),
-        _tail_mean("train_losses").alias("tail_train_loss"),
-        _tail_mean("val_losses").alias("tail_val_loss"),
-    ).distinct()
+    improvement = F.expr(f"if({best} < incumbent_loss, incumbent_loss - {best}, null)")
+    gain = percent("improvement", "incumbent_loss").alias("improvement_pct")
+    tails = named(tail_train_loss=_tail_mean("train_losses"), tail_val_loss=_tail_mean("val_losses"))
+    logs = _clean(runs).withColumn("improvement", improvement)
+    return logs.select("run_id", "series_id", *verdicts, "improvement", gain, *tails)
 
 
 def learning_rates(runs: DataFrame) -> DataFrame:
     """Per epoch: the rate in force, the epochs without gain, and whether the rate was then cut."""
-    start = _plateau_state(F.lit(LEARNING_RATE), F.lit(math.inf), F.lit(0))
-    states = F.aggregate(
-        "val_losses",
-        F.array(start).cast("array<struct<lr double, best double, stalled int>>"),
-        lambda seen, loss: F.array_append(seen, _after_epoch(F.element_at(seen, -1), loss)),
-    )
-    logs = runs.dropDuplicates(["run_id"]).where(F.size("val_losses") > 0)
-    epochs = logs.select("run_id", F.posexplode(states).alias("place", "state")).where("place > 0")
-    return epochs.select(
+    # The fold puts each epoch's state in front, so ``states[0]`` is that of the epoch before.
+    lr, best, stalled = "states[0].lr", "states[0].best", "states[0].stalled"
+    was_cut, gained = f"{stalled} > {PLATEAU_PATIENCE}", f"loss < {best} * (1 - {PLATEAU_GAIN}D)"
+    first = f"struct({LEARNING_RATE}D as lr, double('inf') as best, 0 as stalled)"
+    following = f"""struct(if({was_cut} and {lr} / 2 > {MIN_RATE_CUT}D, {lr} / 2, {lr}) as lr,
+                           if({gained}, loss, {best}) as best,
+                           if({gained}, 0, if({was_cut}, 1, {stalled} + 1)) as stalled)"""
+    fold = f"aggregate(val_losses, array({first}), (states, loss) -> array({following}) || states)"
+    epochs = _clean(runs).selectExpr("run_id", f"posexplode(reverse({fold})) as (place, state)")
+    return epochs.where("place > 0").selectExpr(
         "run_id",
-        (F.col("place") - 1).alias("epoch_no"),
+        "place - 1 as epoch_no",
         "state.lr",
-        F.col("state.stalled").alias("stalled_epochs"),
-        (F.col("state.stalled") > PLATEAU_PATIENCE).alias("reduced"),
+        "state.stalled as stalled_epochs",
+        f"state.stalled > {PLATEAU_PATIENCE} as reduced",
     )
 
 
-def _plateau_state(lr: Column, best: Column, stalled: Column) -> Column:
-    return F.struct(lr.alias("lr"), best.alias("best"), stalled.alias("stalled"))
-
-
-def _after_epoch(previous: Column, loss: Column) -> Column:
-    lr, best, stalled = previous["lr"], previous["best"], previous["stalled"]
-    was_reduced = stalled > PLATEAU_PATIENCE
-    gained = is_finite(loss) & (loss < best * (1 - PLATEAU_GAIN))
-    return _plateau_state(
-        F.when(was_reduced & (lr / 2 > MIN_RATE_CUT), lr / 2).otherwise(lr),
-        F.when(gained, loss).otherwise(best),
-        F.when(gained, 0).when(was_reduced, 1).otherwise(stalled + 1),
-    )
+def _clean(runs: DataFrame) -> DataFrame:
+    """One row per run, with null for every missing loss."""
+    lists = {
+        name: F.expr(f"transform({name}, loss -> if(abs(loss) < double('inf'), loss, null))")
+        for name in ("train_losses", "val_losses")
+    }
+    distinct = runs.dropDuplicates(["run_id"])
+    return distinct.withColumns({"incumbent_loss": finite_or_null("incumbent_loss"), **lists})
 
 
-def _tail_mean(losses: str) -> Column:
-    finite = F.filter(F.slice(F.reverse(losses), 1, TAIL_EPOCHS), is_finite)
-    total = F.aggregate(finite, F.lit(0.0), lambda so_far, loss: so_far + loss)
-    return F.try_divide(total, F.array_size(finite))
+def _tail_mean(losses: str) -> str:
+    tail = f"array_compact(slice(reverse({losses}), 1, {TAIL_EPOCHS}))"
+    return f"try_divide(aggregate({tail}, 0D, (total, loss) -> total + loss), array_size({tail}))"

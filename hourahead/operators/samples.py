@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourahead.functions.scaling import scale, scale_all
+from hourahead.functions.scaling import scale, scale_window
+from hourahead.functions.values import named
 from hourahead.operators.joins import attach
 from hourahead.operators.ordering import (
     block_summary,
@@ -20,8 +21,8 @@ from hourahead.operators.ordering import (
     number_rows,
     preceding,
 )
-from hourahead.operators.windows import as_actuals
-from hourahead.session import materialize, model_partitions
+from hourahead.operators.windows import known_actuals
+from hourahead.session import materialize, task_count
 from hourahead.settings import BATCH_SIZE, SEED, TRAIN_END, VALIDATION_END, WINDOW
 
 SPLIT_NAMES = ("train", "validation", "test")
@@ -52,26 +53,17 @@ def place_samples(readings: DataFrame, sampling: Sampling = DEFAULT_SAMPLING) ->
     return _split(number_rows(_history(readings)), sampling).where("sample_no >= 0")
 
 
-def make_samples(
-    readings: DataFrame, sampling: Sampling = DEFAULT_SAMPLING, partitions: int | None = None
-) -> DataFrame:
+def make_samples(readings: DataFrame, sampling: Sampling = DEFAULT_SAMPLING) -> DataFrame:
     """The samples with their places, partitioned by series and block.
 
     ``window`` and ``actual`` are in MWh. ``features`` and ``label`` are the same values scaled
     by the series' own extremes, ``data_min`` and ``data_max``.
     """
-    history = _history(readings)
-    window = {"window": F.collect_list("actual").over(preceding(sampling.size))}
-    windows = look_back(history, sampling.size, window, partitions)
+    history, size = _history(readings), sampling.size
+    windows = look_back(history, size, window=preceding("collect_list(actual)", size))
     numbered = number_rows(windows, block_summary(history, extremes={"data": "actual"}))
     samples = _split(numbered, sampling).where("sample_no >= 0")
-    return samples.withColumns({"features": scale_all("window"), "label": scale("actual")})
-
-
-def samples_to_score(readings: DataFrame, *split_names: str) -> DataFrame:
-    """The samples of some splits, spread over enough tasks to run a network on them."""
-    samples = make_samples(readings, partitions=model_partitions(readings.sparkSession))
-    return samples.where(in_split(*split_names))
+    return samples.select("*", scale_window(size), scale("actual").alias("label"))
 
 
 def measure_splits(
@@ -105,7 +97,7 @@ def shuffle_into_batches(
     neither row order nor partitioning. The hash's leading bits cut that order into even blocks,
     a few per task, and only their counts are brought together.
     """
-    block_bits = (8 * model_partitions(samples.sparkSession)).bit_length()
+    block_bits = (8 * task_count(samples.sparkSession)).bit_length()
     draw = F.xxhash64(F.lit(seed), F.lit(epoch), "series_id", "ts")
     drawn = samples.withColumns({"draw": draw, "block": F.shiftright(draw, 64 - block_bits)})
     numbered = number_rows(drawn, by=[], order=["draw", "series_id", "ts"])
@@ -119,50 +111,43 @@ def fit_on_train_span(readings: DataFrame, sampling: Sampling = DEFAULT_SAMPLING
     fitted on all history would leak into training.
     """
     history = _history(readings)
-    in_span = in_split("train")
-    actual = F.col("actual")
-    spans = materialize(
-        _split(number_rows(history), sampling)
-        .where("n_train >= 1")
-        .groupBy("series_id")
-        .agg(
-            F.max(F.when(in_span, F.col("ts"))).alias("train_end"),
-            F.min(F.when(in_span, actual)).alias("train_min"),
-            F.max(F.when(in_span, actual)).alias("train_max"),
-            F.min(actual).alias("all_min"),
-            F.max(actual).alias("all_max"),
-        )
-    )
-    is_outside = ~actual.between(F.col("train_min"), F.col("train_max"))
-    return (
-        attach(history, spans).groupBy(*spans.columns).agg(F.count_if(is_outside).alias("n_outside"))
+    extremes = named(
+        train_end="max(ts) filter (where split_name = 'train')",
+        train_min="min(actual) filter (where split_name = 'train')",
+        train_max="max(actual) filter (where split_name = 'train')",
+        all_min="min(actual)",
+        all_max="max(actual)",
     )
+    placed = _split(number_rows(history), sampling).where("n_train >= 1")
+    spans = materialize(placed.groupBy("series_id").agg(*extremes))
+    n_outside = F.expr("count_if(actual not between train_min and train_max) as n_outside")
+    return attach(history, spans).groupBy(*spans.columns).agg(n_outside)
 
 
 def _history(readings: DataFrame) -> DataFrame:
-    return in_blocks(as_actuals(readings).where(F.isnotnull("actual")))
+    return in_blocks(known_actuals(readings))
 
 
 def _split(numbered: DataFrame, sampling: Sampling) -> DataFrame:
     """Place numbered readings in their splits; those before the first sample count as train."""
-    sample_no, n = F.col("row_no") - sampling.size, F.col("n_rows") - sampling.size
-    train_end, validation_end = F.floor(n * sampling.train_end), F.floor(n * sampling.validation_end)
-
-    def by_split(train, validation, test) -> Column:
-        return (
-            F.when(sample_no < train_end, train)
-            .when(sample_no < validation_end, validation)
-            .otherwise(test)
-        )
-
-    start = by_split(0, train_end, validation_end)
-    return numbered.withColumns(
-        {
-            "sample_no": sample_no,
-            "n_train": train_end,
-            "n_val": validation_end - train_end,
-            "split_name": by_split(*SPLIT_NAMES),
-            "split_no": sample_no - start,
-            "split_size": by_split(train_end, validation_end, n) - start,
-        }
+    n = f"(n_rows - {sampling.size})"
+    # The shares are doubles: as decimals, 90 samples would give 63 train samples and not 62.
+    train_end, validation_end = (
+        f"floor({n} * {share}D)" for share in (sampling.train_end, sampling.validation_end)
+    )
+
+    def by_split(train: str, validation: str, test: str) -> str:
+        return f"""case when sample_no < n_train then {train}
+                        when sample_no < n_train + n_val then {validation} else {test} end"""
+
+    sizes = named(
+        sample_no=f"row_no - {sampling.size}",
+        n_train=train_end,
+        n_val=f"{validation_end} - {train_end}",
+    )
+    places = named(
+        split_name=by_split(*map(repr, SPLIT_NAMES)),
+        split_no="sample_no - " + by_split("0", "n_train", "n_train + n_val"),
+        split_size=by_split("n_train", "n_val", f"{n} - n_train - n_val"),
     )
+    return numbered.select("*", *sizes).select("*", *places)

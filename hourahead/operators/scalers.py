@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourahead.functions.scaling import scale, unscale
-from hourahead.functions.values import finite_or_null, is_finite, percent
+from hourahead.functions.values import is_finite, named
 from hourahead.operators.joins import attach
 from hourahead.operators.ordering import block_summary, in_blocks, number_rows
 
@@ -15,11 +15,8 @@ SCALER = ["series_id", "data_min", "data_max"]
 
 def fit_scalers(readings: DataFrame) -> DataFrame:
     """The extremes of each series' finite values."""
-    return (
-        readings.where(is_finite("consumption_mwh"))
-        .groupBy("series_id")
-        .agg(F.min("consumption_mwh").alias("data_min"), F.max("consumption_mwh").alias("data_max"))
-    )
+    extremes = named(data_min="min(consumption_mwh)", data_max="max(consumption_mwh)")
+    return readings.where(is_finite("consumption_mwh")).groupBy("series_id").agg(*extremes)
 
 
 def fit_missing(saved: DataFrame, readings: DataFrame) -> DataFrame:
@@ -38,25 +35,22 @@ def scale_readings(readings: DataFrame, scalers: DataFrame) -> DataFrame:
     summary = block_summary(blocked).join(scalers.select(*SCALER), "series_id", "left")
     return (
         number_rows(blocked, summary)
-        .withColumn("scaled", scale(finite_or_null("consumption_mwh")))
-        .select("series_id", "ts", "row_no", "scaled", unscale("scaled").alias("restored"))
+        .withColumn("scaled", F.when(is_finite("consumption_mwh"), scale("consumption_mwh")))
+        .select("series_id", "ts", "row_no", "scaled", unscale(F.col("scaled")).alias("restored"))
     )
 
 
 def range_drift(readings: DataFrame, scalers: DataFrame) -> DataFrame:
     """How often and how far each series' finite readings leave the range of its scaler."""
-    value = F.col("consumption_mwh")
-    below, above = value < F.col("data_min"), value > F.col("data_max")
-    return (
-        attach(readings.where(is_finite(value)), scalers.select(*SCALER))
-        .groupBy("series_id")
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(below).alias("n_below"),
-            F.count_if(above).alias("n_above"),
-            percent(F.count_if(below | above), F.count("*")).alias("outside_pct"),
-            F.max(F.when(below | above, F.col("ts"))).alias("last_outside_ts"),
-            F.min(scale(value)).alias("min_scaled"),
-            F.max(scale(value)).alias("max_scaled"),
-        )
+    values = attach(readings.where(is_finite("consumption_mwh")), scalers.select(*SCALER))
+    is_outside = "consumption_mwh not between data_min and data_max"
+    measures = named(
+        n="count(*)",
+        n_below="count_if(consumption_mwh < data_min)",
+        n_above="count_if(consumption_mwh > data_max)",
+        outside_pct=f"100D * count_if({is_outside}) / count(*)",
+        last_outside_ts=f"max(if({is_outside}, ts, null))",
+        min_scaled="min(scaled)",
+        max_scaled="max(scaled)",
     )
+    return values.withColumn("scaled", scale("consumption_mwh")).groupBy("series_id").agg(*measures)

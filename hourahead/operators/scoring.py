@@ -7,11 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourahead.functions import errors
-from hourahead.functions.times import HOUR, shifted, week_start
-from hourahead.functions.values import is_finite
+from hourahead.functions.errors import group_errors, row_errors
+from hourahead.functions.times import plus_hours, week_start
+from hourahead.functions.values import is_finite, named
 from hourahead.operators.ordering import block_of, in_blocks, top_rows
-from hourahead.operators.windows import as_actuals
+from hourahead.operators.windows import as_actuals, known_actuals
 from hourahead.settings import SCORING_WAIT_MINUTES
 from hourahead.sources.schemas import POINT_METRICS, PREDICTIONS, READINGS
 from hourahead.sources.tables import of_model
@@ -26,8 +26,7 @@ def finite_forecasts(predictions: DataFrame) -> DataFrame:
 
 def pair_with_actuals(predictions: DataFrame, readings: DataFrame) -> DataFrame:
     """Every finite forecast beside the finite ``actual`` of its series and target time."""
-    actuals = as_actuals(readings).where(F.isnotnull("actual"))
-    return finite_forecasts(predictions).join(actuals, READINGS.key)
+    return finite_forecasts(predictions).join(known_actuals(readings), READINGS.key)
 
 
 def look_up_actuals(rows: DataFrame, readings: DataFrame) -> DataFrame:
@@ -44,24 +43,28 @@ def is_mature(run_at: datetime, wait_minutes: int = SCORING_WAIT_MINUTES) -> Col
 def placeholders(forecasts: DataFrame, metrics: DataFrame, run_at: datetime) -> DataFrame:
     """A pending metric row for each forecast that has no row in ``metrics``."""
     missing = forecasts.select(*POINT_METRICS.key).join(metrics, POINT_METRICS.key, "anti")
-    columns = {"period_start": F.col("ts"), "period_end": F.col("ts"), "created_at": F.lit(run_at)}
-    return POINT_METRICS.conform(missing.withColumns(columns))
+    pending = missing.select("*", *named(period_start="ts", period_end="ts"))
+    return POINT_METRICS.conform(pending.withColumn("created_at", F.lit(run_at)))
 
 
 def point_scores(pairs: DataFrame, metrics: DataFrame, run_at: datetime) -> DataFrame:
-    """The scored metric row of each pair. A row already in ``metrics`` keeps its ``created_at``."""
-    first_written = metrics.select(*POINT_METRICS.key, "created_at")
-    columns = {
-        "mae": errors.abs_error(),
-        "rmse": errors.abs_error(),
-        "ape": errors.ape(),
-        "n": F.lit(1),
-        "period_start": F.col("ts"),
-        "period_end": F.col("ts"),
-        "created_at": F.coalesce("created_at", F.lit(run_at)),
-    }
-    scores = pairs.join(first_written, POINT_METRICS.key, "left").withColumns(columns)
-    return POINT_METRICS.conform(scores)
+    """The scored metric row of each pair, unless ``metrics`` holds just that score already.
+
+    A row that replaces another keeps its ``created_at``.
+    """
+    score = F.struct("mae", "rmse", "ape", "r2", "n", "period_start", "period_end")
+    stored = metrics.select(*POINT_METRICS.key, "created_at", score.alias("stored_score"))
+    values = named(
+        mae="abs_error", rmse="abs_error", r2="double(null)", n="1L", period_start="ts", period_end="ts"
+    )
+    return (
+        pairs.join(stored, POINT_METRICS.key, "left")
+        .select("*", *row_errors("abs_error", "ape"))
+        .select("*", *values)
+        .where(~score.eqNullSafe(F.col("stored_score")))
+        .withColumn("created_at", F.coalesce("created_at", F.lit(run_at)))
+        .select(*POINT_METRICS.types)
+    )
 
 
 def pending_backlog(
@@ -93,40 +96,33 @@ def latest_predictions(predictions: DataFrame) -> DataFrame:
 
     Ties go to the latest target and then to the smallest horizon.
     """
-    order = [F.desc("generated_at"), F.desc("ts"), F.asc("horizon")]
+    order = "generated_at desc, ts desc, horizon"
     return top_rows(predictions, ["series_id", "model_version"], order)
 
 
 def latest_period_metrics(predictions: DataFrame, readings: DataFrame, version: str) -> DataFrame:
     """Errors over the period that ends at each series' latest forecast and is one horizon long."""
     forecasts = of_model(predictions, version)
-    start = shifted("ts", -F.col("horizon").cast("bigint") * HOUR)
-    periods = latest_predictions(forecasts).select(
-        *SERIES_MODEL,
-        start.alias("period_start"),
-        F.col("ts").alias("period_end"),
-        F.explode(F.sequence(block_of(start), block_of("ts"))).alias("block"),
+    start = plus_hours("ts", "-bigint(horizon)").alias("period_start")
+    blocks = F.sequence(block_of("period_start"), block_of("period_end"))
+    periods = (
+        latest_predictions(forecasts)
+        .select(*SERIES_MODEL, start, F.col("ts").alias("period_end"))
+        .withColumn("block", F.explode(blocks))
     )
-    in_period = (
+    return (
         in_blocks(finite_forecasts(forecasts))
         .join(periods, [*SERIES_MODEL, "block"])
         .where("ts between period_start and period_end")
-    )
-    return (
-        in_period.join(as_actuals(readings).where(F.isnotnull("actual")), READINGS.key)
+        .join(known_actuals(readings), READINGS.key)
         .groupBy(*SERIES_MODEL, "period_start", "period_end")
-        .agg(errors.n_pairs(), errors.mae(), errors.rmse(), errors.mean_actual(), errors.mape_pct())
+        .agg(*group_errors("n", "mae", "rmse", "mean_actual", "mape_pct"))
     )
 
 
 def weekly_metrics(pairs: DataFrame) -> DataFrame:
     """Errors per series, model and UTC week."""
     return pairs.groupBy(*SERIES_MODEL, week_start()).agg(
-        F.min("ts").alias("period_start"),
-        F.max("ts").alias("period_end"),
-        errors.n_pairs(),
-        errors.mae(),
-        errors.rmse(),
-        errors.mape_pct(),
-        errors.r2(),
+        *named(period_start="min(ts)", period_end="max(ts)"),
+        *group_errors("n", "mae", "rmse", "mape_pct", "r2"),
     )

@@ -6,25 +6,16 @@ unusable, whereas a gap in time only clears ``is_contiguous``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourahead.functions.times import HOUR, MINUTE, elapsed
-from hourahead.functions.values import finite_or_null, is_finite
+from hourahead.functions.times import DAY, HOUR, MINUTE, elapsed, period_no
+from hourahead.functions.values import finite_or_null, is_finite, named
 from hourahead.operators.joins import key_filter
-from hourahead.operators.ordering import (
-    BLOCK_SPAN,
-    SERIES,
-    SERIES_BLOCK,
-    in_blocks,
-    lagged,
-    look_back,
-    preceding,
-    top_rows,
-)
+from hourahead.operators.ordering import SERIES, lagged, look_back, preceding, top_rows
 from hourahead.session import materialize
 from hourahead.settings import WINDOW
 
@@ -35,122 +26,113 @@ def as_actuals(readings: DataFrame, *others: str) -> DataFrame:
     return readings.select("series_id", "ts", actual, *others)
 
 
-def target_windows(
-    actuals: DataFrame,
-    size: int = WINDOW,
-    partitions: int | None = None,
-    extra: Mapping[str, Column] | None = None,
-) -> DataFrame:
+def known_actuals(readings: DataFrame) -> DataFrame:
+    """Only the finite readings, as series_id, ts and ``actual``."""
+    finite = readings.where(is_finite("consumption_mwh"))
+    return finite.selectExpr("series_id", "ts", "consumption_mwh as actual")
+
+
+def target_windows(actuals: DataFrame, size: int = WINDOW, **extra: Column) -> DataFrame:
     """One row per target, a reading with ``size`` before it, partitioned by series and block.
 
     ``window`` holds the finite ones of those values, oldest first, and ``is_usable`` says that
     it is complete. ``extra`` adds further columns as in ``look_back``.
     """
-    columns = {
-        "window": F.collect_list("actual").over(preceding(size)),
-        "window_start": lagged("ts", size),
-        **(extra or {}),
-    }
+    window = preceding("collect_list(actual)", size)
+    rows = look_back(actuals, size, window=window, window_start=lagged("ts", size), **extra)
     flags = {
         "is_usable": F.size("window") == size,
         "is_contiguous": elapsed("window_start", "ts") == size * HOUR,
     }
-    rows = look_back(actuals, size, columns, partitions)
-    return rows.where(F.isnotnull("window_start")).withColumns(flags)
+    return rows.where("window_start is not null").withColumns(flags)
 
 
 def raw_windows(readings: DataFrame, size: int = WINDOW) -> DataFrame:
     """Every target's window for inspection, with a null in the place of each missing value."""
     values = F.array(*(lagged("actual", back) for back in range(size, 0, -1)))
-    return target_windows(as_actuals(readings), size, extra={"window_values": values}).select(
-        "series_id",
-        "ts",
-        "actual",
-        "window_start",
-        "window_values",
-        (F.size(F.array_compact("window_values")) == size).alias("is_usable"),
-        "is_contiguous",
+    is_usable = F.expr("not exists(window_values, value -> value is null) as is_usable")
+    return target_windows(as_actuals(readings), size, window_values=values).select(
+        "series_id", "ts", "actual", "window_start", "window_values", is_usable, "is_contiguous"
     )
 
 
 def backfill_counts(readings: DataFrame, size: int = WINDOW) -> DataFrame:
-    """Per series: its history, the forecasts a backfill would make and the windows it would skip."""
-    n_finite = {"n_finite": F.count("actual").over(preceding(size))}
-    n_readings, made = F.count("*"), F.count_if(F.col("n_finite") == size)
-    return (
-        look_back(as_actuals(readings), size, n_finite)
-        .groupBy("series_id")
-        .agg(
-            n_readings.alias("n_readings"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            made.alias("made"),
-            (F.greatest(n_readings - size, F.lit(0)) - made).alias("skipped"),
-        )
+    """Per series: its history, and the targets that a backfill would forecast or skip."""
+    counted = look_back(as_actuals(readings), size, n_finite=preceding("count(actual)", size))
+    measures = named(
+        n_readings="count(*)",
+        first_ts="min(ts)",
+        last_ts="max(ts)",
+        made=f"count_if(n_finite = {size})",
+        skipped=f"greatest(count(*) - {size}, 0) - count_if(n_finite = {size})",
     )
+    return counted.groupBy("series_id").agg(*measures)
 
 
 def latest_readings(readings: DataFrame, size: int = WINDOW) -> DataFrame:
     """Each series' newest ``size`` readings, with ``slot`` counting from 0 for the oldest."""
-    newest = top_rows(readings, SERIES, [F.desc("ts")], size)
-    slot = F.row_number().over(Window.partitionBy(*SERIES).orderBy("ts")) - 1
-    return newest.withColumn("slot", slot)
+    slot = F.expr("row_number() over (partition by series_id order by ts) - 1")
+    return top_rows(readings, SERIES, "ts desc", size).withColumn("slot", slot)
 
 
-def latest_windows(readings: DataFrame, *extra: Column, size: int = WINDOW) -> DataFrame:
+def latest_windows(readings: DataFrame, size: int = WINDOW, **extra: str) -> DataFrame:
     """One row per series with its latest ``window`` and whether its ``status`` is ``ready``.
 
     ``extra`` adds aggregates over the window's readings.
     """
-    n_window, n_missing = F.count("*"), F.count_if(~is_finite("consumption_mwh"))
-    status = (
-        F.when(n_window < size, "too_short").when(n_missing > 0, "missing_values").otherwise("ready")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("ts", "consumption_mwh")))
-    span = elapsed(F.min("ts"), F.max("ts"))
-    return (
-        latest_readings(readings, size)
-        .groupBy("series_id")
-        .agg(
-            n_window.cast("int").alias("n_window"),
-            n_missing.cast("int").alias("n_missing"),
-            status.alias("status"),
-            F.max("ts").alias("last_ts"),
-            ((n_window == size) & (span == (size - 1) * HOUR)).alias("is_contiguous"),
-            in_order["consumption_mwh"].alias("window"),
-            *extra,
-        )
+    latest = top_rows(readings, SERIES, "ts desc", size)
+    span = "unix_micros(max(ts)) - unix_micros(min(ts))"
+    measures = named(
+        n_window="int(count(*))",
+        n_missing="int(count_if(not is_finite))",
+        status=f"""case when count(*) < {size} then 'too_short'
+                        when every(is_finite) then 'ready' else 'missing_values' end""",
+        last_ts="max(ts)",
+        is_contiguous=f"count(*) = {size} and {span} = {(size - 1) * HOUR}",
+        window="sort_array(collect_list(struct(ts, consumption_mwh))).consumption_mwh",
+        **extra,
     )
+    flagged = latest.withColumn("is_finite", is_finite("consumption_mwh"))
+    return flagged.groupBy("series_id").agg(*measures)
 
 
 def readiness(readings: DataFrame, run_at: datetime) -> DataFrame:
     """Whether a live run at ``run_at`` could forecast each series, and how fresh its input is."""
-    age = F.floor(elapsed("last_ts", F.lit(run_at)) / MINUTE).alias("age_minutes")
-    return latest_windows(readings).select(
-        "series_id", "n_window", "n_missing", "status", "last_ts", age, "is_contiguous"
+    age = F.floor(elapsed("last_ts", "run_at") / MINUTE).alias("age_minutes")
+    return (
+        latest_windows(readings)
+        .withColumn("run_at", F.lit(run_at))
+        .select("series_id", "n_window", "n_missing", "status", "last_ts", age, "is_contiguous")
     )
 
 
-def around(rows: DataFrame, flag: str, reach: int = WINDOW) -> DataFrame:
-    """Keep the blocks that come within ``reach`` rows of a row whose ``flag`` is true.
+def neighbourhood(
+    rows: DataFrame, points: DataFrame, reach: int = WINDOW, with_latest: bool = False
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter for each series' days that come within ``reach`` rows of one of its ``points``.
 
-    Every window that holds a flagged row, or has one as its target, stays whole. The rest of
-    the history is only counted, not sorted or shuffled.
+    Every window that holds such a point, or has one as its target, passes whole, also after rows
+    are added at the points. ``with_latest`` lets these series' latest windows pass as well. The
+    rest of the history is only counted, never sorted.
     """
-    blocked = in_blocks(rows)
-    blocks = blocked.groupBy(*SERIES_BLOCK).agg(
-        F.count("*").alias("size"), F.bool_or(flag).alias("flagged"), F.min("ts").alias("ts")
-    )
-    forward = Window.partitionBy(*SERIES).orderBy("block")
-    backward = Window.partitionBy(*SERIES).orderBy(F.desc("block"))
-    end, flagged = F.col("end"), F.col("flagged")
-    start = end - F.col("size")
-    rows_since_flag = start - F.max(F.when(flagged, end)).over(forward)
-    rows_until_flag = F.min(F.when(flagged, start)).over(backward) - end
+    day = period_no("ts", DAY).alias("day")
+    sizes = rows.selectExpr("series_id", "ts", "1 as size", "false as has_point")
+    marks = points.selectExpr("series_id", "ts", "0 as size", "true as has_point")
+    forward, backward = (f"over (partition by series_id order by day {way})" for way in ("", "desc"))
+    distances = [
+        f"stop - size - max(if(has_point, stop, null)) {forward}",
+        f"min(if(has_point, stop - size, null)) {backward} - stop",
+    ]
+    if with_latest:
+        distances.append(f"if(any(has_point) {forward}, max(stop) {backward} - stop, null)")
     near = (
-        blocks.withColumn("end", F.sum("size").over(forward))
-        .withColumn("distance", F.least(rows_since_flag, rows_until_flag))
-        .where(F.col("distance") < reach)
-        .select(*SERIES_BLOCK, "ts")
+        sizes.union(marks)
+        .groupBy("series_id", day)
+        .agg(*named(ts="min(ts)", size="sum(size)", has_point="any(has_point)"))
+        .withColumn("stop", F.expr(f"sum(size) {forward}"))
+        .withColumn("distance", F.expr(f"least({', '.join(distances)})"))
+        .where(f"distance < {reach}")
+        .select("series_id", "day", "ts")
     )
-    return key_filter(materialize(near), SERIES_BLOCK, slack=BLOCK_SPAN)(blocked).drop("block")
+    of_near_days = key_filter(materialize(near), ["series_id", "day"], slack=DAY)
+    return lambda table: of_near_days(table.select("*", day)).drop("day")

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourahead.functions import errors
+from hourahead.functions.errors import row_errors
 from hourahead.operators import forecasts, scoring
 from hourahead.operators.assessment import spot_check_days
 from hourahead.operators.inference import load_network
@@ -47,9 +47,8 @@ def historical_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, data_dir, *_INPUTS, PREDICTIONS, POINT_METRICS)
     made = forecasting.backfill_and_score(store, RUN_AT, load_model(store)).forecasts
     past = store[READINGS].read().where(scoring.is_mature(RUN_AT, wait_minutes=0))
-    return scoring.look_up_actuals(made, past).select(
-        *PREDICTIONS.key, "yhat", "generated_at", errors.abs_error().alias("mae"), errors.ape()
-    )
+    columns = *PREDICTIONS.key, "yhat", "generated_at", *row_errors("abs_error", "ape")
+    return scoring.look_up_actuals(made, past).select(*columns).withColumnRenamed("abs_error", "mae")
 
 
 def backfill_missing_only(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourahead.operators import feeds, lines
-from hourahead.operators.joins import key_filter
 from hourahead.operators.profiling import first_readings, summarize_series
 from hourahead.plans import ingest
 from hourahead.plans.setup import audit, create_tables
@@ -20,7 +19,7 @@ from hourahead.queries.snapshot import (
     WRITE_WINNERS_SQL,
     new_store,
 )
-from hourahead.session import materialize, together
+from hourahead.session import together
 from hourahead.sources import schemas
 from hourahead.sources.schemas import FORECAST_FEED, PREDICTIONS, READING_FEED, READINGS
 from hourahead.sources.tables import read_table
@@ -58,8 +57,7 @@ FROM (SELECT unnest(['before', 'created', 'loaded']) AS stage, * FROM (
 
 def jsonl_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which archive files a strict load would refuse, at which line, and how much is usable."""
-    history = read_table(spark, data_dir, schemas.HISTORY_LINES)
-    return lines.check_archive_files(lines.parse_archive_lines(history))
+    return lines.check_archive_files(snapshot.archive_lines(spark, data_dir))
 
 
 JSONL_FILE_CHECK_SQL = f"""
@@ -183,9 +181,7 @@ FROM predictions p FULL JOIN written w USING (series_id, ts, model_version, hori
 def late_data_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored one-hour forecasts that late or revised readings make out of date."""
     readings, feed = snapshot.readings(spark, data_dir), read_table(spark, data_dir, READING_FEED)
-    concerned = key_filter(feeds.DELIVERIES.valid(feed), READINGS.key)(readings)
-    changes = materialize(feeds.reading_changes(concerned, feeds.DELIVERIES.winners(feed)))
-    return feeds.outdated_forecasts(snapshot.predictions(spark, data_dir), readings, changes)
+    return feeds.outdated_forecasts(snapshot.predictions(spark, data_dir), readings, feed)
 
 
 LATE_DATA_IMPACT_SQL = f"""

@@ -11,7 +11,7 @@ from hourahead.operators.lines import archive_records, parse_archive_lines
 from hourahead.operators.scalers import saved_or_fitted
 from hourahead.operators.scoring import pair_with_actuals
 from hourahead.plans.setup import adopt_tables
-from hourahead.session import cached, materialize, scratch_path
+from hourahead.session import cached, materialize, scratch_path, spread
 from hourahead.settings import DEFAULT_VERSION
 from hourahead.sources import schemas
 from hourahead.sources.store import Store
@@ -47,9 +47,13 @@ def forecaster(spark: SparkSession, data_dir: str) -> Forecaster:
     return checkpoint_forecaster(read_table(spark, data_dir, schemas.CHECKPOINTS), DEFAULT_VERSION)
 
 
+def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_archive_lines(spread(read_table(spark, data_dir, schemas.HISTORY_LINES)))
+
+
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training archive's records, parsed once."""
-    with cached(parse_archive_lines(read_table(spark, data_dir, schemas.HISTORY_LINES)).drop("raw_line")) as parsed:
+    with cached(archive_lines(spark, data_dir).drop("raw_line")) as parsed:
         return materialize(archive_records(parsed))
 
 

@@ -65,11 +65,17 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
-def model_partitions(spark: SparkSession) -> int:
-    """The number of tasks for a stage that runs a network.
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core some of a scan that is costly to parse; a large one is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
-    Adaptive execution sizes tasks by their bytes, which would leave cores idle here: a window
-    is a few bytes to shuffle but more than a million operations to score.
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks for a stage whose cost lies in computing.
+
+    Adaptive execution sizes tasks by their bytes, which would leave cores idle there: a reading
+    is a few bytes to shuffle, but its window takes over a million operations to score.
     """
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

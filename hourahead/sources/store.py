@@ -1,11 +1,10 @@
 """A folder of keyed Parquet tables that jobs upsert into.
 
 Plain Parquet has no ``MERGE``, and rewriting a large table to change an hour of it would cost
-far too much. So a table is a base plus the change sets written since, and reading it lays the
-changes over the base. Every write goes to a new folder, and counts only once a marker with
-the folder's name is in ``_commits``. A job that stops midway therefore leaves the table as it
-was, and a DataFrame read earlier keeps its rows. Nothing is overwritten or deleted. A table
-takes one writer at a time.
+far too much. So every upsert is written as a new layer, and reading a table lets later layers
+hide the rows of earlier ones. A layer counts only once a marker with its name is in
+``_commits``. A job that stops midway therefore leaves the table as it was, and a DataFrame read
+earlier keeps its rows. Nothing is overwritten or deleted. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,26 +14,25 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hourahead.operators.ordering import last_by
 from hourahead.sources.filesystem import FileSystem
 from hourahead.sources.schemas import Schema
 
-# When a table has this many change sets, they are folded into one to keep reads cheap.
-MAX_CHANGE_SETS = 16
+# When a table has this many layers, some are merged into one to keep reads cheap.
+MAX_LAYERS = 16
 
 
-class _Commit(NamedTuple):
-    """One write. It is a ``base``, a ``link`` to one, a ``change`` or a ``fold`` of changes."""
+class _Layer(NamedTuple):
+    """A write, which takes the place of all layers numbered ``replaces_from`` or higher.
 
-    number: str
-    kind: str
-    token: str
+    ``entry`` is its folder, or a ``.link`` file that holds the path of data elsewhere.
+    """
 
-    @property
-    def name(self) -> str:
-        return "-".join(self)
+    number: int
+    replaces_from: int
+    n_bytes: int
+    entry: str
 
 
 class Store:
@@ -59,89 +57,85 @@ class Table:
         self._files = store.files
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return bool(self._layers())
 
     def read(self) -> DataFrame:
-        """The table as it is now; empty if it doesn't exist."""
-        base, changes = self._current()
-        if base is None:
-            return self._newest(changes) if changes else self._scan().limit(0)
-        rows = self._scan(base)
-        if not changes:
-            return rows
-        untouched = rows.join(self._scan(*changes), self.schema.key, "anti")
-        return untouched.unionByName(self._newest(changes))
+        """The table as it is now; empty if it doesn't exist.
+
+        The largest layer is only anti-joined with the keys of later ones, so it isn't shuffled
+        as long as those are small enough for Spark to broadcast.
+        """
+        layers = self._layers()
+        if not layers:
+            return self._scan([]).limit(0)
+        largest, parts = _largest(layers), []
+        for start, stop in ((0, largest), (largest, largest + 1), (largest + 1, len(layers))):
+            if start < stop:
+                rows, later = self._merged(layers[start:stop]), layers[stop:]
+                parts.append(rows.join(self._scan(later), self.schema.key, "anti") if later else rows)
+        return reduce(DataFrame.unionByName, parts)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, replacing stored rows with their keys; return them as written."""
-        _, changes = self._current()
-        if len(changes) >= MAX_CHANGE_SETS:
-            self._write("fold", self._clustered(self._newest(changes)))
-        return self._write("change", rows)
+        layers = self._layers()
+        if len(layers) >= MAX_LAYERS:
+            recent = layers[_largest(layers) + 1 :]
+            merging = recent if len(recent) >= MAX_LAYERS // 2 else layers
+            self._write(self._clustered(self._merged(merging)), merging[0].number)
+        return self._write(rows)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table; return them as written."""
-        return self._write("base", rows)
+        return self._write(rows, replaces_from=0)
 
     def adopt(self, path: str) -> None:
         """Make existing Parquet data the whole table. It is read in place and never changed."""
-        commit = self._next_commit("link")
-        self._files.write_text(self._location(commit), path)
-        self._publish(commit)
+        source, entry = FileSystem(self._spark, path), f"{uuid.uuid4().hex}.link"
+        self._files.write_text(f"{self.path}/{entry}", source.absolute(path))
+        self._commit(entry, source.n_bytes(path), replaces_from=0)
 
     def compact(self) -> list[str]:
-        """Rewrite the table as one base; return the paths that only earlier readers still need."""
+        """Rewrite the table as one layer; return the paths that only earlier readers still need."""
         self.replace(self._clustered(self.read()))
-        return [self._location(commit) for commit in self._commits()[:-1]]
+        in_use = {"_commits", self._layers()[0].entry}
+        return [f"{self.path}/{name}" for name in self._files.names_in(self.path) if name not in in_use]
+
+    def _layers(self) -> list[_Layer]:
+        layers = []
+        for marker in self._files.names_in(f"{self.path}/_commits"):
+            *numbers, entry = marker.split("-")
+            new = _Layer(*map(int, numbers), entry)
+            layers = [*(layer for layer in layers if layer.number < new.replaces_from), new]
+        return layers
+
+    def _scan(self, layers: list[_Layer]) -> DataFrame:
+        entries = (f"{self.path}/{layer.entry}" for layer in layers)
+        paths = (self._files.read_text(path) if path.endswith(".link") else path for path in entries)
+        return self._spark.read.schema(self.schema.ddl).parquet(*paths)
+
+    def _merged(self, layers: list[_Layer]) -> DataFrame:
+        if len(layers) == 1:
+            return self._scan(layers)
+        tagged = (self._scan([layer]).selectExpr("*", f"{layer.number} as _layer") for layer in layers)
+        return last_by(reduce(DataFrame.union, tagged), self.schema.key, ["_layer"]).drop("_layer")
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Lay rows out by time, so that scans of a time range skip most files."""
         order = sorted(self.schema.key, key=lambda name: name != "ts")
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-")) for name in self._files.names_in(f"{self.path}/_commits")]
-
-    def _current(self) -> tuple[_Commit | None, list[_Commit]]:
-        base, changes = None, []
-        for commit in self._commits():
-            if commit.kind == "change":
-                changes.append(commit)
-            elif commit.kind == "fold":
-                changes = [commit]
-            else:
-                base, changes = commit, []
-        return base, changes
-
-    def _newest(self, changes: list[_Commit]) -> DataFrame:
-        if len(changes) == 1:
-            return self._scan(*changes)
-        numbered = [
-            self._scan(change).withColumn("_change_no", F.lit(number))
-            for number, change in enumerate(changes)
-        ]
-        every_version = reduce(DataFrame.unionByName, numbered)
-        return last_by(every_version, self.schema.key, ["_change_no"]).drop("_change_no")
-
-    def _scan(self, *commits: _Commit) -> DataFrame:
-        return self._spark.read.schema(self.schema.ddl).parquet(*map(self._data_path, commits))
-
-    def _data_path(self, commit: _Commit) -> str:
-        location = self._location(commit)
-        return self._files.read_text(location) if commit.kind == "link" else location
-
-    def _location(self, commit: _Commit) -> str:
-        return f"{self.path}/{commit.name}"
-
-    def _write(self, kind: str, rows: DataFrame) -> DataFrame:
-        commit = self._next_commit(kind)
-        self.schema.conform(rows).write.parquet(self._location(commit))
-        self._publish(commit)
-        return self._scan(commit)
-
-    def _next_commit(self, kind: str) -> _Commit:
-        last = max((int(commit.number) for commit in self._commits()), default=0)
-        return _Commit(f"{last + 1:010d}", kind, uuid.uuid4().hex[:12])
-
-    def _publish(self, commit: _Commit) -> None:
-        self._files.write_text(f"{self.path}/_commits/{commit.name}")
+    def _write(self, rows: DataFrame, replaces_from: int | None = None) -> DataFrame:
+        entry = uuid.uuid4().hex
+        folder = f"{self.path}/{entry}"
+        self.schema.conform(rows).write.parquet(folder)
+        return self._scan([self._commit(entry, self._files.n_bytes(folder), replaces_from)])
+
+    def _commit(self, entry: str, n_bytes: int, replaces_from: int | None) -> _Layer:
+        number = 1 + max((layer.number for layer in self._layers()), default=0)
+        layer = _Layer(number, number if replaces_from is None else replaces_from, n_bytes, entry)
+        self._files.write_text("{}/_commits/{:010d}-{}-{}-{}".format(self.path, *layer))
+        return layer
+
+
+def _largest(layers: list[_Layer]) -> int:
+    return max(range(len(layers)), key=lambda place: layers[place].n_bytes)

@@ -1,4 +1,4 @@
-"""Streams that forecast as readings arrive.
+"""Streams that forecast as readings arrive. Series without a stored scaler get no forecasts.
 
 Their state lives in store tables and not in a per-key state function, which would pass all of
 a busy series' readings through one task.
@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourahead.operators import forecasts, scoring
 from hourahead.operators.feeds import DELIVERIES
-from hourahead.operators.joins import attach, key_filter
-from hourahead.operators.windows import latest_readings, latest_windows
+from hourahead.operators.joins import overlay
+from hourahead.operators.windows import latest_readings, latest_windows, neighbourhood
 from hourahead.plans.forecasting import Model, store_forecasts
 from hourahead.plans.ingest import merge_deliveries
 from hourahead.session import materialize, together
-from hourahead.settings import NEXT_HOUR, WINDOW
+from hourahead.settings import WINDOW
 from hourahead.sources.schemas import POINT_METRICS, READINGS, RECENT_READINGS, SCALERS
 from hourahead.sources.store import Store
 from hourahead.streaming.batches import for_each_batch, now
@@ -29,26 +29,24 @@ def start_next_hour_forecasts(
     """Store a forecast for one hour after each reading, from its series' latest 24 readings.
 
     Each series has to arrive in time order; late readings are for ``start_late_data_repair``.
-    Series without a stored scaler get no forecasts. ``recent_readings`` carries every series'
-    last 23 readings to the next batch. It is written last, so a batch that is handed over again
-    is either redone in full or recognised as finished.
+    ``recent_readings`` carries every series' last 23 readings to the next batch. It is written
+    after the forecasts, so a batch that is handed over again can only repeat some of them.
     """
 
     def handle(batch: DataFrame) -> None:
         series = batch.select("series_id").distinct()
-        recent = materialize(series.join(store[RECENT_READINGS].read(), "series_id", "left"))
-        seen_until = recent.select("series_id", F.array_max("readings.ts").alias("seen_until"))
-        arrived = batch.select(*READINGS.key, "consumption_mwh")
-        unseen = attach(arrived, seen_until).where("seen_until is null or ts > seen_until")
-        run = unseen.drop("seen_until").unionByName(recent.select("series_id", F.inline("readings")))
+        recent = store[RECENT_READINGS].read().join(series, "series_id", "semi")
+        earlier = recent.select("series_id", F.inline("readings"))
+        stretch = overlay(earlier, batch.select(*earlier.columns), READINGS.key)
 
-        rows = forecasts.forecast_after_each(run, store[SCALERS].read(), model.forecaster)
+        rows = forecasts.forecast_after_each(stretch, store[SCALERS].read(), model.forecaster)
         store_forecasts(store, rows, model.version, now())
-        packed = F.collect_list(F.struct("ts", "consumption_mwh")).alias("readings")
-        tails = latest_readings(run, WINDOW - 1).groupBy("series_id").agg(packed)
+        packed = F.expr("collect_list(struct(ts, consumption_mwh)) as readings")
+        tails = latest_readings(stretch, WINDOW - 1).groupBy("series_id").agg(packed)
         store[RECENT_READINGS].upsert(tails)
 
-    return for_each_batch(readings, store, "next_hour_forecasts", handle, every)
+    values = readings.select(*READINGS.key, "consumption_mwh")
+    return for_each_batch(values, store, "next_hour_forecasts", handle, every)
 
 
 def start_late_data_repair(
@@ -57,34 +55,24 @@ def start_late_data_repair(
     """Merge deliveries, however late, and redo just the forecasts and scores that they touch.
 
     A delivery touches its own target and the 24 after it. Every series in a batch also gets a
-    fresh next-hour forecast. Series without a stored scaler get no forecasts.
+    fresh next-hour forecast.
     """
 
     def handle(batch: DataFrame) -> None:
-        merge_deliveries(store, batch)
-        valid = DELIVERIES.valid(batch)
-        # Stored readings note when their winning delivery came, which finds this batch's again.
-        arrivals = valid.groupBy("series_id").agg(
-            F.min("received_at").alias("first_arrival"), F.max("received_at").alias("last_arrival")
-        )
-        touched = F.expr("coalesce(received_at between first_arrival and last_arrival, false)")
-        readings = attach(store[READINGS].read(), arrivals).withColumn("touched", touched)
-        scalers, run_at = store[SCALERS].read(), now()
-
-        redone = materialize(forecasts.forecast_touched(readings, scalers, model.forecaster))
-        ahead = forecasts.forecast_next_hour(latest_windows(readings), scalers, model.forecaster)
-        rows = redone.drop("actual").unionByName(ahead)
-        together(
+        points = DELIVERIES.valid(batch).selectExpr(*READINGS.key, "true as touched")
+        before, scalers, run_at = store[READINGS].read(), store[SCALERS].read(), now()
+        nearby, _ = together(
             store.spark,
-            lambda: store_forecasts(store, rows, model.version, run_at),
-            lambda: rescore(redone, run_at),
+            lambda: neighbourhood(before, points, with_latest=True),
+            lambda: merge_deliveries(store, batch),
         )
+        readings = nearby(store[READINGS].read()).select(*READINGS.key, "consumption_mwh")
+        readings = materialize(readings.join(points.distinct(), READINGS.key, "left"))
 
-    def rescore(redone: DataFrame, run_at) -> None:
-        stamps = {"model_version": F.lit(model.version), "horizon": F.lit(NEXT_HOUR)}
-        pairs = redone.where(F.isnotnull("actual")).withColumns(stamps)
-        metrics = store[POINT_METRICS]
-        earlier = key_filter(pairs, READINGS.key)(metrics.read())
-        metrics.upsert(scoring.point_scores(pairs, earlier, run_at))
+        redone = forecasts.forecast_touched(readings, scalers, model.forecaster).drop("actual")
+        ahead = forecasts.forecast_next_hour(latest_windows(readings), scalers, model.forecaster)
+        stored = store_forecasts(store, redone.unionByName(ahead), model.version, run_at)
+        pairs, metrics = scoring.pair_with_actuals(stored, readings), store[POINT_METRICS]
+        metrics.upsert(scoring.point_scores(pairs, nearby(metrics.read()), run_at))
 
     return for_each_batch(deliveries, store, "late_data_repair", handle, every)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourahead.functions.times import DAY, local_date
@@ -42,10 +41,10 @@ def start_export_profiles(lines: DataFrame, store: Store, every: str | None = No
     """
 
     def handle(batch: DataFrame) -> None:
-        with cached(parse_export_lines(number_lines(batch))) as parsed:
-            store_export_lines(store, parsed)
-            days = parsed.where(F.isnull("reason")).select("series_id", "ts", local_date())
+        with cached(batch), cached(parse_export_lines(number_lines(batch))) as parsed:
+            days = parsed.where("reason is null").select("series_id", "ts", local_date())
             of_touched_days = key_filter(days, DAILY_LOAD.key, slack=DAY)
+            store_export_lines(store, parsed)
             readings = store[EXPORT_READINGS].read().select("*", local_date())
             store[DAILY_LOAD].upsert(daily_profile(of_touched_days(readings)))
 
