@@ -14,10 +14,17 @@ from hourahead.operators.inference import (
     own_network_outputs,
     rollout,
 )
-from hourahead.operators.ordering import SERIES_BLOCK, join_blocks, look_back, per_block, preceding
+from hourahead.operators.ordering import (
+    SERIES_BLOCK,
+    in_blocks,
+    join_blocks,
+    look_back,
+    per_block,
+    preceding,
+)
 from hourahead.operators.profiling import resample_hourly
 from hourahead.operators.scalers import SCALER
-from hourahead.operators.windows import as_actuals, known_actuals, target_windows
+from hourahead.operators.windows import actuals_in_blocks, known_actuals, target_windows
 from hourahead.session import task_count
 from hourahead.settings import WINDOW
 
@@ -49,13 +56,13 @@ def forecast_on_hourly_grid(
 ) -> DataFrame:
     """Forecast hourly means, and only those whose 24 preceding clock hours all have one."""
     hourly = known_actuals(resample_hourly(readings).withColumnRenamed("hour_start", "ts"))
-    targets = scaled_targets(hourly, scalers).where("is_contiguous")
+    targets = scaled_targets(in_blocks(hourly), scalers).where("is_contiguous")
     return forecast_targets(targets, forecaster).withColumnRenamed("ts", "hour_start")
 
 
 def forecast_touched(readings: DataFrame, scalers: DataFrame, forecaster: Forecaster) -> DataFrame:
     """Forecast only the targets that are ``touched`` or have such a reading in their window."""
-    actuals = as_actuals(readings, "touched")
+    actuals = actuals_in_blocks(readings, "touched")
     targets = scaled_targets(actuals, scalers, stale=preceding("any(touched)", WINDOW))
     return forecast_targets(targets.where("touched or stale"), forecaster)
 
@@ -64,7 +71,7 @@ def forecast_with_own_networks(
     readings: DataFrame, scalers: DataFrame, series_checkpoints: DataFrame
 ) -> DataFrame:
     """Forecast every usable target of each series that has a network of its own."""
-    actuals = as_actuals(readings)
+    actuals = actuals_in_blocks(readings)
     owners = scalers.join(series_checkpoints, "series_id", "semi")
     targets = scaled_targets(actuals, owners).where("is_usable")
     inputs = targets.select(*SERIES_BLOCK, "ts", "actual", "data_min", "data_max", scale_window())
@@ -76,7 +83,7 @@ def forecast_after_each(
     readings: DataFrame, scalers: DataFrame, forecaster: Forecaster
 ) -> DataFrame:
     """For every reading that completes a usable window, the forecast for one hour later."""
-    actuals = as_actuals(readings)
+    actuals = actuals_in_blocks(readings)
     window = preceding("collect_list(actual)", WINDOW - 1, up_to="current row")
     complete = look_back(actuals, WINDOW - 1, window=window).where(f"size(window) = {WINDOW}")
     scaled = join_blocks(complete, per_block(scalers.select(*SCALER), actuals))

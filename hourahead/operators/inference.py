@@ -88,7 +88,9 @@ def outputs_by_version(rows: DataFrame, checkpoints: DataFrame) -> DataFrame:
         forecaster = network_forecaster(rows.sparkSession, network)
         entries += [F.lit(version), forecaster(F.col("features"))]
     scored = rows.withColumn("outputs", F.create_map(*entries).cast("map<string, double>"))
-    return scored.select(*rows.columns, F.explode("outputs").alias("model_version", "output"))
+    # For a plain explode, Catalyst would run the networks once more just to filter out empty maps.
+    each = F.explode_outer("outputs").alias("model_version", "output")
+    return scored.select(*rows.columns, each).where("model_version is not null")
 
 
 def own_network_outputs(rows: DataFrame, networks: DataFrame) -> DataFrame:

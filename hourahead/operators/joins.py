@@ -21,7 +21,8 @@ def attach(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """
     if facts.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(facts), "series_id")
-    return join_blocks(in_blocks(rows), per_block(facts, rows)).drop("block")
+    blocked = in_blocks(rows)
+    return join_blocks(blocked, per_block(facts, blocked)).drop("block")
 
 
 def key_filter(

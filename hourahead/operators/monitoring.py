@@ -13,7 +13,7 @@ from hourahead.operators.inference import Forecaster
 from hourahead.operators.ordering import block_summary, in_blocks, join_blocks, lagged, look_back
 from hourahead.operators.quantiles import approximate_quantiles
 from hourahead.operators.scoring import MODEL, SERIES_MODEL, finite_forecasts, look_up_actuals
-from hourahead.operators.windows import as_actuals, known_actuals, target_windows
+from hourahead.operators.windows import actuals_in_blocks, known_actuals, target_windows
 from hourahead.settings import EXPECTED_RANGE, NEXT_HOUR, SPIKE_APE, WINDOW
 from hourahead.sources.schemas import READINGS
 from hourahead.sources.tables import of_model
@@ -57,7 +57,7 @@ def error_quantiles(pairs: DataFrame, rank_error: float = 0.001) -> DataFrame:
 
 def forecasts_beside_actuals(predictions: DataFrame, readings: DataFrame) -> DataFrame:
     """Every finite forecast, matched or not, with the range of its series' and model's actuals."""
-    rows = in_blocks(look_up_actuals(finite_forecasts(predictions), readings))
+    rows = look_up_actuals(in_blocks(finite_forecasts(predictions)), readings)
     extremes = block_summary(rows, SERIES_MODEL, extremes={"actual": "actual"})
     status = (
         F.when(F.isnotnull("actual"), "matched")
@@ -123,12 +123,15 @@ def trailing_day_errors(pairs: DataFrame) -> DataFrame:
     return errors.selectExpr(*MODEL, "window.end as window_end", "n", "mae", "mape_pct")
 
 
-def spike_episodes(pairs: DataFrame, threshold: float = SPIKE_APE) -> DataFrame:
+def spike_episodes(
+    predictions: DataFrame, readings: DataFrame, threshold: float = SPIKE_APE
+) -> DataFrame:
     """The unbroken stretches in which a model's percentage error stayed above ``threshold``.
 
     A stretch ends at a pair within the threshold or at a gap of more than an hour. Stretches
     are found block by block, and those that touch the edge of their block are then joined up.
     """
+    pairs = in_blocks(finite_forecasts(predictions)).join(known_actuals(readings), READINGS.key)
     # A piece in the middle of its block is complete, so it gets a window to itself.
     alone = "if(opens_block or closes_block, null, start_ts)"
     edges = f"over ({_PER_MODEL}, alone order by start_ts)"
@@ -170,7 +173,8 @@ def _spike_pieces(pairs: DataFrame, threshold: float) -> DataFrame:
         closes_block="any(is_last)",
     )
     return (
-        in_blocks(pairs.select("*", *row_errors("ape")).where("ape is not null"))
+        pairs.select("*", *row_errors("ape"))
+        .where("ape is not null")
         .select("*", *marks)
         .where(f"ape > {threshold}D")
         .withColumn("piece", F.expr(f"count_if(continues is not true) {block}"))
@@ -225,7 +229,7 @@ def against_naive(predictions: DataFrame, readings: DataFrame, version: str) ->
     naive = {"last_value": lagged("actual", 1), "seasonal": lagged("actual", WINDOW)}
     maes = {f"{name}_mae": f"avg(abs(actual - {name}))" for name in ("model", *naive)}
     return (
-        look_back(as_actuals(readings), WINDOW, **naive)
+        look_back(actuals_in_blocks(readings), WINDOW, **naive)
         .dropna(subset=["actual", *naive])
         .join(_next_hour_forecasts(predictions, version, "model"), READINGS.key)
         .groupBy("series_id")
@@ -236,7 +240,7 @@ def against_naive(predictions: DataFrame, readings: DataFrame, version: str) ->
 
 def backtest(readings: DataFrame, forecaster: Forecaster) -> DataFrame:
     """Each series' one-step errors over all history, for a forecaster that needs no scaling."""
-    targets = target_windows(as_actuals(readings)).where("is_usable and actual is not null")
+    targets = target_windows(actuals_in_blocks(readings)).where("is_usable and actual is not null")
     return (
         targets.withColumn("yhat", forecaster(F.col("window")))
         .groupBy("series_id")

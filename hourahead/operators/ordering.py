@@ -1,10 +1,9 @@
 """Time order within series of any length.
 
 ``Window.partitionBy("series_id")`` would hand the longest series to one task. These operators
-cut every series into blocks of one week, work on the blocks in parallel, and carry only a few
-rows or counts from block to block. A series has one row per instant, so a block holds 168
-hourly readings, and 604,800 at one reading per second. The results are those of the plain
-window, whatever gaps a series has.
+cut every series into blocks of bounded size, work on the blocks in parallel, and carry only a
+few rows or counts from block to block. The results are those of the plain window, wherever the
+cuts fall and whatever gaps a series has.
 """
 
 from __future__ import annotations
@@ -14,22 +13,38 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourahead.functions.times import WEEK, period_no
-from hourahead.session import task_count
+from hourahead.functions.times import HOUR, WEEK, hour_start, period_no
+from hourahead.session import input_bytes, materialize, task_count
+
+# Rows that a block should hold at most. Inputs up to SMALL_INPUT bytes aren't checked for it.
+BLOCK_ROWS = 250_000
+SMALL_INPUT = 64 << 20
+
+# Share of the rows from which reporting rates are estimated, and most series given short blocks.
+RATE_SAMPLE = 0.005
+MAX_DENSE_SERIES = 100_000
 
-BLOCK_SPAN = WEEK
 SERIES = ("series_id",)
 SERIES_BLOCK = ["series_id", "block"]
 
 _BLOCK_ORDER = "partition by series_id, block order by ts"
 
 
-def block_of(ts: str = "ts") -> Column:
-    return period_no(ts, BLOCK_SPAN)
-
-
 def in_blocks(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("block", block_of())
+    """Add ``block``, a number that grows with time within each series.
+
+    A block is a week, which is 168 hourly readings. A series that reports so often that a week
+    would exceed ``BLOCK_ROWS`` gets shorter blocks, sized by its busiest hour in a sample. Cut
+    rows once and share the result, since two cuts needn't agree.
+    """
+    if input_bytes(rows) <= SMALL_INPUT:
+        return rows.withColumn("block", period_no("ts", WEEK))
+    sampled = rows.select("series_id", "ts").sample(RATE_SAMPLE, seed=0)
+    span = F.expr(f"{HOUR * BLOCK_ROWS * RATE_SAMPLE}D / max(count) as _span")
+    spans = sampled.groupBy("series_id", hour_start()).count().groupBy("series_id").agg(span)
+    dense = materialize(spans.where(f"_span < {WEEK}").sort("_span").limit(MAX_DENSE_SERIES))
+    block = F.expr(f"floor(unix_micros(ts) / coalesce(_span, {WEEK}))")
+    return rows.join(F.broadcast(dense), "series_id", "left").withColumn("block", block).drop("_span")
 
 
 def preceding(aggregate: str, n: int, up_to: str = "1 preceding") -> Column:
@@ -57,17 +72,17 @@ def last_by(rows: DataFrame, key: Sequence[str], rank: Sequence[str]) -> DataFra
     return top_rows(rows, key, ", ".join(f"{name} desc" for name in rank))
 
 
-def look_back(rows: DataFrame, n: int, **columns: Column) -> DataFrame:
-    """Add ``block``, and ``columns`` that read up to ``n`` earlier rows of the series.
+def look_back(blocked: DataFrame, n: int, **columns: Column) -> DataFrame:
+    """Add ``columns`` that read up to ``n`` earlier rows of the series.
 
     Build the columns with ``preceding`` and ``lagged``. Each block gets copies of the ``n`` rows
     before it as a lead-in. These are found among the last ``n`` rows of all blocks, which are
     the only rows ever grouped by series alone. The input is shuffled once, and the result is
     partitioned by series and block.
     """
-    tasks = task_count(rows.sparkSession)
+    tasks = task_count(blocked.sparkSession)
     # Later joins would add this filter to one branch only, and so keep them from sharing a shuffle.
-    keyed = in_blocks(rows).where("series_id is not null and block is not null")
+    keyed = blocked.where("series_id is not null and block is not null")
     blocked = keyed.repartition(tasks, *SERIES_BLOCK)
     ahead = f"partition by series_id order by ts rows between 1 following and {n} following"
     lead_ins = (
@@ -101,9 +116,9 @@ def block_summary(
     return blocked.groupBy(*by, "block").agg(*per_block).withColumns(per_group)
 
 
-def per_block(facts: DataFrame, rows: DataFrame) -> DataFrame:
-    """Repeat each series' row of ``facts`` for every block in which the series has ``rows``."""
-    return in_blocks(rows).select(*SERIES_BLOCK).distinct().join(facts, "series_id")
+def per_block(facts: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Repeat each series' row of ``facts`` for each of its blocks."""
+    return blocked.select(*SERIES_BLOCK).distinct().join(facts, "series_id")
 
 
 def join_blocks(

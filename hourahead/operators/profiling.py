@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourahead.functions.times import HOUR, SECOND, elapsed, hour_start, local_date, local_hour
 from hourahead.functions.values import finite_or_null, is_finite, named
-from hourahead.operators.ordering import SERIES, lagged, look_back, top_rows
+from hourahead.operators.ordering import SERIES, in_blocks, lagged, look_back, top_rows
 from hourahead.operators.quantiles import QUARTILES, approximate_quantiles, describe
 from hourahead.settings import RUN_MINUTE, SCORING_WAIT_MINUTES
 
@@ -70,7 +70,7 @@ def hourly_totals(events: DataFrame) -> DataFrame:
 
 def find_gaps(readings: DataFrame) -> DataFrame:
     """One row per pair of neighbouring readings that are more than an hour apart."""
-    steps = look_back(readings.select("series_id", "ts"), 1, gap_after=lagged("ts", 1))
+    steps = look_back(in_blocks(readings.select("series_id", "ts")), 1, gap_after=lagged("ts", 1))
     distance = elapsed("gap_after", "ts")
     return steps.where(distance > HOUR).select(
         "series_id",

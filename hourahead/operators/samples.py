@@ -6,6 +6,7 @@ Unlike serving, training leaves readings with missing values out. Every remainin
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ from hourahead.operators.ordering import (
 )
 from hourahead.operators.windows import known_actuals
 from hourahead.session import materialize, task_count
-from hourahead.settings import BATCH_SIZE, SEED, TRAIN_END, VALIDATION_END, WINDOW
+from hourahead.settings import BATCH_SIZE, TRAIN_END, VALIDATION_END, WINDOW
 
 SPLIT_NAMES = ("train", "validation", "test")
 
@@ -44,22 +45,27 @@ def in_split(*names: str) -> Column:
     return F.col("split_name").isin(*names)
 
 
-def place_samples(readings: DataFrame, sampling: Sampling = DEFAULT_SAMPLING) -> DataFrame:
+def history_of(readings: DataFrame) -> DataFrame:
+    """What samples are made of: the finite readings, in blocks."""
+    return in_blocks(known_actuals(readings))
+
+
+def place_samples(history: DataFrame, sampling: Sampling = DEFAULT_SAMPLING) -> DataFrame:
     """The samples without their inputs, for when only their places matter.
 
     ``sample_no`` is the 0-based place in the series, and ``split_no`` that among the
     ``split_size`` samples of the split ``split_name``.
     """
-    return _split(number_rows(_history(readings)), sampling).where("sample_no >= 0")
+    return _split(number_rows(history), sampling).where("sample_no >= 0")
 
 
-def make_samples(readings: DataFrame, sampling: Sampling = DEFAULT_SAMPLING) -> DataFrame:
+def make_samples(history: DataFrame, sampling: Sampling = DEFAULT_SAMPLING) -> DataFrame:
     """The samples with their places, partitioned by series and block.
 
     ``window`` and ``actual`` are in MWh. ``features`` and ``label`` are the same values scaled
     by the series' own extremes, ``data_min`` and ``data_max``.
     """
-    history, size = _history(readings), sampling.size
+    size = sampling.size
     windows = look_back(history, size, window=preceding("collect_list(actual)", size))
     numbered = number_rows(windows, block_summary(history, extremes={"data": "actual"}))
     samples = _split(numbered, sampling).where("sample_no >= 0")
@@ -71,7 +77,7 @@ def measure_splits(
 ) -> DataFrame:
     """Samples, batches and time span of all three splits of every series, empty ones included."""
     filled = (
-        place_samples(readings, sampling)
+        place_samples(history_of(readings), sampling)
         .groupBy("series_id", "split_name")
         .agg(F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
@@ -89,19 +95,22 @@ def measure_splits(
 
 
 def shuffle_into_batches(
-    samples: DataFrame, seed: int = SEED, epoch: int = 0, batch_size: int = BATCH_SIZE
+    samples: DataFrame, seed: int, epochs: Sequence[int], batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Give each sample a ``batch_no`` such that all batches but the last are full.
+    """Give each sample a ``batch_no`` in every ``epoch``; all batches but the last are full.
 
     Samples are ordered by a hash of their key, the seed and the epoch, so the deal depends on
     neither row order nor partitioning. The hash's leading bits cut that order into even blocks,
     a few per task, and only their counts are brought together.
     """
     block_bits = (8 * task_count(samples.sparkSession)).bit_length()
-    draw = F.xxhash64(F.lit(seed), F.lit(epoch), "series_id", "ts")
-    drawn = samples.withColumns({"draw": draw, "block": F.shiftright(draw, 64 - block_bits)})
-    numbered = number_rows(drawn, by=[], order=["draw", "series_id", "ts"])
-    return numbered.select("series_id", "ts", F.expr(f"row_no div {batch_size} as batch_no"))
+    drawn = (
+        samples.withColumn("epoch", F.explode(F.lit(list(epochs))))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "series_id", "ts"))
+        .withColumn("block", F.shiftright("draw", 64 - block_bits))
+    )
+    numbered = number_rows(drawn, by=["epoch"], order=["draw", "series_id", "ts"])
+    return numbered.selectExpr("series_id", "ts", "epoch", f"row_no div {batch_size} as batch_no")
 
 
 def fit_on_train_span(readings: DataFrame, sampling: Sampling = DEFAULT_SAMPLING) -> DataFrame:
@@ -110,7 +119,6 @@ def fit_on_train_span(readings: DataFrame, sampling: Sampling = DEFAULT_SAMPLING
     ``n_outside`` counts the later readings beyond the train extremes: those that a scaler
     fitted on all history would leak into training.
     """
-    history = _history(readings)
     extremes = named(
         train_end="max(ts) filter (where split_name = 'train')",
         train_min="min(actual) filter (where split_name = 'train')",
@@ -118,14 +126,10 @@ def fit_on_train_span(readings: DataFrame, sampling: Sampling = DEFAULT_SAMPLING
         all_min="min(actual)",
         all_max="max(actual)",
     )
-    placed = _split(number_rows(history), sampling).where("n_train >= 1")
+    placed = _split(number_rows(history_of(readings)), sampling).where("n_train >= 1")
     spans = materialize(placed.groupBy("series_id").agg(*extremes))
     n_outside = F.expr("count_if(actual not between train_min and train_max) as n_outside")
-    return attach(history, spans).groupBy(*spans.columns).agg(n_outside)
-
-
-def _history(readings: DataFrame) -> DataFrame:
-    return in_blocks(known_actuals(readings))
+    return attach(known_actuals(readings), spans).groupBy(*spans.columns).agg(n_outside)
 
 
 def _split(numbered: DataFrame, sampling: Sampling) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hourahead.functions.scaling import scale, unscale
 from hourahead.functions.values import is_finite, named
 from hourahead.operators.joins import attach
-from hourahead.operators.ordering import block_summary, in_blocks, number_rows
+from hourahead.operators.ordering import block_summary, number_rows
+from hourahead.operators.windows import actuals_in_blocks
 
 SCALER = ["series_id", "data_min", "data_max"]
 
@@ -29,13 +30,21 @@ def saved_or_fitted(saved: DataFrame, readings: DataFrame) -> DataFrame:
     return saved.select(*SCALER).unionByName(fit_missing(saved, readings))
 
 
-def scale_readings(readings: DataFrame, scalers: DataFrame) -> DataFrame:
-    """Every reading's place in its series, its scaled value, and that value back in MWh."""
-    blocked = in_blocks(readings)
-    summary = block_summary(blocked).join(scalers.select(*SCALER), "series_id", "left")
+def scale_readings(readings: DataFrame, saved: DataFrame) -> DataFrame:
+    """Every reading's place in its series, its scaled value, and that value back in MWh.
+
+    A series without a ``saved`` scaler is scaled by its own extremes.
+    """
+    blocked = actuals_in_blocks(readings)
+    scaler = {f"data_{end}": F.coalesce(f"data_{end}", f"own_{end}") for end in ("min", "max")}
+    summary = (
+        block_summary(blocked, extremes={"own": "actual"})
+        .join(saved.select(*SCALER), "series_id", "left")
+        .withColumns(scaler)
+    )
     return (
         number_rows(blocked, summary)
-        .withColumn("scaled", F.when(is_finite("consumption_mwh"), scale("consumption_mwh")))
+        .withColumn("scaled", scale("actual"))
         .select("series_id", "ts", "row_no", "scaled", unscale(F.col("scaled")).alias("restored"))
     )
 

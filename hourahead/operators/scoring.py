@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from hourahead.functions.errors import group_errors, row_errors
 from hourahead.functions.times import plus_hours, week_start
 from hourahead.functions.values import is_finite, named
-from hourahead.operators.ordering import block_of, in_blocks, top_rows
+from hourahead.operators.joins import attach
+from hourahead.operators.ordering import top_rows
 from hourahead.operators.windows import as_actuals, known_actuals
+from hourahead.session import materialize
 from hourahead.settings import SCORING_WAIT_MINUTES
 from hourahead.sources.schemas import POINT_METRICS, PREDICTIONS, READINGS
 from hourahead.sources.tables import of_model
@@ -104,16 +106,11 @@ def latest_period_metrics(predictions: DataFrame, readings: DataFrame, version:
     """Errors over the period that ends at each series' latest forecast and is one horizon long."""
     forecasts = of_model(predictions, version)
     start = plus_hours("ts", "-bigint(horizon)").alias("period_start")
-    blocks = F.sequence(block_of("period_start"), block_of("period_end"))
-    periods = (
-        latest_predictions(forecasts)
-        .select(*SERIES_MODEL, start, F.col("ts").alias("period_end"))
-        .withColumn("block", F.explode(blocks))
-    )
+    period = named(period_horizon="horizon", period_end="ts")
+    periods = materialize(latest_predictions(forecasts).select("series_id", start, *period))
     return (
-        in_blocks(finite_forecasts(forecasts))
-        .join(periods, [*SERIES_MODEL, "block"])
-        .where("ts between period_start and period_end")
+        attach(finite_forecasts(forecasts), periods)
+        .where("horizon = period_horizon and ts between period_start and period_end")
         .join(known_actuals(readings), READINGS.key)
         .groupBy(*SERIES_MODEL, "period_start", "period_end")
         .agg(*group_errors("n", "mae", "rmse", "mean_actual", "mape_pct"))

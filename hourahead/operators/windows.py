@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hourahead.functions.times import DAY, HOUR, MINUTE, elapsed, period_no
 from hourahead.functions.values import finite_or_null, is_finite, named
 from hourahead.operators.joins import key_filter
-from hourahead.operators.ordering import SERIES, lagged, look_back, preceding, top_rows
+from hourahead.operators.ordering import SERIES, in_blocks, lagged, look_back, preceding, top_rows
 from hourahead.session import materialize
 from hourahead.settings import WINDOW
 
@@ -32,8 +32,12 @@ def known_actuals(readings: DataFrame) -> DataFrame:
     return finite.selectExpr("series_id", "ts", "consumption_mwh as actual")
 
 
+def actuals_in_blocks(readings: DataFrame, *others: str) -> DataFrame:
+    return in_blocks(as_actuals(readings, *others))
+
+
 def target_windows(actuals: DataFrame, size: int = WINDOW, **extra: Column) -> DataFrame:
-    """One row per target, a reading with ``size`` before it, partitioned by series and block.
+    """The targets among ``actuals_in_blocks``: the readings that have ``size`` before them.
 
     ``window`` holds the finite ones of those values, oldest first, and ``is_usable`` says that
     it is complete. ``extra`` adds further columns as in ``look_back``.
@@ -51,14 +55,15 @@ def raw_windows(readings: DataFrame, size: int = WINDOW) -> DataFrame:
     """Every target's window for inspection, with a null in the place of each missing value."""
     values = F.array(*(lagged("actual", back) for back in range(size, 0, -1)))
     is_usable = F.expr("not exists(window_values, value -> value is null) as is_usable")
-    return target_windows(as_actuals(readings), size, window_values=values).select(
+    return target_windows(actuals_in_blocks(readings), size, window_values=values).select(
         "series_id", "ts", "actual", "window_start", "window_values", is_usable, "is_contiguous"
     )
 
 
 def backfill_counts(readings: DataFrame, size: int = WINDOW) -> DataFrame:
     """Per series: its history, and the targets that a backfill would forecast or skip."""
-    counted = look_back(as_actuals(readings), size, n_finite=preceding("count(actual)", size))
+    n_finite = preceding("count(actual)", size)
+    counted = look_back(actuals_in_blocks(readings), size, n_finite=n_finite)
     measures = named(
         n_readings="count(*)",
         first_ts="min(ts)",

@@ -16,6 +16,7 @@ from hourahead.operators.lines import (
     check_archive_files,
     parse_archive_lines,
     parse_export_lines,
+    parsed_once,
     rejected_lines,
     winning_lines,
 )
@@ -27,19 +28,18 @@ from hourahead.sources.store import Store, Table
 log = logging.getLogger(__name__)
 
 
-def load_exports(store: Store, lines: DataFrame) -> None:
-    """Upsert the readings in market-export lines, and quarantine the malformed lines."""
-    with cached(parse_export_lines(lines)) as parsed:
-        store_export_lines(store, parsed)
+def load_exports(store: Store, lines: DataFrame) -> DataFrame:
+    """Upsert the readings in market-export lines and quarantine the malformed lines.
 
-
-def store_export_lines(store: Store, parsed: DataFrame) -> None:
-    """``load_exports`` for lines that are parsed and cached already."""
+    Returns the well-formed lines, superseded ones included.
+    """
+    parsed = parsed_once(parse_export_lines(lines))
     together(
         store.spark,
         lambda: store[schemas.QUARANTINED_EXPORT_LINES].upsert(rejected_lines(parsed)),
         lambda: _upsert_later_lines(store[schemas.EXPORT_READINGS], winning_lines(parsed)),
     )
+    return parsed.where("reason is null")
 
 
 def load_archive(store: Store, lines: DataFrame) -> None:
@@ -48,13 +48,13 @@ def load_archive(store: Store, lines: DataFrame) -> None:
     ``archive_files`` gets each file's verdict and first malformed line, and the lines that
     can't be used are quarantined.
     """
-    with cached(parse_archive_lines(lines)) as parsed:
-        files, *_ = together(
-            store.spark,
-            lambda: store[schemas.ARCHIVE_FILES].upsert(check_archive_files(parsed)),
-            lambda: store[schemas.QUARANTINED_HISTORY_LINES].upsert(rejected_lines(parsed)),
-            lambda: _upsert_later_lines(store[schemas.ARCHIVE_RECORDS], archive_records(parsed)),
-        )
+    parsed = parsed_once(parse_archive_lines(lines))
+    files, *_ = together(
+        store.spark,
+        lambda: store[schemas.ARCHIVE_FILES].upsert(check_archive_files(parsed)),
+        lambda: store[schemas.QUARANTINED_HISTORY_LINES].upsert(rejected_lines(parsed)),
+        lambda: _upsert_later_lines(store[schemas.ARCHIVE_RECORDS], archive_records(parsed)),
+    )
     if n_refused := files.where("not accepted").count():
         log.warning("Refused %d archive files; see %s.", n_refused, schemas.ARCHIVE_FILES.name)
 

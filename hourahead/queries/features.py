@@ -15,6 +15,7 @@ from hourahead.queries import snapshot
 from hourahead.session import scratch_path
 from hourahead.settings import SEED
 from hourahead.sources.schemas import READINGS, SCALERS
+from hourahead.sources.tables import read_table
 
 _PLACED_SQL = """placed AS (
     SELECT series_id, ts, consumption_mwh AS x,
@@ -46,7 +47,7 @@ FROM (SELECT series_id, data_min, data_max, 'saved' AS origin FROM scalers
 
 def scaled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's place in its series, its scaled value and the way back to MWh."""
-    return scale_readings(snapshot.readings(spark, data_dir), snapshot.scalers(spark, data_dir))
+    return scale_readings(snapshot.readings(spark, data_dir), read_table(spark, data_dir, SCALERS))
 
 
 SCALED_READINGS_SQL = f"""
@@ -74,7 +75,7 @@ QUALIFY count(*) OVER w = 24
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series as supervised samples: 24 scaled values in, the next one as label."""
-    every_sample = samples.make_samples(snapshot.readings(spark, data_dir))
+    every_sample = samples.make_samples(samples.history_of(snapshot.readings(spark, data_dir)))
     return every_sample.select("series_id", "ts", "features", "label")
 
 
@@ -119,8 +120,9 @@ def shuffled_training_batches(
     spark: SparkSession, data_dir: str, seed: int = SEED, epoch: int = 0
 ) -> DataFrame:
     """All series' train samples dealt into reproducibly shuffled batches of 32 for one epoch."""
-    placed = samples.place_samples(snapshot.readings(spark, data_dir))
-    return samples.shuffle_into_batches(placed.where(samples.in_split("train")), seed, epoch)
+    placed = samples.place_samples(samples.history_of(snapshot.readings(spark, data_dir)))
+    train = placed.where(samples.in_split("train"))
+    return samples.shuffle_into_batches(train, seed, [epoch]).drop("epoch")
 
 
 def train_span_scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ FROM predictions LEFT JOIN pairs USING (series_id, ts, model_version, horizon) G
 
 def error_spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which percentage error stayed above 20%, as after abrupt demand drops."""
-    return monitoring.spike_episodes(pairs(spark, data_dir))
+    return monitoring.spike_episodes(predictions(spark, data_dir), readings(spark, data_dir))
 
 
 ERROR_SPIKE_EPISODES_SQL = f"""

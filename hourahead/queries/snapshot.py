@@ -7,11 +7,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hourahead.operators.inference import Forecaster, checkpoint_forecaster
-from hourahead.operators.lines import archive_records, parse_archive_lines
+from hourahead.operators.lines import archive_records, parse_archive_lines, parsed_once
 from hourahead.operators.scalers import saved_or_fitted
 from hourahead.operators.scoring import pair_with_actuals
 from hourahead.plans.setup import adopt_tables
-from hourahead.session import cached, materialize, scratch_path, spread
+from hourahead.session import materialize, scratch_path, spread
 from hourahead.settings import DEFAULT_VERSION
 from hourahead.sources import schemas
 from hourahead.sources.store import Store
@@ -53,8 +53,7 @@ def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training archive's records, parsed once."""
-    with cached(archive_lines(spark, data_dir).drop("raw_line")) as parsed:
-        return materialize(archive_records(parsed))
+    return materialize(archive_records(parsed_once(archive_lines(spark, data_dir))))
 
 
 RUN_AT_SQL = f"timestamptz '{RUN_AT.isoformat()}'"

@@ -13,11 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourahead.sources.filesystem import FileSystem
 
+# What the jobs run best with. No result depends on these settings.
+DEFAULT_CONF = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Join forecasts and readings without sorting wherever a partition is seen to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # List a folder of small exports in a few tasks, and not in one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Noting the Python call site of each expression doubles the time that it takes to build plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one that shows times in UTC and serves no web page."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("hourahead").config(map={**defaults, **(conf or {})})
+    """The running session as it is, or else a new one with ``DEFAULT_CONF`` and ``conf``."""
+    if running := SparkSession.getActiveSession():
+        return running
+    builder = SparkSession.builder.appName("hourahead").config(map={**DEFAULT_CONF, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -65,6 +78,12 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` is computed from, as Spark knows it without a job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core some of a scan that is costly to parse; a large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

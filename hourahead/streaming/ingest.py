@@ -9,10 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourahead.functions.times import DAY, local_date
 from hourahead.operators.joins import key_filter
-from hourahead.operators.lines import parse_export_lines
 from hourahead.operators.profiling import daily_profile, hourly_totals
-from hourahead.plans.ingest import merge_writes, store_export_lines
-from hourahead.session import cached
+from hourahead.plans.ingest import load_exports, merge_writes
 from hourahead.sources.schemas import DAILY_LOAD, EXPORT_READINGS, HOURLY_TOTALS
 from hourahead.sources.store import Store
 from hourahead.sources.text_files import number_lines
@@ -41,11 +39,9 @@ def start_export_profiles(lines: DataFrame, store: Store, every: str | None = No
     """
 
     def handle(batch: DataFrame) -> None:
-        with cached(batch), cached(parse_export_lines(number_lines(batch))) as parsed:
-            days = parsed.where("reason is null").select("series_id", "ts", local_date())
-            of_touched_days = key_filter(days, DAILY_LOAD.key, slack=DAY)
-            store_export_lines(store, parsed)
-            readings = store[EXPORT_READINGS].read().select("*", local_date())
-            store[DAILY_LOAD].upsert(daily_profile(of_touched_days(readings)))
+        days = load_exports(store, number_lines(batch)).select("series_id", "ts", local_date())
+        of_touched_days = key_filter(days, DAILY_LOAD.key, slack=DAY)
+        readings = store[EXPORT_READINGS].read().select("*", local_date())
+        store[DAILY_LOAD].upsert(daily_profile(of_touched_days(readings)))
 
     return for_each_batch(lines, store, "export_profiles", handle, every)
