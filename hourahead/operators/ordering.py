@@ -20,8 +20,8 @@ from hourahead.session import input_bytes, materialize, task_count
 BLOCK_ROWS = 250_000
 SMALL_INPUT = 64 << 20
 
-# Share of the rows from which reporting rates are estimated, and most series given short blocks.
-RATE_SAMPLE = 0.005
+# Rows of a full block that are sampled to estimate rates, and most series given short blocks.
+SAMPLED_PER_BLOCK = 1_250
 MAX_DENSE_SERIES = 100_000
 
 SERIES = ("series_id",)
@@ -39,8 +39,8 @@ def in_blocks(rows: DataFrame) -> DataFrame:
     """
     if input_bytes(rows) <= SMALL_INPUT:
         return rows.withColumn("block", period_no("ts", WEEK))
-    sampled = rows.select("series_id", "ts").sample(RATE_SAMPLE, seed=0)
-    span = F.expr(f"{HOUR * BLOCK_ROWS * RATE_SAMPLE}D / max(count) as _span")
+    sampled = rows.select("series_id", "ts").sample(SAMPLED_PER_BLOCK / BLOCK_ROWS, seed=0)
+    span = F.expr(f"{HOUR * SAMPLED_PER_BLOCK}D / max(count) as _span")
     spans = sampled.groupBy("series_id", hour_start()).count().groupBy("series_id").agg(span)
     dense = materialize(spans.where(f"_span < {WEEK}").sort("_span").limit(MAX_DENSE_SERIES))
     block = F.expr(f"floor(unix_micros(ts) / coalesce(_span, {WEEK}))")
