@@ -19,14 +19,13 @@ from hourahead.sources.store import Store
 from hourahead.sources.tables import in_time_range
 from hourahead.sources.text_files import read_lines
 
-_ADOPTABLE = (*schemas.CORE_TABLES, schemas.SCALERS, schemas.CHECKPOINTS, schemas.SERIES_CHECKPOINTS)
-
 
 def _setup(store: Store, args: argparse.Namespace) -> None:
     """Create the core tables where absent and show how many rows each holds."""
     if args.adopt:
         offered = FileSystem(store.spark, args.adopt).names_in(args.adopt)
-        setup.adopt_tables(store, args.adopt, [s for s in _ADOPTABLE if f"{s.name}.parquet" in offered])
+        known = [table for name, table in schemas.BY_NAME.items() if f"{name}.parquet" in offered]
+        setup.adopt_tables(store, args.adopt, known)
     setup.create_tables(store)
     setup.audit(store).show()
 
@@ -34,6 +33,8 @@ def _setup(store: Store, args: argparse.Namespace) -> None:
 def _load_exports(store: Store, args: argparse.Namespace) -> None:
     """Load a folder of market exports."""
     ingest.load_exports(store, read_lines(store.spark, args.folder))
+    if args.merge:
+        ingest.merge_exports(store, args.at)
 
 
 def _load_archive(store: Store, args: argparse.Namespace) -> None:
@@ -129,8 +130,10 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command(_setup).add_argument("--adopt", help="folder of <table>.parquet data to start from")
-    for job in (_load_exports, _load_archive):
-        command(job).add_argument("folder", help="files named <series_id>_<file_id>.<extension>")
+    exports = command(_load_exports)
+    exports.add_argument("--merge", action="store_true", help="also merge them into the readings")
+    for loader in (exports, command(_load_archive)):
+        loader.add_argument("folder", help="files named <series_id>_<file_id>.<extension>")
     for job in (_merge_readings, _merge_forecasts):
         command(job).add_argument("feed", help="Parquet file or folder")
     for trainer in (command(_train, versioned=True), command(_train_series)):

@@ -73,9 +73,9 @@ def forecast_with_own_networks(
     """Forecast every usable target of each series that has a network of its own."""
     actuals = actuals_in_blocks(readings)
     owners = scalers.join(series_checkpoints, "series_id", "semi")
-    targets = scaled_targets(actuals, owners).where("is_usable")
-    inputs = targets.select(*SERIES_BLOCK, "ts", "actual", "data_min", "data_max", scale_window())
-    scored = own_network_outputs(inputs, per_block(series_checkpoints, actuals))
+    targets = scaled_targets(actuals, owners).where("is_usable").select("*", scale_window())
+    networks = per_block(series_checkpoints, actuals)
+    scored = own_network_outputs(targets, networks, *SCALER, "ts", "actual")
     return scored.select("series_id", "ts", output_in_mwh(), "actual")
 
 
@@ -104,6 +104,16 @@ def forecast_next_hour_by_version(
     return outputs.select("series_id", "model_version", "ts", output_in_mwh())
 
 
+def forecast_next_hour_with_own_networks(
+    latest: DataFrame, scalers: DataFrame, series_checkpoints: DataFrame
+) -> DataFrame:
+    """The next-hour forecast of each series by its own network, null if it has none."""
+    one_block = F.expr("0L as block")
+    inputs = _ready(latest, scalers).select("*", scale_window(), one_block)
+    scored = own_network_outputs(inputs, series_checkpoints.select("*", one_block), *SCALER, "ts")
+    return scored.select("series_id", "ts", output_in_mwh())
+
+
 def forecast_hours_ahead(
     latest: DataFrame, scalers: DataFrame, network: Network, hours: int = 24
 ) -> DataFrame:

@@ -93,13 +93,13 @@ def outputs_by_version(rows: DataFrame, checkpoints: DataFrame) -> DataFrame:
     return scored.select(*rows.columns, each).where("model_version is not null")
 
 
-def own_network_outputs(rows: DataFrame, networks: DataFrame) -> DataFrame:
-    """Replace ``features`` by the ``output`` of the series' own network, null if it has none.
+def own_network_outputs(rows: DataFrame, networks: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns and the ``output`` of the series' own network, null if it has none.
 
     ``networks`` has a checkpoint per series and block (see ``per_block``), so the weights travel
     once per block rather than per window, and a long series is scored by many tasks.
     """
-    schema = StructType([*rows.drop("features").schema, StructField("output", DoubleType())])
+    schema = StructType([*rows.select(*kept).schema, StructField("output", DoubleType())])
     result = to_arrow_schema(schema)
 
     def score(block: pa.Table, checkpoint: pa.Table) -> pa.Table:
@@ -111,5 +111,6 @@ def own_network_outputs(rows: DataFrame, networks: DataFrame) -> DataFrame:
 
     # Both sides may stem from one table; new aliases let Spark tell their keys apart.
     networks = networks.select(*(F.col(name).alias(name) for name in networks.columns))
-    blocks = rows.groupBy(*SERIES_BLOCK).cogroup(networks.groupBy(*SERIES_BLOCK))
+    inputs = rows.select(*dict.fromkeys([*SERIES_BLOCK, "features", *kept]))
+    blocks = inputs.groupBy(*SERIES_BLOCK).cogroup(networks.groupBy(*SERIES_BLOCK))
     return blocks.applyInArrow(score, schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourahead.operators.ordering import in_blocks, join_blocks, per_block
@@ -12,6 +12,9 @@ from hourahead.operators.ordering import in_blocks, join_blocks, per_block
 # Most rows that are ever broadcast. They are keys or a few numbers each: some tens of MB.
 BROADCAST_ROWS = 500_000
 
+# Keeps some rows of a table, judging by their key columns alone.
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 def attach(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Inner-join timed rows to one narrow row of ``facts`` per series.
@@ -25,23 +28,23 @@ def attach(rows: DataFrame, facts: DataFrame) -> DataFrame:
     return join_blocks(blocked, per_block(facts, blocked)).drop("block")
 
 
-def key_filter(
-    keys: DataFrame, on: Sequence[str], slack: int = 0
-) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps those rows of a table which match a row of ``keys`` in ``on``.
+def key_filter(keys: DataFrame, on: Sequence[Column | str], slack: int = 0) -> KeyFilter:
+    """The filter for rows that equal one of ``keys`` in the columns or expressions ``on``.
 
-    Matching rows have to lie within ``slack`` microseconds of their key's ``ts``. The scan then
-    skips all data outside the keys' time range, and few keys are broadcast so that the table
-    isn't shuffled.
+    Such rows have to lie within ``slack`` microseconds of their key's ``ts``. A scan then skips
+    all data outside the keys' time range, and few keys are broadcast so that the table isn't
+    shuffled.
     """
-    micros = F.unix_micros("ts")
-    n_keys, first, last = keys.agg(F.count("*"), F.min(micros), F.max(micros)).first()
+    extent = keys.selectExpr("count(*)", "unix_micros(min(ts))", "unix_micros(max(ts))")
+    n_keys, first, last = extent.first()
     if not n_keys:
         return lambda rows: rows.limit(0)
-    start, end = (F.timestamp_micros(F.lit(bound)) for bound in (first - slack, last + slack))
-    wanted = keys.select(*on)
+    in_range = f"ts between timestamp_micros({first - slack}) and timestamp_micros({last + slack})"
+    parts = [F.expr(part) if isinstance(part, str) else part for part in on]
+    wanted = keys.select(*parts).toDF(*(f"_key{n}" for n in range(len(parts))))
     wanted = F.broadcast(wanted) if n_keys <= BROADCAST_ROWS else wanted.distinct()
-    return lambda rows: rows.where(F.col("ts").between(start, end)).join(wanted, list(on), "semi")
+    is_wanted = [part == F.expr(name) for part, name in zip(parts, wanted.columns)]
+    return lambda rows: rows.where(in_range).join(wanted, is_wanted, "semi")
 
 
 def overlay(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

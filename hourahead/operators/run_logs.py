@@ -22,6 +22,17 @@ def running_best(runs: DataFrame) -> DataFrame:
     return epochs.select("run_id", "epoch_no", "val_loss", *verdicts)
 
 
+def loss_curves(runs: DataFrame) -> DataFrame:
+    """Per epoch: the train and validation loss, and whether it is one of the run's last 20."""
+    both = "arrays_zip(coalesce(train_losses, array()), coalesce(val_losses, array()))"
+    logs = _clean(runs).selectExpr(
+        "run_id", f"cast({both} as array<struct<train_loss double, val_loss double>>) as epochs"
+    )
+    return logs.selectExpr("*", "posexplode(epochs) as (epoch_no, losses)").selectExpr(
+        "run_id", "epoch_no", "losses.*", f"epoch_no >= size(epochs) - {TAIL_EPOCHS} as in_tail"
+    )
+
+
 def run_outcomes(runs: DataFrame) -> DataFrame:
     """Each run's best epoch, its verdict against the incumbent and its mean losses at the end."""
     best = "array_min(val_losses)"

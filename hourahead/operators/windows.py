@@ -6,7 +6,6 @@ unusable, whereas a gap in time only clears ``is_contiguous``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hourahead.functions.times import DAY, HOUR, MINUTE, elapsed, period_no
 from hourahead.functions.values import finite_or_null, is_finite, named
-from hourahead.operators.joins import key_filter
+from hourahead.operators.joins import KeyFilter, key_filter
 from hourahead.operators.ordering import SERIES, in_blocks, lagged, look_back, preceding, top_rows
 from hourahead.session import materialize
 from hourahead.settings import WINDOW
@@ -113,17 +112,18 @@ def readiness(readings: DataFrame, run_at: datetime) -> DataFrame:
 
 def neighbourhood(
     rows: DataFrame, points: DataFrame, reach: int = WINDOW, with_latest: bool = False
-) -> Callable[[DataFrame], DataFrame]:
+) -> KeyFilter:
     """A filter for each series' days that come within ``reach`` rows of one of its ``points``.
 
     Every window that holds such a point, or has one as its target, passes whole, also after rows
     are added at the points. ``with_latest`` lets these series' latest windows pass as well. The
     rest of the history is only counted, never sorted.
     """
-    day = period_no("ts", DAY).alias("day")
+    day = period_no("ts", DAY)
     sizes = rows.selectExpr("series_id", "ts", "1 as size", "false as has_point")
     marks = points.selectExpr("series_id", "ts", "0 as size", "true as has_point")
-    forward, backward = (f"over (partition by series_id order by day {way})" for way in ("", "desc"))
+    forward = "over (partition by series_id order by day)"
+    backward = "over (partition by series_id order by day desc)"
     distances = [
         f"stop - size - max(if(has_point, stop, null)) {forward}",
         f"min(if(has_point, stop - size, null)) {backward} - stop",
@@ -132,12 +132,11 @@ def neighbourhood(
         distances.append(f"if(any(has_point) {forward}, max(stop) {backward} - stop, null)")
     near = (
         sizes.union(marks)
-        .groupBy("series_id", day)
+        .groupBy("series_id", day.alias("day"))
         .agg(*named(ts="min(ts)", size="sum(size)", has_point="any(has_point)"))
         .withColumn("stop", F.expr(f"sum(size) {forward}"))
         .withColumn("distance", F.expr(f"least({', '.join(distances)})"))
         .where(f"distance < {reach}")
-        .select("series_id", "day", "ts")
+        .select("series_id", "ts")
     )
-    of_near_days = key_filter(materialize(near), ["series_id", "day"], slack=DAY)
-    return lambda table: of_near_days(table.select("*", day)).drop("day")
+    return key_filter(materialize(near), ["series_id", day], slack=DAY)

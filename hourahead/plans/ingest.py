@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,8 +78,15 @@ def merge_deliveries(store: Store, feed: DataFrame) -> None:
     _merge(feed, feeds.DELIVERIES, feeds.reading_changes, *tables)
 
 
+def merge_exports(store: Store, received_at: datetime) -> None:
+    """Merge the loaded market exports into the readings, as if they had just been delivered."""
+    exported = store[schemas.EXPORT_READINGS].read().withColumnRenamed("file_id", "delivery_id")
+    deliveries = exported.withColumn("received_at", F.lit(received_at))
+    merge_deliveries(store, schemas.READING_FEED.conform(deliveries))
+
+
 def merge_writes(store: Store, feed: DataFrame) -> None:
-    """Merge forecast writes into the predictions, the last write winning; quarantine invalid ones."""
+    """Merge forecast writes into the predictions, the last one winning; quarantine invalid ones."""
     tables = store[schemas.PREDICTIONS], store[schemas.QUARANTINED_WRITES]
     _merge(feed, feeds.WRITES, feeds.prediction_changes, *tables)
 
@@ -92,7 +100,7 @@ def _merge(
 ) -> None:
     def upsert_winners() -> None:
         concerned = key_filter(rules.valid(feed), rules.key)
-        table.upsert(changes(concerned(table.read()), rules.winners(feed)))
+        table.upsert(changes(table.read(concerned), rules.winners(feed)))
 
     together(feed.sparkSession, upsert_winners, lambda: quarantine.upsert(rules.invalid(feed)))
 
@@ -112,7 +120,7 @@ def _upsert_later_lines(table: Table, readings: DataFrame) -> None:
     """Upsert readings, except where the stored one comes from the same or a later line."""
     if table.exists():
         key, rank = table.schema.key, F.struct(*LINE_RANK)
-        stored = key_filter(readings, key)(table.read()).select(*key, rank.alias("stored_rank"))
+        stored = table.read(key_filter(readings, key)).select(*key, rank.alias("stored_rank"))
         is_later = F.isnull("stored_rank") | (rank > F.col("stored_rank"))
         readings = readings.join(stored, key, "left").where(is_later)
     table.upsert(readings)

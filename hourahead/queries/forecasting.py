@@ -18,6 +18,7 @@ from hourahead.plans import forecasting
 from hourahead.plans.evaluation import add_placeholders, forecasts_with_scores
 from hourahead.plans.forecasting import load_model
 from hourahead.plans.ingest import merge_deliveries
+from hourahead.plans.training import choose_serving_models
 from hourahead.queries import snapshot
 from hourahead.queries.snapshot import RUN_AT, new_store
 from hourahead.session import materialize
@@ -115,6 +116,16 @@ def active_models_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_with_active_models(store, RUN_AT)
 
 
+def serving_model_next_hour(
+    spark: SparkSession, data_dir: str, challenger: str = "v2"
+) -> DataFrame:
+    """Every series' next hour by the better of its own network and a shared challenger."""
+    store = new_store(spark, data_dir, *_INPUTS, schemas.SERIES_CHECKPOINTS)
+    choose_serving_models(store, challenger)
+    issued = forecasting.forecast_with_serving_models(store, RUN_AT)
+    return issued.select("series_id", "model_version", "ts", "yhat")
+
+
 def recursive_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' next 24 hours, from feeding the one-hour model its own forecasts."""
     network = load_network(read_table(spark, data_dir, CHECKPOINTS), DEFAULT_VERSION)

@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourahead.functions.values import named
 from hourahead.operators import feeds, lines
 from hourahead.operators.profiling import first_readings, summarize_series
 from hourahead.plans import ingest
@@ -100,6 +101,25 @@ SELECT file_id, line_no, series_id, raw_line, reason FROM checked_lines WHERE re
 """
 
 
+def market_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the exports into the readings; per series, how many they add, revise or confirm."""
+    store = new_store(spark, data_dir, READINGS)
+    ingest.load_exports(store, read_table(spark, data_dir, schemas.EXPORT_LINES))
+    ingest.merge_exports(store, snapshot.RUN_AT)
+    outcomes = ("inserted", "revised", "unchanged")
+    counts = named(**{f"n_{outcome}": f"count_if(outcome = '{outcome}')" for outcome in outcomes})
+    return store[READINGS].read().where("outcome is not null").groupBy("series_id").agg(*counts)
+
+
+MARKET_EXPORT_MERGE_SQL = f"""
+WITH {EXPORTS_SQL}
+SELECT series_id, count(*) - count(reading_id) AS n_inserted,
+       count(reading_id) FILTER (e.consumption_mwh IS DISTINCT FROM r.consumption_mwh) AS n_revised,
+       count(*) FILTER (e.consumption_mwh = r.consumption_mwh) AS n_unchanged
+FROM exported e LEFT JOIN readings r USING (series_id, ts) GROUP BY series_id
+"""
+
+
 def reading_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every delivery a verdict; store the accepted ones and quarantine the others."""
     feed = read_table(spark, data_dir, READING_FEED)

@@ -2,6 +2,7 @@
 
 WINDOW = 24  # readings that make up one model input
 DEFAULT_VERSION = "v1"  # model version that serves unless another is named
+OWN_MODEL = "own"  # the version under which a series' own network serves
 NEXT_HOUR = 1  # horizon of the live forecast, and of writes that name none
 MAX_VERSION_LENGTH = 50  # code points allowed in a model version
 

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import uuid
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourahead.operators.joins import KeyFilter
 from hourahead.operators.ordering import last_by
 from hourahead.sources.filesystem import FileSystem
 from hourahead.sources.schemas import Schema
@@ -59,20 +61,21 @@ class Table:
     def exists(self) -> bool:
         return bool(self._layers())
 
-    def read(self) -> DataFrame:
-        """The table as it is now; empty if it doesn't exist.
+    def read(self, only: KeyFilter | None = None) -> DataFrame:
+        """The table as it is now, or ``only`` some keys of it; empty if it doesn't exist.
 
-        The largest layer is only anti-joined with the keys of later ones, so it isn't shuffled
+        The largest layer is just anti-joined with the keys of later ones, so it isn't shuffled
         as long as those are small enough for Spark to broadcast.
         """
         layers = self._layers()
         if not layers:
-            return self._scan([]).limit(0)
+            return self._scan([], only).limit(0)
         largest, parts = _largest(layers), []
-        for start, stop in ((0, largest), (largest, largest + 1), (largest + 1, len(layers))):
-            if start < stop:
-                rows, later = self._merged(layers[start:stop]), layers[stop:]
-                parts.append(rows.join(self._scan(later), self.schema.key, "anti") if later else rows)
+        for start, stop in pairwise(sorted({0, largest, largest + 1, len(layers)})):
+            rows = self._merged(layers[start:stop], only)
+            if later := layers[stop:]:
+                rows = rows.join(self._scan(later, only), self.schema.key, "anti")
+            parts.append(rows)
         return reduce(DataFrame.unionByName, parts)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
@@ -97,8 +100,8 @@ class Table:
     def compact(self) -> list[str]:
         """Rewrite the table as one layer; return the paths that only earlier readers still need."""
         self.replace(self._clustered(self.read()))
-        in_use = {"_commits", self._layers()[0].entry}
-        return [f"{self.path}/{name}" for name in self._files.names_in(self.path) if name not in in_use]
+        unused = set(self._files.names_in(self.path)) - {"_commits", self._layers()[0].entry}
+        return [f"{self.path}/{name}" for name in sorted(unused)]
 
     def _layers(self) -> list[_Layer]:
         layers = []
@@ -108,15 +111,19 @@ class Table:
             layers = [*(layer for layer in layers if layer.number < new.replaces_from), new]
         return layers
 
-    def _scan(self, layers: list[_Layer]) -> DataFrame:
-        entries = (f"{self.path}/{layer.entry}" for layer in layers)
-        paths = (self._files.read_text(path) if path.endswith(".link") else path for path in entries)
-        return self._spark.read.schema(self.schema.ddl).parquet(*paths)
+    def _scan(self, layers: list[_Layer], only: KeyFilter | None = None) -> DataFrame:
+        rows = self._spark.read.schema(self.schema.ddl).parquet(*map(self._data_path, layers))
+        return only(rows) if only else rows
 
-    def _merged(self, layers: list[_Layer]) -> DataFrame:
-        if len(layers) == 1:
-            return self._scan(layers)
-        tagged = (self._scan([layer]).selectExpr("*", f"{layer.number} as _layer") for layer in layers)
+    def _data_path(self, layer: _Layer) -> str:
+        path = f"{self.path}/{layer.entry}"
+        return self._files.read_text(path) if path.endswith(".link") else path
+
+    def _merged(self, layers: list[_Layer], only: KeyFilter | None = None) -> DataFrame:
+        scans = [self._scan([layer], only) for layer in layers]
+        if len(scans) == 1:
+            return scans[0]
+        tagged = (rows.selectExpr("*", f"{place} as _layer") for place, rows in enumerate(scans))
         return last_by(reduce(DataFrame.union, tagged), self.schema.key, ["_layer"]).drop("_layer")
 
     def _clustered(self, rows: DataFrame) -> DataFrame:

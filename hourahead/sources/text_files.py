@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourahead.operators.ordering import number_rows
+from hourahead.session import task_count
 from hourahead.sources.schemas import EXPORT_LINES
 
 _FILE_NAME = r"^(-?\d+)_(-?\d+)\."
@@ -32,7 +33,11 @@ def number_lines(located: DataFrame) -> DataFrame:
     shifted by the line counts of the ranges before it, so no task needs a whole file.
     """
     in_order = located.withColumn("read_order", F.monotonically_increasing_id())
-    numbered = number_rows(in_order, by=["file_path"], order=["read_order"])
+    ranges = in_order.repartition(task_count(located.sparkSession), "file_path", "block")
+    # Counting by the same columns lets both passes share one scan and one shuffle.
+    counts = ranges.groupBy("file_path", "block").agg(F.expr("count(raw_line, read_order) as n"))
+    rows_before = F.expr("sum(n) over (partition by file_path order by block) - n as rows_before")
+    numbered = number_rows(ranges, counts.select("*", rows_before), ["file_path"], ["read_order"])
     origin = {"series_id": _name_part(1), "file_id": _name_part(2), "line_no": F.col("row_no") + 1}
     return EXPORT_LINES.conform(numbered.withColumns(origin))
 

@@ -66,13 +66,13 @@ def start_late_data_repair(
             lambda: neighbourhood(before, points, with_latest=True),
             lambda: merge_deliveries(store, batch),
         )
-        readings = nearby(store[READINGS].read()).select(*READINGS.key, "consumption_mwh")
+        readings = store[READINGS].read(nearby).select(*READINGS.key, "consumption_mwh")
         readings = materialize(readings.join(points.distinct(), READINGS.key, "left"))
 
         redone = forecasts.forecast_touched(readings, scalers, model.forecaster).drop("actual")
         ahead = forecasts.forecast_next_hour(latest_windows(readings), scalers, model.forecaster)
         stored = store_forecasts(store, redone.unionByName(ahead), model.version, run_at)
         pairs, metrics = scoring.pair_with_actuals(stored, readings), store[POINT_METRICS]
-        metrics.upsert(scoring.point_scores(pairs, nearby(metrics.read()), run_at))
+        metrics.upsert(scoring.point_scores(pairs, metrics.read(nearby), run_at))
 
     return for_each_batch(deliveries, store, "late_data_repair", handle, every)

@@ -17,7 +17,9 @@ from hourahead.sources.text_files import number_lines
 from hourahead.streaming.batches import for_each_batch
 
 
-def start_hourly_totals(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_hourly_totals(
+    events: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep ``hourly_totals`` current from a stream of raw events.
 
     There is no watermark, as no event is too late. The state is two numbers per type and hour.
@@ -26,12 +28,16 @@ def start_hourly_totals(events: DataFrame, store: Store, every: str | None = Non
     return for_each_batch(hourly_totals(events), store, "hourly_totals", upsert, every)
 
 
-def start_forecast_writes(writes: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_forecast_writes(
+    writes: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep ``predictions`` current from a stream of forecast writes."""
     return for_each_batch(writes, store, "forecast_writes", partial(merge_writes, store), every)
 
 
-def start_export_profiles(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_export_profiles(
+    lines: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Load market exports from ``stream_lines`` and keep ``daily_load`` current.
 
     Each day that a batch touches is worked out again from its stored readings, so a revised
@@ -39,9 +45,8 @@ def start_export_profiles(lines: DataFrame, store: Store, every: str | None = No
     """
 
     def handle(batch: DataFrame) -> None:
-        days = load_exports(store, number_lines(batch)).select("series_id", "ts", local_date())
-        of_touched_days = key_filter(days, DAILY_LOAD.key, slack=DAY)
-        readings = store[EXPORT_READINGS].read().select("*", local_date())
-        store[DAILY_LOAD].upsert(daily_profile(of_touched_days(readings)))
+        loaded = load_exports(store, number_lines(batch))
+        touched_days = key_filter(loaded, ["series_id", local_date()], slack=DAY)
+        store[DAILY_LOAD].upsert(daily_profile(store[EXPORT_READINGS].read(touched_days)))
 
     return for_each_batch(lines, store, "export_profiles", handle, every)

@@ -76,10 +76,12 @@ def splits(points: Points) -> tuple[list, list, list]:
     return samples[:first], samples[first:second], samples[second:]
 
 
-def squared_errors(checkpoint: dict, samples: list, scaler: tuple[float, float]) -> list[float]:
+def validation_squares(checkpoint: dict, points: Points) -> list[float]:
+    """The scaled squared error of each validation sample."""
+    scaler = extremes(points)
     return [
         float(scaled(value, scaler) - lstm_output(checkpoint, scaled(window, scaler))) ** 2
-        for _, value, window in samples
+        for _, value, window in splits(points)[1]
     ]
 
 
