@@ -14,14 +14,7 @@ from hourahead.operators.inference import (
     own_network_outputs,
     rollout,
 )
-from hourahead.operators.ordering import (
-    SERIES_BLOCK,
-    in_blocks,
-    join_blocks,
-    look_back,
-    per_block,
-    preceding,
-)
+from hourahead.operators.ordering import in_blocks, join_blocks, look_back, per_block, preceding
 from hourahead.operators.profiling import resample_hourly
 from hourahead.operators.scalers import SCALER
 from hourahead.operators.windows import actuals_in_blocks, known_actuals, target_windows

@@ -185,7 +185,8 @@ def _spike_pieces(pairs: DataFrame, threshold: float) -> DataFrame:
 
 def lab_beside_live(registry: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each registered model's settings and validation error beside its one-hour error in use."""
-    live = of_model(pairs, horizon=NEXT_HOUR).groupBy("model_version").agg(*group_errors("n", "mae"))
+    one_hour = of_model(pairs, horizon=NEXT_HOUR)
+    live = one_hour.groupBy("model_version").agg(*group_errors("n", "mae"))
     settings = parsing.json_object("hyperparameters", "hidden_size variant, optimizer variant")
     learning_rate = "try_variant_get(settings.optimizer, '$.lr')"
     return (

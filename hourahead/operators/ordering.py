@@ -44,7 +44,8 @@ def in_blocks(rows: DataFrame) -> DataFrame:
     spans = sampled.groupBy("series_id", hour_start()).count().groupBy("series_id").agg(span)
     dense = materialize(spans.where(f"_span < {WEEK}").sort("_span").limit(MAX_DENSE_SERIES))
     block = F.expr(f"floor(unix_micros(ts) / coalesce(_span, {WEEK}))")
-    return rows.join(F.broadcast(dense), "series_id", "left").withColumn("block", block).drop("_span")
+    with_spans = rows.join(F.broadcast(dense), "series_id", "left")
+    return with_spans.withColumn("block", block).drop("_span")
 
 
 def preceding(aggregate: str, n: int, up_to: str = "1 preceding") -> Column:

@@ -46,7 +46,9 @@ def run_outcomes(runs: DataFrame) -> DataFrame:
     )
     improvement = F.expr(f"if({best} < incumbent_loss, incumbent_loss - {best}, null)")
     gain = percent("improvement", "incumbent_loss").alias("improvement_pct")
-    tails = named(tail_train_loss=_tail_mean("train_losses"), tail_val_loss=_tail_mean("val_losses"))
+    tails = named(
+        tail_train_loss=_tail_mean("train_losses"), tail_val_loss=_tail_mean("val_losses")
+    )
     logs = _clean(runs).withColumn("improvement", improvement)
     return logs.select("run_id", "series_id", *verdicts, "improvement", gain, *tails)
 

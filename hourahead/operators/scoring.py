@@ -21,6 +21,8 @@ from hourahead.sources.tables import of_model
 MODEL = ["model_version", "horizon"]
 SERIES_MODEL = ["series_id", *MODEL]
 
+_POINT_PERIOD = {"period_start": "ts", "period_end": "ts"}
+
 
 def finite_forecasts(predictions: DataFrame) -> DataFrame:
     return predictions.where(is_finite("yhat")).select(*PREDICTIONS.key, "yhat")
@@ -45,7 +47,7 @@ def is_mature(run_at: datetime, wait_minutes: int = SCORING_WAIT_MINUTES) -> Col
 def placeholders(forecasts: DataFrame, metrics: DataFrame, run_at: datetime) -> DataFrame:
     """A pending metric row for each forecast that has no row in ``metrics``."""
     missing = forecasts.select(*POINT_METRICS.key).join(metrics, POINT_METRICS.key, "anti")
-    pending = missing.select("*", *named(period_start="ts", period_end="ts"))
+    pending = missing.select("*", *named(**_POINT_PERIOD))
     return POINT_METRICS.conform(pending.withColumn("created_at", F.lit(run_at)))
 
 
@@ -56,9 +58,7 @@ def point_scores(pairs: DataFrame, metrics: DataFrame, run_at: datetime) -> Data
     """
     score = F.struct("mae", "rmse", "ape", "r2", "n", "period_start", "period_end")
     stored = metrics.select(*POINT_METRICS.key, "created_at", score.alias("stored_score"))
-    values = named(
-        mae="abs_error", rmse="abs_error", r2="double(null)", n="1L", period_start="ts", period_end="ts"
-    )
+    values = named(mae="abs_error", rmse="abs_error", r2="double(null)", n="1L", **_POINT_PERIOD)
     return (
         pairs.join(stored, POINT_METRICS.key, "left")
         .select("*", *row_errors("abs_error", "ape"))

@@ -74,7 +74,8 @@ def _tensors() -> Column:
     one, hidden = F.lit(1), F.array_size("w_fc")
 
     def tensor(name: Column, shape: list[Column], weights: Column) -> Column:
-        return F.struct(name.alias("name"), F.array(*shape).alias("shape"), weights.alias("weights"))
+        fields = {"name": name, "shape": F.array(*shape), "weights": weights}
+        return F.struct(*(value.alias(field) for field, value in fields.items()))
 
     def of_layer(layer: Column, depth: Column) -> Column:
         columns = {"w_ih": [F.when(depth == 0, one).otherwise(hidden)], "w_hh": [hidden]}

@@ -110,7 +110,8 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 SPLIT_SIZES_SQL = f"""
 SELECT series_id, split_name, count(ts) AS n_samples, ceil(count(ts) / 32)::bigint AS n_batches,
        min(ts) AS first_ts, max(ts) AS last_ts
-FROM (SELECT DISTINCT series_id, unnest(['train', 'validation', 'test']) AS split_name FROM readings)
+FROM (SELECT DISTINCT series_id, unnest(['train', 'validation', 'test']) AS split_name
+      FROM readings)
 LEFT JOIN ({CHRONOLOGICAL_SPLIT_SQL}) USING (series_id, split_name)
 GROUP BY ALL
 """

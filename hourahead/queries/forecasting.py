@@ -31,7 +31,7 @@ _INPUTS = (READINGS, SCALERS, CHECKPOINTS)
 
 
 def hourly_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Do the whole hourly run; returns all of the version's one-hour forecasts with their scores."""
+    """Do the whole hourly run; returns all the version's one-hour forecasts with their scores."""
     store = new_store(spark, data_dir, *_INPUTS, PREDICTIONS, POINT_METRICS)
     forecasting.run_cycle(store, RUN_AT)
     return forecasts_with_scores(store, DEFAULT_VERSION, NEXT_HOUR).select(
@@ -49,11 +49,12 @@ def historical_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     made = forecasting.backfill_and_score(store, RUN_AT, load_model(store)).forecasts
     past = store[READINGS].read().where(scoring.is_mature(RUN_AT, wait_minutes=0))
     columns = *PREDICTIONS.key, "yhat", "generated_at", *row_errors("abs_error", "ape")
-    return scoring.look_up_actuals(made, past).select(*columns).withColumnRenamed("abs_error", "mae")
+    scored = scoring.look_up_actuals(made, past).select(*columns)
+    return scored.withColumnRenamed("abs_error", "mae")
 
 
 def backfill_missing_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the holes in the stored forecasts, keeping all that were issued; returns the new ones."""
+    """Fill the holes in the stored forecasts, keeping all issued ones; returns the new ones."""
     store = new_store(spark, data_dir, *_INPUTS, PREDICTIONS)
     added = forecasting.backfill(store, RUN_AT, load_model(store), only_missing=True).forecasts
     return added.select("series_id", "ts", "yhat", "generated_at")
@@ -100,7 +101,8 @@ def merge_feed_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_free_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill on a true hourly grid, skipping hours with an empty one among the 24 before."""
     readings, scalers = snapshot.readings(spark, data_dir), snapshot.scalers(spark, data_dir)
-    return forecasts.forecast_on_hourly_grid(readings, scalers, snapshot.forecaster(spark, data_dir))
+    forecaster = snapshot.forecaster(spark, data_dir)
+    return forecasts.forecast_on_hourly_grid(readings, scalers, forecaster)
 
 
 def per_series_model_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ FROM pairs
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions-versus-actuals chart, where forecasts stay visible until their actual comes."""
+    """The predictions-versus-actuals chart, which also shows forecasts still without an actual."""
     forecasts = predictions(spark, data_dir)
     return monitoring.forecasts_beside_actuals(forecasts, readings(spark, data_dir))
 
@@ -156,7 +156,8 @@ def version_head_to_head(
     spark: SparkSession, data_dir: str, old: str = DEFAULT_VERSION, new: str = "v2"
 ) -> DataFrame:
     """Two versions' stored forecasts compared on exactly the hours that both forecast."""
-    return monitoring.head_to_head(predictions(spark, data_dir), readings(spark, data_dir), old, new)
+    forecasts = predictions(spark, data_dir)
+    return monitoring.head_to_head(forecasts, readings(spark, data_dir), old, new)
 
 
 VERSION_HEAD_TO_HEAD_SQL = f"""
@@ -194,7 +195,9 @@ GROUP BY series_id
 def events_seasonal_naive_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw events into an hourly series per type and backtest a seasonal-naive forecast."""
     totals = hourly_totals(read_table(spark, data_dir, EVENTS))
-    series = totals.selectExpr("event_type series_id", "hour_start ts", "total_value consumption_mwh")
+    series = totals.withColumnsRenamed(
+        {"event_type": "series_id", "hour_start": "ts", "total_value": "consumption_mwh"}
+    )
     return monitoring.backtest(series, seasonal_naive).withColumnRenamed("series_id", "event_type")
 
 

@@ -1,4 +1,4 @@
-"""What the queries share: the snapshot's time, stores that start from it, and parts of their SQL."""
+"""What the queries share: the snapshot's time, stores that start from it, and parts of SQL."""
 
 from __future__ import annotations
 
@@ -81,7 +81,8 @@ archive_lines AS (
 records AS (
     SELECT series_id, ts, consumption_mwh, file_id, line_no FROM archive_lines
     WHERE usable AND file_id NOT IN (SELECT file_id FROM archive_lines WHERE malformed)
-    QUALIFY row_number() OVER (PARTITION BY series_id, ts ORDER BY file_id DESC, line_no DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY series_id, ts ORDER BY file_id DESC, line_no DESC) = 1)"""
 
 EXPORTS_SQL = r"""export_fields AS (
     SELECT *, regexp_replace(raw_line, '\r$', '') AS body,
@@ -95,12 +96,15 @@ checked_lines AS (
         WHEN NOT regexp_full_match(f[2], '([01]\d|2[0-3]):[0-5]\d') THEN 'bad_time'
         WHEN NOT regexp_full_match(f[3], '-?(\d+|\d{1,3}(\.\d{3})+)(,\d\d?)?') THEN 'bad_amount'
     END AS reason FROM export_fields),
-exported AS (
+typed_lines AS (
     SELECT series_id, try_strptime(f[1] || ' ' || f[2] || '+03', '%d.%m.%Y %H:%M%z') AS ts,
            try_cast(replace(replace(f[3], '.', ''), ',', '.') AS double) AS consumption_mwh,
            file_id, line_no
-    FROM checked_lines WHERE reason IS NULL
-    QUALIFY row_number() OVER (PARTITION BY series_id, ts ORDER BY file_id DESC, line_no DESC) = 1)"""
+    FROM checked_lines WHERE reason IS NULL),
+exported AS (
+    SELECT * FROM typed_lines
+    QUALIFY row_number() OVER (
+        PARTITION BY series_id, ts ORDER BY file_id DESC, line_no DESC) = 1)"""
 
 DELIVERY_WINNERS_SQL = """delivered AS (
     SELECT * FROM reading_feed
@@ -112,5 +116,5 @@ WRITE_WINNERS_SQL = """written AS (
     SELECT * REPLACE (coalesce(horizon, 1) AS horizon) FROM forecast_feed
     WHERE series_id IS NOT NULL AND ts IS NOT NULL AND length(model_version) <= 50
           AND isfinite(yhat)
-    QUALIFY row_number() OVER (
-        PARTITION BY series_id, ts, model_version, coalesce(horizon, 1) ORDER BY write_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY series_id, ts, model_version, coalesce(horizon, 1)
+                               ORDER BY write_id DESC) = 1)"""

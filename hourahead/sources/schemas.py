@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +14,7 @@ class Schema:
 
     name: str
     key_types: Mapping[str, str]
-    value_types: Mapping[str, str]
+    value_types: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -29,216 +29,169 @@ class Schema:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
-    def extended(self, name: str, **value_types: str) -> Schema:
-        """Another table with this one's columns and some more."""
-        return Schema(name, self.key_types, {**self.value_types, **value_types}, self.defaults)
+    def having(self, **value_types: str) -> Schema:
+        return replace(self, value_types={**self.value_types, **value_types})
 
     def without(self, *names: str) -> Schema:
         kept = {name: kind for name, kind in self.value_types.items() if name not in names}
-        return Schema(self.name, self.key_types, kept, self.defaults)
+        return replace(self, value_types=kept)
+
+    def with_defaults(self, **expressions: str) -> Schema:
+        return replace(self, defaults=expressions)
+
+    def called(self, name: str) -> Schema:
+        return replace(self, name=name)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly this table's columns. Absent value columns take their default, or null."""
         absent = set(self.value_types) - set(rows.columns)
         fillers = {name: self.defaults.get(name, "null") for name in absent}
-        return rows.selectExpr(
-            *(f"cast({fillers.get(name, name)} as {kind}) {name}" for name, kind in self.types.items())
-        )
-
+        casts = (f"cast({fillers.get(n, n)} as {kind}) as {n}" for n, kind in self.types.items())
+        return rows.selectExpr(*casts)
 
-def _typed(kind: str, *names: str) -> dict[str, str]:
-    return dict.fromkeys(names, kind)
 
+def keyed(name: str, /, **key_types: str) -> Schema:
+    return Schema(name, key_types)
 
-INSTANT = "timestamp_ltz"
 
-_SERIES = {"series_id": "bigint"}
-_VERSION = {"model_version": "string"}
-_MODEL = {**_VERSION, "horizon": "int"}
-_SERIES_TIME = {**_SERIES, "ts": INSTANT}
-_LINE = {"file_id": "bigint", "line_no": "int"}
-_FORECAST = {"yhat": "double", "generated_at": INSTANT, "confidence": "decimal(3,2)"}
-_PERIOD = _typed(INSTANT, "period_start", "period_end")
-_LAYER = ", ".join(f"{name} array<double>" for name in ("w_ih", "w_hh", "b_ih", "b_hh"))
-_NETWORK = {"layers": f"array<struct<{_LAYER}>>", "w_fc": "array<double>", "b_fc": "double"}
-_VERDICT = {"copies": "bigint", "verdict": "string"}
-_EPOCH = _typed("double", "lr", "train_loss", "val_loss")
+INT, LONG, DOUBLE, TEXT, FLAG = "int", "bigint", "double", "string", "boolean"
+INSTANT, DOUBLES = "timestamp_ltz", "array<double>"
 
 # Input as it arrives.
 
-READING_FEED = Schema(
-    "reading_feed",
-    {"delivery_id": "bigint"},
-    {**_SERIES_TIME, "consumption_mwh": "double", "received_at": INSTANT},
+READING_FEED = keyed("reading_feed", delivery_id=LONG).having(
+    series_id=LONG, ts=INSTANT, consumption_mwh=DOUBLE, received_at=INSTANT
 )
-FORECAST_FEED = Schema(
-    "forecast_feed", {"write_id": "bigint"}, {**_SERIES_TIME, **_MODEL, **_FORECAST}
+FORECAST_FEED = (
+    keyed("forecast_feed", write_id=LONG)
+    .having(series_id=LONG, ts=INSTANT, model_version=TEXT, horizon=INT)
+    .having(yhat=DOUBLE, generated_at=INSTANT, confidence="decimal(3,2)")
 )
-EXPORT_LINES = Schema("export_lines", _LINE, {**_SERIES, "raw_line": "string"})
-HISTORY_LINES = EXPORT_LINES.extended("history_lines")
-EVENTS = Schema(
-    "events", {"event_id": "bigint"}, {"ts": INSTANT, "event_type": "string", "value": "double"}
+EXPORT_LINES = keyed("export_lines", file_id=LONG, line_no=INT).having(
+    series_id=LONG, raw_line=TEXT
 )
+HISTORY_LINES = EXPORT_LINES.called("history_lines")
+EVENTS = keyed("events", event_id=LONG).having(ts=INSTANT, event_type=TEXT, value=DOUBLE)
 
 # The four core tables. Readings and predictions note the last feed row that reached them and
 # what it did (``outcome``), so that a replayed older row can't undo a newer one.
 
-READINGS = Schema(
-    "readings",
-    _SERIES_TIME,
-    {
-        "consumption_mwh": "double",
-        **_typed(INSTANT, "created_at", "updated_at", "received_at"),
-        "delivery_id": "bigint",
-        "outcome": "string",
-    },
-)
-PREDICTIONS = Schema(
-    "predictions",
-    {**_SERIES_TIME, **_MODEL},
-    {**_FORECAST, "last_write_id": "bigint", "outcome": "string"},
-)
-POINT_METRICS = Schema(
-    "point_metrics",
-    PREDICTIONS.key_types,
-    {**_typed("double", "mae", "rmse", "ape", "r2"), "n": "bigint", **_PERIOD, "created_at": INSTANT},
-)
-MODEL_METADATA = Schema(
-    "model_metadata",
-    _VERSION,
-    {
-        **_typed("string", "model_type", "target_variable"),
-        **_typed(INSTANT, "training_start_date", "training_end_date"),
-        "feature_columns": "array<string>",
-        "hyperparameters": "string",
-        **_typed("double", "training_mae", "validation_mae", "training_r2", "validation_r2"),
-        "is_active": "boolean",
-        "created_at": INSTANT,
-        "description": "string",
-    },
-    defaults={"target_variable": "'consumption_mwh'", "is_active": "true"},
+READINGS = (
+    keyed("readings", series_id=LONG, ts=INSTANT)
+    .having(consumption_mwh=DOUBLE, created_at=INSTANT, updated_at=INSTANT)
+    .having(received_at=INSTANT, delivery_id=LONG, outcome=TEXT)
+)
+PREDICTIONS = (
+    keyed("predictions", series_id=LONG, ts=INSTANT, model_version=TEXT, horizon=INT)
+    .having(yhat=DOUBLE, generated_at=INSTANT, confidence="decimal(3,2)")
+    .having(last_write_id=LONG, outcome=TEXT)
+)
+POINT_METRICS = (
+    keyed("point_metrics", **PREDICTIONS.key_types)
+    .having(mae=DOUBLE, rmse=DOUBLE, ape=DOUBLE, r2=DOUBLE, n=LONG)
+    .having(period_start=INSTANT, period_end=INSTANT, created_at=INSTANT)
+)
+MODEL_METADATA = (
+    keyed("model_metadata", model_version=TEXT)
+    .having(model_type=TEXT, target_variable=TEXT)
+    .having(training_start_date=INSTANT, training_end_date=INSTANT)
+    .having(feature_columns="array<string>", hyperparameters=TEXT)
+    .having(training_mae=DOUBLE, validation_mae=DOUBLE, training_r2=DOUBLE, validation_r2=DOUBLE)
+    .having(is_active=FLAG, created_at=INSTANT, description=TEXT)
+    .with_defaults(target_variable="'consumption_mwh'", is_active="true", created_at="now()")
 )
 CORE_TABLES = (READINGS, PREDICTIONS, POINT_METRICS, MODEL_METADATA)
 
-# Models.
-
-SCALERS = Schema(
-    "scalers", _SERIES, {**_typed("double", "data_min", "data_max"), "fitted_at": INSTANT}
-)
-CHECKPOINTS = Schema("checkpoints", _VERSION, _NETWORK)
-SERIES_CHECKPOINTS = Schema("series_checkpoints", _SERIES, _NETWORK)
-TENSORS = Schema(
-    "tensors", {**_SERIES, "name": "string"}, {"shape": "array<int>", "weights": "array<double>"}
-)
-TRAINING_RUNS = Schema(
-    "training_runs",
-    {"run_id": "bigint"},
-    {
-        **_SERIES,
-        "started_at": INSTANT,
-        "incumbent_loss": "double",
-        **_typed("array<double>", "train_losses", "val_losses"),
-    },
-)
-LOSS_HISTORY = Schema(
-    "loss_history",
-    {**_VERSION, "started_at": INSTANT, "epoch_no": "int"},
-    {**_typed("bigint", "n_train", "n_val"), **_EPOCH, "incumbent_loss": "double", "kept": "boolean"},
-)
-SERIES_LOSS_HISTORY = Schema(
-    "series_loss_history", {**_SERIES, "started_at": INSTANT, "epoch_no": "int"}, _EPOCH
-)
-TEST_REPORTS = Schema(
-    "test_reports",
-    {**_VERSION, "started_at": INSTANT},
-    {"n_test": "bigint", **_typed("double", "mae", "rmse", "mean_actual", "nmae_pct")},
-)
-SERVING_MODELS = Schema(
-    "serving_models",
-    _SERIES,
-    {
-        "serving_model": "string",
-        **_typed("double", "incumbent_loss", "challenger_loss"),
-        "promoted": "boolean",
-        "improvement_pct": "double",
-    },
+# Models and their training.
+
+_NETWORK = {
+    "layers": f"array<struct<w_ih {DOUBLES}, w_hh {DOUBLES}, b_ih {DOUBLES}, b_hh {DOUBLES}>>",
+    "w_fc": DOUBLES,
+    "b_fc": DOUBLE,
+}
+CHECKPOINTS = keyed("checkpoints", model_version=TEXT).having(**_NETWORK)
+SERIES_CHECKPOINTS = keyed("series_checkpoints", series_id=LONG).having(**_NETWORK)
+TENSORS = keyed("tensors", series_id=LONG, name=TEXT).having(shape="array<int>", weights=DOUBLES)
+SCALERS = keyed("scalers", series_id=LONG).having(
+    data_min=DOUBLE, data_max=DOUBLE, fitted_at=INSTANT
+)
+TRAINING_RUNS = (
+    keyed("training_runs", run_id=LONG)
+    .having(series_id=LONG, started_at=INSTANT, incumbent_loss=DOUBLE)
+    .having(train_losses=DOUBLES, val_losses=DOUBLES)
+)
+LOSS_HISTORY = (
+    keyed("loss_history", model_version=TEXT, started_at=INSTANT, epoch_no=INT)
+    .having(n_train=LONG, n_val=LONG, lr=DOUBLE, train_loss=DOUBLE, val_loss=DOUBLE)
+    .having(incumbent_loss=DOUBLE, kept=FLAG)
+)
+SERIES_LOSS_HISTORY = keyed(
+    "series_loss_history", series_id=LONG, started_at=INSTANT, epoch_no=INT
+).having(lr=DOUBLE, train_loss=DOUBLE, val_loss=DOUBLE)
+TEST_REPORTS = keyed("test_reports", model_version=TEXT, started_at=INSTANT).having(
+    n_test=LONG, mae=DOUBLE, rmse=DOUBLE, mean_actual=DOUBLE, nmae_pct=DOUBLE
+)
+SERVING_MODELS = (
+    keyed("serving_models", series_id=LONG)
+    .having(serving_model=TEXT, incumbent_loss=DOUBLE, challenger_loss=DOUBLE)
+    .having(promoted=FLAG, improvement_pct=DOUBLE)
 )
 
 # What ingest accepts and what it sets aside.
 
-EXPORT_READINGS = Schema("export_readings", _SERIES_TIME, {"consumption_mwh": "double", **_LINE})
-ARCHIVE_RECORDS = EXPORT_READINGS.extended("archive_records")
-ARCHIVE_PREVIEW = EXPORT_READINGS.extended("archive_preview")
-ARCHIVE_FILES = Schema(
-    "archive_files",
-    {"file_id": "bigint"},
-    {
-        **_typed("bigint", "n_lines", "n_malformed"),
-        "first_bad_line": "int",
-        **_typed("bigint", "n_usable", "n_unusable"),
-        "accepted": "boolean",
-    },
-)
-ACCEPTED_DELIVERIES = READING_FEED.extended("accepted_deliveries", **_VERDICT)
-ACCEPTED_WRITES = FORECAST_FEED.extended("accepted_writes", **_VERDICT)
-QUARANTINED_DELIVERIES = READING_FEED.extended("quarantined_deliveries", **_VERDICT)
-QUARANTINED_WRITES = FORECAST_FEED.extended("quarantined_writes", **_VERDICT)
-QUARANTINED_EXPORT_LINES = EXPORT_LINES.extended("quarantined_export_lines", reason="string")
-QUARANTINED_HISTORY_LINES = HISTORY_LINES.extended("quarantined_history_lines", reason="string")
+EXPORT_READINGS = keyed("export_readings", series_id=LONG, ts=INSTANT).having(
+    consumption_mwh=DOUBLE, file_id=LONG, line_no=INT
+)
+ARCHIVE_RECORDS = EXPORT_READINGS.called("archive_records")
+ARCHIVE_PREVIEW = EXPORT_READINGS.called("archive_preview")
+ARCHIVE_FILES = (
+    keyed("archive_files", file_id=LONG)
+    .having(n_lines=LONG, n_malformed=LONG, first_bad_line=INT)
+    .having(n_usable=LONG, n_unusable=LONG, accepted=FLAG)
+)
+ACCEPTED_DELIVERIES = READING_FEED.called("accepted_deliveries").having(copies=LONG, verdict=TEXT)
+ACCEPTED_WRITES = FORECAST_FEED.called("accepted_writes").having(copies=LONG, verdict=TEXT)
+QUARANTINED_DELIVERIES = ACCEPTED_DELIVERIES.called("quarantined_deliveries")
+QUARANTINED_WRITES = ACCEPTED_WRITES.called("quarantined_writes")
+QUARANTINED_EXPORT_LINES = EXPORT_LINES.called("quarantined_export_lines").having(reason=TEXT)
+QUARANTINED_HISTORY_LINES = QUARANTINED_EXPORT_LINES.called("quarantined_history_lines")
 
 # Reports that jobs leave behind.
 
-SERIES_STATUS = Schema(
-    "series_status",
-    _SERIES,
-    {
-        "status": "string",
-        **_typed("int", "n_window", "n_missing", "n_from_feed"),
-        "window": "array<double>",
-        **_typed(INSTANT, "last_ts", "checked_at"),
-    },
-)
-UNSERVED_VERSIONS = Schema("unserved_versions", _VERSION, {"checked_at": INSTANT})
-FAILURES = Schema("failures", {"step": "string", "run_at": INSTANT}, {"error": "string"})
-PERIOD_METRICS = Schema(
-    "period_metrics",
-    {**_SERIES, **_MODEL, **_PERIOD, "evaluated_at": INSTANT},
-    {"n": "bigint", **_typed("double", "mae", "rmse", "mape_pct", "r2")},
+SERIES_STATUS = (
+    keyed("series_status", series_id=LONG)
+    .having(status=TEXT, n_window=INT, n_missing=INT, n_from_feed=INT)
+    .having(window=DOUBLES, last_ts=INSTANT, checked_at=INSTANT)
 )
+UNSERVED_VERSIONS = keyed("unserved_versions", model_version=TEXT).having(checked_at=INSTANT)
+FAILURES = keyed("failures", step=TEXT, run_at=INSTANT).having(error=TEXT)
+PERIOD_METRICS = keyed(
+    "period_metrics",
+    series_id=LONG,
+    model_version=TEXT,
+    horizon=INT,
+    period_start=INSTANT,
+    period_end=INSTANT,
+    evaluated_at=INSTANT,
+).having(n=LONG, mae=DOUBLE, rmse=DOUBLE, mape_pct=DOUBLE, r2=DOUBLE)
 
 # Tables that streams keep current, and their working state.
 
-HOURLY_TOTALS = Schema(
-    "hourly_totals",
-    {"event_type": "string", "hour_start": INSTANT},
-    {"n_events": "bigint", "total_value": "double"},
-)
-DAILY_LOAD = Schema(
-    "daily_load",
-    {**_SERIES, "local_date": "date"},
-    {
-        "n": "bigint",
-        **_typed("double", "mean_mwh", "peak_mwh"),
-        "peak_hour": "int",
-        "trough_mwh": "double",
-        "trough_hour": "int",
-    },
-)
-HOURLY_ERRORS = Schema(
-    "hourly_errors",
-    {**_MODEL, "hour_start": INSTANT},
-    {"n": "bigint", **_typed("double", "mae", "rmse")},
-)
-ROLLING_ERRORS = Schema(
-    "rolling_errors",
-    {**_MODEL, "window_end": INSTANT},
-    {"n": "bigint", **_typed("double", "mae", "mape_pct")},
-)
-RECENT_READINGS = Schema(
-    "recent_readings",
-    _SERIES,
-    {"readings": f"array<struct<ts {INSTANT}, consumption_mwh double>>"},
-)
-STREAM_CLOCKS = Schema("stream_clocks", {"stream": "string"}, {"clock": INSTANT})
+HOURLY_TOTALS = keyed("hourly_totals", event_type=TEXT, hour_start=INSTANT).having(
+    n_events=LONG, total_value=DOUBLE
+)
+DAILY_LOAD = keyed("daily_load", series_id=LONG, local_date="date").having(
+    n=LONG, mean_mwh=DOUBLE, peak_mwh=DOUBLE, peak_hour=INT, trough_mwh=DOUBLE, trough_hour=INT
+)
+HOURLY_ERRORS = keyed("hourly_errors", model_version=TEXT, horizon=INT, hour_start=INSTANT).having(
+    n=LONG, mae=DOUBLE, rmse=DOUBLE
+)
+ROLLING_ERRORS = keyed(
+    "rolling_errors", model_version=TEXT, horizon=INT, window_end=INSTANT
+).having(n=LONG, mae=DOUBLE, mape_pct=DOUBLE)
+RECENT_READINGS = keyed("recent_readings", series_id=LONG).having(
+    readings=f"array<struct<ts {INSTANT}, consumption_mwh {DOUBLE}>>"
+)
+STREAM_CLOCKS = keyed("stream_clocks", stream=TEXT).having(clock=INSTANT)
 
 BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Schema)}

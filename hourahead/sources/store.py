@@ -10,6 +10,7 @@ earlier keeps its rows. Nothing is overwritten or deleted. A table takes one wri
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -20,6 +21,7 @@ from hourahead.operators.joins import KeyFilter
 from hourahead.operators.ordering import last_by
 from hourahead.sources.filesystem import FileSystem
 from hourahead.sources.schemas import Schema
+from hourahead.sources.tables import local_rows
 
 # When a table has this many layers, some are merged into one to keep reads cheap.
 MAX_LAYERS = 16
@@ -87,6 +89,10 @@ class Table:
             self._write(self._clustered(self._merged(merging)), merging[0].number)
         return self._write(rows)
 
+    def put(self, *rows: Mapping) -> DataFrame:
+        """Upsert a few rows that a job has at hand, such as a log entry."""
+        return self.upsert(local_rows(self._spark, self.schema, rows).select(*rows[0]))
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table; return them as written."""
         return self._write(rows, replaces_from=0)

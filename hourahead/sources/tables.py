@@ -28,7 +28,7 @@ def arrow_schema(schema: Schema) -> pa.Schema:
 
 
 def local_rows(spark: SparkSession, schema: Schema, rows: Sequence[Mapping]) -> DataFrame:
-    """A few rows that a job has at hand, such as a log entry, as a DataFrame."""
+    """A few rows as a DataFrame; columns that they leave out are null."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, arrow_schema(schema))).coalesce(1)
 
 

@@ -125,7 +125,8 @@ class Snapshot:
 
     def series_of(self, table: str, definitions: str = "") -> dict[int, Points]:
         select = f"SELECT series_id, ts, consumption_mwh FROM {table}"
-        return by_series(run_sql(f"{definitions and 'WITH'} {definitions} {select}", self.data_dir)[1])
+        sql = f"WITH {definitions} {select}" if definitions else select
+        return by_series(run_sql(sql, self.data_dir)[1])
 
     def keyed(self, sql: str, n_keys: int) -> dict:
         rows = run_sql(sql, self.data_dir)[1]

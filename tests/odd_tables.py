@@ -6,6 +6,7 @@ import json
 import random
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -21,7 +22,11 @@ LAST_HOUR = RUN_AT.replace(minute=0)
 MISSING = (None, NAN, INF, -INF)
 MODELS = [("v1", 1)] * 3 + [("v2", 1), ("v1", 3), ("v1", 24), ("V1", 1), ("v1 ", 1), ("", 1)]
 
-_ID_COLUMNS = {"readings": "reading_id", "predictions": "prediction_id", "point_metrics": "metric_id"}
+_ID_COLUMNS = {
+    "readings": "reading_id",
+    "predictions": "prediction_id",
+    "point_metrics": "metric_id",
+}
 
 
 def write_odd_tables(folder: Path) -> None:
@@ -54,7 +59,7 @@ def write_odd_tables(folder: Path) -> None:
 
 def _readings(rng: random.Random) -> list[tuple]:
     def series(series_id, values, step=HOUR, end=LAST_HOUR):
-        return [(series_id, end - back * step, value) for back, value in enumerate(reversed(values))]
+        return [(series_id, end - back * step, value) for back, value in enumerate(values[::-1])]
 
     dirty = wave(520)
     for place, value in zip(rng.sample(range(480), 8), (*MISSING, 0.0, 1e-6, -40.0, 5.0)):
@@ -137,7 +142,7 @@ def _reading_feed(rng: random.Random, readings: list[tuple]) -> list[tuple]:
 def _forecast_feed(rng: random.Random, predictions: list[tuple]) -> list[tuple]:
     keys = [row[:4] for row in rng.sample(predictions, 30)]
     versions = ("v1", "v1 ", "", "ş" * 50, "\U0001f50c" * 50, "x" * 51, None)
-    keys += [(s, LAST_HOUR + HOUR, v, h) for s in (1, 50, None) for v in versions for h in (1, None)]
+    keys += product((1, 50, None), [LAST_HOUR + HOUR], versions, (1, None))
     rows = [
         (
             write_id,
@@ -162,12 +167,14 @@ def _numbered(files: list[tuple[int, list[str]]]) -> list[tuple]:
 def _export_lines(rng: random.Random) -> list[tuple]:
     def day(date: int, n: int, ending: str = "") -> list[str]:
         times = (datetime(2025, 3, date) + hour * HOUR for hour in range(n))
-        amounts = (f"{rng.uniform(900, 1100):,.2f}".translate(str.maketrans(",.", ".,")) for _ in range(n))
+        swap_marks = str.maketrans(",.", ".,")
+        amounts = (f"{rng.uniform(900, 1100):,.2f}".translate(swap_marks) for _ in range(n))
         return [f"{time:%d.%m.%Y;%H:%M};{amount}{ending}" for time, amount in zip(times, amounts)]
 
-    header = "﻿Day;Hour;Load (MWh)"
+    header = "\ufeffDay;Hour;Load (MWh)"
     # Lines corrupted on purpose, among a few odd but good ones.
-    amounts = ["", "-", "12.50", "1,234", "1.23,4", "1234.567", "٣", "1 2", "1.234", "-0,5", "7\r\r"]
+    amounts = ["", "-", "12.50", "1,234", "1.23,4", "1234.567", "٣", "1 2"]
+    amounts += ["1.234", "-0,5", "7\r\r"]
     junk = [f"09.03.2025;{hour:02d}:00;{amount}" for hour, amount in enumerate(amounts)]
     junk += ["", "  ", "\r", "\t", header, "a;b", ";;;", "29.02.2025;01:00;1", "9.03.2025;01:00;1"]
     junk += ["09.03.2025;24:00;1", "09.03.2025;1:00;1", " 29.02.2024 ; 23:59 ; 5 \r", "<p>" * 3000]
@@ -222,8 +229,8 @@ def _networks(key: str, depths: dict) -> list[dict]:
 def _training_runs(rng: random.Random) -> list[tuple]:
     logs = [None, [], [None, NAN], [0.4, 0.3, 0.25, 0.25, 0.2], [0.5] * 200, [-1.0, -INF, 0.0, INF]]
     logs += [[0.5, 0.49996, 0.49994] + [rng.choice([0.6, 0.3, *MISSING]) for _ in range(40)]]
-    combined = [(log, incumbent) for log in logs for incumbent in (None, NAN, 0.3, 0.0)]
-    rows = [(n, 1, None, incumbent, rng.choice(logs), log) for n, (log, incumbent) in enumerate(combined)]
+    runs = enumerate(product(logs, (None, NAN, 0.3, 0.0)))
+    rows = [(n, 1, None, incumbent, rng.choice(logs), log) for n, (log, incumbent) in runs]
     return rows + rng.choices(rows, k=10)
 
 

@@ -19,7 +19,8 @@ def test_a_large_file_is_read_in_parts_and_numbered_throughout(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
     try:
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
-        assert_rows(read_lines(spark, str(tmp_path)), [(7, n, -4, f"ş{n}\r") for n in range(1, 3001)])
+        expected = [(7, n, -4, f"ş{n}\r") for n in range(1, 3001)]
+        assert_rows(read_lines(spark, str(tmp_path)), expected)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
@@ -32,7 +33,7 @@ def test_a_file_has_to_name_its_series(spark, tmp_path):
 
 def test_a_later_export_wins_in_whatever_order_files_are_loaded(store, tmp_path):
     files = {
-        "new/1_10.csv": "﻿Day;Hour;Load\r\n04.03.2025;03:00;43.788,46\r\n\r\nTotal;;1\r\n",
+        "new/1_10.csv": "\ufeffDay;Hour;Load\r\n04.03.2025;03:00;43.788,46\r\n\r\nTotal;;1\r\n",
         "old/1_9.csv": "Day;Hour;Load\n04.03.2025;03:00;1\n04.03.2025;04:00;1.234",
     }
     for name, text in files.items():
@@ -42,7 +43,8 @@ def test_a_later_export_wins_in_whatever_order_files_are_loaded(store, tmp_path)
         load_exports(store, read_lines(store.spark, str(tmp_path / folder)))
     expected = [(1, at(0), 43788.46, 10, 2), (1, at(1), 1234.0, 9, 3)]
     assert_rows(store[schemas.EXPORT_READINGS].read(), expected)
-    assert_rows(store[schemas.QUARANTINED_EXPORT_LINES].read(), [(10, 4, 1, "Total;;1\r", "bad_date")])
+    quarantine = store[schemas.QUARANTINED_EXPORT_LINES].read()
+    assert_rows(quarantine, [(10, 4, 1, "Total;;1\r", "bad_date")])
 
 
 @pytest.mark.parametrize("limit", [lines.BROADCAST_ROWS, 0], ids=["few broken", "many broken"])
@@ -56,20 +58,23 @@ def test_one_malformed_line_refuses_its_whole_archive_file(store, tmp_path, monk
     assert_rows(store[schemas.ARCHIVE_RECORDS].read(), [(1, at(0), 1.0, 1, 1)])
     verdicts = store[schemas.ARCHIVE_FILES].read().select("file_id", "accepted", "first_bad_line")
     assert_rows(verdicts, [(1, True, None), (2, False, 2)])
-    quarantine = store[schemas.QUARANTINED_HISTORY_LINES].read().select("file_id", "line_no", "reason")
+    quarantine = store[schemas.QUARANTINED_HISTORY_LINES].read().drop("series_id", "raw_line")
     assert_rows(quarantine, [(1, 2, "bad_amount"), (2, 2, "malformed"), (2, 3, "malformed")])
 
 
 def test_archive_lines_are_held_to_strict_json(spark):
-    malformed = ['{"a": 1} x', '{"a": 1}}', '{"a": 1}],"b":[{}', '{"a": NaN}', '{"a": 01}', '{"a": 1,}']
-    malformed += ['{"a": "\\q"}', '{"a": "\t"}', "{a: 1}", '{"a": 1} // note', '{},{"_seal": "1"}]}', "1"]
+    malformed = ['{"a": 1} x', '{"a": 1}}', '{"a": 1}],"b":[{}', '{},{"_seal": "1"}]}', "1"]
+    malformed += ['{"a": NaN}', '{"a": 01}', '{"a": 1,}', "{a: 1}", '{"a": 1} // note']
+    malformed += ['{"a": "\\q"}', '{"a": "\t"}']
     amounts = {"1e999": None, '"NaN"': None, '1, "consumption_mwh": "2"': None, "-1E-2": -0.01}
     amounts |= {'null, "consumption_mwh": 2': 2.0, "1" + "0" * 40: 1e40, '3, "_seal": []': 3.0}
     cases = [(text, None, "malformed") for text in malformed]
     for text, value in amounts.items():
-        cases.append((f'{{{STAMP}, "consumption_mwh": {text}}}', value, None if value else "bad_amount"))
+        line = f'{{{STAMP}, "consumption_mwh": {text}}}'
+        cases.append((line, value, None if value else "bad_amount"))
     given = frame(schemas.HISTORY_LINES, [(1, n, 1, case[0]) for n, case in enumerate(cases)])
-    assert_rows(lines.parse_archive_lines(given).select("raw_line", "consumption_mwh", "reason"), cases)
+    parsed = lines.parse_archive_lines(given)
+    assert_rows(parsed.select("raw_line", "consumption_mwh", "reason"), cases)
 
 
 def test_every_spelling_of_a_time_gives_the_same_instant(spark):

@@ -49,9 +49,9 @@ def test_gradients_match_finite_differences(n_layers, dropout):
         backprop = Backprop(replace(network, weights=weights), *windows.shape)
         return backprop.loss_and_gradient(windows, labels, dropout, np.random.default_rng(3))
 
-    nudges = 1e-6 * np.eye(network.weights.size)
-    slopes = [(at_weights(network.weights + d)[0] - at_weights(network.weights - d)[0]) / 2e-6 for d in nudges]
-    loss, gradient = at_weights(network.weights)
+    weights, nudges = network.weights, 1e-6 * np.eye(network.weights.size)
+    slopes = [(at_weights(weights + d)[0] - at_weights(weights - d)[0]) / 2e-6 for d in nudges]
+    loss, gradient = at_weights(weights)
     assert gradient == pytest.approx(slopes, abs=1e-8)
     without_dropout = np.mean((network.predict(windows) - labels) ** 2)
     assert (loss == pytest.approx(without_dropout)) == (dropout == 0)
@@ -79,7 +79,8 @@ def test_the_trainer_halves_its_rate_where_the_replay_of_its_log_says(spark):
 @pytest.fixture
 def checkpoints(spark):
     networks = {1: Network.random(1, 4, seed=1), 2: Network.random(11, 2, seed=2)}
-    return frame(SERIES_CHECKPOINTS, [{"series_id": s, **n.to_checkpoint()} for s, n in networks.items()])
+    rows = [{"series_id": key, **network.to_checkpoint()} for key, network in networks.items()]
+    return frame(SERIES_CHECKPOINTS, rows)
 
 
 def test_tensors_give_back_the_very_same_checkpoints(checkpoints):

@@ -33,7 +33,7 @@ def test_look_back_and_numbering_see_the_whole_series(spark, steps_by_series, n)
     earlier = preceding("collect_list(consumption_mwh)", n)
     seen = number_rows(look_back(in_blocks(frame(READINGS, rows[::-1])), n, earlier=earlier))
     expected = [
-        (s, ts, int(place), len(steps_by_series[s]), list(range(max(int(place) - n, 0), int(place))))
+        (s, ts, int(place), len(steps_by_series[s]), list(range(int(place)))[-n:])
         for s, ts, place in rows
     ]
     assert_rows(seen.select("series_id", "ts", "row_no", "n_rows", "earlier"), expected)

@@ -9,6 +9,7 @@ from hourahead.sources.schemas import READINGS
 from hourahead.sources.tables import in_time_range
 from tests.rows import at, frame, hourly, wave
 
+PUSHED_BOUND = re.compile(r"PushedFilters: \[.*GreaterThanOrEqual\(ts")
 NETWORK_QUERIES = [
     forecasting.gap_free_backfill,
     forecasting.active_models_next_hour,
@@ -58,7 +59,7 @@ def test_top_rows_are_limited_before_the_shuffle(spark, odd_dir, query):
 
 def test_a_range_scan_pushes_its_bounds_down_and_reads_three_columns(spark, odd_dir):
     plan = final_plan(profiling.readings_range_scan(spark, odd_dir))
-    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(ts", plan)
+    assert PUSHED_BOUND.search(plan)
     assert "ReadSchema: struct<series_id:bigint,ts:timestamp,consumption_mwh:double>" in plan
 
 
@@ -67,4 +68,4 @@ def test_a_small_upsert_neither_shuffles_the_table_nor_blocks_filters(store):
     store[READINGS].upsert(frame(READINGS, hourly(1, [1.0], first=9)))
     plan = final_plan(in_time_range(store[READINGS].read(), at(5)))
     assert "hashpartitioning" not in plan
-    assert len(re.findall(r"PushedFilters: \[.*GreaterThanOrEqual\(ts", plan)) == plan.count("FileScan")
+    assert len(PUSHED_BOUND.findall(plan)) == plan.count("FileScan")

@@ -1,5 +1,7 @@
 """Every query that has SQL beside it returns what that SQL returns."""
 
+import inspect
+
 import pytest
 
 from hourahead.queries import evaluation, features, ingest, monitoring, profiling, training
@@ -9,7 +11,7 @@ CASES = [
     pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
     for module in (evaluation, features, ingest, monitoring, profiling, training)
     for name, query in vars(module).items()
-    if getattr(query, "__module__", None) == module.__name__ and hasattr(module, f"{name.upper()}_SQL")
+    if hasattr(module, f"{name.upper()}_SQL") and inspect.getmodule(query) is module
 ]
 
 

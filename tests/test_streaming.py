@@ -48,7 +48,8 @@ def test_late_events_count_once_in_their_own_hour(store, feed_of):
     start().awaitTermination()
     events.send((1, at(0), "a", 4.0), (4, None, "a", 1.0), (5, at(0), None, 1.0))
     crash_and_restart(start, schemas.HOURLY_TOTALS, after_writing=True)
-    assert_rows(store[schemas.HOURLY_TOTALS].read(), [("a", at(0), 2, 5.0), ("a", at(5000), 1, 2.0)])
+    totals = store[schemas.HOURLY_TOTALS].read()
+    assert_rows(totals, [("a", at(0), 2, 5.0), ("a", at(5000), 1, 2.0)])
 
 
 def test_a_polling_stream_keeps_the_newest_write(store, feed_of):
@@ -85,7 +86,8 @@ def test_windows_reach_across_batches(store, feed_of, after_writing):
     store[SCALERS].upsert(frame(SCALERS, [(1, 0.0, 64.0)]))
 
     def start():
-        return forecasting.start_next_hour_forecasts(readings.stream, store, Model("v1", seasonal_naive))
+        model = Model("v1", seasonal_naive)
+        return forecasting.start_next_hour_forecasts(readings.stream, store, model)
 
     readings.send(*rows[:20], *hourly(2, [1.0] * 30))
     start().awaitTermination()
