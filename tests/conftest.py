@@ -15,18 +15,26 @@ from tests.odd_tables import write_odd_tables
 # The sample folders to check queries on, besides the odd tables that the tests build.
 SAMPLES = os.environ.get("TEST_SAMPLES", "sf0.001").split(",")
 
+# Tests run thousands of tiny jobs, so a quick start matters more to them than throughput.
+SMALL_DATA_CONF = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xms2g -Xmn300m -XX:MetaspaceSize=512m"
+        " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a zone with an odd offset and summer time, which no result may depend on."""
-    conf = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn400m",
-        "spark.buffer.pageSize": "1m",
-        "spark.ui.showConsoleProgress": "false",
-    }
+    conf = {"spark.sql.session.timeZone": "America/St_Johns", **SMALL_DATA_CONF}
     session = get_session("local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
     yield session
