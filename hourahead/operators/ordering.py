@@ -9,11 +9,13 @@ cuts fall and whatever gaps a series has.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourahead.functions.times import HOUR, WEEK, hour_start, period_no
+from hourahead.functions.values import named
 from hourahead.session import input_bytes, materialize, task_count
 
 # Rows that a block should hold at most. Inputs up to SMALL_INPUT bytes aren't checked for it.
@@ -34,8 +36,9 @@ def in_blocks(rows: DataFrame) -> DataFrame:
     """Add ``block``, a number that grows with time within each series.
 
     A block is a week, which is 168 hourly readings. A series that reports so often that a week
-    would exceed ``BLOCK_ROWS`` gets shorter blocks, sized by its busiest hour in a sample. Cut
-    rows once and share the result, since two cuts needn't agree.
+    would exceed ``BLOCK_ROWS`` gets shorter blocks, sized by its busiest hour in a sample. The
+    sample only places the cuts; every row is kept. Cut rows once and share the result, since
+    two cuts needn't agree.
     """
     if input_bytes(rows) <= SMALL_INPUT:
         return rows.withColumn("block", period_no("ts", WEEK))
@@ -104,17 +107,18 @@ def block_summary(
     ``extremes`` maps a prefix to a column, and adds that column's extremes over the whole group
     as ``<prefix>_min`` and ``<prefix>_max``.
     """
-    group = Window.partitionBy(*by)
-    per_block = [F.count("*").alias("n_rows")]
-    per_group = {
-        "rows_before": F.sum("n_rows").over(group.orderBy("block")) - F.col("n_rows"),
-        "n_rows": F.sum("n_rows").over(group),
+    group = f"partition by {', '.join(by)}"
+    of_block = {"n_rows": "count(*)"}
+    of_group = {
+        "rows_before": f"sum(n_rows) over ({group} order by block) - n_rows",
+        "n_rows": f"sum(n_rows) over ({group})",
     }
-    for prefix, value in (extremes or {}).items():
-        for name, extreme in ((f"{prefix}_min", F.min), (f"{prefix}_max", F.max)):
-            per_block.append(extreme(value).alias(name))
-            per_group[name] = extreme(name).over(group)
-    return blocked.groupBy(*by, "block").agg(*per_block).withColumns(per_group)
+    for (prefix, value), extreme in product((extremes or {}).items(), ("min", "max")):
+        name = f"{prefix}_{extreme}"
+        of_block[name] = f"{extreme}({value})"
+        of_group[name] = f"{extreme}({name}) over ({group})"
+    blocks = blocked.groupBy(*by, "block").agg(*named(**of_block))
+    return blocks.select(*by, "block", *named(**of_group))
 
 
 def per_block(facts: DataFrame, blocked: DataFrame) -> DataFrame:

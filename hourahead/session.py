@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ DEFAULT_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCRATCH_SCOPE: ContextVar[ExitStack] = ContextVar("scratch_scope")
+
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """The running session as it is, or else a new one with ``DEFAULT_CONF`` and ``conf``."""
@@ -52,15 +55,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which survives the loss of any executor.
 
-    The table's folder is made here and goes away when the application ends.
+    The table's folder is made here. It goes away at the end of the enclosing ``scratch_scope``,
+    or else when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "scratch")
-    rows.write.parquet(path)
-    FileSystem(spark, path).remove_at_exit(path)
+    rows.write.mode("errorifexists").parquet(path)
+    files = FileSystem(spark, path)
+    files.remove_at_exit(path)
+    if scope := _SCRATCH_SCOPE.get(None):
+        scope.callback(files.remove_early, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Drop the tables that ``materialize`` makes inside the block when the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors inside the block; lost parts are computed again."""
@@ -74,7 +89,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in running]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -14,12 +15,11 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
-        """The sorted names of a folder's entries; none if the folder doesn't exist."""
-        path = self._path(folder)
-        if not self._fs.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(path))
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
 
     def absolute(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toString()
@@ -31,10 +31,19 @@ class FileSystem:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, path: str, text: str = "") -> None:
-        """Write a new small file; fails if there is one already."""
-        with closing(self._fs.create(self._path(path), False)) as stream:
+    def publish(self, path: str, text: str) -> None:
+        """Make a new small file appear whole or not at all. Its draft's name starts with a dot."""
+        target = self._path(path)
+        draft = self._path(target.getParent(), f".{uuid.uuid4().hex}")
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(path)
 
     def remove_at_exit(self, path: str) -> None:
         self._fs.deleteOnExit(self._path(path))
+
+    def remove_early(self, path: str) -> None:
+        """Remove a folder now, but only if ``remove_at_exit`` has marked it."""
+        if self._fs.cancelDeleteOnExit(self._path(path)):
+            self._fs.delete(self._path(path), True)

@@ -2,17 +2,19 @@
 
 Plain Parquet has no ``MERGE``, and rewriting a large table to change an hour of it would cost
 far too much. So every upsert is written as a new layer, and reading a table lets later layers
-hide the rows of earlier ones. A layer counts only once a marker with its name is in
-``_commits``. A job that stops midway therefore leaves the table as it was, and a DataFrame read
-earlier keeps its rows. Nothing is overwritten or deleted. A table takes one writer at a time.
+hide the rows of earlier ones. The newest file in ``_versions`` lists the layers that count. A
+job that stops midway therefore leaves the table as it was, and a DataFrame read earlier keeps
+its rows. Nothing is overwritten or deleted. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
 from functools import reduce
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +30,10 @@ MAX_LAYERS = 16
 
 
 class _Layer(NamedTuple):
-    """A write, which takes the place of all layers numbered ``replaces_from`` or higher.
+    """Parquet data, by the name of its folder in the table or, if adopted, by its full path."""
 
-    ``entry`` is its folder, or a ``.link`` file that holds the path of data elsewhere.
-    """
-
-    number: int
-    replaces_from: int
+    location: str
     n_bytes: int
-    entry: str
 
 
 class Store:
@@ -61,7 +58,7 @@ class Table:
         self._files = store.files
 
     def exists(self) -> bool:
-        return bool(self._layers())
+        return self._version() > 0
 
     def read(self, only: KeyFilter | None = None) -> DataFrame:
         """The table as it is now, or ``only`` some keys of it; empty if it doesn't exist.
@@ -69,9 +66,9 @@ class Table:
         The largest layer is just anti-joined with the keys of later ones, so it isn't shuffled
         as long as those are small enough for Spark to broadcast.
         """
-        layers = self._layers()
+        layers = self._layers(self._version())
         if not layers:
-            return self._scan([], only).limit(0)
+            return self._scan([]).limit(0)
         largest, parts = _largest(layers), []
         for start, stop in pairwise(sorted({0, largest, largest + 1, len(layers)})):
             rows = self._merged(layers[start:stop], only)
@@ -82,12 +79,12 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add ``rows``, replacing stored rows with their keys; return them as written."""
-        layers = self._layers()
+        version = self._version()
+        layers = self._layers(version)
         if len(layers) >= MAX_LAYERS:
-            recent = layers[_largest(layers) + 1 :]
-            merging = recent if len(recent) >= MAX_LAYERS // 2 else layers
-            self._write(self._clustered(self._merged(merging)), merging[0].number)
-        return self._write(rows)
+            n_kept = _largest(layers[: MAX_LAYERS // 2]) + 1
+            layers[n_kept:] = [self._write(self._clustered(self._merged(layers[n_kept:])))]
+        return self._commit(version + 1, [*layers, self._write(rows)])
 
     def put(self, *rows: Mapping) -> DataFrame:
         """Upsert a few rows that a job has at hand, such as a log entry."""
@@ -95,36 +92,52 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table; return them as written."""
-        return self._write(rows, replaces_from=0)
+        return self._commit(self._version() + 1, [self._write(rows)])
 
-    def adopt(self, path: str) -> None:
+    def adopt(self, path: str) -> DataFrame:
         """Make existing Parquet data the whole table. It is read in place and never changed."""
-        source, entry = FileSystem(self._spark, path), f"{uuid.uuid4().hex}.link"
-        self._files.write_text(f"{self.path}/{entry}", source.absolute(path))
-        self._commit(entry, source.n_bytes(path), replaces_from=0)
+        source = FileSystem(self._spark, path)
+        layer = _Layer(source.absolute(path), source.n_bytes(path))
+        return self._commit(self._version() + 1, [layer])
 
     def compact(self) -> list[str]:
         """Rewrite the table as one layer; return the paths that only earlier readers still need."""
-        self.replace(self._clustered(self.read()))
-        unused = set(self._files.names_in(self.path)) - {"_commits", self._layers()[0].entry}
+        version, layer = self._version(), self._write(self._clustered(self.read()))
+        self._commit(version + 1, [layer])
+        unused = set(self._files.names_in(self.path)) - {"_versions", layer.location}
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
-    def _layers(self) -> list[_Layer]:
-        layers = []
-        for marker in self._files.names_in(f"{self.path}/_commits"):
-            *numbers, entry = marker.split("-")
-            new = _Layer(*map(int, numbers), entry)
-            layers = [*(layer for layer in layers if layer.number < new.replaces_from), new]
-        return layers
+    def _version(self) -> int:
+        """The newest version, found by bisection: a stream makes too many to list each time."""
+
+        def is_absent(version: int) -> bool:
+            return not self._files.exists(self._version_file(version))
+
+        limit = next(2**power for power in count() if is_absent(2**power))
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_absent)
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:010d}.json"
+
+    def _layers(self, version: int) -> list[_Layer]:
+        listed = self._files.read_text(self._version_file(version)) if version else "[]"
+        return [_Layer(*layer) for layer in json.loads(listed)]
+
+    def _commit(self, version: int, layers: list[_Layer]) -> DataFrame:
+        """Fails if another writer has made that version meanwhile; returns the newest layer."""
+        self._files.publish(self._version_file(version), json.dumps(layers))
+        return self._scan(layers[-1:])
+
+    def _write(self, rows: DataFrame) -> _Layer:
+        name = uuid.uuid4().hex
+        self.schema.conform(rows).write.parquet(f"{self.path}/{name}")
+        return _Layer(name, self._files.n_bytes(f"{self.path}/{name}"))
 
     def _scan(self, layers: list[_Layer], only: KeyFilter | None = None) -> DataFrame:
-        rows = self._spark.read.schema(self.schema.ddl).parquet(*map(self._data_path, layers))
+        paths = (where if "/" in where else f"{self.path}/{where}" for where, _ in layers)
+        rows = self._spark.read.schema(self.schema.ddl).parquet(*paths)
         return only(rows) if only else rows
 
-    def _data_path(self, layer: _Layer) -> str:
-        path = f"{self.path}/{layer.entry}"
-        return self._files.read_text(path) if path.endswith(".link") else path
-
     def _merged(self, layers: list[_Layer], only: KeyFilter | None = None) -> DataFrame:
         scans = [self._scan([layer], only) for layer in layers]
         if len(scans) == 1:
@@ -137,18 +150,6 @@ class Table:
         order = sorted(self.schema.key, key=lambda name: name != "ts")
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
-    def _write(self, rows: DataFrame, replaces_from: int | None = None) -> DataFrame:
-        entry = uuid.uuid4().hex
-        folder = f"{self.path}/{entry}"
-        self.schema.conform(rows).write.parquet(folder)
-        return self._scan([self._commit(entry, self._files.n_bytes(folder), replaces_from)])
-
-    def _commit(self, entry: str, n_bytes: int, replaces_from: int | None) -> _Layer:
-        number = 1 + max((layer.number for layer in self._layers()), default=0)
-        layer = _Layer(number, number if replaces_from is None else replaces_from, n_bytes, entry)
-        self._files.write_text("{}/_commits/{:010d}-{}-{}-{}".format(self.path, *layer))
-        return layer
-
 
 def _largest(layers: list[_Layer]) -> int:
     return max(range(len(layers)), key=lambda place: layers[place].n_bytes)

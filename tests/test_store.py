@@ -2,12 +2,13 @@
 
 import random
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from hourahead.plans.setup import audit, create_tables
-from hourahead.session import scratch_path
+from hourahead.session import materialize, scratch_path, scratch_scope, together
 from hourahead.sources import store as store_module
 from hourahead.sources.schemas import CORE_TABLES, MODEL_METADATA, READINGS, SCALERS
 from hourahead.sources.store import Store
@@ -40,14 +41,27 @@ def test_a_failed_write_leaves_the_table_as_it_was(store):
     assert_rows(minimums(table), [(1, 1.0)])
 
 
-def test_data_without_its_commit_marker_does_not_count(store, monkeypatch):
+def test_data_that_no_version_lists_does_not_count(store, monkeypatch):
     store[SCALERS].upsert(frame(SCALERS, [(1, 1.0)]))
-    monkeypatch.setattr(store.files, "write_text", lambda path: 1 / 0)
+    monkeypatch.setattr(store.files, "publish", lambda path, text: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         store[SCALERS].upsert(frame(SCALERS, [(1, 2.0)]))
     assert_rows(minimums(Store(store.spark, store.root)[SCALERS]), [(1, 1.0)])
 
 
+def test_a_writer_that_was_overtaken_fails_instead_of_hiding_the_other(store, monkeypatch):
+    slow, other = store[SCALERS], Store(store.spark, store.root)[SCALERS]
+
+    def overtake(_path):
+        other.upsert(frame(SCALERS, [(2, 2.0)]))
+        return 0
+
+    monkeypatch.setattr(store.files, "n_bytes", overtake)
+    with pytest.raises(FileExistsError):
+        slow.upsert(frame(SCALERS, [(1, 1.0)]))
+    assert_rows(minimums(other), [(2, 2.0)])
+
+
 def test_adopted_data_and_earlier_reads_are_never_changed(store, tmp_path):
     source, table = tmp_path / "scalers.parquet", store[SCALERS]
     write_file(source, SCALERS, [(1, 1.0), (2, 2.0)])
@@ -61,7 +75,7 @@ def test_adopted_data_and_earlier_reads_are_never_changed(store, tmp_path):
     assert_rows(minimums(table), [(1, 1.0), (2, 5.0)])
     assert_rows(before, [(1, 1.0), (2, 2.0)])
     assert source.read_bytes() == original
-    assert len(unused) == 2 and all(Path(path).is_relative_to(table.path) for path in unused)
+    assert len(unused) == 1 and all(Path(path).is_relative_to(table.path) for path in unused)
     assert not any(path in name for path in unused for name in table.read().inputFiles())
 
 
@@ -84,6 +98,16 @@ def test_setup_writes_full_schemas_and_leaves_existing_tables_alone(store):
         assert on_disk.columns == list(schema.types)
 
 
+def test_a_scratch_scope_drops_its_own_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        (inside,) = together(spark, lambda: materialize(outside))
+        folder = Path(urlparse(inside.inputFiles()[0]).path).parent
+        assert folder.exists()
+    assert not folder.exists()
+    assert outside.count() == 3
+
+
 class SessionStandIn:
     """Just enough of a session to ask it for a scratch path."""
 
