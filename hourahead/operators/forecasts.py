@@ -112,7 +112,7 @@ def forecast_hours_ahead(
 ) -> DataFrame:
     """Forecasts for horizons 1 to ``hours``, made by feeding the network its own output."""
     spark = latest.sparkSession
-    inputs = _ready(latest, scalers).repartition(task_count(spark), "series_id")
+    inputs = _ready(latest, scalers).repartition(task_count(latest), "series_id")
     paths = inputs.withColumn("outputs", rollout(spark, network, scale_window(), hours))
     steps = paths.select("*", F.posexplode_outer("outputs").alias("step", "output"))
     ts = plus_hours("last_ts", "step + 1").alias("ts")

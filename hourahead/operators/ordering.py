@@ -84,7 +84,7 @@ def look_back(blocked: DataFrame, n: int, **columns: Column) -> DataFrame:
     the only rows ever grouped by series alone. The input is shuffled once, and the result is
     partitioned by series and block.
     """
-    tasks = task_count(blocked.sparkSession)
+    tasks = task_count(blocked)
     # Later joins would add this filter to one branch only, and so keep them from sharing a shuffle.
     keyed = blocked.where("series_id is not null and block is not null")
     blocked = keyed.repartition(tasks, *SERIES_BLOCK)

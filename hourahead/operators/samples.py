@@ -103,7 +103,7 @@ def shuffle_into_batches(
     neither row order nor partitioning. The hash's leading bits cut that order into even blocks,
     a few per task, and only their counts are brought together.
     """
-    block_bits = (8 * task_count(samples.sparkSession)).bit_length()
+    block_bits = (8 * task_count(samples)).bit_length()
     drawn = (
         samples.withColumn("epoch", F.explode(F.lit(list(epochs))))
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "series_id", "ts"))

@@ -106,11 +106,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks for a stage whose cost lies in computing.
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks for a stage on ``rows`` whose cost lies in computing.
 
     Adaptive execution sizes tasks by their bytes, which would leave cores idle there: a reading
-    is a few bytes to shuffle, but its window takes over a million operations to score.
+    is a few bytes to shuffle, but its window takes over a million operations to score. So every
+    core gets a task, and beyond that every MB of input, up to the session's shuffle partitions.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(input_bytes(rows) >> 20, most))

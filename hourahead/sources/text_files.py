@@ -33,7 +33,7 @@ def number_lines(located: DataFrame) -> DataFrame:
     shifted by the line counts of the ranges before it, so no task needs a whole file.
     """
     in_order = located.withColumn("read_order", F.monotonically_increasing_id())
-    ranges = in_order.repartition(task_count(located.sparkSession), "file_path", "block")
+    ranges = in_order.repartition(task_count(located), "file_path", "block")
     # Counting by the same columns lets both passes share one scan and one shuffle.
     counts = ranges.groupBy("file_path", "block").agg(F.expr("count(raw_line, read_order) as n"))
     rows_before = F.expr("sum(n) over (partition by file_path order by block) - n as rows_before")
