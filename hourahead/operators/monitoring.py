@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 
 from hourahead.functions import parsing
 from hourahead.functions.errors import expected_range, group_errors, row_errors
-from hourahead.functions.times import DAY, HOUR, hour_start, local_date, period_no
+from hourahead.functions.times import hour_start, local_date
 from hourahead.functions.values import finite_or_null, gain_pct, named, percent
 from hourahead.operators.inference import Forecaster
 from hourahead.operators.ordering import block_summary, in_blocks, join_blocks, lagged, look_back
 from hourahead.operators.quantiles import approximate_quantiles
 from hourahead.operators.scoring import MODEL, SERIES_MODEL, finite_forecasts, look_up_actuals
 from hourahead.operators.windows import actuals_in_blocks, known_actuals, target_windows
-from hourahead.settings import EXPECTED_RANGE, NEXT_HOUR, SPIKE_APE, WINDOW
+from hourahead.settings import EXPECTED_RANGE, NEXT_HOUR, WINDOW
 from hourahead.sources.schemas import READINGS
 from hourahead.sources.tables import of_model
 
-_PER_MODEL = f"partition by {', '.join(SERIES_MODEL)}"
-
 
 def errors_per_forecast(pairs: DataFrame) -> DataFrame:
     measures = row_errors("signed_error", "abs_error", "ape", "accuracy_pct")
@@ -82,40 +80,6 @@ def range_coverage(pairs: DataFrame, share: float = EXPECTED_RANGE) -> DataFrame
     return pairs.select("*", *expected_range(share)).groupBy(*SERIES_MODEL).agg(*counts)
 
 
-def rolling_errors(pairs: DataFrame, span: int = DAY) -> DataFrame:
-    """For each pair, MAE and MAPE over its series' and model's pairs in the ``span`` up to it.
-
-    A sliding frame is added up again for every row, which is quadratic for a series that reports
-    every few seconds. With time cut into periods of ``span``, a frame is the start of the row's
-    own period plus the end of the one before. Both are running sums, so the work is linear,
-    periods run in parallel, and no subtraction lets a past outlier blur later results.
-    """
-    both_roles = (
-        pairs.select(*SERIES_MODEL, "ts", *row_errors("abs_error", "ape"))
-        .withColumn("phase", F.expr(f"pmod(unix_micros(ts), {span})"))
-        .withColumn("is_carried", F.expr("explode(array(false, true))"))
-        .withColumn("period", period_no("ts", span) + F.expr("int(is_carried)"))
-    )
-    up_to_now = f"{_PER_MODEL}, period order by phase"
-    later_than_now = f"{up_to_now} desc range between unbounded preceding and 1 preceding"
-
-    def in_frame(aggregate: str, value: str) -> str:
-        own = f"{aggregate}(if(is_carried, null, {value})) over ({up_to_now})"
-        carried = f"{aggregate}(if(is_carried, {value}, null)) over ({later_than_now})"
-        return f"(coalesce({own}, 0) + coalesce({carried}, 0))"
-
-    def mean(value: str) -> str:
-        return f"try_divide({in_frame('sum', value)}, {in_frame('count', value)})"
-
-    measures = named(
-        n=in_frame("count", "abs_error"),
-        rolling_mae=mean("abs_error"),
-        rolling_mape_pct=f"100 * {mean('ape')}",
-    )
-    framed = both_roles.select(*READINGS.key, *MODEL, *measures, "is_carried")
-    return framed.where("not is_carried").drop("is_carried")
-
-
 def trailing_day_errors(pairs: DataFrame) -> DataFrame:
     """Each model's errors over all series in the 24 hours before every full hour; streams too."""
     days = pairs.groupBy(*MODEL, F.window("ts", "24 hours", "1 hour"))
@@ -123,66 +87,6 @@ def trailing_day_errors(pairs: DataFrame) -> DataFrame:
     return errors.selectExpr(*MODEL, "window.end as window_end", "n", "mae", "mape_pct")
 
 
-def spike_episodes(
-    predictions: DataFrame, readings: DataFrame, threshold: float = SPIKE_APE
-) -> DataFrame:
-    """The unbroken stretches in which a model's percentage error stayed above ``threshold``.
-
-    A stretch ends at a pair within the threshold or at a gap of more than an hour. Stretches
-    are found block by block, and those that touch the edge of their block are then joined up.
-    """
-    pairs = in_blocks(finite_forecasts(predictions)).join(known_actuals(readings), READINGS.key)
-    # A piece in the middle of its block is complete, so it gets a window to itself.
-    alone = "if(opens_block or closes_block, null, start_ts)"
-    edges = f"over ({_PER_MODEL}, alone order by start_ts)"
-    follows_on = f"unix_micros(start_ts) - unix_micros(lag(end_ts) {edges}) <= {HOUR}"
-    continues = f"opens_block and lag(closes_block) {edges} and {follows_on}"
-    totals = named(
-        start_ts="min(start_ts)",
-        end_ts="max(end_ts)",
-        n="sum(n)",
-        peak_ape="max(peak_ape)",
-        n_over="sum(n_over)",
-    )
-    return (
-        _spike_pieces(pairs, threshold)
-        .withColumn("alone", F.expr(alone))
-        .withColumn("continues", F.expr(continues))
-        .withColumn("episode", F.expr(f"count_if(continues is not true) {edges}"))
-        .groupBy(*SERIES_MODEL, "alone", "episode")
-        .agg(*totals)
-        .drop("alone", "episode")
-    )
-
-
-def _spike_pieces(pairs: DataFrame, threshold: float) -> DataFrame:
-    block = f"over ({_PER_MODEL}, block order by ts)"
-    follows_on = f"unix_micros(ts) - unix_micros(lag(ts) {block}) <= {HOUR}"
-    marks = named(
-        continues=f"lag(ape) {block} > {threshold}D and {follows_on}",
-        is_first=f"lag(ts) {block} is null",
-        is_last=f"lead(ts) {block} is null",
-    )
-    totals = named(
-        start_ts="min(ts)",
-        end_ts="max(ts)",
-        n="count(*)",
-        peak_ape="max(ape)",
-        n_over="count_if(yhat > actual)",
-        opens_block="any(is_first)",
-        closes_block="any(is_last)",
-    )
-    return (
-        pairs.select("*", *row_errors("ape"))
-        .where("ape is not null")
-        .select("*", *marks)
-        .where(f"ape > {threshold}D")
-        .withColumn("piece", F.expr(f"count_if(continues is not true) {block}"))
-        .groupBy(*SERIES_MODEL, "block", "piece")
-        .agg(*totals)
-    )
-
-
 def lab_beside_live(registry: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each registered model's settings and validation error beside its one-hour error in use."""
     one_hour = of_model(pairs, horizon=NEXT_HOUR)

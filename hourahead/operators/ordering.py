@@ -14,7 +14,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourahead.functions.times import HOUR, WEEK, hour_start, period_no
+from hourahead.functions.times import HOUR, WEEK, hour_start
 from hourahead.functions.values import named
 from hourahead.session import input_bytes, materialize, task_count
 
@@ -22,8 +22,10 @@ from hourahead.session import input_bytes, materialize, task_count
 BLOCK_ROWS = 250_000
 SMALL_INPUT = 64 << 20
 
-# Rows of a full block that are sampled to estimate rates, and most series given short blocks.
+# Rows of a full block that are sampled to estimate how often a series reports.
 SAMPLED_PER_BLOCK = 1_250
+
+# Bounds the broadcast list of series with short blocks. Any others keep week-long ones.
 MAX_DENSE_SERIES = 100_000
 
 SERIES = ("series_id",)
@@ -32,23 +34,33 @@ SERIES_BLOCK = ["series_id", "block"]
 _BLOCK_ORDER = "partition by series_id, block order by ts"
 
 
-def in_blocks(rows: DataFrame) -> DataFrame:
-    """Add ``block``, a number that grows with time within each series.
+def with_block_span(rows: DataFrame) -> DataFrame:
+    """Add ``block_span``, the length of the series' blocks in microseconds.
 
-    A block is a week, which is 168 hourly readings. A series that reports so often that a week
-    would exceed ``BLOCK_ROWS`` gets shorter blocks, sized by its busiest hour in a sample. The
-    sample only places the cuts; every row is kept. Cut rows once and share the result, since
-    two cuts needn't agree.
+    It is a week, which is 168 hourly readings. A series that reports so often that a week would
+    exceed ``BLOCK_ROWS`` gets less, going by its busiest hour in a sample. The sample only sets
+    the span; every row is kept.
     """
-    if input_bytes(rows) <= SMALL_INPUT:
-        return rows.withColumn("block", period_no("ts", WEEK))
+    if input_bytes(rows) <= SMALL_INPUT or (dense := _dense_series(rows)).isEmpty():
+        return rows.withColumn("block_span", F.lit(WEEK))
+    return rows.join(F.broadcast(dense), "series_id", "left").fillna(WEEK, "block_span")
+
+
+def _dense_series(rows: DataFrame) -> DataFrame:
     sampled = rows.select("series_id", "ts").sample(SAMPLED_PER_BLOCK / BLOCK_ROWS, seed=0)
-    span = F.expr(f"{HOUR * SAMPLED_PER_BLOCK}D / max(count) as _span")
+    span = F.expr(f"ceil({HOUR * SAMPLED_PER_BLOCK} / max(count)) as block_span")
     spans = sampled.groupBy("series_id", hour_start()).count().groupBy("series_id").agg(span)
-    dense = materialize(spans.where(f"_span < {WEEK}").sort("_span").limit(MAX_DENSE_SERIES))
-    block = F.expr(f"floor(unix_micros(ts) / coalesce(_span, {WEEK}))")
-    with_spans = rows.join(F.broadcast(dense), "series_id", "left")
-    return with_spans.withColumn("block", block).drop("_span")
+    densest_first = spans.where(f"block_span < {WEEK}").sort("block_span")
+    return materialize(densest_first.limit(MAX_DENSE_SERIES))
+
+
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Add ``block``, a number that grows with time within each series.
+
+    Cut rows once and share the result, since two cuts needn't agree.
+    """
+    block = F.expr("floor(unix_micros(ts) / block_span)")
+    return with_block_span(rows).withColumn("block", block).drop("block_span")
 
 
 def preceding(aggregate: str, n: int, up_to: str = "1 preceding") -> Column:

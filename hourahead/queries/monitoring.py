@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourahead.operators import monitoring
+from hourahead.operators import error_trends, monitoring
 from hourahead.operators.inference import seasonal_naive
 from hourahead.operators.profiling import hourly_totals
 from hourahead.queries.snapshot import PAIRS_SQL, pairs, predictions, readings
@@ -60,7 +60,7 @@ FROM pairs GROUP BY model_version, horizon
 
 def rolling_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling 24-hour MAE and MAPE for every series, version and horizon."""
-    return monitoring.rolling_errors(pairs(spark, data_dir))
+    return error_trends.rolling_errors(predictions(spark, data_dir), readings(spark, data_dir))
 
 
 ROLLING_ERROR_METRICS_SQL = f"""
@@ -105,7 +105,7 @@ FROM predictions LEFT JOIN pairs USING (series_id, ts, model_version, horizon) G
 
 def error_spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which percentage error stayed above 20%, as after abrupt demand drops."""
-    return monitoring.spike_episodes(predictions(spark, data_dir), readings(spark, data_dir))
+    return error_trends.spike_episodes(predictions(spark, data_dir), readings(spark, data_dir))
 
 
 ERROR_SPIKE_EPISODES_SQL = f"""

@@ -4,6 +4,7 @@ import inspect
 
 import pytest
 
+from hourahead.operators import joins, ordering
 from hourahead.queries import evaluation, features, ingest, monitoring, profiling, training
 from tests.compare import assert_matches_sql
 
@@ -18,3 +19,23 @@ CASES = [
 @pytest.mark.parametrize(("query", "sql"), CASES)
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        monitoring.rolling_error_metrics,
+        monitoring.error_spike_episodes,
+        features.training_sequences,
+        features.train_span_scaler_fit,
+        ingest.late_data_impact,
+    ],
+)
+def test_the_ways_for_large_data_give_the_same_rows(spark, odd_dir, monkeypatch, query):
+    """With blocks of seven rows and nothing broadcast."""
+    monkeypatch.setattr(ordering, "SMALL_INPUT", 0)
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(ordering, "SAMPLED_PER_BLOCK", 7)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    sql = getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL")
+    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
