@@ -32,9 +32,11 @@ def _setup(store: Store, args: argparse.Namespace) -> None:
 
 def _load_exports(store: Store, args: argparse.Namespace) -> None:
     """Load a folder of market exports."""
-    ingest.load_exports(store, read_lines(store.spark, args.folder))
+    lines = read_lines(store.spark, args.folder)
     if args.merge:
-        ingest.merge_exports(store, args.at)
+        ingest.merge_exports(store, lines, args.at)
+    else:
+        ingest.load_exports(store, lines)
 
 
 def _load_archive(store: Store, args: argparse.Namespace) -> None:

@@ -78,10 +78,11 @@ def merge_deliveries(store: Store, feed: DataFrame) -> None:
     _merge(feed, feeds.DELIVERIES, feeds.reading_changes, *tables)
 
 
-def merge_exports(store: Store, received_at: datetime) -> None:
-    """Merge the loaded market exports into the readings, as if they had just been delivered."""
-    exported = store[schemas.EXPORT_READINGS].read().withColumnRenamed("file_id", "delivery_id")
-    deliveries = exported.withColumn("received_at", F.lit(received_at))
+def merge_exports(store: Store, lines: DataFrame, received_at: datetime) -> None:
+    """Load export lines and merge them into the readings, as if they had just been delivered."""
+    loaded = key_filter(load_exports(store, lines), schemas.EXPORT_READINGS.key)
+    stamps = {"delivery_id": F.col("file_id"), "received_at": F.lit(received_at)}
+    deliveries = store[schemas.EXPORT_READINGS].read(loaded).withColumns(stamps)
     merge_deliveries(store, schemas.READING_FEED.conform(deliveries))
 
 

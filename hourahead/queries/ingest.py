@@ -104,8 +104,7 @@ SELECT file_id, line_no, series_id, raw_line, reason FROM checked_lines WHERE re
 def market_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the exports into the readings; per series, how many they add, revise or confirm."""
     store = new_store(spark, data_dir, READINGS)
-    ingest.load_exports(store, read_table(spark, data_dir, schemas.EXPORT_LINES))
-    ingest.merge_exports(store, snapshot.RUN_AT)
+    ingest.merge_exports(store, read_table(spark, data_dir, schemas.EXPORT_LINES), snapshot.RUN_AT)
     outcomes = ("inserted", "revised", "unchanged")
     counts = named(**{f"n_{outcome}": f"count_if(outcome = '{outcome}')" for outcome in outcomes})
     return store[READINGS].read().where("outcome is not null").groupBy("series_id").agg(*counts)
