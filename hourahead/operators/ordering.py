@@ -20,7 +20,7 @@ from hourahead.session import input_bytes, materialize, task_count
 
 # Rows that a block should hold at most. Inputs up to SMALL_INPUT bytes aren't checked for it.
 BLOCK_ROWS = 250_000
-SMALL_INPUT = 64 << 20
+SMALL_INPUT = 8 << 20
 
 # Rows of a full block that are sampled to estimate how often a series reports.
 SAMPLED_PER_BLOCK = 1_250
