@@ -61,8 +61,8 @@ class Classifier:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
-        row = spark.read.parquet(path).first()
-        return cls(Recipe(*row.recipe), np.array(row.ratios), np.array(row.weights), row.bias)
+        recipe, ratios, weights, bias = spark.read.parquet(path).first()
+        return cls(Recipe(**recipe.asDict()), np.array(ratios), np.array(weights), bias)
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
