@@ -13,7 +13,7 @@ null text is empty. An empty table gives an empty result. No step holds a whole
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourahead.llm.frames import number_rows, stage, workspace
+from hourahead.llm.frames import join_back, number_rows, stage, workspace
 
 QUOTE_MARKS = r"^ {0,3}>[> \t]*"
 # A line such as "On Monday, Kim wrote:" that introduces a quote.
@@ -108,9 +108,9 @@ def _passages(numbered: DataFrame) -> DataFrame:
 
 def _quote_links(numbered: DataFrame) -> DataFrame:
     """The messages whose parent some quote shows, each with that ``original``."""
-    passages = stage(_passages(numbered))
-    own = passages.where("level = 0").groupBy("thread", "hash").agg(F.min("number").alias("original"))
-    matches = passages.where("level > 0").join(own, ["thread", "hash"]).where("original < number")
+    passages, key = stage(_passages(numbered)), ["thread", "hash"]
+    own = passages.where("level = 0").groupBy(*key).agg(F.min("number").alias("original"))
+    matches = join_back(passages.where("level > 0"), own, key).where("original < number")
     votes = matches.groupBy("number", "level", "original").agg(F.sum("length").alias("length"))
     sources = votes.groupBy("number", "level").agg(
         F.max_by("original", F.struct("length", "original")).alias("original")
@@ -126,7 +126,7 @@ def _quote_links(numbered: DataFrame) -> DataFrame:
 def _reply_tree(numbered: DataFrame) -> DataFrame:
     """Each message's parent, null for the ``first`` one of its thread."""
     firsts = numbered.groupBy("thread").agg(F.min("number").alias("first"))
-    threaded = numbered.select("thread", "number").join(firsts, "thread")
+    threaded = join_back(numbered.select("thread", "number"), firsts, ["thread"])
     return threaded.join(_quote_links(numbered), "number", "left").selectExpr(
         "number",
         "first",

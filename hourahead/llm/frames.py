@@ -40,6 +40,16 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def join_back(rows: DataFrame, totals: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """Join rows to ``totals`` that were aggregated by ``key``, so that a hot key gets split.
+
+    Adaptive execution splits a join's large partitions only if both sides come straight from a
+    shuffle. Hiding that the totals are already partitioned by the key makes sure of that.
+    """
+    opaque = {name: F.element_at(F.array(name), 1) for name in key}
+    return rows.join(totals.withColumns(opaque), key, how)
+
+
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns in one struct ``row``, where they can't clash with ``working`` ones."""
     return rows.select(F.struct("*").alias("row"), *_named(working))
