@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourahead.functions.errors import row_errors
 from hourahead.functions.times import DAY, HOUR, period_no
 from hourahead.functions.values import named
-from hourahead.operators.ordering import in_blocks, join_blocks, with_block_span
+from hourahead.operators.ordering import dense_periods, in_blocks, join_blocks
 from hourahead.operators.scoring import SERIES_MODEL, finite_forecasts
 from hourahead.operators.windows import known_actuals
 from hourahead.settings import SPIKE_APE
@@ -30,19 +30,26 @@ def rolling_errors(predictions: DataFrame, readings: DataFrame, span: int = DAY)
     a past outlier blur later results. Where a period takes several blocks, the totals of the
     other blocks are added in the same way.
     """
-    forecasts = with_block_span(finite_forecasts(predictions))
+
+    def own_and_carried(rows: DataFrame) -> DataFrame:
+        both = rows.selectExpr("*", "explode(array(false, true)) as is_carried")
+        later = f"timestamp_micros(unix_micros(ts) + {span})"
+        return both.withColumn("ts", F.expr(f"if(is_carried, {later}, ts)"))
+
+    forecasts = finite_forecasts(predictions)
     terms = (
         forecasts.join(known_actuals(readings), READINGS.key)
         .select("*", *row_errors("abs_error", "ape"))
-        .select(*PREDICTIONS.key, "block_span", *named(**_TERMS))
-        .withColumn("is_carried", F.expr("explode(array(false, true))"))
-        .withColumn("period", period_no("ts", span) + F.expr("int(is_carried)"))
+        .select(*PREDICTIONS.key, *named(**_TERMS))
+        .transform(own_and_carried)
+        .withColumn("period", period_no("ts", span))
         .withColumn("phase", F.expr(f"pmod(unix_micros(ts), {span})"))
-        .withColumn("block", F.expr("phase div block_span"))
     )
+    dense = dense_periods(own_and_carried(forecasts))
+    terms = in_blocks(terms, dense) if dense else terms.selectExpr("*", "0L as block")
     period = [*SERIES_MODEL, "period"]
     block_totals = (
-        terms.where(f"block_span < {span}")
+        terms.where(F.lit(bool(dense)))
         .groupBy(*period, "block", "is_carried")
         .agg(*named(**{name: f"sum({name})" for name in _TERMS}))
     )

@@ -9,14 +9,14 @@ cuts fall and whatever gaps a series has.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import product
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourahead.functions.times import HOUR, WEEK, hour_start
+from hourahead.functions.times import HOUR, SECOND, WEEK, period_no
 from hourahead.functions.values import named
-from hourahead.session import input_bytes, materialize, task_count
+from hourahead.session import broadcast_if_few, input_bytes, materialize, task_count
 
 # Rows that a block should hold at most. Inputs up to SMALL_INPUT bytes aren't checked for it.
 BLOCK_ROWS = 250_000
@@ -25,8 +25,8 @@ SMALL_INPUT = 8 << 20
 # Rows of a full block that are sampled to estimate how often a series reports.
 SAMPLED_PER_BLOCK = 1_250
 
-# Bounds the broadcast list of series with short blocks. Any others keep week-long ones.
-MAX_DENSE_SERIES = 100_000
+# A period with too many rows is cut into runs of the next shorter one.
+_PERIODS = (WEEK, HOUR, SECOND)
 
 SERIES = ("series_id",)
 SERIES_BLOCK = ["series_id", "block"]
@@ -34,33 +34,40 @@ SERIES_BLOCK = ["series_id", "block"]
 _BLOCK_ORDER = "partition by series_id, block order by ts"
 
 
-def with_block_span(rows: DataFrame) -> DataFrame:
-    """Add ``block_span``, the length of the series' blocks in microseconds.
+def dense_periods(rows: DataFrame) -> dict[int, DataFrame]:
+    """The weeks, and then the hours, in which a series has more than ``BLOCK_ROWS`` rows.
 
-    It is a week, which is 168 hourly readings. A series that reports so often that a week would
-    exceed ``BLOCK_ROWS`` gets less, going by its busiest hour in a sample. The sample only sets
-    the span; every row is kept.
+    Each has the ``span`` of its blocks, going by its busiest part in a sample. So a burst shortens
+    only the blocks around it. The sample just places the cuts; every row is kept.
     """
-    if input_bytes(rows) <= SMALL_INPUT or (dense := _dense_series(rows)).isEmpty():
-        return rows.withColumn("block_span", F.lit(WEEK))
-    return rows.join(F.broadcast(dense), "series_id", "left").fillna(WEEK, "block_span")
-
-
-def _dense_series(rows: DataFrame) -> DataFrame:
+    if input_bytes(rows) <= SMALL_INPUT:
+        return {}
     sampled = rows.select("series_id", "ts").sample(SAMPLED_PER_BLOCK / BLOCK_ROWS, seed=0)
-    span = F.expr(f"ceil({HOUR * SAMPLED_PER_BLOCK} / max(count)) as block_span")
-    spans = sampled.groupBy("series_id", hour_start()).count().groupBy("series_id").agg(span)
-    densest_first = spans.where(f"block_span < {WEEK}").sort("block_span")
-    return materialize(densest_first.limit(MAX_DENSE_SERIES))
-
-
-def in_blocks(rows: DataFrame) -> DataFrame:
-    """Add ``block``, a number that grows with time within each series.
+    sampled, found = materialize(sampled), {}
+    for period, part in pairwise(_PERIODS):
+        keys = period_no("ts", period).alias("_period"), period_no("ts", part)
+        parts = sampled.groupBy("series_id", *keys).count()
+        span = f"greatest({SAMPLED_PER_BLOCK} div max(count), 1) * {part}"
+        periods = parts.groupBy("series_id", "_period").agg(*named(n="sum(count)", _span=span))
+        dense = materialize(periods.where(f"n > {SAMPLED_PER_BLOCK}").drop("n"))
+        if dense.isEmpty():
+            break
+        found[period] = broadcast_if_few(dense)
+    return found
+
+
+def in_blocks(rows: DataFrame, dense: Mapping[int, DataFrame] | None = None) -> DataFrame:
+    """Add ``block``: the microsecond at which the row's week, or its part of a ``dense`` one, starts.
 
     Cut rows once and share the result, since two cuts needn't agree.
     """
-    block = F.expr("floor(unix_micros(ts) / block_span)")
-    return with_block_span(rows).withColumn("block", block).drop("block_span")
+    blocked = rows.withColumn("block", period_no("ts", WEEK) * WEEK)
+    for period, spans in (dense_periods(rows) if dense is None else dense).items():
+        start = F.expr(f"unix_micros(ts) - pmod(unix_micros(ts), {period}) % _span")
+        marked = blocked.withColumn("_period", period_no("ts", period))
+        marked = marked.join(spans, ["series_id", "_period"], "left")
+        blocked = marked.withColumn("block", F.coalesce(start, "block")).select(*blocked.columns)
+    return blocked
 
 
 def preceding(aggregate: str, n: int, up_to: str = "1 preceding") -> Column:
@@ -73,6 +80,11 @@ def lagged(value: str, n: int) -> Column:
     return F.expr(f"lag({value}, {n}) over ({_BLOCK_ORDER})")
 
 
+def place_in_block() -> Column:
+    """For ``look_back``: the number of the block's own rows before the current one."""
+    return F.expr(f"count_if(not _lead_in) over ({_BLOCK_ORDER} rows unbounded preceding) - 1")
+
+
 def top_rows(rows: DataFrame, by: Sequence[str], order: str, n: int = 1) -> DataFrame:
     """The first ``n`` rows of each group, in an ``order`` such as "ts desc".
 
@@ -92,45 +104,65 @@ def look_back(blocked: DataFrame, n: int, **columns: Column) -> DataFrame:
     """Add ``columns`` that read up to ``n`` earlier rows of the series.
 
     Build the columns with ``preceding`` and ``lagged``. Each block gets copies of the ``n`` rows
-    before it as a lead-in. These are found among the last ``n`` rows of all blocks, which are
-    the only rows ever grouped by series alone. The input is shuffled once, and the result is
+    before it as a lead-in. Where those come from is worked out from the blocks' row counts, so
+    no reading is ever grouped by its series alone. The input is shuffled once, and the result is
     partitioned by series and block.
     """
     tasks = task_count(blocked)
     # Later joins would add this filter to one branch only, and so keep them from sharing a shuffle.
     keyed = blocked.where("series_id is not null and block is not null")
     blocked = keyed.repartition(tasks, *SERIES_BLOCK)
-    ahead = f"partition by series_id order by ts rows between 1 following and {n} following"
+    from_end = F.expr(f"row_number() over ({_BLOCK_ORDER} desc)")
+    tails = blocked.withColumn("_from_end", from_end).where(f"_from_end <= {n}")
     lead_ins = (
-        top_rows(blocked, SERIES_BLOCK, "ts desc", n)
-        .withColumn("block", F.expr(f"array_remove(collect_set(block) over ({ahead}), block)"))
-        .withColumns({"block": F.explode("block"), "_lead_in": F.lit(True)})
+        join_blocks(tails, _lead_in_routes(blocked, n))
+        .where("_from_end <= _n_wanted")
+        .withColumn("block", F.col("_to_block"))
+        .select(*blocked.columns, F.lit(True).alias("_lead_in"))
         .repartition(tasks, *SERIES_BLOCK)
     )
     padded = blocked.withColumn("_lead_in", F.lit(False)).unionByName(lead_ins)
     return padded.withColumns(columns).where("not _lead_in").drop("_lead_in")
 
 
+def _lead_in_routes(blocked: DataFrame, n: int) -> DataFrame:
+    """For each block, the later ones that start within ``n`` rows, and how many rows they want."""
+    # A count that reads every column shares the rows' scan and shuffle; count(*) would scan again.
+    size = F.count_if(F.hash(*blocked.columns).bitwiseOR(1) != 0).alias("size")
+    in_order = "partition by series_id order by block"
+    ahead = f"""collect_list(struct(block as _to_block, stop - size as start))
+                over ({in_order} rows between 1 following and {n} following)"""
+    return (
+        blocked.groupBy(*SERIES_BLOCK)
+        .agg(size)
+        .selectExpr("*", f"sum(size) over ({in_order}) as stop")
+        .selectExpr(*SERIES_BLOCK, "stop", f"{ahead} as ahead")
+        .selectExpr(*SERIES_BLOCK, "stop", "inline(ahead)")
+        .selectExpr(*SERIES_BLOCK, "_to_block", f"{n} - (start - stop) as _n_wanted")
+        .where("_n_wanted > 0")
+    )
+
+
 def block_summary(
     blocked: DataFrame, by: Sequence[str] = SERIES, extremes: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """One row per block, with ``rows_before`` it in its group and the group's ``n_rows``.
+    """One row per block: its ``n_own`` rows, the ``rows_before`` it and its group's ``n_rows``.
 
     ``extremes`` maps a prefix to a column, and adds that column's extremes over the whole group
     as ``<prefix>_min`` and ``<prefix>_max``.
     """
     group = f"partition by {', '.join(by)}"
-    of_block = {"n_rows": "count(*)"}
+    of_block = {"n_own": "count(*)"}
     of_group = {
-        "rows_before": f"sum(n_rows) over ({group} order by block) - n_rows",
-        "n_rows": f"sum(n_rows) over ({group})",
+        "rows_before": f"sum(n_own) over ({group} order by block) - n_own",
+        "n_rows": f"sum(n_own) over ({group})",
     }
     for (prefix, value), extreme in product((extremes or {}).items(), ("min", "max")):
         name = f"{prefix}_{extreme}"
         of_block[name] = f"{extreme}({value})"
         of_group[name] = f"{extreme}({name}) over ({group})"
     blocks = blocked.groupBy(*by, "block").agg(*named(**of_block))
-    return blocks.select(*by, "block", *named(**of_group))
+    return blocks.select(*by, "block", "n_own", *named(**of_group))
 
 
 def per_block(facts: DataFrame, blocked: DataFrame) -> DataFrame:

@@ -16,14 +16,16 @@ from hourahead.functions.scaling import scale, scale_window
 from hourahead.functions.values import named
 from hourahead.operators.joins import attach
 from hourahead.operators.ordering import (
+    SERIES_BLOCK,
     block_summary,
     in_blocks,
     look_back,
     number_rows,
+    place_in_block,
     preceding,
 )
 from hourahead.operators.windows import known_actuals
-from hourahead.session import materialize, task_count
+from hourahead.session import broadcast_if_few, materialize, task_count
 from hourahead.settings import BATCH_SIZE, TRAIN_END, VALIDATION_END, WINDOW
 
 SPLIT_NAMES = ("train", "validation", "test")
@@ -59,16 +61,27 @@ def place_samples(history: DataFrame, sampling: Sampling = DEFAULT_SAMPLING) ->
     return _split(number_rows(history), sampling).where("sample_no >= 0")
 
 
-def make_samples(history: DataFrame, sampling: Sampling = DEFAULT_SAMPLING) -> DataFrame:
-    """The samples with their places, partitioned by series and block.
+def make_samples(
+    history: DataFrame, sampling: Sampling = DEFAULT_SAMPLING, splits: Sequence[str] = SPLIT_NAMES
+) -> DataFrame:
+    """The samples of some ``splits`` with their places, partitioned by series and block.
 
     ``window`` and ``actual`` are in MWh. ``features`` and ``label`` are the same values scaled
     by the series' own extremes, ``data_min`` and ``data_max``.
+
+    The blocks are counted first, so that those which these samples don't touch can be dropped
+    before any window is built.
     """
     size = sampling.size
-    windows = look_back(history, size, window=preceding("collect_list(actual)", size))
-    numbered = number_rows(windows, block_summary(history, extremes={"data": "actual"}))
-    samples = _split(numbered, sampling).where("sample_no >= 0")
+    summary = block_summary(history, extremes={"data": "actual"})
+    edges = _split_edges(sampling)
+    places = [SPLIT_NAMES.index(name) for name in splits]
+    first, stop = edges[min(places)], f"{edges[max(places) + 1]} + {size}"
+    wanted = materialize(summary.where(f"rows_before + n_own > {first} and rows_before < {stop}"))
+    rows = history.join(broadcast_if_few(wanted), SERIES_BLOCK)
+    window, row_no = preceding("collect_list(actual)", size), F.col("rows_before") + place_in_block()
+    numbered = look_back(rows.drop("n_own"), size, window=window, row_no=row_no)
+    samples = _split(numbered, sampling).where("sample_no >= 0").where(in_split(*splits))
     return samples.select("*", scale_window(size), scale("actual").alias("label"))
 
 
@@ -132,13 +145,17 @@ def fit_on_train_span(readings: DataFrame, sampling: Sampling = DEFAULT_SAMPLING
     return attach(known_actuals(readings), spans).groupBy(*spans.columns).agg(n_outside)
 
 
-def _split(numbered: DataFrame, sampling: Sampling) -> DataFrame:
-    """Place numbered readings in their splits; those before the first sample count as train."""
+def _split_edges(sampling: Sampling) -> list[str]:
+    """The sample numbers at which a series' three splits start, and its number of samples."""
     n = f"(n_rows - {sampling.size})"
     # The shares are doubles: as decimals, 90 samples would give 63 train samples and not 62.
-    train_end, validation_end = (
-        f"floor({n} * {share}D)" for share in (sampling.train_end, sampling.validation_end)
-    )
+    cuts = (f"floor({n} * {share}D)" for share in (sampling.train_end, sampling.validation_end))
+    return ["0", *cuts, n]
+
+
+def _split(numbered: DataFrame, sampling: Sampling) -> DataFrame:
+    """Place numbered readings in their splits; those before the first sample count as train."""
+    _, train_end, validation_end, n = _split_edges(sampling)
 
     def by_split(train: str, validation: str, test: str) -> str:
         return f"""case when sample_no < n_train then {train}

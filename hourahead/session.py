@@ -11,6 +11,7 @@ from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourahead.sources.filesystem import FileSystem
 
@@ -22,10 +23,17 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # List a folder of small exports in a few tasks, and not in one task per file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # A table's month folders are too few to be worth a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # Spark's default way of writing times has no statistics, so scans couldn't skip by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Noting the Python call site of each expression doubles the time that it takes to build plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Most rows that are ever broadcast. They are keys or a few numbers each: some tens of MB.
+BROADCAST_ROWS = 500_000
+
 _SCRATCH_SCOPE: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
 
@@ -68,6 +76,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def discard(rows: DataFrame) -> None:
+    """Drop a table that ``materialize`` made before its time; any other data is left alone."""
+    for folder in {name.rpartition("/")[0] for name in rows.inputFiles()}:
+        FileSystem(rows.sparkSession, folder).remove_early(folder)
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark stored, narrow rows for a broadcast join if a count allows it.
+
+    More rows are joined by shuffle, where adaptive execution splits the hot keys.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Drop the tables that ``materialize`` makes inside the block when the block ends."""

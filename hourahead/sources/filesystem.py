@@ -41,9 +41,9 @@ class FileSystem:
             raise FileExistsError(path)
 
     def remove_at_exit(self, path: str) -> None:
-        self._fs.deleteOnExit(self._path(path))
+        self._fs.deleteOnExit(self._path(self.absolute(path)))
 
     def remove_early(self, path: str) -> None:
         """Remove a folder now, but only if ``remove_at_exit`` has marked it."""
-        if self._fs.cancelDeleteOnExit(self._path(path)):
+        if self._fs.cancelDeleteOnExit(self._path(self.absolute(path))):
             self._fs.delete(self._path(path), True)

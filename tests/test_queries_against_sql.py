@@ -4,6 +4,7 @@ import inspect
 
 import pytest
 
+from hourahead import session
 from hourahead.operators import joins, ordering
 from hourahead.queries import evaluation, features, ingest, monitoring, profiling, training
 from tests.compare import assert_matches_sql
@@ -37,5 +38,6 @@ def test_the_ways_for_large_data_give_the_same_rows(spark, odd_dir, monkeypatch,
     monkeypatch.setattr(ordering, "BLOCK_ROWS", 7)
     monkeypatch.setattr(ordering, "SAMPLED_PER_BLOCK", 7)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(session, "BROADCAST_ROWS", 0)
     sql = getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL")
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
