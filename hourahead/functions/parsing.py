@@ -17,20 +17,24 @@ _EXPORT_AMOUNT = r"-?(\d++|\d{1,3}(\.\d{3})++)(,\d\d?)?"
 # Time format of the archive: 2025-03-05T14:00:00, then Z, an offset, or nothing for market time.
 _ARCHIVE_TIME = r"(?!0000)\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]\d\d:[0-5]\d)?"
 
+# No JSON value but a marked string starts with this letter.
+_STRING_MARK = "s"
+
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'corrupt')"
 )
 
 
-def json_object(text: str, schema: str) -> Column:
+def json_object(text: str, schema: str, source: str | None = None) -> Column:
     """A struct of the fields in ``schema``, or null unless ``text`` is exactly one JSON object.
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed as the first
     item of a list whose second item, a seal made from the text's hash, has to come right after
-    it. Declare fields as ``variant`` to accept any JSON type in them.
+    it. Name the ``source`` of a costly ``text`` to have that hashed instead. Declare fields as
+    ``variant`` to accept any JSON type in them.
     """
-    seal = f"string(xxhash64({text}))"
+    seal = f"string(xxhash64({source or text}))"
     sealed = f"""concat('{{"items":[', {text}, ',{{"_seal":"', {seal}, '"}}]}}')"""
     layout = f"items array<struct<{schema}, _seal string>>, corrupt string"
     parsed = f"from_json({sealed}, '{layout}', {_STRICT_JSON})"
@@ -38,9 +42,25 @@ def json_object(text: str, schema: str) -> Column:
     return F.expr(f"transform(array({parsed}), doc -> if({is_intact}, doc.items[0], null))[0]")
 
 
-def json_string(value: str) -> Column:
-    """The variant's text if it is a JSON string."""
-    return F.expr(f"if(schema_of_variant({value}) = 'STRING', try_cast({value} as string), null)")
+def json_fields(text: str, *names: str) -> Column:
+    """Like ``json_object``, but with each field as text for ``field_string`` and ``field_number``.
+
+    A variant can't hold an object with a repeated key, and plain text doesn't tell 5 from "5". So
+    every JSON string first gets a leading mark, which changes nothing about being well-formed.
+    """
+    marked = rf"""regexp_replace({text}, r'"((?:[^"\\]++|\\.)*+"?)', '"{_STRING_MARK}$1')"""
+    parsed = json_object(marked, ", ".join(f"{_STRING_MARK}{name} string" for name in names), text)
+    return parsed.cast(f"struct<{', '.join(f'{name} string' for name in (*names, '_seal'))}>")
+
+
+def field_string(field: str) -> Column:
+    """The value of one of ``json_fields`` if it is a JSON string."""
+    return F.expr(f"if(startswith({field}, '{_STRING_MARK}'), substr({field}, 2), null)")
+
+
+def field_number(field: str) -> Column:
+    """The value of one of ``json_fields`` if it is a finite JSON number."""
+    return finite_or_null(f"try_cast({field} as double)")
 
 
 def json_integer(value: str) -> Column:

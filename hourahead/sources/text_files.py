@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourahead.functions.values import named
 from hourahead.operators.ordering import number_rows
 from hourahead.session import task_count
 from hourahead.sources.schemas import EXPORT_LINES
 
 _FILE_NAME = r"^(-?\d+)_(-?\d+)\."
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,17 +37,28 @@ def number_lines(located: DataFrame) -> DataFrame:
     in_order = located.withColumn("read_order", F.monotonically_increasing_id())
     ranges = in_order.repartition(task_count(located), "file_path", "block")
     # Counting by the same columns lets both passes share one scan and one shuffle.
-    counts = ranges.groupBy("file_path", "block").agg(F.expr("count(raw_line, read_order) as n"))
-    rows_before = F.expr("sum(n) over (partition by file_path order by block) - n as rows_before")
-    numbered = number_rows(ranges, counts.select("*", rows_before), ["file_path"], ["read_order"])
+    sizes = named(
+        n="count(raw_line, read_order)",
+        n_bytes="sum(octet_length(raw_line) + 1)",
+        size="max(file_size)",
+    )
+    of_file = named(
+        rows_before="sum(n) over (partition by file_path order by block) - n",
+        n_unread="size - sum(n_bytes) over (partition by file_path)",
+    )
+    counts = ranges.groupBy("file_path", "block").agg(*sizes).select("*", *of_file)
+    numbered = number_rows(ranges, counts, ["file_path"], ["read_order"])
+    # The reader swallows a byte-order mark. Its three bytes, less one if the last line lacks its
+    # line feed, are then missing from the lines of an uncompressed file.
+    had_mark = f"row_no = 0 and n_unread in (2, 3) and file_path not rlike r'{_COMPRESSED}'"
+    raw_line = F.concat(F.when(F.expr(had_mark), "\ufeff").otherwise(""), "raw_line")
     origin = {"series_id": _name_part(1), "file_id": _name_part(2), "line_no": F.col("row_no") + 1}
-    return EXPORT_LINES.conform(numbered.withColumns(origin))
+    return EXPORT_LINES.conform(numbered.withColumns({**origin, "raw_line": raw_line}))
 
 
 def _located(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "value raw_line", "_metadata.file_path", "_metadata.file_block_start block"
-    )
+    place = "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start block"
+    return text.selectExpr("value raw_line", *place)
 
 
 def _name_part(group: int) -> Column:

@@ -77,6 +77,23 @@ def test_archive_lines_are_held_to_strict_json(spark):
     assert_rows(parsed.select("raw_line", "consumption_mwh", "reason"), cases)
 
 
+@pytest.mark.parametrize("ending", ["", "\n", "\r\n"])
+def test_files_and_tables_agree_on_nested_keys_and_byte_order_marks(spark, tmp_path, ending):
+    nested = '{"a": 1, "a": 2}'
+    reasons = {
+        f'{{{STAMP}, "consumption_mwh": {nested}}}': "bad_amount",
+        f'{{{STAMP}, "consumption_mwh": {nested}, "consumption_mwh": 1}}': None,
+        f'{{"datetime": {nested}, "consumption_mwh": 1}}': "bad_time",
+        f'\ufeff{{{STAMP}, "consumption_mwh": 1}}': "malformed",
+    }
+    for file_id, line in enumerate(reasons):
+        (tmp_path / f"1_{file_id}.jsonl").write_bytes((line + ending).encode())
+    as_table = frame(schemas.HISTORY_LINES, [(n, 1, 1, line) for n, line in enumerate(reasons)])
+    for given in (as_table, read_lines(spark, str(tmp_path))):
+        verdicts = lines.parse_archive_lines(given).select("file_id", "reason")
+        assert_rows(verdicts, enumerate(reasons.values()))
+
+
 def test_every_spelling_of_a_time_gives_the_same_instant(spark):
     spellings = ["2024-02-29T21:30:00Z", "2024-03-01 00:30:00", "2024-02-29T16:00:00-05:30"]
     given = [(1, n, 1, f'{{"datetime": "{text}"}}') for n, text in enumerate(spellings)]
