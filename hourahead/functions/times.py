@@ -38,6 +38,11 @@ def week_start(ts: str = "ts") -> Column:
     return F.expr(f"trunc(date_from_unix_date({_periods(ts, DAY)}), 'week') as week_start")
 
 
+def month_start(ts: str = "ts") -> Column:
+    """The first day of the UTC month, as ISO text."""
+    return F.expr(f"string(trunc(date_from_unix_date({_periods(ts, DAY)}), 'month'))")
+
+
 def local_date(ts: str = "ts") -> Column:
     """The date in market time."""
     return F.expr(f"date_from_unix_date({_periods(ts, DAY, MARKET_OFFSET)}) as local_date")

@@ -3,17 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourahead.functions.times import month_start
 from hourahead.operators.ordering import in_blocks, join_blocks, per_block
+from hourahead.session import BROADCAST_ROWS
+from hourahead.sources.tables import in_time_range
 
-# Most rows that are ever broadcast. They are keys or a few numbers each: some tens of MB.
-BROADCAST_ROWS = 500_000
+# The most time ranges that a scan is given. Keys in more months are covered by a single one.
+_MAX_RANGES = 64
 
-# Keeps some rows of a table, judging by their key columns alone.
-KeyFilter = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """Keeps some rows of a table, judging by their key columns alone.
+
+    Those rows lie in the ``months`` from first to last of one pair, so a store needn't open others.
+    """
+
+    keep: Callable[[DataFrame], DataFrame]
+    months: Sequence[tuple[str, str]]
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return self.keep(rows)
+
+    def reaches(self, month: str) -> bool:
+        return any(first <= month <= last for first, last in self.months)
 
 
 def attach(rows: DataFrame, facts: DataFrame) -> DataFrame:
@@ -32,21 +51,53 @@ def key_filter(keys: DataFrame, on: Sequence[Column | str], slack: int = 0) -> K
     """The filter for rows that equal one of ``keys`` in the columns or expressions ``on``.
 
     Such rows have to lie within ``slack`` microseconds of their key's ``ts``. A scan then skips
-    all data outside the keys' time range, and few keys are broadcast so that the table isn't
-    shuffled.
+    all data outside the keys' time range in each month, so one late key doesn't make it read all
+    that came since. Few keys are broadcast so that the table isn't shuffled.
     """
-    extent = keys.selectExpr("count(*)", "unix_micros(min(ts))", "unix_micros(max(ts))")
-    n_keys, first, last = extent.first()
-    if not n_keys:
-        return lambda rows: rows.limit(0)
-    in_range = f"ts between timestamp_micros({first - slack}) and timestamp_micros({last + slack})"
+    first, last = f"unix_micros(min(ts)) - {slack}", f"unix_micros(max(ts)) + {slack}"
+    months = (month_start(f"timestamp_micros({bound})") for bound in (first, last))
+    by_month = keys.where("ts is not null").groupBy(month_start())
+    spans = by_month.agg(F.count("*"), F.expr(first), F.expr(last), *months).collect()
+    if not spans:
+        return KeyFilter(lambda rows: rows.limit(0), [])
+    _, counts, starts, ends, first_months, last_months = zip(*spans)
+    ranges = zip(starts, ends) if len(spans) <= _MAX_RANGES else [(min(starts), max(ends))]
+    in_range = " or ".join(
+        f"ts between timestamp_micros({start}) and timestamp_micros({end})" for start, end in ranges
+    )
     parts = [F.expr(part) if isinstance(part, str) else part for part in on]
     wanted = keys.select(*parts).toDF(*(f"_key{n}" for n in range(len(parts))))
-    wanted = F.broadcast(wanted) if n_keys <= BROADCAST_ROWS else wanted.distinct()
+    wanted = F.broadcast(wanted) if sum(counts) <= BROADCAST_ROWS else wanted.distinct()
     is_wanted = [part == F.expr(name) for part, name in zip(parts, wanted.columns)]
-    return lambda rows: rows.where(in_range).join(wanted, is_wanted, "semi")
+    reached = list(zip(first_months, last_months))
+    return KeyFilter(lambda rows: rows.where(in_range).join(wanted, is_wanted, "semi"), reached)
 
 
-def overlay(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``new``, and those of ``old`` whose key it lacks."""
-    return old.join(new.select(*key), list(key), "anti").unionByName(new)
+def time_filter(start: datetime | None = None, end: datetime | None = None) -> KeyFilter:
+    """The filter for rows from ``start`` to ``end`` inclusive; either bound may be left out."""
+    first = start.astimezone(UTC) if start else datetime.min
+    last = end.astimezone(UTC) if end else datetime.max
+    months = tuple(bound.date().replace(day=1).isoformat() for bound in (first, last))
+    return KeyFilter(lambda rows: in_time_range(rows, start, end), [months])
+
+
+def series_filter(keys: DataFrame) -> KeyFilter:
+    """The filter for all rows of the series that occur in ``keys``."""
+    series = keys.select("series_id").distinct()
+    series = F.broadcast(series) if series.count() <= BROADCAST_ROWS else series
+    return KeyFilter(lambda rows: rows.join(series, "series_id", "semi"), time_filter().months)
+
+
+def overlay(
+    old: DataFrame, new: DataFrame, key: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of ``new``, and those of ``old`` whose key it lacks.
+
+    A replaced row's columns in ``keep`` hold on to their old values, unless those are null.
+    """
+    if not keep:
+        return old.join(new.select(*key), list(key), "anti").unionByName(new)
+    both = new.selectExpr("*", "true _is_new").alias("new").join(old.alias("old"), list(key), "full")
+    values = {name: f"if(_is_new, new.{name}, old.{name})" for name in old.columns}
+    values |= {name: f"coalesce(old.{name}, new.{name})" for name in keep}
+    return both.selectExpr(*(name if name in key else f"{values[name]} {name}" for name in values))

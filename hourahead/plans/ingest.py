@@ -21,7 +21,8 @@ from hourahead.operators.lines import (
     rejected_lines,
     winning_lines,
 )
-from hourahead.session import cached, together
+from hourahead.operators.rules import judge_offers, refusals
+from hourahead.session import cached, materialize, together
 from hourahead.sources import schemas
 from hourahead.sources.schemas import Schema
 from hourahead.sources.store import Store, Table
@@ -92,6 +93,24 @@ def merge_writes(store: Store, feed: DataFrame) -> None:
     _merge(feed, feeds.WRITES, feeds.prediction_changes, *tables)
 
 
+def insert_rows(
+    store: Store, schema: Schema, offers: DataFrame, order: str, run_at: datetime
+) -> DataFrame:
+    """Insert rows by their ``order`` column under the table's rules, changing no stored row.
+
+    Columns that aren't offered take their defaults, and created_at the run time. Refused rows go to
+    ``schema.refused``. Returns each distinct offer with its number ``n`` of copies per ``verdict``.
+    """
+    if "created_at" not in offers.columns:
+        offers = offers.withColumn("created_at", F.lit(run_at))
+    table = store[schema]
+    stored = table.read(key_filter(offers, schema.key) if "ts" in schema.key else None)
+    judged = materialize(judge_offers(offers, stored, schema, order))
+    store[schema.refused].upsert(refusals(judged, schema))
+    table.upsert(judged.where("verdict = 'accepted'"))
+    return judged
+
+
 def _merge(
     feed: DataFrame,
     rules: feeds.FeedRules,

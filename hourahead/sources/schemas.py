@@ -7,15 +7,21 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
+from hourahead.settings import MAX_VERSION_LENGTH
+
 
 @dataclass(frozen=True)
 class Schema:
-    """A table's name, its key columns and its other columns, each with its SQL type."""
+    """A table's name, its key columns and its other columns, each with its SQL type.
+
+    ``rules`` maps a reason for refusing a row to the SQL condition for it, in order of precedence.
+    """
 
     name: str
     key_types: Mapping[str, str]
     value_types: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
+    rules: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def key(self) -> list[str]:
@@ -29,6 +35,11 @@ class Schema:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
+    @property
+    def refused(self) -> Schema:
+        """The table that holds each refused row as JSON, with its verdict and number of copies."""
+        return keyed(f"refused_{self.name}", entry=TEXT, verdict=TEXT).having(n=LONG)
+
     def having(self, **value_types: str) -> Schema:
         return replace(self, value_types={**self.value_types, **value_types})
 
@@ -39,21 +50,28 @@ class Schema:
     def with_defaults(self, **expressions: str) -> Schema:
         return replace(self, defaults=expressions)
 
+    def refusing(self, **conditions: str) -> Schema:
+        return replace(self, rules=conditions)
+
     def called(self, name: str) -> Schema:
         return replace(self, name=name)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly this table's columns. Absent value columns take their default, or null."""
+    def conform(self, rows: DataFrame, *others: str) -> DataFrame:
+        """This table's columns and ``others``. Absent value columns take their default, or null."""
         absent = set(self.value_types) - set(rows.columns)
         fillers = {name: self.defaults.get(name, "null") for name in absent}
         casts = (f"cast({fillers.get(n, n)} as {kind}) as {n}" for n, kind in self.types.items())
-        return rows.selectExpr(*casts)
+        return rows.selectExpr(*casts, *others)
 
 
 def keyed(name: str, /, **key_types: str) -> Schema:
     return Schema(name, key_types)
 
 
+def _too_long(*names: str) -> str:
+    return " or ".join(f"length({name}) > {MAX_VERSION_LENGTH}" for name in names)
+
+
 INT, LONG, DOUBLE, TEXT, FLAG = "int", "bigint", "double", "string", "boolean"
 INSTANT, DOUBLES = "timestamp_ltz", "array<double>"
 
@@ -90,6 +108,7 @@ POINT_METRICS = (
     keyed("point_metrics", **PREDICTIONS.key_types)
     .having(mae=DOUBLE, rmse=DOUBLE, ape=DOUBLE, r2=DOUBLE, n=LONG)
     .having(period_start=INSTANT, period_end=INSTANT, created_at=INSTANT)
+    .refusing(too_long=_too_long("model_version"))
 )
 MODEL_METADATA = (
     keyed("model_metadata", model_version=TEXT)
@@ -99,15 +118,21 @@ MODEL_METADATA = (
     .having(training_mae=DOUBLE, validation_mae=DOUBLE, training_r2=DOUBLE, validation_r2=DOUBLE)
     .having(is_active=FLAG, created_at=INSTANT, description=TEXT)
     .with_defaults(target_variable="'consumption_mwh'", is_active="true", created_at="now()")
+    .refusing(
+        null_type="model_type is null",
+        too_long=_too_long("model_version", "model_type", "target_variable"),
+    )
 )
 CORE_TABLES = (READINGS, PREDICTIONS, POINT_METRICS, MODEL_METADATA)
 
-# Models and their training.
+# Models and their training. A network's ``scaler_set`` names its rows in ``model_scalers``. Series
+# that it has none for use ``scalers``, which belongs to no version.
 
 _NETWORK = {
     "layers": f"array<struct<w_ih {DOUBLES}, w_hh {DOUBLES}, b_ih {DOUBLES}, b_hh {DOUBLES}>>",
     "w_fc": DOUBLES,
     "b_fc": DOUBLE,
+    "scaler_set": LONG,
 }
 CHECKPOINTS = keyed("checkpoints", model_version=TEXT).having(**_NETWORK)
 SERIES_CHECKPOINTS = keyed("series_checkpoints", series_id=LONG).having(**_NETWORK)
@@ -115,6 +140,9 @@ TENSORS = keyed("tensors", series_id=LONG, name=TEXT).having(shape="array<int>",
 SCALERS = keyed("scalers", series_id=LONG).having(
     data_min=DOUBLE, data_max=DOUBLE, fitted_at=INSTANT
 )
+MODEL_SCALERS = keyed("model_scalers", model_version=TEXT, scaler_set=LONG, series_id=LONG).having(
+    data_min=DOUBLE, data_max=DOUBLE
+)
 TRAINING_RUNS = (
     keyed("training_runs", run_id=LONG)
     .having(series_id=LONG, started_at=INSTANT, incumbent_loss=DOUBLE)
@@ -134,7 +162,13 @@ TEST_REPORTS = keyed("test_reports", model_version=TEXT, started_at=INSTANT).hav
 SERVING_MODELS = (
     keyed("serving_models", series_id=LONG)
     .having(serving_model=TEXT, incumbent_loss=DOUBLE, challenger_loss=DOUBLE)
-    .having(promoted=FLAG, improvement_pct=DOUBLE)
+    .having(promoted=FLAG, improvement_pct=DOUBLE, data_min=DOUBLE, data_max=DOUBLE)
+)
+SIZE_SEARCHES = (
+    keyed("size_searches", model_version=TEXT, started_at=INSTANT)
+    .having(num_layers=INT, hidden_size=INT, n_parameters=LONG, n_train=LONG, n_val=LONG)
+    .having(label_variance=DOUBLE, best_epoch=INT, best_val_loss=DOUBLE)
+    .having(selected=FLAG, test_mae=DOUBLE)
 )
 
 # What ingest accepts and what it sets aside.
@@ -189,6 +223,11 @@ HOURLY_ERRORS = keyed("hourly_errors", model_version=TEXT, horizon=INT, hour_sta
 ROLLING_ERRORS = keyed(
     "rolling_errors", model_version=TEXT, horizon=INT, window_end=INSTANT
 ).having(n=LONG, mae=DOUBLE, mape_pct=DOUBLE)
+ERROR_SUMS = keyed("error_sums", model_version=TEXT, horizon=INT, ts=INSTANT, batch_id=LONG).having(
+    n=LONG, abs_error=DOUBLE, n_ape=LONG, ape=DOUBLE
+)
+READING_DAYS = keyed("reading_days", series_id=LONG, ts=INSTANT).having(n=LONG)
+SOURCE_VERSIONS = keyed("source_versions", derived_table=TEXT).having(source_version=LONG)
 RECENT_READINGS = keyed("recent_readings", series_id=LONG).having(
     readings=f"array<struct<ts {INSTANT}, consumption_mwh {DOUBLE}>>"
 )

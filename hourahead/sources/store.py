@@ -1,41 +1,55 @@
 """A folder of keyed Parquet tables that jobs upsert into.
 
 Plain Parquet has no ``MERGE``, and rewriting a large table to change an hour of it would cost
-far too much. So every upsert is written as a new layer, and reading a table lets later layers
-hide the rows of earlier ones. The newest file in ``_versions`` lists the layers that count. A
-job that stops midway therefore leaves the table as it was, and a DataFrame read earlier keeps
-its rows. Nothing is overwritten or deleted. A table takes one writer at a time.
+far too much. So a table is a folder per month, plus a few layers of recent upserts that hide the
+rows below them. Bulk writes, and layers once they are many, replace just the months that they
+touch. The newest file in ``_versions`` lists the folders that count. A job that stops midway
+therefore leaves the table as it was, and a DataFrame read earlier keeps its rows. Nothing is
+overwritten or deleted. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import count, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from hourahead.operators.joins import KeyFilter
+from hourahead.functions.times import month_start
+from hourahead.operators import rules
+from hourahead.operators.joins import KeyFilter, overlay
 from hourahead.operators.ordering import last_by
+from hourahead.session import materialize, scratch_scope
 from hourahead.sources.filesystem import FileSystem
 from hourahead.sources.schemas import Schema
 from hourahead.sources.tables import local_rows
 
-# When a table has this many layers, some are merged into one to keep reads cheap.
+log = logging.getLogger(__name__)
+
+# The most layers that a read resolves, the months counted as one.
 MAX_LAYERS = 16
 
 
 class _Layer(NamedTuple):
-    """Parquet data, by the name of its folder in the table or, if adopted, by its full path."""
+    """Parquet data, by the name of its folder in the table or, if adopted, by its full URI."""
 
     location: str
     n_bytes: int
 
 
+class _Version(NamedTuple):
+    number: int
+    months: dict[str, str]
+    layers: list[_Layer]
+
+
 class Store:
     """The tables under ``root``, a folder that all executors can reach: ``store[READINGS]``."""
 
@@ -49,107 +63,165 @@ class Store:
 
 
 class Table:
-    """One table of a store. Rows given to it have to be unique on its key."""
+    """One table of a store. Rows given to it have to be unique on its key.
+
+    If the schema has rules, every write checks them and the key. Rows that fail go to the table
+    ``schema.refused`` with their reason, and the others are written.
+    """
 
     def __init__(self, store: Store, schema: Schema):
         self.schema = schema
         self.path = f"{store.root}/{schema.name}"
-        self._spark = store.spark
-        self._files = store.files
+        self._store = store
 
     def exists(self) -> bool:
-        return self._version() > 0
+        return self.version() > 0
 
-    def read(self, only: KeyFilter | None = None) -> DataFrame:
-        """The table as it is now, or ``only`` some keys of it; empty if it doesn't exist.
+    def version(self) -> int:
+        """The number of writes so far, found by bisection: a stream makes too many to list."""
 
-        The largest layer is just anti-joined with the keys of later ones, so it isn't shuffled
-        as long as those are small enough for Spark to broadcast.
-        """
-        layers = self._layers(self._version())
-        if not layers:
-            return self._scan([]).limit(0)
-        largest, parts = _largest(layers), []
-        for start, stop in pairwise(sorted({0, largest, largest + 1, len(layers)})):
-            rows = self._merged(layers[start:stop], only)
-            if later := layers[stop:]:
-                rows = rows.join(self._scan(later, only), self.schema.key, "anti")
-            parts.append(rows)
-        return reduce(DataFrame.unionByName, parts)
+        def is_absent(version: int) -> bool:
+            return not self._store.files.exists(self._version_file(version))
+
+        limit = next(2**power for power in count() if is_absent(2**power))
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_absent)
+
+    def read(self, only: KeyFilter | None = None) -> DataFrame:
+        """The table as it is now, or ``only`` some keys of it; empty if it doesn't exist."""
+        current = self._current()
+        return self._rows(current, filter(only and only.reaches, current.months), only)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, replacing stored rows with their keys; return them as written."""
-        version = self._version()
-        layers = self._layers(version)
-        if len(layers) >= MAX_LAYERS:
-            n_kept = _largest(layers[: MAX_LAYERS // 2]) + 1
-            layers[n_kept:] = [self._write(self._clustered(self._merged(layers[n_kept:])))]
-        return self._commit(version + 1, [*layers, self._write(rows)])
+        """Add ``rows`` as a layer, replacing stored rows with their keys; return them as written."""
+        current = self._current()
+        if len(current.layers) + 1 >= MAX_LAYERS:
+            current = self._folded(current)
+        return self._commit(current, self._checked(rows, self._write_layer))
 
     def put(self, *rows: Mapping) -> DataFrame:
         """Upsert a few rows that a job has at hand, such as a log entry."""
-        return self.upsert(local_rows(self._spark, self.schema, rows).select(*rows[0]))
+        return self.upsert(local_rows(self._store.spark, self.schema, rows).select(*rows[0]))
+
+    def rewrite(self, rows: DataFrame, keep: Sequence[str] = ()) -> None:
+        """Upsert in bulk, by replacing the months that ``rows`` touch. Pass stored rows if you can.
+
+        Columns in ``keep`` hold on to their stored values, unless those are null.
+        """
+        current = self._current()
+        with scratch_scope():
+            rows = self._checked(rows, materialize if self.schema.rules else lambda same: same)
+            self._commit(self._folded(current, rows, keep))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table; return them as written."""
-        return self._commit(self._version() + 1, [self._write(rows)])
+        return self._commit(_Version(self.version(), {}, []), self._checked(rows, self._write_layer))
 
     def adopt(self, path: str) -> DataFrame:
         """Make existing Parquet data the whole table. It is read in place and never changed."""
-        source = FileSystem(self._spark, path)
+        source = FileSystem(self._store.spark, path)
         layer = _Layer(source.absolute(path), source.n_bytes(path))
-        return self._commit(self._version() + 1, [layer])
+        return self._commit(_Version(self.version(), {}, []), layer)
 
     def compact(self) -> list[str]:
-        """Rewrite the table as one layer; return the paths that only earlier readers still need."""
-        version, layer = self._version(), self._write(self._clustered(self.read()))
-        self._commit(version + 1, [layer])
-        unused = set(self._files.names_in(self.path)) - {"_versions", layer.location}
-        return [f"{self.path}/{name}" for name in sorted(unused)]
-
-    def _version(self) -> int:
-        """The newest version, found by bisection: a stream makes too many to list each time."""
-
-        def is_absent(version: int) -> bool:
-            return not self._files.exists(self._version_file(version))
-
-        limit = next(2**power for power in count() if is_absent(2**power))
-        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_absent)
+        """Fold all layers into the months; return the paths that only earlier readers still need."""
+        compacted = self._folded(self._current())
+        self._commit(compacted)
+        names_in, used = self._store.files.names_in, set(compacted.months.values())
+        parents = {location.partition("/")[0] for location in used}
+        beside = {f"{parent}/{name}" for parent in parents for name in names_in(self._full(parent))}
+        unused = set(names_in(self.path)) - parents - {"_versions"}
+        unused |= {location for location in beside - used if "/month=" in location}
+        return sorted(map(self._full, unused))
 
     def _version_file(self, version: int) -> str:
         return f"{self.path}/_versions/{version:010d}.json"
 
-    def _layers(self, version: int) -> list[_Layer]:
-        listed = self._files.read_text(self._version_file(version)) if version else "[]"
-        return [_Layer(*layer) for layer in json.loads(listed)]
-
-    def _commit(self, version: int, layers: list[_Layer]) -> DataFrame:
-        """Fails if another writer has made that version meanwhile; returns the newest layer."""
-        self._files.publish(self._version_file(version), json.dumps(layers))
-        return self._scan(layers[-1:])
-
-    def _write(self, rows: DataFrame) -> _Layer:
+    def _current(self) -> _Version:
+        if not (number := self.version()):
+            return _Version(0, {}, [])
+        months, layers = json.loads(self._store.files.read_text(self._version_file(number)))
+        return _Version(number, months, [_Layer(*layer) for layer in layers])
+
+    def _commit(self, version: _Version, *added: _Layer) -> DataFrame:
+        """Fails if another writer has made the next version meanwhile; returns the added rows."""
+        listing = json.dumps([version.months, [*version.layers, *added]])
+        self._store.files.publish(self._version_file(version.number + 1), listing)
+        return self._scan(layer.location for layer in added)
+
+    def _checked[T](self, rows: DataFrame, write: Callable[[DataFrame], T]) -> T:
+        """Hand ``write`` the rows that the schema's rules admit, and set the others aside."""
+        rows = self.schema.conform(rows)
+        if not self.schema.rules:
+            return write(rows)
+        judged, counts = rules.judge_rows(rows, self.schema), Observation()
+        counted = judged.observe(counts, F.count("verdict").alias("refused"))
+        written = write(counted.where("verdict is null").drop("verdict"))
+        if n_refused := counts.get["refused"]:
+            refused = self._store[self.schema.refused]
+            refused.upsert(rules.refusals(judged.withColumn("n", F.lit(1)), self.schema))
+            log.warning("Refused %d rows; see %s.", n_refused, refused.path)
+        return written
+
+    def _write_layer(self, rows: DataFrame) -> _Layer:
         name = uuid.uuid4().hex
-        self.schema.conform(rows).write.parquet(f"{self.path}/{name}")
-        return _Layer(name, self._files.n_bytes(f"{self.path}/{name}"))
-
-    def _scan(self, layers: list[_Layer], only: KeyFilter | None = None) -> DataFrame:
-        paths = (where if "/" in where else f"{self.path}/{where}" for where, _ in layers)
-        rows = self._spark.read.schema(self.schema.ddl).parquet(*paths)
-        return only(rows) if only else rows
-
-    def _merged(self, layers: list[_Layer], only: KeyFilter | None = None) -> DataFrame:
-        scans = [self._scan([layer], only) for layer in layers]
+        rows.write.parquet(self._full(name))
+        return _Layer(name, self._store.files.n_bytes(self._full(name)))
+
+    def _folded(
+        self, current: _Version, rows: DataFrame | None = None, keep: Sequence[str] = ()
+    ) -> _Version:
+        """Write the months that the layers or ``rows`` touch anew. Untimed tables have just one."""
+        month = month_start() if "ts" in self.schema.key else F.lit(None).cast("string")
+        month = F.coalesce(month, F.lit("all")).alias("month")
+        changes = self._scan(layer.location for layer in current.layers)
+        changes = changes if rows is None else changes.union(rows)
+        touched = [row.month for row in changes.select(month).distinct().collect()]
+        merged, name = self._rows(current, current.months.keys() & touched), uuid.uuid4().hex
+        if rows is not None:
+            merged = overlay(merged, rows, self.schema.key, keep)
+        by_month = merged.select("*", month).hint("rebalance", "month")
+        in_order = by_month.sortWithinPartitions("month", *self.schema.key)
+        in_order.write.partitionBy("month").parquet(self._full(name))
+        written = {month: f"{name}/month={month}" for month in touched}
+        return _Version(current.number, current.months | written, [])
+
+    def _rows(
+        self, version: _Version, months: Iterable[str], only: KeyFilter | None = None
+    ) -> DataFrame:
+        """Some months with all layers on top.
+
+        The months and the largest layer are just anti-joined with the keys of later layers, so
+        they aren't shuffled as long as those are small enough for Spark to broadcast.
+        """
+        layers, parts = version.layers, []
+        folders = [version.months[month] for month in months]
+        if folders or not layers:
+            parts.append((self._scan(folders, only), layers))
+        if layers:
+            largest = max(range(len(layers)), key=lambda place: layers[place].n_bytes)
+            for start, stop in pairwise(sorted({0, largest, largest + 1, len(layers)})):
+                parts.append((self._merged(layers[start:stop], only), layers[stop:]))
+
+        def unhidden(rows: DataFrame, later: list[_Layer]) -> DataFrame:
+            if not later:
+                return rows
+            hiding = self._scan((layer.location for layer in later), only)
+            return rows.join(hiding, self.schema.key, "anti")
+
+        return reduce(DataFrame.unionByName, (unhidden(*part) for part in parts))
+
+    def _merged(self, layers: list[_Layer], only: KeyFilter | None) -> DataFrame:
+        scans = [self._scan([layer.location], only) for layer in layers]
         if len(scans) == 1:
             return scans[0]
         tagged = (rows.selectExpr("*", f"{place} as _layer") for place, rows in enumerate(scans))
         return last_by(reduce(DataFrame.union, tagged), self.schema.key, ["_layer"]).drop("_layer")
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Lay rows out by time, so that scans of a time range skip most files."""
-        order = sorted(self.schema.key, key=lambda name: name != "ts")
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
+    def _scan(self, locations: Iterable[str], only: KeyFilter | None = None) -> DataFrame:
+        paths = [self._full(location) for location in locations]
+        rows = self._store.spark.read.schema(self.schema.ddl).parquet(*paths)
+        rows = rows if paths else rows.limit(0)
+        return only(rows) if only else rows
 
-def _largest(layers: list[_Layer]) -> int:
-    return max(range(len(layers)), key=lambda place: layers[place].n_bytes)
+    def _full(self, location: str) -> str:
+        return location if ":" in location else f"{self.path}/{location}"

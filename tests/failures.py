@@ -11,16 +11,19 @@ from hourahead.sources.store import Table
 
 @contextmanager
 def crash_at(schema: Schema, after_writing: bool = False) -> Iterator[None]:
-    """Expect the block to be stopped by an upsert into the table of ``schema``."""
-    upsert = Table.upsert
+    """Expect the block to be stopped by an upsert or rewrite of the table of ``schema``."""
 
-    def crashing(table, rows):
-        if table.schema != schema:
-            return upsert(table, rows)
-        if after_writing:
-            upsert(table, rows)
-        raise RuntimeError("simulated crash")
+    def crashing(write):
+        def write_or_crash(table, *args, **options):
+            if table.schema != schema:
+                return write(table, *args, **options)
+            if after_writing:
+                write(table, *args, **options)
+            raise RuntimeError("simulated crash")
+
+        return write_or_crash
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-        patch.setattr(Table, "upsert", crashing)
+        patch.setattr(Table, "upsert", crashing(Table.upsert))
+        patch.setattr(Table, "rewrite", crashing(Table.rewrite))
         yield

@@ -7,13 +7,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from hourahead.operators.joins import key_filter, time_filter
 from hourahead.plans.setup import audit, create_tables
-from hourahead.session import materialize, scratch_path, scratch_scope, together
+from hourahead.session import discard, materialize, scratch_path, scratch_scope, together
 from hourahead.sources import store as store_module
 from hourahead.sources.schemas import CORE_TABLES, MODEL_METADATA, READINGS, SCALERS
 from hourahead.sources.store import Store
 from tests.compare import assert_rows
-from tests.rows import frame, hourly, write_file
+from tests.rows import at, frame, hourly, write_file
 
 
 def minimums(table):
@@ -79,6 +80,24 @@ def test_adopted_data_and_earlier_reads_are_never_changed(store, tmp_path):
     assert not any(path in name for path in unused for name in table.read().inputFiles())
 
 
+def test_a_rewrite_replaces_only_its_months_and_reads_skip_the_others(store):
+    def folders(rows):
+        return sorted({Path(name).parent for name in rows.inputFiles()}, key=lambda path: path.name)
+
+    table, monthly = store[READINGS], [(1, at(31 * 24 * n), 1.0, at(n)) for n in range(4)]
+    table.rewrite(frame(READINGS, monthly))
+    march, april, may, june = folders(table.read())
+    table.rewrite(frame(READINGS, [(*monthly[1][:2], 2.0, at(9))]), keep=["created_at"])
+
+    assert set(folders(table.read())) & {march, april, may, june} == {march, may, june}
+    assert april.parts[-2:] in [Path(path).parts[-2:] for path in table.compact()]
+    values = table.read(time_filter(at(1), monthly[1][1])).select("consumption_mwh", "created_at")
+    assert_rows(values, [(2.0, at(1))])
+    assert folders(table.read(time_filter(monthly[2][1]))) == [may, june]
+    far_apart = key_filter(frame(READINGS, monthly[::3]), READINGS.key)
+    assert folders(table.read(far_apart)) == [march, june] and table.read(far_apart).count() == 2
+
+
 def test_absent_columns_take_their_defaults_but_nulls_stay(store):
     rows = frame(MODEL_METADATA, [("a", "lstm")])
     columns = "target_variable", "is_active"
@@ -108,6 +127,14 @@ def test_a_scratch_scope_drops_its_own_tables_and_no_others(spark):
     assert outside.count() == 3
 
 
+def test_only_scratch_tables_can_be_discarded(store):
+    scratch, stored = materialize(store.spark.range(3)), store[SCALERS].put({"series_id": 1})
+    discard(scratch)
+    discard(stored)
+    exists = [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (scratch, stored)]
+    assert exists == [False, True]
+
+
 class SessionStandIn:
     """Just enough of a session to ask it for a scratch path."""
 
