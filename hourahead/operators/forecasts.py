@@ -10,16 +10,23 @@ from hourahead.functions.times import plus_hours
 from hourahead.model.network import Network
 from hourahead.operators.inference import (
     Forecaster,
-    outputs_by_version,
     own_network_outputs,
     rollout,
+    versioned_forecaster,
+)
+from hourahead.operators.ordering import (
+    SERIES_BLOCK,
+    in_blocks,
+    join_blocks,
+    look_back,
+    per_block,
+    preceding,
 )
-from hourahead.operators.ordering import in_blocks, join_blocks, look_back, per_block, preceding
 from hourahead.operators.profiling import resample_hourly
 from hourahead.operators.scalers import SCALER
 from hourahead.operators.windows import actuals_in_blocks, known_actuals, target_windows
-from hourahead.session import task_count
-from hourahead.settings import WINDOW
+from hourahead.session import broadcast_if_few, materialize, task_count
+from hourahead.settings import OWN_MODEL, WINDOW
 
 
 def forecast_of(forecaster: Forecaster) -> Column:
@@ -64,11 +71,13 @@ def forecast_with_own_networks(
     readings: DataFrame, scalers: DataFrame, series_checkpoints: DataFrame
 ) -> DataFrame:
     """Forecast every usable target of each series that has a network of its own."""
-    actuals = actuals_in_blocks(readings)
-    owners = scalers.join(series_checkpoints, "series_id", "semi")
-    targets = scaled_targets(actuals, owners).where("is_usable").select("*", scale_window())
-    networks = per_block(series_checkpoints, actuals)
-    scored = own_network_outputs(targets, networks, *SCALER, "ts", "actual")
+    owners = materialize(scalers.join(series_checkpoints, "series_id", "semi"))
+    actuals = actuals_in_blocks(readings.join(broadcast_if_few(owners), "series_id", "semi"))
+    blocks = materialize(per_block(owners.select(*SCALER), actuals))
+    targets = join_blocks(target_windows(actuals).where("is_usable"), blocks)
+    networks = blocks.select(*SERIES_BLOCK).join(series_checkpoints, "series_id")
+    inputs = targets.select("*", scale_window())
+    scored = own_network_outputs(inputs, networks, *SCALER, "ts", "actual")
     return scored.select("series_id", "ts", output_in_mwh(), "actual")
 
 
@@ -89,22 +98,21 @@ def forecast_next_hour(latest: DataFrame, scalers: DataFrame, forecaster: Foreca
 
 
 def forecast_next_hour_by_version(
-    latest: DataFrame, scalers: DataFrame, checkpoints: DataFrame
-) -> DataFrame:
-    """The next-hour forecast of every checkpoint; all see the same window and scaler."""
-    inputs = _ready(latest, scalers).select("*", scale_window())
-    outputs = outputs_by_version(inputs, checkpoints)
-    return outputs.select("series_id", "model_version", "ts", output_in_mwh())
-
-
-def forecast_next_hour_with_own_networks(
-    latest: DataFrame, scalers: DataFrame, series_checkpoints: DataFrame
+    requests: DataFrame, checkpoints: DataFrame, own_networks: DataFrame | None = None
 ) -> DataFrame:
-    """The next-hour forecast of each series by its own network, null if it has none."""
-    one_block = F.expr("0L as block")
-    inputs = _ready(latest, scalers).select("*", scale_window(), one_block)
-    scored = own_network_outputs(inputs, series_checkpoints.select("*", one_block), *SCALER, "ts")
-    return scored.select("series_id", "ts", output_in_mwh())
+    """Answer ready ``latest_windows`` that each have a model_version and a ``first_scaler``.
+
+    The version names one of ``checkpoints``, or is ``own`` if ``own_networks`` are given.
+    """
+    inputs = requests.select("*", plus_hours("last_ts", 1).alias("ts"), scale_window())
+    kept = "series_id", "model_version", "ts", "scaler_origin", "data_min", "data_max"
+    is_own = F.lit(own_networks is not None) & (F.col("model_version") == OWN_MODEL)
+    output = versioned_forecaster(checkpoints)(F.col("features"))
+    outputs = inputs.where(~is_own).select(*kept, output.alias("output"))
+    if own_networks is not None:
+        own, networks = (rows.selectExpr("*", "0L block") for rows in (inputs, own_networks))
+        outputs = outputs.union(own_network_outputs(own.where(is_own), networks, *kept))
+    return outputs.select(*kept, output_in_mwh())
 
 
 def forecast_hours_ahead(

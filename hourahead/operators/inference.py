@@ -37,11 +37,15 @@ def load_networks(checkpoints: DataFrame) -> dict[str, Network]:
     return {row["model_version"]: Network.from_checkpoint(row) for row in rows}
 
 
-def load_network(checkpoints: DataFrame, version: str) -> Network:
-    networks = load_networks(of_model(checkpoints, version))
-    if version not in networks:
+def checkpoint_of(checkpoints: DataFrame, version: str) -> dict:
+    rows = of_model(checkpoints, version).toArrow().to_pylist()
+    if not rows:
         raise LookupError(f"There is no checkpoint of model version {version!r}.")
-    return networks[version]
+    return rows[0]
+
+
+def load_network(checkpoints: DataFrame, version: str) -> Network:
+    return Network.from_checkpoint(checkpoint_of(checkpoints, version))
 
 
 def as_matrix(windows: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -66,6 +70,23 @@ def checkpoint_forecaster(checkpoints: DataFrame, version: str) -> Forecaster:
     return network_forecaster(checkpoints.sparkSession, load_network(checkpoints, version))
 
 
+def versioned_forecaster(checkpoints: DataFrame) -> Forecaster:
+    """The forecaster that runs the checkpoint which each row's ``model_version`` names."""
+    networks = {version: vars(network) for version, network in load_networks(checkpoints).items()}
+    shared = checkpoints.sparkSession.sparkContext.broadcast(networks)
+
+    @F.arrow_udf("double")
+    def network_output(versions: pa.Array, windows: pa.Array) -> pa.Array:
+        inputs, outputs = as_matrix(windows), np.empty(len(windows))
+        named = versions.dictionary_encode()
+        for number, version in enumerate(named.dictionary.to_pylist()):
+            rows = named.indices.to_numpy() == number
+            outputs[rows] = Network(**shared.value[version]).predict(inputs[rows])
+        return pa.array(outputs)
+
+    return lambda window: network_output(F.col("model_version"), window)
+
+
 def rollout(spark: SparkSession, network: Network, window: Column, steps: int) -> Column:
     """An array of ``steps`` scaled forecasts, each fed back as the next window's newest value."""
     shared = spark.sparkContext.broadcast(vars(network))

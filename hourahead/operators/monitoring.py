@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from hourahead.functions import parsing
 from hourahead.functions.errors import expected_range, group_errors, row_errors
-from hourahead.functions.times import hour_start, local_date
+from hourahead.functions.times import DAY, HOUR, hour_start, local_date, plus_hours
 from hourahead.functions.values import finite_or_null, gain_pct, named, percent
 from hourahead.operators.inference import Forecaster
 from hourahead.operators.ordering import block_summary, in_blocks, join_blocks, lagged, look_back
 from hourahead.operators.quantiles import approximate_quantiles
 from hourahead.operators.scoring import MODEL, SERIES_MODEL, finite_forecasts, look_up_actuals
 from hourahead.operators.windows import actuals_in_blocks, known_actuals, target_windows
+from hourahead.session import materialize
 from hourahead.settings import EXPECTED_RANGE, NEXT_HOUR, WINDOW
 from hourahead.sources.schemas import READINGS
 from hourahead.sources.tables import of_model
@@ -55,7 +56,7 @@ def error_quantiles(pairs: DataFrame, rank_error: float = 0.001) -> DataFrame:
 
 def forecasts_beside_actuals(predictions: DataFrame, readings: DataFrame) -> DataFrame:
     """Every finite forecast, matched or not, with the range of its series' and model's actuals."""
-    rows = look_up_actuals(in_blocks(finite_forecasts(predictions)), readings)
+    rows = in_blocks(materialize(look_up_actuals(finite_forecasts(predictions), readings)))
     extremes = block_summary(rows, SERIES_MODEL, extremes={"actual": "actual"})
     status = (
         F.when(F.isnotnull("actual"), "matched")
@@ -80,11 +81,20 @@ def range_coverage(pairs: DataFrame, share: float = EXPECTED_RANGE) -> DataFrame
     return pairs.select("*", *expected_range(share)).groupBy(*SERIES_MODEL).agg(*counts)
 
 
-def trailing_day_errors(pairs: DataFrame) -> DataFrame:
-    """Each model's errors over all series in the 24 hours before every full hour; streams too."""
-    days = pairs.groupBy(*MODEL, F.window("ts", "24 hours", "1 hour"))
-    errors = days.agg(*group_errors("n", "mae", "mape_pct"))
-    return errors.selectExpr(*MODEL, "window.end as window_end", "n", "mae", "mape_pct")
+def error_sums(pairs: DataFrame, *by: str) -> DataFrame:
+    """Per model and hour, which starts at ``ts``: the counts and sums behind MAE and MAPE."""
+    errors = pairs.select(*MODEL, hour_start().alias("ts"), *by, *row_errors("abs_error", "ape"))
+    sums = named(n="count(*)", abs_error="sum(abs_error)", n_ape="count(ape)", ape="sum(ape)")
+    return errors.groupBy(*MODEL, "ts", *by).agg(*sums)
+
+
+def trailing_day_errors(sums: DataFrame) -> DataFrame:
+    """From ``error_sums``: each model's errors in the 24 hours before every full hour."""
+    ahead = sums.withColumn("ahead", F.expr(f"explode(sequence(1L, {DAY // HOUR}))"))
+    means = named(
+        n="sum(n)", mae="sum(abs_error) / sum(n)", mape_pct="100 * try_divide(sum(ape), sum(n_ape))"
+    )
+    return ahead.groupBy(*MODEL, plus_hours("ts", "ahead").alias("window_end")).agg(*means)
 
 
 def lab_beside_live(registry: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -30,6 +30,19 @@ def saved_or_fitted(saved: DataFrame, readings: DataFrame) -> DataFrame:
     return saved.select(*SCALER).unionByName(fit_missing(saved, readings))
 
 
+def first_scaler(rows: DataFrame, **sources: DataFrame) -> DataFrame:
+    """Give each row the scaler of the first source that has one, and that source's name.
+
+    Sources are matched by series, and also by model_version if they have that column.
+    """
+    offered = rows
+    for origin, scalers in sources.items():
+        key = [name for name in ("series_id", "model_version") if name in scalers.columns]
+        offer = F.struct(F.lit(origin).alias("scaler_origin"), "data_min", "data_max")
+        offered = offered.join(scalers.select(*key, offer.alias(origin)), key, "left")
+    return offered.withColumn("scaler", F.coalesce(*sources)).select(*rows.columns, "scaler.*")
+
+
 def scale_readings(readings: DataFrame, saved: DataFrame) -> DataFrame:
     """Every reading's place in its series, its scaled value, and that value back in MWh.
 

@@ -51,20 +51,25 @@ def placeholders(forecasts: DataFrame, metrics: DataFrame, run_at: datetime) ->
     return POINT_METRICS.conform(pending.withColumn("created_at", F.lit(run_at)))
 
 
+def scored_rows(pairs: DataFrame, run_at: datetime) -> DataFrame:
+    """The scored metric row of each pair, as if it were the first for its key."""
+    values = named(mae="abs_error", rmse="abs_error", n="1L", **_POINT_PERIOD)
+    scores = pairs.select(*POINT_METRICS.key, *row_errors("abs_error", "ape"))
+    return POINT_METRICS.conform(scores.select("*", *values, F.lit(run_at).alias("created_at")))
+
+
 def point_scores(pairs: DataFrame, metrics: DataFrame, run_at: datetime) -> DataFrame:
     """The scored metric row of each pair, unless ``metrics`` holds just that score already.
 
     A row that replaces another keeps its ``created_at``.
     """
     score = F.struct("mae", "rmse", "ape", "r2", "n", "period_start", "period_end")
-    stored = metrics.select(*POINT_METRICS.key, "created_at", score.alias("stored_score"))
-    values = named(mae="abs_error", rmse="abs_error", r2="double(null)", n="1L", **_POINT_PERIOD)
+    stored = metrics.select(*POINT_METRICS.key, F.expr("created_at since"), score.alias("stored"))
     return (
-        pairs.join(stored, POINT_METRICS.key, "left")
-        .select("*", *row_errors("abs_error", "ape"))
-        .select("*", *values)
-        .where(~score.eqNullSafe(F.col("stored_score")))
-        .withColumn("created_at", F.coalesce("created_at", F.lit(run_at)))
+        scored_rows(pairs, run_at)
+        .join(stored, POINT_METRICS.key, "left")
+        .where(~score.eqNullSafe(F.col("stored")))
+        .withColumn("created_at", F.coalesce("since", "created_at"))
         .select(*POINT_METRICS.types)
     )
 

@@ -110,17 +110,23 @@ def readiness(readings: DataFrame, run_at: datetime) -> DataFrame:
     )
 
 
+def count_days(rows: DataFrame) -> DataFrame:
+    """The number ``n`` of each series' rows on the UTC day that starts at ``ts``."""
+    day_start = F.timestamp_micros(period_no("ts", DAY) * DAY)
+    return rows.groupBy("series_id", day_start.alias("ts")).agg(F.count("*").alias("n"))
+
+
 def neighbourhood(
-    rows: DataFrame, points: DataFrame, reach: int = WINDOW, with_latest: bool = False
+    days: DataFrame, points: DataFrame, reach: int = WINDOW, with_latest: bool = False
 ) -> KeyFilter:
     """A filter for each series' days that come within ``reach`` rows of one of its ``points``.
 
     Every window that holds such a point, or has one as its target, passes whole, also after rows
     are added at the points. ``with_latest`` lets these series' latest windows pass as well. The
-    rest of the history is only counted, never sorted.
+    history itself isn't needed, only its ``days`` from ``count_days``.
     """
     day = period_no("ts", DAY)
-    sizes = rows.selectExpr("series_id", "ts", "1 as size", "false as has_point")
+    sizes = days.selectExpr("series_id", "ts", "n as size", "false as has_point")
     marks = points.selectExpr("series_id", "ts", "0 as size", "true as has_point")
     forward = "over (partition by series_id order by day)"
     backward = "over (partition by series_id order by day desc)"

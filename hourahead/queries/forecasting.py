@@ -10,22 +10,23 @@ from pyspark.sql import functions as F
 from hourahead.functions.errors import row_errors
 from hourahead.operators import forecasts, scoring
 from hourahead.operators.assessment import spot_check_days
+from hourahead.operators.hindsight import live_against_hindsight
 from hourahead.operators.inference import load_network
 from hourahead.operators.lines import parse_export_lines, winning_lines
-from hourahead.operators.scalers import saved_or_fitted
+from hourahead.operators.scalers import fit_scalers, saved_or_fitted
 from hourahead.operators.windows import latest_windows
 from hourahead.plans import forecasting
+from hourahead.plans.deployment import deploy_model, load_model
 from hourahead.plans.evaluation import add_placeholders, forecasts_with_scores
-from hourahead.plans.forecasting import load_model
 from hourahead.plans.ingest import merge_deliveries
 from hourahead.plans.training import choose_serving_models
 from hourahead.queries import snapshot
 from hourahead.queries.snapshot import RUN_AT, new_store
 from hourahead.session import materialize
-from hourahead.settings import DEFAULT_VERSION, NEXT_HOUR
+from hourahead.settings import DEFAULT_VERSION, NEXT_HOUR, OWN_MODEL
 from hourahead.sources import schemas
 from hourahead.sources.schemas import CHECKPOINTS, POINT_METRICS, PREDICTIONS, READINGS, SCALERS
-from hourahead.sources.tables import read_table
+from hourahead.sources.tables import of_model, read_table
 
 _INPUTS = (READINGS, SCALERS, CHECKPOINTS)
 
@@ -47,10 +48,9 @@ def historical_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = new_store(spark, data_dir, *_INPUTS, PREDICTIONS, POINT_METRICS)
     made = forecasting.backfill_and_score(store, RUN_AT, load_model(store)).forecasts
-    past = store[READINGS].read().where(scoring.is_mature(RUN_AT, wait_minutes=0))
+    past = made.withColumn("actual", F.when(scoring.is_mature(RUN_AT, 0), F.col("actual")))
     columns = *PREDICTIONS.key, "yhat", "generated_at", *row_errors("abs_error", "ape")
-    scored = scoring.look_up_actuals(made, past).select(*columns)
-    return scored.withColumnRenamed("abs_error", "mae")
+    return past.select(*columns).withColumnRenamed("abs_error", "mae")
 
 
 def backfill_missing_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,13 +121,38 @@ def active_models_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_model_next_hour(
     spark: SparkSession, data_dir: str, challenger: str = "v2"
 ) -> DataFrame:
-    """Every series' next hour by the better of its own network and a shared challenger."""
+    """Every series' next hour by the better of its own network and a shared challenger.
+
+    A series too short to compare them is served by its own network, or else by the challenger.
+    """
     store = new_store(spark, data_dir, *_INPUTS, schemas.SERIES_CHECKPOINTS)
     choose_serving_models(store, challenger)
-    issued = forecasting.forecast_with_serving_models(store, RUN_AT)
+    issued = forecasting.forecast_with_serving_models(store, RUN_AT, challenger)
     return issued.select("series_id", "model_version", "ts", "yhat")
 
 
+def deploy_models_with_scalers(spark: SparkSession, data_dir: str, added: str = "v2") -> DataFrame:
+    """Deploy a second version and the per-series networks beside the incumbent; forecast with all.
+
+    The version brings the scalers of the archive, and the networks those of the stored readings.
+    ``scaler_origin`` tells whether a forecast used such a scaler, the saved one or a fresh fit.
+    """
+    store = new_store(spark, data_dir, READINGS, SCALERS)
+    checkpoints = read_table(spark, data_dir, CHECKPOINTS)
+    store[CHECKPOINTS].replace(of_model(checkpoints, DEFAULT_VERSION))
+    trained_on = snapshot.archive(spark, data_dir)
+    deploy_model(store, added, of_model(checkpoints, added), fit_scalers(trained_on))
+    networks = read_table(spark, data_dir, schemas.SERIES_CHECKPOINTS)
+    deploy_model(store, OWN_MODEL, networks, fit_scalers(store[READINGS].read()))
+    return forecasting.forecast_with_all_models(store)
+
+
+def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: how many forecasts late readings cost, and how much hindsight flatters the MAE."""
+    readings, scalers = snapshot.readings(spark, data_dir), snapshot.scalers(spark, data_dir)
+    return live_against_hindsight(readings, scalers, snapshot.forecaster(spark, data_dir), RUN_AT)
+
+
 def recursive_day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' next 24 hours, from feeding the one-hour model its own forecasts."""
     network = load_network(read_table(spark, data_dir, CHECKPOINTS), DEFAULT_VERSION)

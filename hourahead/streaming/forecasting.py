@@ -12,13 +12,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourahead.operators import forecasts, scoring
 from hourahead.operators.feeds import DELIVERIES
-from hourahead.operators.joins import overlay
-from hourahead.operators.windows import latest_readings, latest_windows, neighbourhood
-from hourahead.plans.forecasting import Model, store_forecasts
+from hourahead.operators.joins import overlay, series_filter
+from hourahead.operators.windows import count_days, latest_readings, latest_windows, neighbourhood
+from hourahead.plans.deployment import Model
+from hourahead.plans.forecasting import store_forecasts
 from hourahead.plans.ingest import merge_deliveries
 from hourahead.session import materialize, together
 from hourahead.settings import WINDOW
-from hourahead.sources.schemas import POINT_METRICS, READINGS, RECENT_READINGS, SCALERS
+from hourahead.sources.schemas import (
+    POINT_METRICS,
+    READING_DAYS,
+    READINGS,
+    RECENT_READINGS,
+    SCALERS,
+    SOURCE_VERSIONS,
+)
 from hourahead.sources.store import Store
 from hourahead.streaming.batches import for_each_batch, now
 
@@ -39,8 +47,9 @@ def start_next_hour_forecasts(
         earlier = recent.select("series_id", F.inline("readings"))
         stretch = overlay(earlier, batch.select(*earlier.columns), READINGS.key)
 
-        rows = forecasts.forecast_after_each(stretch, store[SCALERS].read(), model.forecaster)
-        store_forecasts(store, rows, model.version, now())
+        scalers = model.scalers_or(store[SCALERS].read())
+        rows = forecasts.forecast_after_each(stretch, scalers, model.forecaster)
+        store_forecasts(store, materialize(rows), model.version, now())
         packed = F.expr("collect_list(struct(ts, consumption_mwh)) as readings")
         tails = latest_readings(stretch, WINDOW - 1).groupBy("series_id").agg(packed)
         store[RECENT_READINGS].upsert(tails)
@@ -55,24 +64,50 @@ def start_late_data_repair(
     """Merge deliveries, however late, and redo just the forecasts and scores that they touch.
 
     A delivery touches its own target and the 24 after it. Every series in a batch also gets a
-    fresh next-hour forecast.
+    fresh next-hour forecast. The stream keeps each series' number of readings per day in
+    ``reading_days``. These tell which days a batch has to read, so it never scans the history.
     """
 
+    def repair(readings: DataFrame, metrics: DataFrame) -> None:
+        scalers, run_at = model.scalers_or(store[SCALERS].read()), now()
+        redone = forecasts.forecast_touched(readings, scalers, model.forecaster).drop("actual")
+        ahead = forecasts.forecast_next_hour(latest_windows(readings), scalers, model.forecaster)
+        stored = store_forecasts(store, materialize(redone.unionByName(ahead)), model.version, run_at)
+        pairs = scoring.pair_with_actuals(stored, readings)
+        store[POINT_METRICS].upsert(scoring.point_scores(pairs, metrics, run_at))
+
+    def count(readings: DataFrame) -> None:
+        store[READING_DAYS].upsert(count_days(readings))
+        _mark_days_counted(store)
+
     def handle(batch: DataFrame) -> None:
         points = DELIVERIES.valid(batch).selectExpr(*READINGS.key, "true as touched")
-        before, scalers, run_at = store[READINGS].read(), store[SCALERS].read(), now()
+        _ensure_days_counted(store)
+        days = store[READING_DAYS].read(series_filter(points))
         nearby, _ = together(
             store.spark,
-            lambda: neighbourhood(before, points, with_latest=True),
+            lambda: neighbourhood(days, points, with_latest=True),
             lambda: merge_deliveries(store, batch),
         )
         readings = store[READINGS].read(nearby).select(*READINGS.key, "consumption_mwh")
         readings = materialize(readings.join(points.distinct(), READINGS.key, "left"))
-
-        redone = forecasts.forecast_touched(readings, scalers, model.forecaster).drop("actual")
-        ahead = forecasts.forecast_next_hour(latest_windows(readings), scalers, model.forecaster)
-        stored = store_forecasts(store, redone.unionByName(ahead), model.version, run_at)
-        pairs, metrics = scoring.pair_with_actuals(stored, readings), store[POINT_METRICS]
-        metrics.upsert(scoring.point_scores(pairs, metrics.read(nearby), run_at))
+        metrics = store[POINT_METRICS].read(nearby)
+        together(store.spark, lambda: repair(readings, metrics), lambda: count(readings))
 
     return for_each_batch(deliveries, store, "late_data_repair", handle, every)
+
+
+def _ensure_days_counted(store: Store) -> None:
+    """Count all days anew unless the counts are those of the readings' present version.
+
+    That happens at the first start, after another job has written readings, and after a crash
+    between a merge and its count.
+    """
+    mark = store[SOURCE_VERSIONS].read().where(F.col("derived_table") == READING_DAYS.name).first()
+    if mark is None or mark.source_version != store[READINGS].version():
+        store[READING_DAYS].replace(count_days(store[READINGS].read()))
+
+
+def _mark_days_counted(store: Store) -> None:
+    version = store[READINGS].version()
+    store[SOURCE_VERSIONS].put({"derived_table": READING_DAYS.name, "source_version": version})

@@ -1,5 +1,6 @@
 """Block-wise ordering gives what one window over the whole series would."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -7,11 +8,13 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hourahead import session
 from hourahead.operators import joins, ordering
 from hourahead.operators.ordering import in_blocks, lagged, look_back, number_rows, preceding
-from hourahead.operators.windows import neighbourhood
+from hourahead.operators.windows import count_days, neighbourhood
 from hourahead.sources.schemas import READINGS, SCALERS
 from tests.compare import assert_rows, rows_of
+from tests.plans import final_plan
 from tests.rows import at, frame, hourly
 
 # Steps between readings in hours, from a second to several weeks.
@@ -55,6 +58,27 @@ def test_a_series_that_crowds_one_week_is_cut_into_short_blocks(spark, monkeypat
     assert rows_of(seen.agg(F.count("*"), F.expr(f"count_if({is_right})"))) == [(61_000, 61_000)]
 
 
+@pytest.mark.parametrize("limit", [session.BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
+def test_a_burst_shortens_only_its_own_blocks(spark, monkeypatch, limit):
+    monkeypatch.setattr(session, "BROADCAST_ROWS", limit)
+    monkeypatch.setattr(ordering, "SMALL_INPUT", 0)
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", 4_000)
+    # 100 weeks of hourly readings, and 50,000 more within ten minutes in the middle.
+    quiet = "(id - if(id > 8400, 50000, 0)) * 3600000"
+    burst = "8400 * 3600000L + (id - 8400) * 12"
+    ts = f"timestamp_millis(if(id between 8400 and 58400, {burst}, {quiet})) ts"
+    blocked = in_blocks(spark.range(66_800).selectExpr("1L series_id", ts, "id"))
+
+    sizes = Counter(rows_of(blocked.select("block")))
+    assert max(sizes.values()) <= 5_000 and len(sizes) <= 100 + 168 + 30
+
+    seen = look_back(blocked, 24, before=lagged("id", 24))
+    totals = seen.agg(F.expr("count_if(before <=> if(id >= 24, id - 24, null))"))
+    per_series = re.findall(r"Window \[(.*)\], \[series_id#\w+\], \[(\w+)#", final_plan(totals))
+    assert rows_of(totals) == [(66_800,)]
+    assert all(order == "block" and "ts#" not in columns for columns, order in per_series)
+
+
 @pytest.mark.parametrize("limit", [joins.BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
 def test_joins_agree_on_both_sides_of_the_broadcast_limit(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
@@ -75,7 +99,7 @@ def test_neighbourhood_keeps_the_days_around_a_point_and_little_else(spark):
     points = frame(READINGS, [(1, at(250.5)), (2, at(168 * 50))])
 
     def kept(**options):
-        nearby = neighbourhood(readings, points, **options)(readings)
+        nearby = neighbourhood(count_days(readings), points, **options)(readings)
         return set(rows_of(nearby.select("series_id", "ts")))
 
     around = {(1, at(hour)) for hour in range(216, 288)} | {row[:2] for row in weekly[26:75]}

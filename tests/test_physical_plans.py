@@ -7,6 +7,7 @@ import pytest
 from hourahead.queries import evaluation, features, forecasting, monitoring, profiling, training
 from hourahead.sources.schemas import READINGS
 from hourahead.sources.tables import in_time_range
+from tests.plans import final_plan, scans_of, written_frames
 from tests.rows import at, frame, hourly, wave
 
 PUSHED_BOUND = re.compile(r"PushedFilters: \[.*GreaterThanOrEqual\(ts")
@@ -27,14 +28,11 @@ ORDERED_QUERIES = [
 ]
 
 
-def final_plan(rows) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 @pytest.mark.parametrize("query", NETWORK_QUERIES)
 def test_networks_run_once_and_on_arrow_batches(spark, odd_dir, query):
-    plan = final_plan(query(spark, odd_dir))
+    with written_frames() as frames:
+        frames.append(query(spark, odd_dir))
+    plan = "".join(map(final_plan, frames))
     assert plan.count("ArrowEvalPython") == 1
     assert "BatchEvalPython" not in plan
 
@@ -69,3 +67,31 @@ def test_a_small_upsert_neither_shuffles_the_table_nor_blocks_filters(store):
     plan = final_plan(in_time_range(store[READINGS].read(), at(5)))
     assert "hashpartitioning" not in plan
     assert len(PUSHED_BOUND.findall(plan)) == plan.count("FileScan")
+
+
+@pytest.mark.parametrize(
+    ("query", "n_scans"),
+    [
+        (monitoring.forecast_vs_actual, 1),
+        (training.validation_loss, 2),
+        (training.holdout_predictions, 2),
+        (forecasting.per_series_model_backfill, 3),
+    ],
+)
+def test_the_readings_are_scanned_no_more_than_needed(spark, odd_dir, query, n_scans):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    with written_frames() as frames:
+        frames.append(query(spark, odd_dir))
+    assert "".join(map(final_plan, frames)).count("/readings.parquet") == n_scans
+
+
+def test_a_backfill_returns_its_errors_without_another_join(spark, odd_dir):
+    plan = final_plan(forecasting.historical_backfill(spark, odd_dir))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_a_cycle_fits_scalers_once(spark, odd_dir):
+    with written_frames() as frames:
+        forecasting.hourly_forecast_cycle(spark, odd_dir)
+    fits = [rows for rows in frames if "fitted_at" in rows.columns]
+    assert len(scans_of("readings.parquet", fits)) == 1

@@ -1,10 +1,12 @@
 """Streams lose and double nothing when they crash in the middle of a batch and start again."""
 
+from itertools import takewhile
+
 import pytest
 
 from hourahead.operators.inference import last_value, seasonal_naive
+from hourahead.plans.deployment import Model
 from hourahead.plans.evaluation import add_placeholders
-from hourahead.plans.forecasting import Model
 from hourahead.sources import schemas
 from hourahead.sources.schemas import POINT_METRICS, PREDICTIONS, READING_FEED, READINGS, SCALERS
 from hourahead.sources.text_files import stream_lines
@@ -12,6 +14,7 @@ from hourahead.streaming import forecasting, ingest, scoring
 from hourahead.streaming.batches import stream_table
 from tests.compare import assert_rows
 from tests.failures import crash_at
+from tests.plans import scans_of, written_frames
 from tests.rows import NAN, START, at, frame, hourly, write_file
 
 
@@ -38,6 +41,17 @@ def crash_and_restart(start, schema, after_writing=False):
     start().awaitTermination()
 
 
+def assert_readings_are_narrowed_first(start):
+    """A batch filters every scan of the readings by time and by its own keys before all else."""
+    with written_frames() as frames:
+        start().awaitTermination()
+    scans = scans_of("readings", frames)
+    assert scans
+    for steps in scans:
+        narrowing = list(takewhile(lambda step: step.startswith(("Filter", "Project")), steps))
+        assert any(" >= " in step for step in narrowing) and "LeftSemi" in steps[len(narrowing)]
+
+
 def test_late_events_count_once_in_their_own_hour(store, feed_of):
     events = feed_of(schemas.EVENTS)
 
@@ -110,7 +124,7 @@ def test_a_revision_redoes_its_own_target_and_the_next_24_only(store, feed_of):
     deliveries.send((1, 1, at(140), 10.0, at(402)), (2, 1, None, 1.0, at(402)))
     crash_and_restart(start, POINT_METRICS)
     deliveries.send((3, 1, at(140), 99.0, at(401)))
-    start().awaitTermination()
+    assert_readings_are_narrowed_first(start)
     forecasts = [(1, at(hour), 10.0 if hour == 141 else 8.0) for hour in (*range(140, 165), 400)]
     assert_rows(store[PREDICTIONS].read().select("series_id", "ts", "yhat"), forecasts)
     scores = [(at(hour), 2.0 if hour in (140, 141) else 0.0) for hour in range(140, 165)]
@@ -118,6 +132,17 @@ def test_a_revision_redoes_its_own_target_and_the_next_24_only(store, feed_of):
     assert store[schemas.QUARANTINED_DELIVERIES].read().count() == 1
 
 
+def test_the_repair_sees_readings_that_another_job_wrote_meanwhile(store, feed_of):
+    deliveries = feed_of(READING_FEED)
+    store[SCALERS].upsert(frame(SCALERS, [(1, 0.0, 16.0)]))
+    for delivery_id, history in enumerate([[], hourly(1, [4.0] * 23)]):
+        store[READINGS].upsert(frame(READINGS, history))
+        deliveries.send((delivery_id, 1, at(2000), 8.0, at(2001)))
+        model = Model("v1", seasonal_naive)
+        forecasting.start_late_data_repair(deliveries.stream, store, model).awaitTermination()
+    assert_rows(store[PREDICTIONS].read().select("ts", "yhat"), [(at(2001), 4.0)])
+
+
 def test_a_young_actual_waits_for_the_clock_and_a_revision_is_scored_again(store, feed_of):
     deliveries = feed_of(READING_FEED)
     store[PREDICTIONS].upsert(frame(PREDICTIONS, [(1, START, "v1", 1, 10.0)]))
@@ -156,7 +181,7 @@ def test_a_late_forecast_joins_its_24_windows_once(store, feed_of):
         return scoring.start_rolling_errors(forecasts.stream, store)
 
     forecasts.send((1, at(1), "v1", 1, 11.0))
-    start().awaitTermination()
+    assert_readings_are_narrowed_first(start)
     forecasts.send((1, at(0), "v1", 1, 13.0))
     crash_and_restart(start, schemas.ROLLING_ERRORS, after_writing=True)
     expected = [(at(1), 1, 3.0), *((at(hour), 2, 2.0) for hour in range(2, 25)), (at(25), 1, 1.0)]
