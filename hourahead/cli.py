@@ -8,15 +8,16 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from hourahead.model.progress import Recipe
+from hourahead.operators.joins import time_filter
 from hourahead.plans import evaluation, forecasting, ingest, setup, training
 from hourahead.plans.database_sync import sync_database
+from hourahead.plans.deployment import deploy_model, load_model
 from hourahead.session import get_session
 from hourahead.settings import DEFAULT_VERSION, SCORING_WAIT_MINUTES
 from hourahead.sources import schemas
 from hourahead.sources.database import Database
 from hourahead.sources.filesystem import FileSystem
 from hourahead.sources.store import Store
-from hourahead.sources.tables import in_time_range
 from hourahead.sources.text_files import read_lines
 
 
@@ -58,7 +59,7 @@ def _merge_forecasts(store: Store, args: argparse.Namespace) -> None:
 
 def _train(store: Store, args: argparse.Namespace) -> None:
     """Train a network on the loaded archive and promote it if it beats the incumbent."""
-    records, recipe = store[schemas.ARCHIVE_RECORDS].read(), Recipe(epochs=args.epochs)
+    records, recipe = store[schemas.ARCHIVE_RECORDS].read(), _recipe(args)
     training.train_and_promote(store, records, args.at, args.version, recipe).show(args.epochs)
     training.refresh_registry(store, records)
 
@@ -66,12 +67,24 @@ def _train(store: Store, args: argparse.Namespace) -> None:
 def _train_series(store: Store, args: argparse.Namespace) -> None:
     """Train a network for each series of the loaded archive."""
     records = store[schemas.ARCHIVE_RECORDS].read()
-    training.train_series_models(store, records, args.at, Recipe(epochs=args.epochs)).show()
+    training.train_series_models(store, records, args.at, _recipe(args)).show()
+
+
+def _search_sizes(store: Store, args: argparse.Namespace) -> None:
+    """Train networks of several sizes on the loaded archive and register them as inactive."""
+    records = store[schemas.ARCHIVE_RECORDS].read()
+    training.search_model_sizes(store, records, args.at, recipe=_recipe(args)).show()
+
+
+def _deploy(store: Store, args: argparse.Namespace) -> None:
+    """Let a version serve with given weights and the scalers that they were trained under."""
+    read = store.spark.read.parquet
+    deploy_model(store, args.version, read(args.weights), read(args.scalers))
 
 
 def _backfill(store: Store, args: argparse.Namespace) -> None:
     """Forecast every past reading and score the forecasts."""
-    model = forecasting.load_model(store, args.version)
+    model = load_model(store, args.version)
     forecasting.backfill_and_score(store, args.at, model, args.only_missing)
 
 
@@ -80,7 +93,7 @@ def _forecast(store: Store, args: argparse.Namespace) -> None:
     if args.since:
         forecasting.catch_up(store, forecasting.run_times(args.since, args.at), args.version)
     else:
-        forecasting.run_live(store, args.at, forecasting.load_model(store, args.version))
+        forecasting.run_live(store, args.at, load_model(store, args.version))
 
 
 def _cycle(store: Store, args: argparse.Namespace) -> None:
@@ -103,15 +116,19 @@ def _evaluate(store: Store, args: argparse.Namespace) -> None:
 
 def _publish(store: Store, args: argparse.Namespace) -> None:
     """Upsert forecasts and their scores into a relational database."""
-    forecasts = in_time_range(store[schemas.PREDICTIONS].read(), args.since)
+    forecasts = store[schemas.PREDICTIONS].read(time_filter(args.since))
     sync_database(Database(store.spark, args.url), forecasts, args.at)
 
 
 def _compact(store: Store, args: argparse.Namespace) -> None:
-    """Rewrite a table in one piece and list the paths that it no longer uses."""
+    """Fold a table's layers into its months and list the paths that it no longer uses."""
     print(*store[schemas.BY_NAME[args.table]].compact(), sep="\n")
 
 
+def _recipe(args: argparse.Namespace) -> Recipe:
+    return Recipe(epochs=args.epochs, shard_size=args.shard_size)
+
+
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
     return parsed.astimezone(UTC) if parsed.tzinfo else parsed.replace(tzinfo=UTC)
@@ -138,8 +155,12 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("folder", help="files named <series_id>_<file_id>.<extension>")
     for job in (_merge_readings, _merge_forecasts):
         command(job).add_argument("feed", help="Parquet file or folder")
-    for trainer in (command(_train, versioned=True), command(_train_series)):
+    for trainer in (command(_train, versioned=True), command(_train_series), command(_search_sizes)):
         trainer.add_argument("--epochs", type=int, default=Recipe.epochs)
+        trainer.add_argument("--shard-size", type=int, default=Recipe.shard_size)
+    deploy = command(_deploy, versioned=True)
+    deploy.add_argument("weights", help="Parquet checkpoint; for version 'own', one per series")
+    deploy.add_argument("scalers", help="Parquet rows of series_id, data_min and data_max")
     backfill = command(_backfill, versioned=True)
     backfill.add_argument("--only-missing", action="store_true", help="keep issued forecasts")
     forecast = command(_forecast, versioned=True)
