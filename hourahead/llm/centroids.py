@@ -93,7 +93,9 @@ def squared_distances(points: np.ndarray, targets: np.ndarray) -> Iterator[tuple
         yield start, np.square(block).sum(axis=1)[:, None] - 2 * block @ targets.T + target_squares
 
 
-def _equal_cells(points: np.ndarray, n_cells: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+def _equal_cells(
+    points: np.ndarray, n_cells: int, random: np.random.Generator
+) -> Iterator[np.ndarray]:
     """Split by two-means, but with the boundary where both sides get their share of the points."""
     if n_cells == 1:
         yield points

@@ -98,7 +98,7 @@ def _passages(numbered: DataFrame) -> DataFrame:
 
     levels = numbered.withColumn("level", F.explode(F.array_distinct("lines.level")))
     block = F.filter("lines", lambda line: line["level"] == F.col("level"))["text"]
-    blocks = levels.select("thread", "number", "level", F.transform(block, normalised).alias("block"))
+    blocks = levels.withColumn("block", F.transform(block, normalised))
     sentences = F.split(F.array_join(F.array_remove("block", ""), " "), SENTENCE_END)
     passages = blocks.withColumn("passage", F.explode(F.array_union("block", sentences)))
     return passages.where("passage != ''").selectExpr(
@@ -136,7 +136,7 @@ def _reply_tree(numbered: DataFrame) -> DataFrame:
 
 
 def _conversations(tree: DataFrame) -> DataFrame:
-    """Each message's ``head`` and its distance from it, in a logarithmic number of pointer jumps."""
+    """Each message's ``head`` and its distance from it, by pointer jumps that double in length."""
     first_answers = tree.where("parent is not null").groupBy("parent")
     first_answers = first_answers.agg(F.min("number").alias("number"))
     pointers = tree.select("number").join(first_answers, "number", "left").selectExpr(

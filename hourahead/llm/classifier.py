@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourahead.llm.frames import broadcast_if_few, stage, workspace
+from hourahead.llm.frames import stage, workspace
 from hourahead.llm.words import SLICE_ROWS, distinct, gram_hashes, per_row, utf8, word_hashes
+from hourahead.session import broadcast_if_few
 
 # A token is a run of letters, digits and non-ASCII characters, or a run of punctuation.
 TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\s\w\x80-\xff]+")
@@ -94,7 +95,8 @@ def fit_classifier(examples: DataFrame, recipe: Recipe = Recipe()) -> Classifier
     with workspace():
         # Copies become one weighted example, so that no group of them can swamp a shard.
         merged = labelled.groupBy("text_hash", "is_positive")
-        rows = stage(merged.agg(F.first("features").alias("features"), F.count("*").alias("copies")))
+        kept = F.first("features").alias("features"), F.count("*").alias("copies")
+        rows = stage(merged.agg(*kept))
         ratios = _log_count_ratios(rows, recipe)
         solution = _average_solution(rows, ratios, recipe)
     return Classifier(recipe, ratios, solution[:-1], float(solution[-1]))

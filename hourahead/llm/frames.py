@@ -7,7 +7,6 @@ from contextvars import copy_context
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hourahead.operators.joins import BROADCAST_ROWS
 from hourahead.session import materialize, scratch_scope
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -32,14 +31,6 @@ def workspace() -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield lambda rows: outside.run(stage, rows)
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Mark staged, narrow rows for a broadcast join if a count allows it.
-
-    More rows are joined by shuffle, where adaptive execution splits the hot keys.
-    """
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def join_back(rows: DataFrame, totals: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
     """Join rows to ``totals`` that were aggregated by ``key``, so that a hot key gets split.
 

@@ -1,4 +1,4 @@
-"""Mixing sources to target weights by budgeting tokens down a tree, such as domain-language-source."""
+"""Mixing to target weights by budgeting tokens down a tree, such as domain-language-source."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -6,14 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourahead.llm.frames import (
-    broadcast_if_few,
-    packed,
-    stage,
-    total_before,
-    unpacked,
-    workspace,
-)
+from hourahead.llm.frames import packed, stage, total_before, unpacked, workspace
+from hourahead.session import broadcast_if_few
 
 _DRAW_BITS = 62
 
@@ -35,7 +29,8 @@ class Level:
 
     def weight_of(self, name: Column) -> Column:
         entries = [F.lit(x) for key, weight in self.weights.items() for x in (key, float(weight))]
-        return F.coalesce(F.try_element_at(F.create_map(*entries), name), F.lit(float(self.default)))
+        listed = F.try_element_at(F.create_map(*entries), name)
+        return F.coalesce(listed, F.lit(float(self.default)))
 
 
 @dataclass(frozen=True)

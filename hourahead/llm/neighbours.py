@@ -168,7 +168,8 @@ def _post(vectors: DataFrame, centroids: np.ndarray, settings: IndexSettings) ->
         for batch in batches:
             lists, distances = nearest(_arrays(batch)[1], shared.value, settings.max_replicas)
             rows, ranks = np.nonzero(distances <= settings.boundary_ratio * distances[:, :1])
-            posted = batch.take(rows).append_column("list", pa.array(lists[rows, ranks], pa.int32()))
+            numbers = pa.array(lists[rows, ranks], pa.int32())
+            posted = batch.take(rows).append_column("list", numbers)
             yield posted.append_column("is_home", pa.array(ranks == 0))
 
     return vectors.mapInArrow(post, "id long, vector array<double>, list int, is_home boolean")

@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourahead.llm.frames import broadcast_if_few, let, stage, unpacked
+from hourahead.llm.frames import let, stage, unpacked
 from hourahead.llm.words import WORD, words_of
+from hourahead.session import broadcast_if_few
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
@@ -89,7 +90,8 @@ def judge_quality(
         allowed = F.col("limits")[rule.name]
         reason = reason.when(~rule.value.between(allowed["low"], allowed["high"]), rule.name)
     counts = {name: F.col(name) for name in COUNTS}
-    return unpacked(joined, **counts, base_failed=_base_failed(), kept=reason.isNull(), reason=reason)
+    verdicts = {"base_failed": _base_failed(), "kept": reason.isNull(), "reason": reason}
+    return unpacked(joined, **counts, **verdicts)
 
 
 def sketch_quality(
@@ -154,7 +156,8 @@ def _repeated_starts(by_text: Column) -> Column:
 
 
 def _covered_words(starts: Column) -> Column:
-    gains = F.transform(starts, lambda at, n: F.least(at - F.get(starts, n - 1), F.lit(REPEAT_WINDOW)))
+    whole = F.lit(REPEAT_WINDOW)
+    gains = F.transform(starts, lambda at, n: F.least(at - F.get(starts, n - 1), whole))
     return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
 

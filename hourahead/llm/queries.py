@@ -49,7 +49,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reading list of a mixture by domain, language and source: one row per use of a document."""
+    """A mixture by domain, language and source, as one row per use of a document."""
     docs = recipes.with_domain_and_tokens(read(spark, data_dir, "documents"))
     counted = stage(docs.select("doc_id", "domain", "lang", "source", "n_tokens"))
     return mixing.mix(counted, recipes.MIXTURE, F.col("n_tokens"))
@@ -89,7 +89,7 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality counts, and whether its language's and source's thresholds keep it."""
+    """Every document's quality counts, and whether the thresholds of its group keep it."""
     docs = read(spark, data_dir, "documents")
     judged = quality.judge_quality(docs, carry=["doc_id"])
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

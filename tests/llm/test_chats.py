@@ -42,7 +42,7 @@ def test_conversations_without_quotes_keep_their_order(spark):
 
 def test_odd_rows_and_long_conversations(spark, many_partitions):
     long = "Word. " * 50_000
-    rows = [(None, 1, "b", "%s"), (None, 1, "b", "%s"), (None, 1, "a", ""), (None, None, None, None)]
+    rows = [*[(None, 1, "b", "%s")] * 2, (None, 1, "a", ""), (None, None, None, None)]
     rows += [(1, turn, "a", str(turn)) for turn in range(7)]
     rows += [(2, 0, "a", long), (2, 1, "b", ">" * 50_000 + long)]
     messages = with_clashes(table(spark, MESSAGES, rows), "position", "content", "thread")

@@ -26,7 +26,8 @@ def marked_texts(n: int) -> list[tuple]:
 
 
 def test_accuracy_on_held_out_documents(spark):
-    scored = {row.doc_id: row for row in queries.quality_scores(spark, sample_dir("sf0.01")).collect()}
+    scores = queries.quality_scores(spark, sample_dir("sf0.01"))
+    scored = {row.doc_id: row for row in scores.collect()}
     assert len(scored) == len(sample_rows("documents", "sf0.01"))
     for doc_id, row in scored.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1)
@@ -61,7 +62,8 @@ def test_shards_give_one_model_whatever_the_partitions_and_it_can_be_saved(spark
 
 
 def test_odd_rows_are_all_scored(spark):
-    model = fit_classifier(table(spark, EXAMPLES, [*marked_texts(20), (None, 0), ("", 1), ("x", 7)]))
+    examples = [*marked_texts(20), (None, 0), ("", 1), ("x", 7)]
+    model = fit_classifier(table(spark, EXAMPLES, examples))
     rows = [(None, None), (1, ""), (2, "fine"), (2, "fine"), (3, "filler " * 100_000 + "$$$")]
     scored = score_texts(with_clashes(documents(spark, rows), "score"), model)
     null, empty, fine, again, long = (row.score for row in scored.sort("doc_id").collect())

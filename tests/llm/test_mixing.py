@@ -32,7 +32,8 @@ def corpus(spark):
     ],
 )
 def test_budgets(spark, total, max_epochs, budgets):
-    found = token_budgets(corpus(spark), Mixture(TREE, total, max_epochs=max_epochs), F.col("n_chars"))
+    mixture = Mixture(TREE, total, max_epochs=max_epochs)
+    found = token_budgets(corpus(spark), mixture, F.col("n_chars"))
     expected = [(*leaf, budget) for leaf, budget in zip(SUPPLIES, budgets)]
     assert_rows(found.select("lang", "source", "budget"), expected)
 

@@ -62,7 +62,8 @@ def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     vectors = {1: [1.0, 0.0], 2: [1.0, 0.0], 3: [0.0, 1e30], 4: [-1.0, 0.0], 5: [3.0, 0.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0] * 5000]
     rows = [*vectors.items(), (5, [3.0, 0.0]), (5, [4.0, 0.0]), (None, [1.0, 1.0])]
-    embeddings = with_clashes(table(spark, EMBEDDINGS, [*rows, *enumerate(odd, 10)]), "rank", "score")
+    rows += enumerate(odd, 10)
+    embeddings = with_clashes(table(spark, EMBEDDINGS, rows), "rank", "score")
     assert_rows(search(build_index(embeddings), embeddings), brute_force(vectors, vectors))
 
 

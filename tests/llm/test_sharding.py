@@ -23,7 +23,8 @@ def plain_shards(sizes: list[int], n_shards: int) -> list[tuple[int, int]]:
 
 
 def test_manifest_of_the_sample_documents(spark, many_partitions):
-    texts = {doc_id: text.encode() for doc_id, text, *_ in sorted(sample_rows("documents", "sf0.01"))}
+    rows = sorted(sample_rows("documents", "sf0.01"))
+    texts = {doc_id: text.encode() for doc_id, text, *_ in rows}
     sizes = [len(text) + 16 for text in texts.values()]
     expected = [
         (doc_id, size, zlib.crc32(texts[doc_id]), "bytes", *place, None)
