@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the one before it kept, and is written
 as Parquet before the next one reads it. All but the last return the columns of the documents table
-and ignore any others. An empty table stays empty; the operators' docstrings say more about odd rows.
+and ignore any others. An empty table stays empty; the operators say more about odd rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group at 80% similarity of five-word shingles, and rows without an id."""
+    """Keep one row per group at 80% similarity of five-word shingles, and rows without an id."""
     return minhash.drop_near_duplicates(docs.select(*COLUMNS))
 
 
