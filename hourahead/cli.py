@@ -155,7 +155,8 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("folder", help="files named <series_id>_<file_id>.<extension>")
     for job in (_merge_readings, _merge_forecasts):
         command(job).add_argument("feed", help="Parquet file or folder")
-    for trainer in (command(_train, versioned=True), command(_train_series), command(_search_sizes)):
+    trainers = command(_train, versioned=True), command(_train_series), command(_search_sizes)
+    for trainer in trainers:
         trainer.add_argument("--epochs", type=int, default=Recipe.epochs)
         trainer.add_argument("--shard-size", type=int, default=Recipe.shard_size)
     deploy = command(_deploy, versioned=True)

@@ -43,7 +43,8 @@ def live_against_hindsight(
     is_fresh = f"{_first_run_from('seen[0].ts')} = run"
     is_usable = f"size(array_compact(seen.actual)) = {WINDOW}"
     issued = _latest_seen(timed.where(f"run <= {last_run}")).where(f"{is_fresh} and {is_usable}")
-    issued = materialize(issued.selectExpr("series_id", "seen[0].ts ts", "reverse(seen.actual) live"))
+    issued = issued.selectExpr("series_id", "seen[0].ts as ts", "reverse(seen.actual) as live")
+    issued = materialize(issued)
     n_issued = issued.groupBy("series_id").agg(F.count("*").alias("n_issued"))
     return (
         timed.groupBy("series_id")
@@ -71,7 +72,8 @@ def _latest_seen(timed: DataFrame) -> DataFrame:
 
     def running(start: str, arrivals: str) -> str:
         merged = latest("concat(element_at(states, -1), arrived)")
-        return f"aggregate({arrivals}, array({start}), (states, arrived) -> states || array({merged}))"
+        step = f"(states, arrived) -> states || array({merged})"
+        return f"aggregate({arrivals}, array({start}), {step})"
 
     by_run = top_rows(timed, ["series_id", "run"], "ts desc", WINDOW).groupBy("series_id", "run")
     arrivals = by_run.agg(F.expr("collect_list(struct(ts, actual)) as arrived"))
@@ -83,7 +85,7 @@ def _latest_seen(timed: DataFrame) -> DataFrame:
     carried = (
         weeks.groupBy("series_id")
         .agg(F.expr(f"{weekly} as weeks"))
-        .selectExpr("series_id", f"inline(arrays_zip(weeks.week, {before_each})) as (week, earlier)")
+        .selectExpr("series_id", f"inline(arrays_zip(weeks.week, {before_each})) (week, earlier)")
     )
     after_each = f"slice({running('earlier', 'runs.arrived')}, 2, size(runs))"
     return weeks.join(carried, ["series_id", "week"]).selectExpr(

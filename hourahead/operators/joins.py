@@ -97,7 +97,8 @@ def overlay(
     """
     if not keep:
         return old.join(new.select(*key), list(key), "anti").unionByName(new)
-    both = new.selectExpr("*", "true _is_new").alias("new").join(old.alias("old"), list(key), "full")
+    marked = new.selectExpr("*", "true as _is_new").alias("new")
+    both = marked.join(old.alias("old"), list(key), "full")
     values = {name: f"if(_is_new, new.{name}, old.{name})" for name in old.columns}
     values |= {name: f"coalesce(old.{name}, new.{name})" for name in keep}
     return both.selectExpr(*(name if name in key else f"{values[name]} {name}" for name in values))

@@ -57,7 +57,7 @@ def dense_periods(rows: DataFrame) -> dict[int, DataFrame]:
 
 
 def in_blocks(rows: DataFrame, dense: Mapping[int, DataFrame] | None = None) -> DataFrame:
-    """Add ``block``: the microsecond at which the row's week, or its part of a ``dense`` one, starts.
+    """Add ``block``: the first microsecond of the row's week, or of its part of a ``dense`` one.
 
     Cut rows once and share the result, since two cuts needn't agree.
     """

@@ -44,4 +44,5 @@ def refusals(judged: DataFrame, schema: Schema) -> DataFrame:
     """The refused ones among rows with a ``verdict`` and a count ``n``, for ``schema.refused``."""
     as_instants = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     entry = F.to_json(F.struct(*schema.types), as_instants).alias("entry")
-    return judged.where("verdict != 'accepted'").groupBy(entry, "verdict").agg(F.sum("n").alias("n"))
+    refused = judged.where("verdict != 'accepted'")
+    return refused.groupBy(entry, "verdict").agg(F.sum("n").alias("n"))

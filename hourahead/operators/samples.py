@@ -79,7 +79,8 @@ def make_samples(
     first, stop = edges[min(places)], f"{edges[max(places) + 1]} + {size}"
     wanted = materialize(summary.where(f"rows_before + n_own > {first} and rows_before < {stop}"))
     rows = history.join(broadcast_if_few(wanted), SERIES_BLOCK)
-    window, row_no = preceding("collect_list(actual)", size), F.col("rows_before") + place_in_block()
+    window = preceding("collect_list(actual)", size)
+    row_no = F.col("rows_before") + place_in_block()
     numbered = look_back(rows.drop("n_own"), size, window=window, row_no=row_no)
     samples = _split(numbered, sampling).where("sample_no >= 0").where(in_split(*splits))
     return samples.select("*", scale_window(size), scale("actual").alias("label"))

@@ -148,7 +148,7 @@ def deploy_models_with_scalers(spark: SparkSession, data_dir: str, added: str =
 
 
 def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series: how many forecasts late readings cost, and how much hindsight flatters the MAE."""
+    """Per series: the forecasts that late readings cost, and how hindsight flatters the MAE."""
     readings, scalers = snapshot.readings(spark, data_dir), snapshot.scalers(spark, data_dir)
     return live_against_hindsight(readings, scalers, snapshot.forecaster(spark, data_dir), RUN_AT)
 

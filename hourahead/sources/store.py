@@ -92,7 +92,7 @@ class Table:
         return self._rows(current, filter(only and only.reaches, current.months), only)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` as a layer, replacing stored rows with their keys; return them as written."""
+        """Add ``rows`` as a layer over stored rows with their keys; return them as written."""
         current = self._current()
         if len(current.layers) + 1 >= MAX_LAYERS:
             current = self._folded(current)
@@ -114,7 +114,8 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table; return them as written."""
-        return self._commit(_Version(self.version(), {}, []), self._checked(rows, self._write_layer))
+        emptied = _Version(self.version(), {}, [])
+        return self._commit(emptied, self._checked(rows, self._write_layer))
 
     def adopt(self, path: str) -> DataFrame:
         """Make existing Parquet data the whole table. It is read in place and never changed."""
@@ -123,7 +124,7 @@ class Table:
         return self._commit(_Version(self.version(), {}, []), layer)
 
     def compact(self) -> list[str]:
-        """Fold all layers into the months; return the paths that only earlier readers still need."""
+        """Fold all layers into the months; return the paths that only earlier readers need."""
         compacted = self._folded(self._current())
         self._commit(compacted)
         names_in, used = self._store.files.names_in, set(compacted.months.values())

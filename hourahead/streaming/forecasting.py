@@ -72,7 +72,8 @@ def start_late_data_repair(
         scalers, run_at = model.scalers_or(store[SCALERS].read()), now()
         redone = forecasts.forecast_touched(readings, scalers, model.forecaster).drop("actual")
         ahead = forecasts.forecast_next_hour(latest_windows(readings), scalers, model.forecaster)
-        stored = store_forecasts(store, materialize(redone.unionByName(ahead)), model.version, run_at)
+        rows = materialize(redone.unionByName(ahead))
+        stored = store_forecasts(store, rows, model.version, run_at)
         pairs = scoring.pair_with_actuals(stored, readings)
         store[POINT_METRICS].upsert(scoring.point_scores(pairs, metrics, run_at))
 

@@ -38,4 +38,5 @@ def scans_of(folder: str, frames: list[DataFrame]) -> list[list[str]]:
         for place in range(children.size()):
             yield from walk(children.apply(place), [node.simpleString(100), *above])
 
-    return [scan for rows in frames for scan in walk(rows._jdf.queryExecution().optimizedPlan(), [])]
+    plans = (rows._jdf.queryExecution().optimizedPlan() for rows in frames)
+    return [scan for plan in plans for scan in walk(plan, [])]
