@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourahead.llm.frames import stage
+from hourahead.llm.frames import join_back, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,20 +19,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("id", "component")
 
 
-def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+def _with_lowest(edges: DataFrame, end: str) -> DataFrame:
+    """Add the ``lowest`` lower neighbour of one end of each edge, null if it has none."""
+    lowest = edges.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
+    return join_back(edges, lowest, [end], "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours over to its lowest one."""
-    joined = edges.join(_lowest(edges), F.col("low") == F.col("node"), "left")
-    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
+    return _with_lowest(edges, "low").selectExpr("high", "coalesce(lowest, low) as low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node ties itself and its lower neighbours to the lowest of them."""
-    joined = edges.join(_lowest(edges), F.col("high") == F.col("node"))
-    return joined.selectExpr("if(low = lowest, high, low) as high", "lowest as low").distinct()
+    tied = _with_lowest(edges, "high").selectExpr("if(low = lowest, high, low)", "lowest")
+    return tied.toDF("high", "low").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

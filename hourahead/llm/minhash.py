@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourahead.llm.components import connected_components
-from hourahead.llm.frames import packed, stage, unpacked, workspace
+from hourahead.llm.frames import join_back, packed, stage, unpacked, workspace
 from hourahead.llm.words import (
     distinct,
     gram_hashes,
@@ -121,9 +121,9 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     with workspace() as keep:
         sketches = stage(_sketches(texts, likeness))
         # Documents with equal sets are linked anyway, and the first of them stands for all.
-        firsts = sketches.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("id").alias("first"))
-        copies = sketches.join(firsts, "fingerprint", "left")
-        originals = stage(copies.where("id = first").drop("fingerprint", "first"))
+        firsts = sketches.groupBy("fingerprint").agg(F.min("id").alias("first")).dropna()
+        copies = join_back(sketches, firsts, ["fingerprint"], "left")
+        originals = stage(sketches.join(firsts.selectExpr("first as id"), "id", "semi"))
         members = stage(_buckets(originals))
         suspects = stage(originals.drop("half_keys").join(members.select("id").distinct(), "id"))
         suspect_texts = texts.join(suspects, _DOCUMENT, "semi").dropDuplicates(_DOCUMENT)
@@ -146,17 +146,16 @@ def _buckets(sketches: DataFrame) -> DataFrame:
     # A half key that only one document has can't be part of a table key that two share.
     halves = sketches.select("id", F.explode("half_keys").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1")
-    useful = halves.join(shared, "half", "semi").groupBy("id")
+    useful = join_back(halves, shared, ["half"], "semi").groupBy("id")
     useful = stage(useful.agg(F.sort_array(F.collect_list("half")).alias("halves")))
     left = useful.select("id", "halves", F.posexplode("halves").alias("at", "left"))
     pairs = left.withColumn("right", F.explode(F.slice("halves", F.col("at") + 2, F.size("halves"))))
-    members = pairs.select(F.xxhash64("left", "right").alias("bucket"), "id")
-    # Close documents meet in most tables. One of the buckets with the same members is enough.
-    contents = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("ids")
-    )
-    different = contents.where("size > 1").groupBy("size", "first", "ids")
-    return members.join(different.agg(F.min("bucket").alias("bucket")), "bucket", "semi")
+    members = pairs.select(F.xxhash64("left", "right").alias("key"), "id")
+    # Close documents meet in most tables. Buckets that agree in three marked members are likely to
+    # hold much the same ones, and are merged. That can only add candidates.
+    marks = F.xxhash64(F.min("id"), F.max("id"), F.min(F.xxhash64("id")))
+    contents = members.groupBy("key").agg(F.count("*").alias("size"), marks.alias("bucket"))
+    return join_back(members, contents.where("size > 1"), ["key"]).select("bucket", "id").distinct()
 
 
 def _link(
@@ -188,36 +187,42 @@ def _divided_buckets(members: DataFrame, components: DataFrame, n_pivots: int) -
         F.count("*").alias("n"), F.min("id").alias("first")
     )
     buckets = shares.groupBy("bucket").agg(
-        F.count("*").alias("n_components"),
         F.sum("n").alias("size"),
         F.min("first").alias("first"),
         F.max_by("component", F.struct("n", "component")).alias("largest"),
+        (F.sum("n") - F.max("n")).alias("n_outsiders"),
     )
+    size, n_outsiders = F.col("size"), F.col("n_outsiders")
+    is_outsider = F.col("component") != F.col("largest")
     # The draw depends on the id alone, so overlapping buckets mostly ask for the same pairs.
     draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / float(1 << 53)
-    is_pivot = (F.col("id") == F.col("first")) | (draw * F.col("size") < float(n_pivots - 1))
-    return labelled.join(buckets.where("n_components > 1"), "bucket").select(
+    is_drawn = (F.col("id") == F.col("first")) | (draw * size < float(n_pivots - 1))
+    # Every open pair has a member outside the largest component, so those finish the bucket.
+    is_last_pass = F.least(size, n_outsiders * PIVOT_GROWTH) <= float(n_pivots)
+    n_inner_lanes = F.floor((size - n_outsiders) / LANE_ROWS)
+    n_lanes = F.ceil(F.when(n_inner_lanes > 0, n_outsiders).otherwise(size) / LANE_ROWS)
+    inner_lane = F.when(~is_outsider, -1 - F.pmod(F.hash("id"), F.nullifzero(n_inner_lanes)))
+    return join_back(labelled, buckets.where(n_outsiders > 0), ["bucket"]).select(
         "bucket",
         "id",
         "component",
-        is_pivot.alias("is_pivot"),
-        (F.col("component") == F.col("largest")).alias("in_largest"),
-        F.ceil(F.col("size") / LANE_ROWS).alias("n_lanes"),
+        F.when(is_last_pass, is_outsider).otherwise(is_drawn).alias("is_pivot"),
+        F.coalesce(inner_lane, F.pmod(F.hash("id"), n_lanes)).alias("lane"),
+        n_lanes.alias("n_lanes"),
+        n_inner_lanes.alias("n_inner_lanes"),
     )
 
 
 def _candidates(members: DataFrame, min_similarity_pct: int) -> DataFrame:
     """The different pairs of a pivot and a member of another component that may be linked.
 
-    A bucket is salted into lanes, with negative numbers for its largest component. That
-    component's own pivots stay out of those lanes, so a big group is never compared with itself.
+    A bucket is salted into lanes. A component that fills whole lanes gets its own, with negative
+    numbers. Its pivots stay out of those, so a big group is never compared with itself.
     """
-    salt = F.pmod(F.xxhash64("id"), "n_lanes")
-    lane = F.when(F.col("in_largest"), -1 - salt).otherwise(salt)
-    lanes = F.expr("explode(sequence(if(in_largest, 0, -n_lanes), n_lanes - 1))")
+    lanes = F.expr("explode(sequence(if(lane < 0, 0, -n_inner_lanes), n_lanes - 1))")
     facts = F.struct("id", "component", "n_shingles", "bitmap")
     pivots = members.where("is_pivot").select("bucket", lanes.alias("lane"), facts.alias("a"))
-    others = members.select("bucket", lane.alias("lane"), facts.alias("b"))
+    others = members.select("bucket", "lane", facts.alias("b"))
     met = pivots.join(others, ["bucket", "lane"]).where("a.component != b.component")
     close = met.where(_may_be_linked(F.col("a"), F.col("b"), min_similarity_pct))
     return close.selectExpr(
