@@ -24,7 +24,7 @@ def judge_rows(rows: DataFrame, schema: Schema) -> DataFrame:
 
 
 def judge_offers(offers: DataFrame, stored: DataFrame, schema: Schema, order: str) -> DataFrame:
-    """What inserting ``offers`` one by one in their ``order`` would do, as ``n`` per ``verdict``.
+    """What inserting ``offers`` one by one in their ``order`` would do: ``copies`` per verdict.
 
     The first valid offer of a key that isn't ``stored`` is accepted. It is found by a partial
     aggregate and matched by its content, so a key offered over and over never fills one task.
@@ -37,12 +37,12 @@ def judge_offers(offers: DataFrame, stored: DataFrame, schema: Schema, order: st
     outcomes = """stack(2, 'accepted', n_accepted,
                            coalesce(broken, 'duplicate'), count - coalesce(n_accepted, 0))"""
     judged = checked.join(winners, "offer", "left")
-    return judged.selectExpr("offer.*", f"{outcomes} as (verdict, n)").where("n > 0")
+    return judged.selectExpr("offer.*", f"{outcomes} as (verdict, copies)").where("copies > 0")
 
 
 def refusals(judged: DataFrame, schema: Schema) -> DataFrame:
-    """The refused ones among rows with a ``verdict`` and a count ``n``, for ``schema.refused``."""
+    """The refused ones among rows with a ``verdict`` and ``copies``, for ``schema.refused``."""
     as_instants = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     entry = F.to_json(F.struct(*schema.types), as_instants).alias("entry")
     refused = judged.where("verdict != 'accepted'")
-    return refused.groupBy(entry, "verdict").agg(F.sum("n").alias("n"))
+    return refused.groupBy(entry, "verdict").agg(F.sum("copies").alias("copies"))

@@ -99,7 +99,7 @@ def insert_rows(
     """Insert rows by their ``order`` column under the table's rules, changing no stored row.
 
     Columns that aren't offered take their defaults, and created_at the run time. Refused rows go to
-    ``schema.refused``. Returns each distinct offer with its number ``n`` of copies per ``verdict``.
+    ``schema.refused``. Returns each distinct offer with its number of ``copies`` per ``verdict``.
     """
     if "created_at" not in offers.columns:
         offers = offers.withColumn("created_at", F.lit(run_at))

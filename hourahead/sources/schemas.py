@@ -38,7 +38,7 @@ class Schema:
     @property
     def refused(self) -> Schema:
         """The table that holds each refused row as JSON, with its verdict and number of copies."""
-        return keyed(f"refused_{self.name}", entry=TEXT, verdict=TEXT).having(n=LONG)
+        return keyed(f"refused_{self.name}", entry=TEXT, verdict=TEXT).having(copies=LONG)
 
     def having(self, **value_types: str) -> Schema:
         return replace(self, value_types={**self.value_types, **value_types})

@@ -159,7 +159,7 @@ class Table:
         written = write(counted.where("verdict is null").drop("verdict"))
         if n_refused := counts.get["refused"]:
             refused = self._store[self.schema.refused]
-            refused.upsert(rules.refusals(judged.withColumn("n", F.lit(1)), self.schema))
+            refused.upsert(rules.refusals(judged.withColumn("copies", F.lit(1)), self.schema))
             log.warning("Refused %d rows; see %s.", n_refused, refused.path)
         return written
 

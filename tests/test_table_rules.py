@@ -40,7 +40,7 @@ def test_inserts_take_the_first_valid_offer_and_a_second_run_takes_none(store):
     verdicts = insert_rows(store, MODEL_METADATA, offers, "place", at(1))
     expected = [(1, "duplicate"), (2, "null_type"), (3, "accepted"), (3, "duplicate")]
     expected += [(4, "duplicate"), (5, "accepted")]
-    assert_rows(verdicts.select("place", "verdict", "n"), [(*row, 1) for row in expected])
+    assert_rows(verdicts.select("place", "verdict", "copies"), [(*row, 1) for row in expected])
     again = insert_rows(store, MODEL_METADATA, offers, "place", at(2))
     assert again.where("verdict = 'accepted'").isEmpty()
 
@@ -49,3 +49,13 @@ def test_inserts_take_the_first_valid_offer_and_a_second_run_takes_none(store):
     defaults = "consumption_mwh", True
     assert_rows(store[MODEL_METADATA].read().select(*columns), [row + defaults for row in stored])
     assert ("V1", "null_type", 1) in refused(store, MODEL_METADATA)
+
+
+def test_a_metric_is_inserted_once_and_never_over_a_stored_one(store):
+    stored, new = (1, at(0), "v1", 1, 5.0), (1, at(1), "v1", 1, None)
+    store[POINT_METRICS].upsert(frame(POINT_METRICS, [stored]))
+    offers = frame(POINT_METRICS, [stored[:4], new, new]).selectExpr("*", "0 as place")
+    verdicts = insert_rows(store, POINT_METRICS, offers, "place", START)
+    expected = [(at(0), "duplicate", 1), (at(1), "accepted", 1), (at(1), "duplicate", 1)]
+    assert_rows(verdicts.select("ts", "verdict", "copies"), expected)
+    assert_rows(store[POINT_METRICS].read().select(*POINT_METRICS.key, "mae"), [stored, new])
