@@ -32,6 +32,7 @@ class Recipe:
     """
 
     max_gram: int = 2
+    echo_gram: int = 12
     hash_bits: int = 18
     smoothing: float = 1.0
     cost: float = 1.0
@@ -41,9 +42,15 @@ class Recipe:
     seed: int = 0
 
     def indicators(self, text: bytes) -> np.ndarray:
-        """The features that a whole text has. Case is kept, since shouting says much."""
+        """The features that a whole text has. Case is kept, since shouting says much.
+
+        A set of token n-grams can't show that a text stutters, so n-grams of whether each token
+        equals the one before it are features too.
+        """
         tokens = word_hashes(TOKEN.findall(text))
-        grams = np.concatenate([gram_hashes(tokens, n) for n in range(1, self.max_gram + 1)])
+        echoes = gram_hashes((tokens[1:] == tokens[:-1]).astype(np.uint64), self.echo_gram)
+        lexical = (gram_hashes(tokens, n) for n in range(1, self.max_gram + 1))
+        grams = np.concatenate([*lexical, echoes])
         return distinct((grams >> (64 - self.hash_bits)).astype(np.int32))
 
 
