@@ -15,7 +15,7 @@ import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -107,10 +107,14 @@ class Table:
 
         Columns in ``keep`` hold on to their stored values, unless those are null.
         """
+        self.prepare_rewrite(rows, keep)()
+
+    def prepare_rewrite(self, rows: DataFrame, keep: Sequence[str] = ()) -> Callable[[], object]:
+        """Do the work of a ``rewrite``, which takes effect when the returned function is called."""
         current = self._current()
         with scratch_scope():
             rows = self._checked(rows, materialize if self.schema.rules else lambda same: same)
-            self._commit(self._folded(current, rows, keep))
+            return partial(self._commit, self._folded(current, rows, keep))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table; return them as written."""

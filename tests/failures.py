@@ -25,5 +25,5 @@ def crash_at(schema: Schema, after_writing: bool = False) -> Iterator[None]:
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(Table, "upsert", crashing(Table.upsert))
-        patch.setattr(Table, "rewrite", crashing(Table.rewrite))
+        patch.setattr(Table, "prepare_rewrite", crashing(Table.prepare_rewrite))
         yield
