@@ -7,7 +7,7 @@ from hourahead.llm.frames import join_back, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For two columns of linked ids: each ``id`` with the smallest id it reaches, its ``component``.
+    """For two columns of linked ids: each ``id`` with the smallest it reaches, its ``component``.
 
     The smallest id of a component gets no row. The steps taken grow with the logarithm of the
     component size. Each is a pre-aggregated minimum and a join, so no task holds a neighbourhood.

@@ -12,7 +12,6 @@ different. So the components are those that verifying every candidate would give
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
 
 import numpy as np
 import xxhash
@@ -30,17 +29,20 @@ from hourahead.llm.words import (
     utf8,
     word_hashes,
 )
+from hourahead.session import broadcast_if_few
 
 # Each pass over the buckets that are still divided takes this many times more pivots.
-PIVOT_GROWTH = 32
+PIVOT_GROWTH = 64
 # Members of a bucket that go to one task; larger buckets are salted.
 LANE_ROWS = 256
-# The length of a document's parity bitmap, in 64-bit words.
+# The length of a document's parity bitmap, in 64-bit words. Larger sets get a wide one as well.
 BITMAP_WORDS = 16
 # Shingles that are minhashed at a time, which bounds the memory for very long texts.
 BLOCK_SHINGLES = 2048
 
 _DOCUMENT = ["id", "text_hash"]
+_SKETCH = """n_shingles long, fingerprint binary, half_keys array<long>,
+             bitmap array<long>, wide_bitmap array<long>"""
 
 
 @dataclass(frozen=True)
@@ -64,19 +66,19 @@ class Likeness:
         return (1 - agree) ** n + n * agree * (1 - agree) ** (n - 1)
 
     def sketch(self, text: bytes) -> tuple:
-        """The size of a text's set, a fingerprint of the set, its half keys and its bitmap."""
+        """The size of a text's set, a fingerprint of the set, its half keys and its bitmaps."""
         words = word_hashes(text.lower().split())
         if not len(words):
-            return 0, None, None, None
+            return 0, None, None, None, None
         shingles = distinct(gram_hashes(words, min(self.shingle_words, len(words))))
         permutations = odd_numbers(self.n_half_keys * self.half_key_hashes, self.seed)[:, None]
         blocks = (shingles[n : n + BLOCK_SHINGLES] for n in range(0, len(shingles), BLOCK_SHINGLES))
         minhashes = reduce(np.minimum, ((permutations * block).min(axis=1) for block in blocks))
         half_keys = scramble(minhashes).reshape(self.n_half_keys, -1).sum(axis=1)
-        n_bits = 64 * BITMAP_WORDS
-        parity = np.bincount((shingles % n_bits).astype(np.intp), minlength=n_bits) & 1
-        bitmap = np.packbits(parity.astype(bool)).view(np.int64)
-        return len(shingles), xxhash.xxh3_128_digest(shingles), half_keys.view(np.int64), bitmap
+        n_wide = (1 << len(shingles).bit_length()) // 64
+        wide = _parity_bitmap(shingles, n_wide) if n_wide > BITMAP_WORDS else None
+        identity = len(shingles), xxhash.xxh3_128_digest(shingles)
+        return *identity, half_keys.view(np.int64), _parity_bitmap(shingles, BITMAP_WORDS), wide
 
     def are_linked(self, text: bytes, other: bytes) -> bool:
         """The exact test, on the shingles themselves rather than on their hashes."""
@@ -114,6 +116,11 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return unpacked(kept).union(docs.where("doc_id is null"))
 
 
+def _parity_bitmap(shingles: np.ndarray, n_words: int) -> np.ndarray:
+    hits = np.bincount((shingles % (64 * n_words)).astype(np.intp), minlength=64 * n_words)
+    return np.packbits(hits % 2 == 1).view(np.int64)
+
+
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), "text"
@@ -126,7 +133,8 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
         originals = stage(sketches.join(firsts.selectExpr("first as id"), "id", "semi"))
         members = stage(_buckets(originals))
         suspects = stage(originals.drop("half_keys").join(members.select("id").distinct(), "id"))
-        suspect_texts = texts.join(suspects, _DOCUMENT, "semi").dropDuplicates(_DOCUMENT)
+        wanted = broadcast_if_few(suspects.select(*_DOCUMENT))
+        suspect_texts = texts.join(wanted, _DOCUMENT, "semi").dropDuplicates(_DOCUMENT)
         components = _link(members, suspects, stage(suspect_texts.drop("text_hash")), likeness)
         labelled = copies.join(components.toDF("first", "component"), "first", "left")
         component = F.coalesce("component", "first", "id").alias("component")
@@ -134,28 +142,29 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    fields = "n_shingles long, fingerprint binary, half_keys array<long>, bitmap array<long>"
-    sketch = per_row(likeness.sketch, fields, utf8(F.col("text"))).alias("sketch")
+    sketch = per_row(likeness.sketch, _SKETCH, utf8(F.col("text"))).alias("sketch")
     sketches = texts.select(*_DOCUMENT, sketch).select(*_DOCUMENT, "sketch.*")
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n_shingles"), "text_hash"))
     return sketches.withColumn("place", place).where("place = 1").drop("place")
 
 
 def _buckets(sketches: DataFrame) -> DataFrame:
-    """The members (bucket, id) of all buckets that hold several documents."""
+    """The members (bucket, id) of all buckets with several, beside their bucket's ``first``."""
     # A half key that only one document has can't be part of a table key that two share.
     halves = sketches.select("id", F.explode("half_keys").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1")
     useful = join_back(halves, shared, ["half"], "semi").groupBy("id")
     useful = stage(useful.agg(F.sort_array(F.collect_list("half")).alias("halves")))
     left = useful.select("id", "halves", F.posexplode("halves").alias("at", "left"))
-    pairs = left.withColumn("right", F.explode(F.slice("halves", F.col("at") + 2, F.size("halves"))))
+    pairs = left.withColumn("right", F.expr("explode(slice(halves, at + 2, size(halves)))"))
     members = pairs.select(F.xxhash64("left", "right").alias("key"), "id")
     # Close documents meet in most tables. Buckets that agree in three marked members are likely to
     # hold much the same ones, and are merged. That can only add candidates.
     marks = F.xxhash64(F.min("id"), F.max("id"), F.min(F.xxhash64("id")))
-    contents = members.groupBy("key").agg(F.count("*").alias("size"), marks.alias("bucket"))
-    return join_back(members, contents.where("size > 1"), ["key"]).select("bucket", "id").distinct()
+    contents = members.groupBy("key").agg(
+        F.count("*").alias("size"), F.min("id").alias("first"), marks.alias("bucket")
+    )
+    return join_back(members, contents.where("size > 1"), ["key"]).drop("key", "size").distinct()
 
 
 def _link(
@@ -164,12 +173,18 @@ def _link(
     """The components (id, component) that the verified candidates of all buckets form.
 
     A pivot is compared with the rest of its bucket and then leaves it. A bucket is done once its
-    remaining members are all connected, which for a group of near copies takes one pivot.
+    remaining members are all connected. For a group of near copies, its first member is enough.
     """
-    components = members.select("id", F.col("id").alias("component")).limit(0)
-    n_pivots = 1
+    members = members.where("id != first")
+    stars = members.select("first", "id").distinct()
+    alone = sketches.withColumn("component", F.col("id"))
+    for key, side in (("id", "b"), ("first", "a")):
+        stars = stars.join(alone.select(F.col("id").alias(key), _facts(side)), key)
+    components = connected_components(_verified(_candidates(stars, likeness), texts, likeness))
+
+    n_pivots = PIVOT_GROWTH
     while (divided := stage(_divided_buckets(members, components, n_pivots))).count():
-        pairs = _candidates(divided.join(sketches, "id"), likeness.min_similarity_pct)
+        pairs = _candidates(_meetings(divided.join(sketches, "id")), likeness)
         merged = connected_components(_verified(pairs, texts, likeness))
         moved = components.join(merged.toDF("component", "into"), "component", "left")
         moved = moved.select("id", F.coalesce("into", "component").alias("component"))
@@ -183,12 +198,9 @@ def _divided_buckets(members: DataFrame, components: DataFrame, n_pivots: int) -
     """The members of buckets that span several components, about ``n_pivots`` of each marked."""
     labelled = members.join(components, "id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "id"))
-    shares = labelled.groupBy("bucket", "component").agg(
-        F.count("*").alias("n"), F.min("id").alias("first")
-    )
+    shares = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     buckets = shares.groupBy("bucket").agg(
         F.sum("n").alias("size"),
-        F.min("first").alias("first"),
         F.max_by("component", F.struct("n", "component")).alias("largest"),
         (F.sum("n") - F.max("n")).alias("n_outsiders"),
     )
@@ -196,7 +208,7 @@ def _divided_buckets(members: DataFrame, components: DataFrame, n_pivots: int) -
     is_outsider = F.col("component") != F.col("largest")
     # The draw depends on the id alone, so overlapping buckets mostly ask for the same pairs.
     draw = F.shiftrightunsigned(F.xxhash64("id"), 11) / float(1 << 53)
-    is_drawn = (F.col("id") == F.col("first")) | (draw * size < float(n_pivots - 1))
+    is_drawn = draw * size < float(n_pivots)
     # Every open pair has a member outside the largest component, so those finish the bucket.
     is_last_pass = F.least(size, n_outsiders * PIVOT_GROWTH) <= float(n_pivots)
     n_inner_lanes = F.floor((size - n_outsiders) / LANE_ROWS)
@@ -213,18 +225,25 @@ def _divided_buckets(members: DataFrame, components: DataFrame, n_pivots: int) -
     )
 
 
-def _candidates(members: DataFrame, min_similarity_pct: int) -> DataFrame:
-    """The different pairs of a pivot and a member of another component that may be linked.
+def _facts(side: str) -> Column:
+    return F.struct("id", "component", "n_shingles", "bitmap", "wide_bitmap").alias(side)
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Each pivot ``a`` with the members ``b`` of its bucket, for ``_candidates`` to choose from.
 
     A bucket is salted into lanes. A component that fills whole lanes gets its own, with negative
     numbers. Its pivots stay out of those, so a big group is never compared with itself.
     """
     lanes = F.expr("explode(sequence(if(lane < 0, 0, -n_inner_lanes), n_lanes - 1))")
-    facts = F.struct("id", "component", "n_shingles", "bitmap")
-    pivots = members.where("is_pivot").select("bucket", lanes.alias("lane"), facts.alias("a"))
-    others = members.select("bucket", "lane", facts.alias("b"))
-    met = pivots.join(others, ["bucket", "lane"]).where("a.component != b.component")
-    close = met.where(_may_be_linked(F.col("a"), F.col("b"), min_similarity_pct))
+    pivots = members.where("is_pivot").select("bucket", lanes.alias("lane"), _facts("a"))
+    return pivots.join(members.select("bucket", "lane", _facts("b")), ["bucket", "lane"])
+
+
+def _candidates(meetings: DataFrame, likeness: Likeness) -> DataFrame:
+    """The different pairs that may link two components. Spark tests this inside the join."""
+    may_be_linked = _may_be_linked(F.col("a"), F.col("b"), likeness.min_similarity_pct)
+    close = meetings.where(F.expr("a.component != b.component") & may_be_linked)
     return close.selectExpr(
         "least(a.id, b.id) as low",
         "greatest(a.id, b.id) as high",
@@ -239,10 +258,25 @@ def _may_be_linked(a: Column, b: Column, min_similarity_pct: int) -> Column:
     Every shingle flips one bit of its document's bitmap, so each bit in which two bitmaps differ
     stands for at least one shingle that only one of them has.
     """
-    flipped = (F.bit_count(a["bitmap"][n].bitwiseXOR(b["bitmap"][n])) for n in range(BITMAP_WORDS))
-    unshared = F.greatest(reduce(add, flipped), F.abs(a["n_shingles"] - b["n_shingles"]))
-    sizes = a["n_shingles"] + b["n_shingles"]
-    return unshared * (100 + min_similarity_pct) <= sizes * (100 - min_similarity_pct)
+
+    def allows(n_unshared: Column) -> Column:
+        sizes = a["n_shingles"] + b["n_shingles"]
+        return n_unshared * (100 + min_similarity_pct) <= sizes * (100 - min_similarity_pct)
+
+    def add_word(total: Column, n: Column) -> Column:
+        # Of sets that are close in size, one may have twice the width, and is folded in half.
+        words = (F.get(side["wide_bitmap"], at) for side in (a, b) for at in (n, n + width))
+        return total + F.bit_count(reduce(_xor, map(F.zeroifnull, words)))
+
+    width = F.least(*(F.zeroifnull(F.array_size(side["wide_bitmap"])) for side in (a, b)))
+    wide = F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0).cast("long"), add_word)
+    narrow = sum(F.bit_count(_xor(a["bitmap"][n], b["bitmap"][n])) for n in range(BITMAP_WORDS))
+    at_a_glance = allows(F.greatest(narrow, F.abs(a["n_shingles"] - b["n_shingles"])))
+    return at_a_glance & ((width == 0) | allows(wide))
+
+
+def _xor(a: Column, b: Column) -> Column:
+    return a.bitwiseXOR(b)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:

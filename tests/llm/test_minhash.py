@@ -57,6 +57,7 @@ def test_odd_texts(spark):
     texts = [None, None, "", " \n", "One", "oNE ", "É", "é", "a b", "a\tb", "b a", "a b a b a"]
     texts += ["1 2 3 4 5", "1 2 3 4 5 6", "7 8 9 10", "7 8 9 10 11"]
     texts += [prose("long", 50_000), prose("long", 45_000)]
+    texts += [prose(width, width + n) for width in (1024, 4096) for n in (-60, 60)]
     rows = list(enumerate(texts))
     docs = with_clashes(documents(spark, rows), "n_shingles", "component_id", "kept")
     found = near_duplicate_components(docs, Likeness(shingle_words=2))
