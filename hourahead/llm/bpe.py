@@ -2,43 +2,42 @@
 
 Every merge makes a vocabulary token. If two adjacent bytes occur side by side in no token, no
 merge can ever cross the place between them, so it is a certain cut. The fragments between such
-cuts are encoded independently and their ids concatenated. Fragments are short and recur, so a
-worker merges each one once and remembers the result. Nothing is shuffled.
+cuts are encoded independently and their ids concatenated. Fragments are short and recur, so each
+different one is merged only once per batch. Nothing is shuffled.
 """
 
-import heapq
 import json
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cache
+from itertools import accumulate, groupby
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
-from hourahead.llm.words import per_row, utf8
-
-# The split pattern of byte-level tokenizers. Tokens never span two of its matches.
-PIECE = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
-# A piece ends where white space begins, whatever stands before or after.
-WORD_END = regex.compile(r"(?<=\S)\s")
+from hourahead.llm.merging import LETTER, NUMBER, OTHER, SPACE, Encoder
+from hourahead.llm.words import utf8
 
+# Characters that are encoded at a time, which bounds a task's working memory at about 100 MB.
+BATCH_CHARS = 1 << 22
+# Longer texts are encoded in stretches of about this length.
 STRETCH_CHARS = 1 << 16
-MEMO_ENTRIES = 400_000
-MEMO_KEY_LENGTH = 64
+# A piece ends where white space begins, whatever stands before or after.
+WORD_END = re.compile(r"(?<=\S)[ \n]")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Tokens by id, each mergeable pair of ids with its rank and result, and special tokens."""
+    """Tokens by id, the merges and character kinds that ``Encoder`` takes, and special tokens."""
 
     tokens: list[bytes]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    merges: np.ndarray
+    kinds: np.ndarray
     specials: dict[str, int]
 
     @classmethod
@@ -47,15 +46,14 @@ class Vocabulary:
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         if not _is_plain_byte_bpe(spec):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
-        ids, byte_of = spec["model"]["vocab"], _byte_alphabet()
+        ids, byte_of = spec["model"]["vocab"], _byte_alphabet().get
         specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        by_id = {n: bytes(map(byte_of.get, name)) for name, n in ids.items() if name not in specials}
+        by_id = {n: bytes(map(byte_of, name)) for name, n in ids.items() if name not in specials}
         by_id |= {n: name.encode() for name, n in specials.items()}
-        merges = {}
-        for rank, pair in enumerate(spec["model"]["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            merges[ids[left], ids[right]] = rank, ids[left + right]
-        return cls([by_id.get(n, b"") for n in range(max(by_id) + 1)], merges, specials)
+        tokens = [by_id.get(n, b"") for n in range(max(by_id) + 1)]
+        pairs = (x.split(" ") if isinstance(x, str) else x for x in spec["model"]["merges"])
+        merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+        return cls(tokens, merges, _character_kinds(), specials)
 
 
 def encode(
@@ -67,16 +65,16 @@ def encode(
     has no ids. Every row is encoded on its own, so repeated rows, other nulls and empty tables
     pass through as they are.
     """
-    shared = rows.sparkSession.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
+    shared = rows.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
-    def encode_text(data: bytes) -> np.ndarray:
-        # A worker keeps a broadcast between tasks, and with it what its encoder has remembered.
-        state = shared.value
-        if "encoder" not in state:
-            state["encoder"] = Encoder(Vocabulary(**state["vocabulary"]))
-        return state["encoder"].encode(data.decode(errors="replace"))
+    # Catalyst would copy a plain Arrow function into every other one that takes its result.
+    @F.arrow_udf("array<int>")
+    def encode_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts = [data.as_py().decode(errors="replace") for data in batch]
+            yield pa.array(encode_batch(texts, Vocabulary(**shared.value)), pa.list_(pa.int32()))
 
-    return rows.withColumn(into, per_row(encode_text, "array<int>", utf8(F.col(text))))
+    return rows.withColumn(into, encode_text(utf8(F.col(text))))
 
 
 def decode(
@@ -109,69 +107,23 @@ def per_id_list(function: Callable[[np.ndarray], str], ids: Column) -> Column:
     return F.arrow_udf(apply, "string")(ids)
 
 
-class Encoder:
-    """Encodes the texts of one worker, remembering a bounded number of pieces and fragments."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._merges, self._specials = vocabulary.merges, vocabulary.specials
-        self._byte_ids = {data[0]: n for n, data in enumerate(vocabulary.tokens) if len(data) == 1}
-        self._joinable = {pair for data in vocabulary.tokens for pair in pairwise(data)}
-        longest_first = sorted(vocabulary.specials, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._piece_ids = _Memo(self._encode_piece).__getitem__
-        self._fragment_ids = _Memo(self._merge).__getitem__
-
-    def encode(self, text: str) -> np.ndarray:
-        parts = []
-        for n, section in enumerate(self._special.split(text)):
-            if n % 2:
-                parts.append(self._specials[section].to_bytes(4, "little"))
-                continue
-            for stretch in _stretches(section):
-                parts.append(b"".join(map(self._piece_ids, PIECE.findall(stretch))))
-        return np.frombuffer(b"".join(parts), "<i4")
-
-    def fragments(self, data: bytes) -> list[bytes]:
-        """``data`` cut between all adjacent bytes that no token holds side by side."""
-        cuts = [n for n, pair in enumerate(pairwise(data), 1) if pair not in self._joinable]
-        return [data[start:end] for start, end in pairwise([0, *cuts, len(data)])]
-
-    def _encode_piece(self, piece: str) -> bytes:
-        return b"".join(map(self._fragment_ids, self.fragments(piece.encode())))
-
-    def _merge(self, fragment: bytes) -> bytes:
-        """Apply merges by rank, leftmost first. A heap keeps very long fragments at n log n."""
-        merge_of = self._merges.get
-        ids = [None, *map(self._byte_ids.__getitem__, fragment), None]
-        before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
-        heap = [(merge, n) for n, pair in enumerate(pairwise(ids)) if (merge := merge_of(pair))]
-        heapq.heapify(heap)
-        while heap:
-            merge, left = heapq.heappop(heap)
-            right = after[left]
-            if merge_of((ids[left], ids[right])) != merge:
-                continue
-            ids[left], ids[right] = merge[1], None
-            after[left], before[after[right]] = after[right], left
-            for n in (before[left], left):
-                if merge := merge_of((ids[n], ids[after[n]])):
-                    heapq.heappush(heap, (merge, n))
-        return np.array([n for n in ids if n is not None], "<i4").tobytes()
-
-
-class _Memo(dict):
-    """Results of a function by argument. It keeps short arguments only, and empties when full."""
-
-    def __init__(self, function: Callable):
-        self._function = function
-
-    def __missing__(self, key):
-        value = self._function(key)
-        if len(key) <= MEMO_KEY_LENGTH:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
+def encode_batch(texts: Sequence[str], vocabulary: Vocabulary) -> list[np.ndarray]:
+    """The ids of each of a task's texts."""
+    longest_first = sorted(vocabulary.specials, key=len, reverse=True)
+    special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+    parts = [
+        [part for section in special.split(text) for part in _stretches(section)] for text in texts
+    ]
+    ids = {name: np.array([n], np.int32) for name, n in vocabulary.specials.items()}
+    ids[""] = np.zeros(0, np.int32)
+
+    encoder = Encoder(vocabulary.tokens, vocabulary.merges, vocabulary.kinds)
+    plain = [*dict.fromkeys(part for of_text in parts for part in of_text if part not in ids)]
+    sized = zip(plain, accumulate(map(len, plain)))
+    for _, batch in groupby(sized, lambda item: item[1] // BATCH_CHARS):
+        stretches = [stretch for stretch, _ in batch]
+        ids.update(zip(stretches, encoder.encode(stretches)))
+    return [np.concatenate([ids[part] for part in of_text]) for of_text in parts]
 
 
 def _stretches(text: str) -> Iterator[str]:
@@ -183,6 +135,19 @@ def _stretches(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+@cache
+def _character_kinds() -> np.ndarray:
+    """Each code point's kind, by the version of Unicode that the tokenizers library knows."""
+    # Only the first four planes hold letters, numbers and spaces.
+    characters = np.arange(0x40000, dtype="<u4").tobytes().decode("utf-32-le", errors="replace")
+    kinds = np.full(0x110000, OTHER, np.uint8)
+    for kind, pattern in {LETTER: r"\P{L}+", NUMBER: r"\P{N}+", SPACE: r"\S+"}.items():
+        others_removed = pre_tokenizers.Split(Regex(pattern), "removed")
+        for _, (start, end) in others_removed.pre_tokenize_str(characters):
+            kinds[start:end] = kind
+    return kinds
+
+
 def _byte_alphabet() -> dict[str, int]:
     """The byte behind each character of a token's name: visible Latin-1 ones stand for themselves,
     and the others are numbered from U+0100 on."""
