@@ -11,19 +11,24 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import accumulate, groupby
+from hashlib import sha256
+from itertools import accumulate, batched, groupby
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 from tokenizers import Regex, pre_tokenizers
 
+from hourahead.llm.frames import packed, unpacked
 from hourahead.llm.merging import LETTER, NUMBER, OTHER, SPACE, Encoder
-from hourahead.llm.words import utf8
+from hourahead.llm.words import per_row, utf8
 
-# Characters that are encoded at a time, which bounds a task's working memory at about 100 MB.
+# The most rows and characters that are encoded at a time, in about 100 MB of working memory.
+BATCH_ROWS = 768
 BATCH_CHARS = 1 << 22
 # Longer texts are encoded in stretches of about this length.
 STRETCH_CHARS = 1 << 16
@@ -65,16 +70,8 @@ def encode(
     has no ids. Every row is encoded on its own, so repeated rows, other nulls and empty tables
     pass through as they are.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vars(vocabulary))
-
-    # Catalyst would copy a plain Arrow function into every other one that takes its result.
-    @F.arrow_udf("array<int>")
-    def encode_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            texts = [data.as_py().decode(errors="replace") for data in batch]
-            yield pa.array(encode_batch(texts, Vocabulary(**shared.value)), pa.list_(pa.int32()))
-
-    return rows.withColumn(into, encode_text(utf8(F.col(text))))
+    ids = _from_ids(rows, vocabulary, text, lambda ids, _: ids, "array<int>")
+    return rows.withColumn(into, ids)
 
 
 def decode(
@@ -85,26 +82,28 @@ def decode(
     Special tokens are spelled out. Null and unknown ids are skipped, a null list gives the empty
     text, and bytes that aren't UTF-8 become U+FFFD.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(np.array([*vocabulary.tokens, b""], object))
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+
+    def decode_ids(token_ids: list[int | None] | None) -> str:
+        known = range(len(shared.value))
+        return _spelled([n for n in token_ids or () if n is not None and n in known], shared.value)
 
-    def decode_ids(token_ids: np.ndarray) -> str:
-        unknown = len(shared.value) - 1
-        known = np.where((token_ids >= 0) & (token_ids < unknown), token_ids, unknown)
-        return b"".join(shared.value[known].tolist()).decode(errors="replace")
+    return rows.withColumn(into, per_row(decode_ids, "string", F.col(ids)))
 
-    return rows.withColumn(into, per_id_list(decode_ids, F.col(ids)))
 
+def round_trip(rows: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode`` in one pass, which takes one Python worker per task, not two.
 
-def per_id_list(function: Callable[[np.ndarray], str], ids: Column) -> Column:
-    """A text that ``function`` makes of each list of ids; null ids reach it as -1."""
+    Adds token_ids, ``ids_sha256`` of them as little-endian 32-bit integers, and ``decoded``.
+    """
 
-    def apply(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().fill_null(-1).to_numpy()
-        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-        return pa.array(map(function, np.split(flat, ends)[:-1]), pa.string())
+    def there_and_back(ids: np.ndarray, tokens: list[bytes]) -> tuple:
+        return ids, sha256(ids.astype("<u4")).hexdigest(), _spelled(ids.tolist(), tokens)
 
-    apply.__name__ = function.__name__
-    return F.arrow_udf(apply, "string")(ids)
+    fields = {"token_ids": "array<int>", "ids_sha256": "string", "decoded": "string"}
+    layout = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    results = packed(rows, trip=_from_ids(rows, vocabulary, text, there_and_back, layout))
+    return unpacked(results, **{name: F.col("trip")[name] for name in fields})
 
 
 def encode_batch(texts: Sequence[str], vocabulary: Vocabulary) -> list[np.ndarray]:
@@ -126,6 +125,31 @@ def encode_batch(texts: Sequence[str], vocabulary: Vocabulary) -> list[np.ndarra
     return [np.concatenate([ids[part] for part in of_text]) for of_text in parts]
 
 
+def _from_ids(
+    rows: DataFrame, vocabulary: Vocabulary, text: str, finish: Callable, result_type: str
+) -> Column:
+    """What ``finish`` makes of each text's ids and the vocabulary's tokens."""
+    shared = rows.sparkSession.sparkContext.broadcast(vars(vocabulary))
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    @F.arrow_udf(result_type)
+    def encode_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = Vocabulary(**shared.value)
+        for batch in batches:
+            for some in batched(batch, BATCH_ROWS):
+                texts = [data.as_py().decode(errors="replace") for data in some]
+                results = [finish(ids, own.tokens) for ids in encode_batch(texts, own)]
+                yield pa.array(results, arrow_type)
+
+    return encode_text(utf8(F.col(text)))
+
+
+def _spelled(ids: list[int], tokens: list[bytes]) -> str:
+    # Joining bytes takes 80 bytes of bookkeeping per part, so a long list is joined in stretches.
+    stretches = (b"".join(some) for some in batched(map(tokens.__getitem__, ids), STRETCH_CHARS))
+    return b"".join(stretches).decode(errors="replace")
+
+
 def _stretches(text: str) -> Iterator[str]:
     """A long text in parts that end with a word, so that its pieces aren't all held at once."""
     start = 0

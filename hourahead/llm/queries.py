@@ -1,8 +1,5 @@
 """Ready-made corpus jobs over a folder of tables, each a function of ``(spark, data_dir)``."""
 
-import hashlib
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,17 +26,9 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def with_round_trip(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Add token_ids, n_tokens and the SHA-256 of the ids and of the text that they decode to."""
-
-    def ids_sha256(ids: np.ndarray) -> str:
-        return hashlib.sha256(ids.astype("<u4")).hexdigest()
-
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    digests = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": bpe.per_id_list(ids_sha256, F.col("token_ids")),
-        "decoded_sha256": F.sha2("decoded", 256),
-    }
-    return decoded.withColumns(digests).drop("decoded")
+    n_tokens = F.size("token_ids").cast("long")
+    digests = {"n_tokens": n_tokens, "decoded_sha256": F.sha2("decoded", 256)}
+    return bpe.round_trip(docs, vocabulary).withColumns(digests).drop("decoded")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
