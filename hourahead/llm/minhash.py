@@ -149,7 +149,7 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _buckets(sketches: DataFrame) -> DataFrame:
-    """The members (bucket, id) of all buckets with several, beside their bucket's ``first``."""
+    """The members (bucket, id) of all buckets that hold several documents."""
     # A half key that only one document has can't be part of a table key that two share.
     halves = sketches.select("id", F.explode("half_keys").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1")
@@ -158,13 +158,10 @@ def _buckets(sketches: DataFrame) -> DataFrame:
     left = useful.select("id", "halves", F.posexplode("halves").alias("at", "left"))
     pairs = left.withColumn("right", F.expr("explode(slice(halves, at + 2, size(halves)))"))
     members = pairs.select(F.xxhash64("left", "right").alias("key"), "id")
-    # Close documents meet in most tables. Buckets that agree in three marked members are likely to
-    # hold much the same ones, and are merged. That can only add candidates.
-    marks = F.xxhash64(F.min("id"), F.max("id"), F.min(F.xxhash64("id")))
-    contents = members.groupBy("key").agg(
-        F.count("*").alias("size"), F.min("id").alias("first"), marks.alias("bucket")
-    )
-    return join_back(members, contents.where("size > 1"), ["key"]).drop("key", "size").distinct()
+    # Close documents meet in most tables. Naming a bucket after its first member merges those
+    # buckets into one, which can only add candidates.
+    contents = members.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("bucket"))
+    return join_back(members, contents.where("size > 1"), ["key"]).select("bucket", "id").distinct()
 
 
 def _link(
@@ -175,10 +172,9 @@ def _link(
     A pivot is compared with the rest of its bucket and then leaves it. A bucket is done once its
     remaining members are all connected. For a group of near copies, its first member is enough.
     """
-    members = members.where("id != first")
-    stars = members.select("first", "id").distinct()
+    members = stars = members.where("id != bucket")
     alone = sketches.withColumn("component", F.col("id"))
-    for key, side in (("id", "b"), ("first", "a")):
+    for key, side in (("id", "b"), ("bucket", "a")):
         stars = stars.join(alone.select(F.col("id").alias(key), _facts(side)), key)
     components = connected_components(_verified(_candidates(stars, likeness), texts, likeness))
 
