@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourahead.llm.frames import packed, stage, unpacked, workspace
+from hourahead.llm.frames import join_back, packed, stage, unpacked, workspace
 from hourahead.llm.suffix_tree import SuffixTree
 from hourahead.llm.words import gram_hashes, per_row, utf8, word_hashes
 
@@ -83,7 +83,7 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
             "start + if(id > holder, 0, repeat_start) as first",
             "start + if(id > holder, length, repeat_end) as end",
         )
-        listed = spans.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("first", "end")).alias("all"))
+        listed = spans.groupBy(*_DOCUMENT).agg(F.expr("collect_set(struct(first, end)) as all"))
         return keep(listed.selectExpr(*_DOCUMENT, "all.first as starts", "all.end as ends"))
 
 
@@ -101,12 +101,13 @@ def _shared_suffixes(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         chosen = _sliding_argmin(stems, search.window_words - search.stem_words + 1)
         starts = np.flatnonzero(np.diff(chosen, prepend=-1))
         ends = np.append(starts[1:], len(chosen)) + search.window_words - 1
-        digests = [xxhash.xxh3_128_digest(words[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+        digests = [xxhash.xxh3_128_digest(words[start:end]) for start, end in zip(starts, ends)]
         places = np.array([starts, chosen[starts] - starts, ends - starts], np.int32)
         return stems[chosen[starts]].view(np.int64), digests, *places
 
     fields = (
-        "stem array<long>, digest array<binary>, start array<int>, lead array<int>, length array<int>"
+        "stem array<long>, digest array<binary>,"
+        " start array<int>, lead array<int>, length array<int>"
     )
     lists = texts.select(*_DOCUMENT, per_row(anchors, fields, F.col("text")).alias("anchors"))
     lists = lists.select(*_DOCUMENT, "anchors.*")
@@ -114,7 +115,7 @@ def _shared_suffixes(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         each = F.inline(F.arrays_zip("stem", "digest", "start", "lead", "length"))
         suffixes = stage(lists.select(*_DOCUMENT, each))
         stems = suffixes.groupBy("stem").agg((F.min("id") < F.max("id")).alias("is_shared"))
-        return keep(suffixes.join(stems.where("is_shared"), "stem", "semi"))
+        return keep(join_back(suffixes, stems.where("is_shared"), ["stem"], "semi"))
 
 
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -140,7 +141,7 @@ def _leaves(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
     leaf = F.struct("digest", "stem", "lead", "length", "start")
     wanted = firsts.groupBy(*_DOCUMENT).agg(F.collect_list(leaf).alias("leaf"))
     words = per_row(copy_out, "array<binary>", *map(F.col, ("text", "leaf.start", "leaf.length")))
-    copied = texts.join(wanted, _DOCUMENT).withColumn("words", words)
+    copied = texts.join(wanted, _DOCUMENT).dropDuplicates(_DOCUMENT).withColumn("words", words)
     leaves = copied.select(F.col("id").alias("holder"), F.inline(F.arrays_zip("leaf", "words")))
     return leaves.select("leaf.digest", "leaf.stem", "leaf.lead", "holder", "words")
 
@@ -151,8 +152,8 @@ def _search_subtrees(leaves: DataFrame, search: RepeatSearch) -> DataFrame:
     # Rare prefixes make tiny groups, so a task takes several at once.
     n_bins = max(1, math.ceil(2 * leaves.count() / search.group_suffixes))
     grouped = leaves.join(prefixes.where("prefix is not null"), "stem")
-    binned = grouped.select(F.pmod("prefix", n_bins).alias("bin"), "digest", "holder", "lead", "words")
-    schema = leaves.selectExpr("digest", "holder", "lead as repeat_start", "lead as repeat_end").schema
+    binned = grouped.withColumn("bin", F.pmod("prefix", n_bins)).drop("stem", "prefix")
+    schema = leaves.selectExpr("digest", "holder", "lead repeat_start", "lead repeat_end").schema
     found = binned.groupBy("bin").applyInArrow(lambda rows: _deep_nodes(rows, search), schema)
     crowded = prefixes.where("prefix is null")
     if not crowded.isEmpty():
@@ -162,14 +163,15 @@ def _search_subtrees(leaves: DataFrame, search: RepeatSearch) -> DataFrame:
 
 def _group_prefixes(leaves: DataFrame, search: RepeatSearch) -> DataFrame:
     """Per stem, a hash of its shortest prefix with few enough leaves; null if there is none."""
-    words = leaves.select("stem", "lead", F.split(F.col("words").cast("string"), " ").alias("words"))
+    words = leaves.selectExpr("stem", "lead", "split(cast(words as string), ' ') as words")
     hashes = [F.xxhash64(F.slice("words", F.col("lead") + 1, n)) for n in search.prefix_lengths]
     stems = words.groupBy("stem").agg(
         F.count("*").alias("n"), F.array(*map(F.min, hashes)).alias("prefixes")
     )
     prefixes = stage(stems).select("stem", "n", F.posexplode("prefixes").alias("level", "prefix"))
     sizes = prefixes.groupBy("prefix").agg(F.sum("n").alias("excess"))
-    marked = prefixes.join(sizes.where(F.col("excess") > search.group_suffixes), "prefix", "left")
+    too_large = sizes.where(F.col("excess") > search.group_suffixes)
+    marked = join_back(prefixes, too_large, ["prefix"], "left")
     shortest = F.expr("min_by(prefix, level) filter (where excess is null)")
     return marked.groupBy("stem").agg(shortest.alias("prefix"))
 
@@ -215,7 +217,7 @@ def _whole_windows(leaves: DataFrame, search: RepeatSearch) -> DataFrame:
     windows = starts.select("digest", "holder", "at", node.alias("node"))
     firsts = windows.groupBy("node").agg(F.min("holder").alias("first_holder"))
     repeat_at = F.when(F.col("first_holder") < F.col("holder"), F.col("at"))
-    spans = windows.join(firsts, "node").groupBy("digest", "holder")
+    spans = join_back(windows, firsts, ["node"]).groupBy("digest", "holder")
     return spans.agg(*(F.coalesce(x, F.lit(0)) for x in (F.min(repeat_at), F.max(repeat_at) + n)))
 
 
