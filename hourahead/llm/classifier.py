@@ -22,6 +22,9 @@ from hourahead.session import broadcast_if_few
 # A token is a run of letters, digits and non-ASCII characters, or a run of punctuation.
 TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\s\w\x80-\xff]+")
 
+# The labels that a model learns from by default. They can be broadcast, so no text is shuffled.
+SAMPLE_LABELS = 400_000
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -73,15 +76,23 @@ class Classifier:
         return cls(Recipe(**recipe.asDict()), np.array(ratios), np.array(weights), bias)
 
 
-def with_labels(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+def with_labels(
+    docs: DataFrame, labels: DataFrame, label: str, sample_size: int | None = SAMPLE_LABELS
+) -> DataFrame:
     """The text and ``label`` of the documents that ``labels`` marks 0 or 1 under their doc_id.
 
+    Of more than ``sample_size`` labels, about that many are drawn by a hash of their doc_id, so
+    the sample is the same on any cluster. None takes all labels, at the price of shuffling the
+    texts if they are too many to broadcast.
+
     A label given twice counts once, a document with both labels is an example of each, and null
     ids match nothing.
     """
     marks = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label"))
-    known = broadcast_if_few(stage(marks.distinct()))
-    return docs.select("doc_id", "text").join(known, "doc_id").drop("doc_id")
+    known = stage(marks.dropna().distinct())
+    if sample_size is not None and (n_labels := known.count()) > sample_size:
+        known = known.where(F.pmod(F.xxhash64("doc_id"), n_labels) < sample_size)
+    return docs.select("doc_id", "text").join(broadcast_if_few(known), "doc_id").drop("doc_id")
 
 
 def fit_classifier(examples: DataFrame, recipe: Recipe = Recipe()) -> Classifier:

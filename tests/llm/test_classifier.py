@@ -15,7 +15,7 @@ from hourahead.llm.classifier import (
     score_texts,
     with_labels,
 )
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import documents, prose, sample_dir, sample_rows, table, with_clashes
 
 EXAMPLES = "text string, label int"
@@ -77,6 +77,20 @@ def test_labels_are_matched_by_id(spark):
     assert_rows(labelled, [("a", 1), ("b", 0), ("b", 1)])
 
 
+def test_many_labels_are_sampled_so_that_no_text_is_shuffled(spark, monkeypatch):
+    monkeypatch.setattr("hourahead.session.BROADCAST_ROWS", 500)
+    docs = spark.range(5000).selectExpr("id as doc_id", "string(id) as text")
+    labels = spark.range(5000).selectExpr("id as doc_id", "int(id % 4 = 0) as quality")
+    sample = with_labels(docs, labels, "quality", sample_size=400)
+    assert "strategy=broadcast" in sample._jdf.queryExecution().analyzed().toString()
+    drawn = rows_of(sample)
+    assert 340 <= len(drawn) <= 460
+    assert np.mean([label for _, label in drawn]) == pytest.approx(0.25, abs=0.07)
+    assert_rows(with_labels(docs, labels.union(labels).repartition(7), "quality", 400), drawn)
+    assert with_labels(docs, labels, "quality", sample_size=5000).count() == 5000
+    assert with_labels(docs, labels, "quality", sample_size=None).count() == 5000
+
+
 def test_no_examples_one_class_and_no_documents(spark):
     docs, untrained = documents(spark, [(1, "a")]), fit_classifier(table(spark, EXAMPLES, []))
     assert score_texts(docs, untrained).first().score == 0.5
