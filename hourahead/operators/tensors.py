@@ -1,7 +1,8 @@
 """Per-series networks as a table of named tensors, the form in which they are exchanged.
 
 A network's tensors are ``layer<k>.w_ih``, ``.w_hh``, ``.b_ih`` and ``.b_hh`` for each layer k
-from 0, then ``head.w_fc`` and ``head.b_fc``. Weights are flat and row-major.
+from 0, then ``head.w_fc`` and ``head.b_fc``. Weights are flat and row-major. Every tensor carries
+its network's ``scaler_set``, so a reloaded network still serves under the scaler it was trained on.
 """
 
 from __future__ import annotations
@@ -13,14 +14,16 @@ _LAYER_TENSORS = ("w_ih", "w_hh", "b_ih", "b_hh")
 
 
 def to_tensors(checkpoints: DataFrame) -> DataFrame:
-    """One row per tensor: series_id, name, shape and weights."""
-    return checkpoints.select("series_id", F.inline(_tensors()))
+    """One row per tensor: series_id, name, shape, weights and scaler_set."""
+    return checkpoints.select("series_id", F.inline(_tensors()), "scaler_set")
 
 
 def from_tensors(tensors: DataFrame) -> DataFrame:
     """One checkpoint row per series. Evaluating it fails for tensors that don't fit together."""
     entries = F.collect_list(F.struct("name", F.struct("shape", "weights")))
-    saved = tensors.groupBy("series_id").agg(F.map_from_entries(entries).alias("saved"))
+    saved = tensors.groupBy("series_id").agg(
+        F.map_from_entries(entries).alias("saved"), F.max("scaler_set").alias("scaler_set")
+    )
 
     def tensor(name: Column) -> Column:
         return F.try_element_at("saved", name)
@@ -49,7 +52,7 @@ def from_tensors(tensors: DataFrame) -> DataFrame:
     )
     refusal = F.format_string("The tensor shapes of series %d don't fit together.", "series_id")
     checked = networks.where(F.assert_true(fits, refusal).isNull())
-    return checked.select("series_id", "layers", "w_fc", "b_fc")
+    return checked.select("series_id", "layers", "w_fc", "b_fc", "scaler_set")
 
 
 def describe_networks(checkpoints: DataFrame) -> DataFrame:

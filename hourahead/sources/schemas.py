@@ -136,7 +136,9 @@ _NETWORK = {
 }
 CHECKPOINTS = keyed("checkpoints", model_version=TEXT).having(**_NETWORK)
 SERIES_CHECKPOINTS = keyed("series_checkpoints", series_id=LONG).having(**_NETWORK)
-TENSORS = keyed("tensors", series_id=LONG, name=TEXT).having(shape="array<int>", weights=DOUBLES)
+TENSORS = keyed("tensors", series_id=LONG, name=TEXT).having(
+    shape="array<int>", weights=DOUBLES, scaler_set=LONG
+)
 SCALERS = keyed("scalers", series_id=LONG).having(
     data_min=DOUBLE, data_max=DOUBLE, fitted_at=INSTANT
 )

@@ -80,6 +80,7 @@ def test_the_trainer_halves_its_rate_where_the_replay_of_its_log_says(spark):
 def checkpoints(spark):
     networks = {1: Network.random(1, 4, seed=1), 2: Network.random(11, 2, seed=2)}
     rows = [{"series_id": key, **network.to_checkpoint()} for key, network in networks.items()]
+    rows[0]["scaler_set"] = 7
     return frame(SERIES_CHECKPOINTS, rows)
 
 
