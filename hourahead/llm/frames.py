@@ -13,14 +13,15 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared scratch folder and let Spark free the shuffles behind them."""
+    """Write ``rows`` to the shared scratch folder, after which the shuffles behind them are spent.
+
+    Unless the session says otherwise, it is told once and for good to free a finished query's
+    shuffle files. They would fill the executors' disks before a garbage collection got to them.
+    """
     conf = rows.sparkSession.conf
-    before = conf.get(_DROP_SHUFFLE_FILES)
-    conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        return materialize(rows)
-    finally:
-        conf.set(_DROP_SHUFFLE_FILES, before)
+    if conf.get(_DROP_SHUFFLE_FILES, None) is None:
+        conf.set(_DROP_SHUFFLE_FILES, "true")
+    return materialize(rows)
 
 
 @contextmanager
