@@ -7,12 +7,15 @@ from hourahead.llm import (
     bpe,
     chats,
     classifier,
+    infilling,
     minhash,
     mixing,
     neighbours,
+    packing,
     quality,
     recipes,
     sharding,
+    spelling,
     substrings,
     urls,
 )
@@ -113,3 +116,49 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_removed",
         F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
     )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frequent word of the documents, with the far commoner spelling one edit from it."""
+    runs = spelling.letter_runs(read(spark, data_dir, "documents").select("text"))
+    return spelling.group_variants(spelling.count_words(runs))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training; digest the way there and back."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    there = infilling.streamed_sha256(F.col("pieces"), F.col("text"))
+    back = infilling.streamed_sha256(F.col("restored_pieces"), F.col("output"))
+    return infilling.restore(infilling.fill_in_middle(docs)).select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        there.alias("output_sha256"),
+        back.alias("restored_sha256"),
+    )
+
+
+INFILLED_DOCUMENTS_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, length(body) AS n,
+           [('0x' || substr(sha256('1:' || doc_id), 8 * k + 1, 8))::bigint FOR k IN range(4)] AS h,
+           least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN n = 0 OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM documents),
+cut AS (
+    SELECT *, '<P>' || left(body, low) AS p, '<M>' || substr(body, low + 1, high - low) AS m,
+           '<S>' || substr(body, high + 1) AS s
+    FROM drawn)
+SELECT doc_id, n, form, if(form = 'plain', NULL, low) AS prefix_chars,
+       if(form = 'plain', NULL, high - low) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE body END)
+           AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM cut
+"""
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents' pieces in sequences of 2,048 tokens that keep related texts together."""
+    pieces = packing.pack(read(spark, data_dir, "documents"), recipes.word_tokenising())
+    return pieces.drop("token_ids")

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from hourahead.llm.bpe import Vocabulary
 from hourahead.llm.mixing import Level, Mixture
+from hourahead.llm.tokenising import Tokenising
 from hourahead.llm.urls import SiteRule
 from hourahead.llm.words import words_of
 
 N_SHARDS = 40
 
+# The id that follows each document in a packed sequence.
+END_ID = 1
+
 SITE_RULES = (
     SiteRule("allow", "com", "/"),
     SiteRule("block", "example.com", "/en/"),
@@ -52,3 +56,9 @@ def with_domain_and_tokens(docs: DataFrame) -> DataFrame:
 def default_vocabulary(folder: str | None = None) -> Vocabulary:
     """The 50,000-token byte-level vocabulary in ``folder``, by default that in TOKENIZER_DIR."""
     return Vocabulary.from_file(Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def word_tokenising(folder: str | None = None) -> Tokenising:
+    """The 49,000-token word-level tokenizer in ``folder``, by default that in TOKENIZER_DIR."""
+    path = Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return Tokenising.from_file(path, END_ID, by_word=True)
