@@ -7,7 +7,7 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from hourahead.model.progress import Recipe
+from hourahead.model.progress import COMBINING_RULES, SERIES_RECIPE, SHARED_RECIPE, Recipe
 from hourahead.operators.joins import time_filter
 from hourahead.plans import evaluation, forecasting, ingest, setup, training
 from hourahead.plans.database_sync import sync_database
@@ -126,7 +126,7 @@ def _compact(store: Store, args: argparse.Namespace) -> None:
 
 
 def _recipe(args: argparse.Namespace) -> Recipe:
-    return Recipe(epochs=args.epochs, shard_size=args.shard_size)
+    return Recipe(epochs=args.epochs, combine=args.combine, shard_size=args.shard_size)
 
 
 def _instant(text: str) -> datetime:
@@ -156,9 +156,10 @@ def _parser() -> argparse.ArgumentParser:
     for job in (_merge_readings, _merge_forecasts):
         command(job).add_argument("feed", help="Parquet file or folder")
     trainers = command(_train, versioned=True), command(_train_series), command(_search_sizes)
-    for trainer in trainers:
-        trainer.add_argument("--epochs", type=int, default=Recipe.epochs)
-        trainer.add_argument("--shard-size", type=int, default=Recipe.shard_size)
+    for trainer, recipe in zip(trainers, (SHARED_RECIPE, SERIES_RECIPE, SHARED_RECIPE)):
+        trainer.add_argument("--epochs", type=int, default=recipe.epochs)
+        trainer.add_argument("--combine", choices=COMBINING_RULES, default=recipe.combine)
+        trainer.add_argument("--shard-size", type=int, default=recipe.shard_size)
     deploy = command(_deploy, versioned=True)
     deploy.add_argument("weights", help="Parquet checkpoint; for version 'own', one per series")
     deploy.add_argument("scalers", help="Parquet rows of series_id, data_min and data_max")

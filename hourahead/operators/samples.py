@@ -114,19 +114,25 @@ def shuffle_into_batches(
     """Give each sample a ``batch_no`` in every ``epoch``; all batches but the last are full.
 
     Samples are ordered by a hash of their key, the seed and the epoch, so the deal depends on
-    neither row order nor partitioning. The hash's leading bits cut that order into even blocks,
-    a few per task, and only their counts are brought together.
+    neither row order nor partitioning.
     """
-    block_bits = (8 * task_count(samples)).bit_length()
-    drawn = (
-        samples.withColumn("epoch", F.explode(F.lit(list(epochs))))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "series_id", "ts"))
-        .withColumn("block", F.shiftright("draw", 64 - block_bits))
-    )
-    numbered = number_rows(drawn, by=["epoch"], order=["draw", "series_id", "ts"])
+    repeated = samples.withColumn("epoch", F.explode(F.lit(list(epochs))))
+    draw = F.xxhash64(F.lit(seed), "epoch", "series_id", "ts")
+    numbered = number_by_draw(repeated, "epoch", draw)
     return numbered.selectExpr("series_id", "ts", "epoch", f"row_no div {batch_size} as batch_no")
 
 
+def number_by_draw(samples: DataFrame, by: str, draw: Column) -> DataFrame:
+    """Add ``row_no``, each sample's place in its group ``by`` a column, in the order of a hash.
+
+    The hash's leading bits cut that order into even blocks, a few per task, and only their counts
+    are brought together.
+    """
+    block = F.shiftright("draw", 64 - (8 * task_count(samples)).bit_length())
+    drawn = samples.withColumn("draw", draw).withColumn("block", block)
+    return number_rows(drawn, by=[by], order=["draw", "series_id", "ts"])
+
+
 def fit_on_train_span(readings: DataFrame, sampling: Sampling = DEFAULT_SAMPLING) -> DataFrame:
     """Each series' extremes over the readings that its train samples touch, and over all.
 

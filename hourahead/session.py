@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -60,15 +61,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.rstrip('/')}/hourahead-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which survives the loss of any executor.
 
     The table's folder is made here. It goes away at the end of the enclosing ``scratch_scope``,
-    or else when the application ends.
+    or else when the application ends. A filter on ``partition_by`` opens only its own files.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "scratch")
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     files = FileSystem(spark, path)
     files.remove_at_exit(path)
     if scope := _SCRATCH_SCOPE.get(None):
@@ -91,11 +92,15 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Drop the tables that ``materialize`` makes inside the block when the block ends."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Drop the tables that ``materialize`` makes inside the block when the block ends.
+
+    Yields a ``materialize`` whose tables outlast the block.
+    """
+    outside = copy_context()
     with ExitStack() as scope:
         scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
-        yield
+        yield partial(outside.run, materialize)
 
 
 @contextmanager
