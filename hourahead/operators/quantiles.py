@@ -1,7 +1,10 @@
-"""Summary statistics with exact quartiles, for series too long to sort in one task."""
+"""Summary statistics and exact quantiles, for series too long to sort in one task."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +15,22 @@ from hourahead.session import materialize
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 # A sketch of this accuracy misses a quantile's rank by at most 1 / 10,000 of the rows.
-_ACCURACY = 10_000
-_MARGIN = 3 / _ACCURACY
+ACCURACY = 10_000
+
+# The most values inside a bracket that are ranked. One with more is cut into MARKS equal steps, of
+# which the five around the wanted value are kept.
+RANKED_VALUES = 100_000
+MARKS = 1_000
+
+
+class Quantile(NamedTuple):
+    """A ``share``, and SQL for its 0-based ``place`` among ``n`` sorted values.
+
+    The place has to lie within 1 of share * n. Between two values, it interpolates.
+    """
+
+    share: float
+    place: str
 
 
 def approximate_quantiles(
@@ -31,53 +48,102 @@ def approximate_quantiles(
 def describe(rows: DataFrame) -> DataFrame:
     """Per series: n_rows, first_ts, last_ts, and n, mean, std, min, quartiles and max of ``value``.
 
-    Null values count only as rows. Spark's exact ``percentile`` would hold a whole series in
-    memory, so the first pass only brackets each quartile with a sketch, and the second ranks
-    just the values inside the brackets.
+    Null values count only as rows.
     """
-    edges = [share + side for share in QUARTILES.values() for side in (-_MARGIN, _MARGIN)]
-    measures = named(
+    return exact_quantiles(
+        rows,
+        {name: Quantile(share, f"(n - 1) * {share}D") for name, share in QUARTILES.items()},
         n_rows="count(*)",
         first_ts="min(ts)",
         last_ts="max(ts)",
-        n="count(value)",
         mean="avg(value)",
         std="if(count(value) > 1 and min(value) = max(value), 0, stddev_samp(value))",
         min="min(value)",
         max="max(value)",
     )
-    sketch = F.percentile_approx("value", edges, _ACCURACY).alias("edges")
-    statistics = materialize(rows.groupBy("series_id").agg(*measures, sketch))
-    bracketed = attach(rows.where(F.isnotnull("value")), statistics.select("series_id", "edges"))
-    exact = named(**{name: _interpolated(share) for name, share in QUARTILES.items()})
-    quartiles = _ranked_runs(bracketed).groupBy("series_id").agg(*exact)
-    return statistics.drop("edges").join(quartiles, "series_id", "left")
 
 
-def _ranked_runs(bracketed: DataFrame) -> DataFrame:
+def exact_quantiles(rows: DataFrame, wanted: Mapping[str, Quantile], **measures: str) -> DataFrame:
+    """Per series: ``n`` and each ``wanted`` quantile of its non-null ``value``s, and ``measures``.
+
+    A place beyond the values gives null. Spark's exact ``percentile`` would hold a whole series in
+    memory. Here a sketch brackets each quantile, and further passes narrow the brackets until each
+    holds at most ``RANKED_VALUES``. Only those are ranked. Every pass narrows them 125-fold, so a
+    series takes none up to 125 million values, one up to 15 billion and two up to 2 trillion.
+    """
+    quantiles, values = list(wanted.values()), rows.where("value is not null")
+    margins = (-3 / ACCURACY, 3 / ACCURACY)
+    shares = [min(max(share + side, 0.0), 1.0) for share, _ in quantiles for side in margins]
+    sketch = F.percentile_approx("value", shares, ACCURACY).alias("edges")
+    sketched = rows.groupBy("series_id").agg(*named(n="count(value)", **measures), sketch)
+    sketched = materialize(sketched.withColumn("n_inside", F.expr(f"n * 8 div {ACCURACY}")))
+
+    brackets = sketched.select("series_id", "n", "edges", "n_inside")
+    while not (wide := brackets.where(f"n_inside > {RANKED_VALUES}")).isEmpty():
+        narrowed = materialize(_narrowed(_beside(values, wide), quantiles))
+        brackets = brackets.where(f"n_inside <= {RANKED_VALUES}").union(narrowed)
+
+    runs = _ranked_runs(_beside(values, brackets), len(quantiles))
+    exact = named(**{name: _interpolated(place) for name, (_, place) in wanted.items()})
+    found = runs.groupBy("series_id").agg(*exact)
+    return sketched.drop("edges", "n_inside").join(found, "series_id", "left")
+
+
+def _beside(values: DataFrame, brackets: DataFrame) -> DataFrame:
+    return attach(values.select("series_id", "ts", "value"), brackets)
+
+
+def _narrowed(bracketed: DataFrame, quantiles: Sequence[Quantile]) -> DataFrame:
+    """Tighter brackets, from exact counts up to each one and a sketch of just the values inside it.
+
+    The sketch's marks are each off by at most one step, so two on either side enclose the wanted
+    place. Values that tie with an edge aren't inside, which is why masses of equal ones do no harm.
+    """
+    shares, measures, edges = [step / MARKS for step in range(MARKS + 1)], [], []
+    for i, (_, place) in enumerate(quantiles):
+        low, high = f"edges[{2 * i}]", f"edges[{2 * i + 1}]"
+        inside = F.expr(f"if({low} < value and value < {high}, value, null)")
+        measures += [
+            F.expr(f"count_if(value <= {low}) as before{i}"),
+            F.count(inside).alias(f"inside{i}"),
+            F.percentile_approx(inside, shares, 2 * MARKS).alias(f"marks{i}"),
+        ]
+        step = f"try_divide((({place}) + 1D - before{i}) * {MARKS}, inside{i})"
+        edges += [
+            f"coalesce(get(marks{i}, int(greatest(least(floor({step}) - 2, {MARKS}), -1))), {low})",
+            f"coalesce(get(marks{i}, int(least(greatest(ceil({step}) + 2, 0), 1e9))), {high})",
+        ]
+    most = f"greatest(0, {', '.join(f'inside{i}' for i in range(len(quantiles)))})"
+    narrower = named(edges=f"array({', '.join(edges)})", n_inside=f"{most} * 8 div {MARKS}")
+    counted = bracketed.groupBy("series_id", "n", "edges").agg(*measures)
+    return counted.select("series_id", "n", *narrower)
+
+
+def _ranked_runs(bracketed: DataFrame, n_brackets: int) -> DataFrame:
     """Shrink each series' sorted values to runs, each with its first and last 0-based rank.
 
     Every distinct value inside a bracket is a run, and so is each stretch between brackets.
     """
-    brackets = [(f"edges[{2 * i}]", f"edges[{2 * i + 1}]") for i in range(len(QUARTILES))]
+    brackets = [(f"edges[{2 * i}]", f"edges[{2 * i + 1}]") for i in range(n_brackets)]
     is_inside = " or ".join(f"value between {low} and {high}" for low, high in brackets)
     stretch = " + ".join(f"int(value > {high})" for _, high in brackets)
+    run = named(stretch=stretch, own=f"if({is_inside}, value, null)")
     end = "sum(size) over (partition by series_id order by lowest)"
     return (
-        bracketed.groupBy("series_id", *named(stretch=stretch, own=f"if({is_inside}, value, null)"))
+        bracketed.groupBy("series_id", "n", *run)
         .agg(*named(size="count(*)", lowest="min(value)", highest="max(value)"))
         .select("*", *named(first_rank=f"{end} - size", last_rank=f"{end} - 1"))
-        .withColumn("n", F.expr("sum(size) over (partition by series_id)"))
     )
 
 
-def _interpolated(share: float) -> str:
-    position = f"(n - 1) * {share}D"
-    below, above = _value_at(f"floor({position})"), _value_at(f"ceil({position})")
-    return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
+def _interpolated(place: str) -> str:
+    below, above = _value_at(f"floor({place})"), _value_at(f"ceil({place})")
+    return f"{below} + ({above} - {below}) * max(({place}) - floor({place}))"
 
 
 def _value_at(rank: str) -> str:
     """A wanted rank is inside a bracket or right next to it, so it is at one end of its run."""
-    value = f"if({rank} = first_rank, lowest, highest)"
-    return f"max(if({rank} between first_rank and last_rank, {value}, null))"
+    return f"""max(case when {rank} not between first_rank and last_rank then null
+                        when {rank} = first_rank then lowest
+                        when {rank} = last_rank or lowest = highest then highest
+                        else raise_error('A sketch missed its quantile.') end)"""
