@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import pairwise, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,32 @@ SERIES_BLOCK = ["series_id", "block"]
 _BLOCK_ORDER = "partition by series_id, block order by ts"
 
 
+class Census(NamedTuple):
+    """Rows ``in_blocks``, and the ``block_summary`` that they would have if no week were cut."""
+
+    blocked: DataFrame
+    weeks: DataFrame
+
+
+def take_census(rows: DataFrame, extremes: Mapping[str, str]) -> Census:
+    """Cut rows into blocks and summarise their weeks, both from a single scan.
+
+    That scan counts the rows by week, except for a sample of them, which keep their times. The
+    sample places the cuts, and all counts together are exact. Small inputs need no cuts, so they
+    aren't scanned until the weeks are asked for.
+    """
+    by_week = in_blocks(rows, dense={})
+    if input_bytes(rows) <= SMALL_INPUT:
+        return Census(by_week, block_summary(by_week, extremes=extremes))
+    is_sampled = F.pmod(F.xxhash64("series_id", "ts"), BLOCK_ROWS) < SAMPLED_PER_BLOCK
+    cells = by_week.groupBy(*SERIES_BLOCK, F.when(is_sampled, F.col("ts")).alias("ts"))
+    cells = materialize(cells.agg(F.count("*").alias("n_own"), *_extremes(extremes)))
+    again = named(**{name: f"{end}({name})" for name, end, _ in _extreme_names(extremes)})
+    weeks = cells.groupBy(*SERIES_BLOCK).agg(F.sum("n_own").alias("n_own"), *again)
+    blocked = in_blocks(rows, _dense_in(cells.where("ts is not null")))
+    return Census(blocked, _across_blocks(weeks, SERIES, extremes))
+
+
 def dense_periods(rows: DataFrame) -> dict[int, DataFrame]:
     """The weeks, and then the hours, in which a series has more than ``BLOCK_ROWS`` rows.
 
@@ -43,7 +70,11 @@ def dense_periods(rows: DataFrame) -> dict[int, DataFrame]:
     if input_bytes(rows) <= SMALL_INPUT:
         return {}
     sampled = rows.select("series_id", "ts").sample(SAMPLED_PER_BLOCK / BLOCK_ROWS, seed=0)
-    sampled, found = materialize(sampled), {}
+    return _dense_in(materialize(sampled))
+
+
+def _dense_in(sampled: DataFrame) -> dict[int, DataFrame]:
+    found = {}
     for period, part in pairwise(_PERIODS):
         keys = period_no("ts", period).alias("_period"), period_no("ts", part)
         parts = sampled.groupBy("series_id", *keys).count()
@@ -80,9 +111,10 @@ def lagged(value: str, n: int) -> Column:
     return F.expr(f"lag({value}, {n}) over ({_BLOCK_ORDER})")
 
 
-def place_in_block() -> Column:
-    """For ``look_back``: the number of the block's own rows before the current one."""
-    return F.expr(f"count_if(not _lead_in) over ({_BLOCK_ORDER} rows unbounded preceding) - 1")
+def place_in_series() -> Column:
+    """For ``look_back``: the number of all the series' rows before the current one."""
+    so_far = f"over ({_BLOCK_ORDER} rows unbounded preceding)"
+    return F.expr(f"coalesce(max(_start) {so_far}, 0) + count_if(_start is null) {so_far} - 1")
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: str, n: int = 1) -> DataFrame:
@@ -108,37 +140,51 @@ def look_back(blocked: DataFrame, n: int, **columns: Column) -> DataFrame:
     no reading is ever grouped by its series alone. The input is shuffled once, and the result is
     partitioned by series and block.
     """
-    tasks = task_count(blocked)
-    # Later joins would add this filter to one branch only, and so keep them from sharing a shuffle.
-    keyed = blocked.where("series_id is not null and block is not null")
-    blocked = keyed.repartition(tasks, *SERIES_BLOCK)
+    tasks, blocked = task_count(blocked), _by_block(blocked)
     from_end = F.expr(f"row_number() over ({_BLOCK_ORDER} desc)")
     tails = blocked.withColumn("_from_end", from_end).where(f"_from_end <= {n}")
+    # Only lead-ins have a ``_start``: the number of rows before the block that they go to.
     lead_ins = (
         join_blocks(tails, _lead_in_routes(blocked, n))
         .where("_from_end <= _n_wanted")
         .withColumn("block", F.col("_to_block"))
-        .select(*blocked.columns, F.lit(True).alias("_lead_in"))
+        .select(*blocked.columns, "_start")
         .repartition(tasks, *SERIES_BLOCK)
     )
-    padded = blocked.withColumn("_lead_in", F.lit(False)).unionByName(lead_ins)
-    return padded.withColumns(columns).where("not _lead_in").drop("_lead_in")
+    padded = blocked.withColumn("_start", F.lit(None).cast("long")).unionByName(lead_ins)
+    return padded.withColumns(columns).where("_start is null").drop("_start")
+
+
+def summary_beside_look_back(blocked: DataFrame, extremes: Mapping[str, str]) -> DataFrame:
+    """The ``block_summary``, taken from the shuffle of a ``look_back`` in the same query."""
+    measures = _count_of_whole_rows(blocked).alias("n_own"), *_extremes(extremes)
+    blocks = _by_block(blocked).groupBy(*SERIES_BLOCK).agg(*measures)
+    return _across_blocks(blocks, SERIES, extremes)
+
+
+def _by_block(blocked: DataFrame) -> DataFrame:
+    # Later joins would add this filter to one branch only, and so keep them from sharing a shuffle.
+    keyed = blocked.where("series_id is not null and block is not null")
+    return keyed.repartition(task_count(blocked), *SERIES_BLOCK)
+
+
+def _count_of_whole_rows(rows: DataFrame) -> Column:
+    """A count that reads every column shares the rows' scan and shuffle, as count(*) wouldn't."""
+    return F.count_if(F.hash(*rows.columns).bitwiseOR(1) != 0)
 
 
 def _lead_in_routes(blocked: DataFrame, n: int) -> DataFrame:
     """For each block, the later ones that start within ``n`` rows, and how many rows they want."""
-    # A count that reads every column shares the rows' scan and shuffle; count(*) would scan again.
-    size = F.count_if(F.hash(*blocked.columns).bitwiseOR(1) != 0).alias("size")
     in_order = "partition by series_id order by block"
-    ahead = f"""collect_list(struct(block as _to_block, stop - size as start))
+    ahead = f"""collect_list(struct(block as _to_block, stop - size as _start))
                 over ({in_order} rows between 1 following and {n} following)"""
     return (
         blocked.groupBy(*SERIES_BLOCK)
-        .agg(size)
+        .agg(_count_of_whole_rows(blocked).alias("size"))
         .selectExpr("*", f"sum(size) over ({in_order}) as stop")
         .selectExpr(*SERIES_BLOCK, "stop", f"{ahead} as ahead")
         .selectExpr(*SERIES_BLOCK, "stop", "inline(ahead)")
-        .selectExpr(*SERIES_BLOCK, "_to_block", f"{n} - (start - stop) as _n_wanted")
+        .selectExpr(*SERIES_BLOCK, "_to_block", "_start", f"{n} - (_start - stop) as _n_wanted")
         .where("_n_wanted > 0")
     )
 
@@ -151,18 +197,28 @@ def block_summary(
     ``extremes`` maps a prefix to a column, and adds that column's extremes over the whole group
     as ``<prefix>_min`` and ``<prefix>_max``.
     """
+    extremes = extremes or {}
+    blocks = blocked.groupBy(*by, "block").agg(F.count("*").alias("n_own"), *_extremes(extremes))
+    return _across_blocks(blocks, by, extremes)
+
+
+def _extreme_names(extremes: Mapping[str, str]) -> list[tuple[str, str, str]]:
+    pairs = product(extremes.items(), ("min", "max"))
+    return [(f"{prefix}_{end}", end, value) for (prefix, value), end in pairs]
+
+
+def _extremes(extremes: Mapping[str, str]) -> list[Column]:
+    return named(**{name: f"{end}({value})" for name, end, value in _extreme_names(extremes)})
+
+
+def _across_blocks(blocks: DataFrame, by: Sequence[str], extremes: Mapping[str, str]) -> DataFrame:
     group = f"partition by {', '.join(by)}"
-    of_block = {"n_own": "count(*)"}
-    of_group = {
-        "rows_before": f"sum(n_own) over ({group} order by block) - n_own",
-        "n_rows": f"sum(n_own) over ({group})",
-    }
-    for (prefix, value), extreme in product((extremes or {}).items(), ("min", "max")):
-        name = f"{prefix}_{extreme}"
-        of_block[name] = f"{extreme}({value})"
-        of_group[name] = f"{extreme}({name}) over ({group})"
-    blocks = blocked.groupBy(*by, "block").agg(*named(**of_block))
-    return blocks.select(*by, "block", "n_own", *named(**of_group))
+    of_group = named(
+        rows_before=f"sum(n_own) over ({group} order by block) - n_own",
+        n_rows=f"sum(n_own) over ({group})",
+        **{name: f"{end}({name}) over ({group})" for name, end, _ in _extreme_names(extremes)},
+    )
+    return blocks.select(*by, "block", "n_own", *of_group)
 
 
 def per_block(facts: DataFrame, blocked: DataFrame) -> DataFrame:

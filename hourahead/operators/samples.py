@@ -13,16 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourahead.functions.scaling import scale, scale_window
+from hourahead.functions.times import WEEK, period_no
 from hourahead.functions.values import named
 from hourahead.operators.joins import attach
 from hourahead.operators.ordering import (
-    SERIES_BLOCK,
-    block_summary,
-    in_blocks,
+    Census,
+    join_blocks,
     look_back,
     number_rows,
-    place_in_block,
+    place_in_series,
     preceding,
+    summary_beside_look_back,
+    take_census,
 )
 from hourahead.operators.windows import known_actuals
 from hourahead.session import broadcast_if_few, materialize, task_count
@@ -30,6 +32,8 @@ from hourahead.settings import BATCH_SIZE, TRAIN_END, VALIDATION_END, WINDOW
 
 SPLIT_NAMES = ("train", "validation", "test")
 
+_OWN_SCALER = {"data": "actual"}
+
 
 @dataclass(frozen=True)
 class Sampling:
@@ -47,41 +51,44 @@ def in_split(*names: str) -> Column:
     return F.col("split_name").isin(*names)
 
 
-def history_of(readings: DataFrame) -> DataFrame:
-    """What samples are made of: the finite readings, in blocks."""
-    return in_blocks(known_actuals(readings))
+def history_of(readings: DataFrame) -> Census:
+    """What samples are made of: the finite readings in blocks, with their counts and extremes.
+
+    Those are taken once, however many sets of samples are made of the same history.
+    """
+    return take_census(known_actuals(readings), _OWN_SCALER)
 
 
-def place_samples(history: DataFrame, sampling: Sampling = DEFAULT_SAMPLING) -> DataFrame:
+def place_samples(history: Census, sampling: Sampling = DEFAULT_SAMPLING) -> DataFrame:
     """The samples without their inputs, for when only their places matter.
 
     ``sample_no`` is the 0-based place in the series, and ``split_no`` that among the
     ``split_size`` samples of the split ``split_name``.
     """
-    return _split(number_rows(history), sampling).where("sample_no >= 0")
+    return _split(number_rows(history.blocked), sampling).where("sample_no >= 0")
 
 
 def make_samples(
-    history: DataFrame, sampling: Sampling = DEFAULT_SAMPLING, splits: Sequence[str] = SPLIT_NAMES
+    history: Census, sampling: Sampling = DEFAULT_SAMPLING, splits: Sequence[str] = SPLIT_NAMES
 ) -> DataFrame:
     """The samples of some ``splits`` with their places, partitioned by series and block.
 
     ``window`` and ``actual`` are in MWh. ``features`` and ``label`` are the same values scaled
     by the series' own extremes, ``data_min`` and ``data_max``.
 
-    The blocks are counted first, so that those which these samples don't touch can be dropped
-    before any window is built.
+    All splits together take one scan and one shuffle. For fewer, the weeks that their samples don't
+    touch are dropped before any window is built. With the census, that makes two scans at most.
     """
-    size = sampling.size
-    summary = block_summary(history, extremes={"data": "actual"})
-    edges = _split_edges(sampling)
-    places = [SPLIT_NAMES.index(name) for name in splits]
-    first, stop = edges[min(places)], f"{edges[max(places) + 1]} + {size}"
-    wanted = materialize(summary.where(f"rows_before + n_own > {first} and rows_before < {stop}"))
-    rows = history.join(broadcast_if_few(wanted), SERIES_BLOCK)
-    window = preceding("collect_list(actual)", size)
-    row_no = F.col("rows_before") + place_in_block()
-    numbered = look_back(rows.drop("n_own"), size, window=window, row_no=row_no)
+    size, rows = sampling.size, history.blocked
+    window, place = preceding("collect_list(actual)", size), place_in_series()
+    if {"train", "test"} <= set(splits):
+        facts = summary_beside_look_back(rows, _OWN_SCALER).drop("n_own", "rows_before")
+        numbered = join_blocks(look_back(rows, size, window=window, row_no=place), facts)
+    else:
+        wanted = _wanted_weeks(history.weeks, sampling, splits)
+        rows = rows.withColumn("week", period_no("ts", WEEK)).join(wanted, ["series_id", "week"])
+        place += F.col("n_skipped")
+        numbered = look_back(rows.drop("week"), size, window=window, row_no=place)
     samples = _split(numbered, sampling).where("sample_no >= 0").where(in_split(*splits))
     return samples.select("*", scale_window(size), scale("actual").alias("label"))
 
@@ -146,12 +153,24 @@ def fit_on_train_span(readings: DataFrame, sampling: Sampling = DEFAULT_SAMPLING
         all_min="min(actual)",
         all_max="max(actual)",
     )
-    placed = _split(number_rows(history_of(readings)), sampling).where("n_train >= 1")
+    placed = _split(number_rows(history_of(readings).blocked), sampling).where("n_train >= 1")
     spans = materialize(placed.groupBy("series_id").agg(*extremes))
     n_outside = F.expr("count_if(actual not between train_min and train_max) as n_outside")
     return attach(known_actuals(readings), spans).groupBy(*spans.columns).agg(n_outside)
 
 
+def _wanted_weeks(weeks: DataFrame, sampling: Sampling, splits: Sequence[str]) -> DataFrame:
+    """The weeks that the ``splits`` touch, with their series' facts and the rows skipped before."""
+    edges, places = _split_edges(sampling), [SPLIT_NAMES.index(name) for name in splits]
+    first, stop = edges[min(places)], f"{edges[max(places) + 1]} + {sampling.size}"
+    wanted = weeks.where(f"rows_before + n_own > {first} and rows_before < {stop}").selectExpr(
+        *("series_id", "n_rows", "data_min", "data_max"),
+        f"block div {WEEK} as week",
+        "min(rows_before) over (partition by series_id) as n_skipped",
+    )
+    return broadcast_if_few(materialize(wanted))
+
+
 def _split_edges(sampling: Sampling) -> list[str]:
     """The sample numbers at which a series' three splits start, and its number of samples."""
     n = f"(n_rows - {sampling.size})"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hourahead import session
 from hourahead.operators import joins, ordering
 from hourahead.operators.ordering import in_blocks, lagged, look_back, number_rows, preceding
+from hourahead.operators.samples import history_of, make_samples
 from hourahead.operators.windows import count_days, neighbourhood
 from hourahead.sources.schemas import READINGS, SCALERS
 from tests.compare import assert_rows, rows_of
@@ -79,6 +80,19 @@ def test_a_burst_shortens_only_its_own_blocks(spark, monkeypatch, limit):
     assert all(order == "block" and "ts#" not in columns for columns, order in per_series)
 
 
+def test_one_census_serves_every_split_of_a_series_whose_weeks_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SMALL_INPUT", 0)
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", 4_000)
+    columns = "id % 2 series_id", "timestamp_seconds(id * 25) ts", "1D * (id div 2) consumption_mwh"
+    history = history_of(spark.range(80_048).selectExpr(*columns))
+    assert max(Counter(rows_of(history.blocked.select("series_id", "block"))).values()) <= 5_000
+
+    is_right = "sample_no = actual - 24 and window[0] = sample_no and label = actual / 40023"
+    for splits, n in {("train", "validation", "test"): 80_000, ("validation",): 12_000}.items():
+        samples = make_samples(history, splits=splits)
+        assert rows_of(samples.agg(F.count("*"), F.expr(f"count_if({is_right})"))) == [(n, n)]
+
+
 @pytest.mark.parametrize("limit", [joins.BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
 def test_joins_agree_on_both_sides_of_the_broadcast_limit(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from hourahead.operators import ordering
 from hourahead.queries import evaluation, features, forecasting, monitoring, profiling, training
 from hourahead.sources.schemas import READINGS
 from hourahead.sources.tables import in_time_range
@@ -73,6 +74,7 @@ def test_a_small_upsert_neither_shuffles_the_table_nor_blocks_filters(store):
     ("query", "n_scans"),
     [
         (monitoring.forecast_vs_actual, 1),
+        (features.training_sequences, 1),
         (training.validation_loss, 2),
         (training.holdout_predictions, 2),
         (forecasting.per_series_model_backfill, 3),
@@ -85,6 +87,12 @@ def test_the_readings_are_scanned_no_more_than_needed(spark, odd_dir, query, n_s
     assert "".join(map(final_plan, frames)).count("/readings.parquet") == n_scans
 
 
+@pytest.mark.parametrize("query", [features.training_sequences, training.validation_loss])
+def test_samples_scan_a_large_input_twice(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(ordering, "SMALL_INPUT", 0)
+    test_the_readings_are_scanned_no_more_than_needed(spark, odd_dir, query, 2)
+
+
 def test_a_backfill_returns_its_errors_without_another_join(spark, odd_dir):
     plan = final_plan(forecasting.historical_backfill(spark, odd_dir))
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
