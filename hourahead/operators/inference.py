@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from hourahead.model.network import Network
 from hourahead.operators.ordering import SERIES_BLOCK
+from hourahead.settings import WINDOW
 from hourahead.sources.tables import of_model
 
 # Maps a column of scaled windows to a column of scaled forecasts. Any such function can serve.
@@ -102,6 +103,28 @@ def rollout(spark: SparkSession, network: Network, window: Column, steps: int) -
     return network_outputs(window)
 
 
+def estimates_for_nulls(spark: SparkSession, network: Network, values: Column) -> Column:
+    """The scaled estimates for an array's nulls, in order, each from the 24 entries before it.
+
+    Earlier estimates stand in for their nulls, so the first 24 entries must have none. All arrays
+    of a batch get their n-th estimate from one call of the network.
+    """
+    shared = spark.sparkContext.broadcast(vars(network))
+
+    @F.arrow_udf("array<double>")
+    def network_estimates(arrays: pa.Array) -> pa.Array:
+        predict, flat = Network(**shared.value).predict, arrays.flatten()
+        entries, nulls = flat.fill_null(0).to_numpy().copy(), np.flatnonzero(flat.is_null())
+        starts = np.cumulative_sum(arrays.value_lengths().to_numpy(), include_initial=True)
+        offsets = np.searchsorted(nulls, starts).astype(np.int32)
+        turns = np.arange(len(nulls)) - np.repeat(offsets[:-1], np.diff(offsets))
+        for places in np.split(nulls[np.argsort(turns)], np.cumsum(np.bincount(turns))):
+            entries[places] = predict(entries[places[:, None] + np.arange(-WINDOW, 0)])
+        return pa.ListArray.from_arrays(offsets, entries[nulls])
+
+    return network_estimates(values)
+
+
 def outputs_by_version(rows: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Run every checkpoint on ``features``: one row each, with model_version and ``output``."""
     entries = []

@@ -22,4 +22,5 @@ MIN_RATE_CUT = 0.00000001  # the rate is halved only if that lowers it by more t
 
 NEAR_ZERO = 0.000001  # actuals up to this size have no percentage error
 EXPECTED_RANGE = 0.0114  # half-width of the expected range, as a share of the forecast
+RANGE_COVERAGE_PCT = 90  # share of actuals that a calibrated range is meant to hold
 SPIKE_APE = 0.2  # percentage error, as a fraction, above which a forecast is a spike
