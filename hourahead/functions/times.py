@@ -40,7 +40,12 @@ def week_start(ts: str = "ts") -> Column:
 
 def month_start(ts: str = "ts") -> Column:
     """The first day of the UTC month, as ISO text."""
-    return F.expr(f"string(trunc(date_from_unix_date({_periods(ts, DAY)}), 'month'))")
+    return F.expr(f"string({_month(ts)})")
+
+
+def month_edge(ts: str = "ts", later: int = 0) -> Column:
+    """The first instant of the UTC month, or of one so many months ``later``."""
+    return F.expr(f"timestamp_micros(unix_date(add_months({_month(ts)}, {later})) * {DAY})")
 
 
 def local_date(ts: str = "ts") -> Column:
@@ -53,5 +58,9 @@ def local_hour(ts: str = "ts") -> Column:
     return F.expr(f"int(pmod({_periods(ts, HOUR, MARKET_OFFSET)}, 24)) as local_hour")
 
 
+def _month(ts: str) -> str:
+    return f"trunc(date_from_unix_date({_periods(ts, DAY)}), 'month')"
+
+
 def _periods(ts: str, duration: int, offset: int = 0) -> str:
     return f"floor((unix_seconds({ts}) + {offset // SECOND}) / {duration // SECOND})"

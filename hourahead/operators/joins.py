@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,22 +18,27 @@ from hourahead.sources.tables import in_time_range
 # The most time ranges that a scan is given. Keys in more months are covered by a single one.
 _MAX_RANGES = 64
 
+# The most series that a scan is given by their ids, and the buckets of a table of series.
+LISTED_SERIES = 1_000
+SERIES_BUCKETS = 32
+
 
 @dataclass(frozen=True)
 class KeyFilter:
     """Keeps some rows of a table, judging by their key columns alone.
 
-    Those rows lie in the ``months`` from first to last of one pair, so a store needn't open others.
+    Those rows lie in the months or buckets from first to last of one pair in ``folders``, so a
+    store needn't open others.
     """
 
     keep: Callable[[DataFrame], DataFrame]
-    months: Sequence[tuple[str, str]]
+    folders: Sequence[tuple[str, str]]
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         return self.keep(rows)
 
-    def reaches(self, month: str) -> bool:
-        return any(first <= month <= last for first, last in self.months)
+    def reaches(self, folder: str) -> bool:
+        return any(first <= folder <= last for first, last in self.folders)
 
 
 def attach(rows: DataFrame, facts: DataFrame) -> DataFrame:
@@ -52,19 +58,24 @@ def key_filter(keys: DataFrame, on: Sequence[Column | str], slack: int = 0) -> K
 
     Such rows have to lie within ``slack`` microseconds of their key's ``ts``. A scan then skips
     all data outside the keys' time range in each month, so one late key doesn't make it read all
-    that came since. Few keys are broadcast so that the table isn't shuffled.
+    that came since. If ``on`` names series_id, the same goes for their range of series, by which
+    months are sorted. Few keys are broadcast so that the table isn't shuffled.
     """
     first, last = f"unix_micros(min(ts)) - {slack}", f"unix_micros(max(ts)) + {slack}"
     months = (month_start(f"timestamp_micros({bound})") for bound in (first, last))
+    box, corners = "ts between timestamp_micros({}) and timestamp_micros({})", [first, last]
+    if any(isinstance(part, str) and part == "series_id" for part in on):
+        keys = keys.where("series_id is not null")
+        box += " and series_id between {} and {}"
+        corners += ["min(series_id)", "max(series_id)"]
     by_month = keys.where("ts is not null").groupBy(month_start())
-    spans = by_month.agg(F.count("*"), F.expr(first), F.expr(last), *months).collect()
+    spans = by_month.agg(F.count("*"), F.array(*map(F.expr, corners)), *months).collect()
     if not spans:
         return KeyFilter(lambda rows: rows.limit(0), [])
-    _, counts, starts, ends, first_months, last_months = zip(*spans)
-    ranges = zip(starts, ends) if len(spans) <= _MAX_RANGES else [(min(starts), max(ends))]
-    in_range = " or ".join(
-        f"ts between timestamp_micros({start}) and timestamp_micros({end})" for start, end in ranges
-    )
+    _, counts, boxes, first_months, last_months = zip(*spans)
+    if len(boxes) > _MAX_RANGES:
+        boxes = [[extreme(ends) for extreme, ends in zip(cycle((min, max)), zip(*boxes))]]
+    in_range = " or ".join(box.format(*ends) for ends in boxes)
     parts = [F.expr(part) if isinstance(part, str) else part for part in on]
     wanted = keys.select(*parts).toDF(*(f"_key{n}" for n in range(len(parts))))
     wanted = F.broadcast(wanted) if sum(counts) <= BROADCAST_ROWS else wanted.distinct()
@@ -81,11 +92,32 @@ def time_filter(start: datetime | None = None, end: datetime | None = None) -> K
     return KeyFilter(lambda rows: in_time_range(rows, start, end), [months])
 
 
+def whole_months(months: Sequence[str]) -> KeyFilter:
+    """The filter for all rows of some UTC months, which are named by their first day."""
+    reached = [(month, month) for month in months]
+    return KeyFilter(lambda rows: rows.where(month_start().isin(*months)), reached)
+
+
+def series_bucket() -> Column:
+    """The folder of a row in a table of series. Its name sorts after those of all months."""
+    return F.expr(f"'b' || pmod(xxhash64(bigint(series_id)), {SERIES_BUCKETS})")
+
+
 def series_filter(keys: DataFrame) -> KeyFilter:
-    """The filter for all rows of the series that occur in ``keys``."""
-    series = keys.select("series_id").distinct()
+    """The filter for all rows of the series that occur in ``keys``.
+
+    A store opens only their buckets. A few series are also named to the scan, which then skips the
+    row groups and pages that hold none of them.
+    """
+    series, every_month = keys.select("series_id").dropna().distinct(), time_filter().folders
+    listed = series.select("series_id", series_bucket()).take(LISTED_SERIES + 1)
+    if len(listed) <= LISTED_SERIES:
+        is_listed = f"series_id in ({', '.join(f'{row[0]}L' for row in listed) or 'null'})"
+        buckets = {(bucket, bucket) for _, bucket in listed}
+        return KeyFilter(lambda rows: rows.where(is_listed), [*every_month, *buckets])
     series = F.broadcast(series) if series.count() <= BROADCAST_ROWS else series
-    return KeyFilter(lambda rows: rows.join(series, "series_id", "semi"), time_filter().months)
+    every_folder = [*every_month, ("b", "c")]
+    return KeyFilter(lambda rows: rows.join(series, "series_id", "semi"), every_folder)
 
 
 def overlay(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourahead.sources.schemas import Schema
@@ -15,12 +15,16 @@ def broken_rule(schema: Schema) -> Column:
     return F.expr(f"case {cases} end")
 
 
+def are_valid(rows: DataFrame, schema: Schema) -> bool:
+    """Whether no row breaks a rule and no key is repeated, by one hash aggregate over the keys."""
+    faults = F.count("*") - 1 + F.count(broken_rule(schema))
+    return rows.groupBy(*schema.key).agg(faults.alias("faults")).where("faults > 0").count() == 0
+
+
 def judge_rows(rows: DataFrame, schema: Schema) -> DataFrame:
-    """Add the ``verdict`` against each row of one write; it is null for one valid row per key."""
-    checked = rows.withColumn("verdict", broken_rule(schema))
-    by_key = Window.partitionBy(*schema.key).orderBy("verdict", F.xxhash64(*rows.columns))
-    is_repeat = F.row_number().over(by_key) > 1
-    return checked.withColumn("verdict", F.coalesce("verdict", F.when(is_repeat, "duplicate")))
+    """The rows of one write with ``copies`` per ``verdict``; one valid row per key is accepted."""
+    offers = rows.withColumn("draw", F.xxhash64(*rows.columns))
+    return judge_offers(offers, rows.limit(0), schema, "draw")
 
 
 def judge_offers(offers: DataFrame, stored: DataFrame, schema: Schema, order: str) -> DataFrame:

@@ -15,7 +15,7 @@ from hourahead.operators.inference import load_network
 from hourahead.operators.lines import parse_export_lines, winning_lines
 from hourahead.operators.scalers import fit_scalers, saved_or_fitted
 from hourahead.operators.windows import latest_windows
-from hourahead.plans import forecasting
+from hourahead.plans import forecasting, ranges
 from hourahead.plans.deployment import deploy_model, load_model
 from hourahead.plans.evaluation import add_placeholders, forecasts_with_scores
 from hourahead.plans.ingest import merge_deliveries
@@ -80,8 +80,7 @@ def scheduled_runs_with_restart(spark: SparkSession, data_dir: str) -> DataFrame
     store = new_store(spark, data_dir, *_INPUTS)
     times = forecasting.run_times(RUN_AT - timedelta(hours=3), RUN_AT)
     forecasting.catch_up(store, times[:2])
-    known = forecasting.known_by(store[READINGS].read(), times[2])
-    forecasting.issue_next_hour(store, times[2], load_model(store), known)
+    forecasting.issue_next_hour(store, times[2], load_model(store), known_at=times[2])
     forecasting.catch_up(store, times[2:])
     first_issued_at = F.col("created_at").alias("first_issued_at")
     return forecasts_with_scores(store).select(
@@ -166,3 +165,22 @@ def export_day_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     exported = materialize(winning_lines(parse_export_lines(lines)))
     scalers = saved_or_fitted(read_table(spark, data_dir, SCALERS), exported)
     return spot_check_days(exported, scalers, snapshot.forecaster(spark, data_dir))
+
+
+def calibrated_forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size each series' range from its validation errors, test it, and forecast with it."""
+    store = new_store(spark, data_dir, *_INPUTS)
+    model = load_model(store)
+    margins = ranges.calibrate_ranges(store, RUN_AT, model)
+    return margins.join(ranges.issue_with_ranges(store, RUN_AT, model), "series_id").select(
+        *("series_id", "n_val", "n_test", "margin", "coverage_pct"),
+        *("ts", "yhat", "lower_bound", "upper_bound"),
+    )
+
+
+def missing_hours_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a completed hourly history; returns the hours without readings, and their estimates."""
+    hours = forecasting.complete_history(new_store(spark, data_dir, *_INPUTS), RUN_AT)
+    return hours.where("status != 'measured'").selectExpr(
+        "series_id", "ts as hour_start", "consumption_mwh as estimate", "n_estimated_inputs"
+    )

@@ -35,6 +35,10 @@ class Schema:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
+    @property
+    def is_per_series(self) -> bool:
+        return "series_id" in self.key and "ts" not in self.key
+
     @property
     def refused(self) -> Schema:
         """The table that holds each refused row as JSON, with its verdict and number of copies."""
@@ -211,6 +215,27 @@ PERIOD_METRICS = keyed(
     evaluated_at=INSTANT,
 ).having(n=LONG, mae=DOUBLE, rmse=DOUBLE, mape_pct=DOUBLE, r2=DOUBLE)
 
+# Expected ranges, and histories whose empty hours are estimated.
+
+RANGE_MARGINS = (
+    keyed("range_margins", series_id=LONG, model_version=TEXT)
+    .having(status=TEXT, n_val=LONG, n_test=LONG, margin=DOUBLE, coverage_pct=DOUBLE)
+    .having(target_pct=INT, calibrated_at=INSTANT)
+)
+RANGED_FORECASTS = keyed("ranged_forecasts", series_id=LONG, ts=INSTANT, model_version=TEXT).having(
+    yhat=DOUBLE, lower_bound=DOUBLE, upper_bound=DOUBLE, generated_at=INSTANT
+)
+COMPLETED_HOURS = keyed("completed_hours", series_id=LONG, ts=INSTANT).having(
+    consumption_mwh=DOUBLE, status=TEXT, n_estimated_inputs=INT
+)
+
+# Summaries of the readings, by the start of each UTC day or month.
+
+READING_DAYS = keyed("reading_days", series_id=LONG, ts=INSTANT).having(n=LONG)
+READING_MONTHS = READING_DAYS.called("reading_months").having(
+    data_min=DOUBLE, data_max=DOUBLE, created_at=INSTANT
+)
+
 # Tables that streams keep current, and their working state.
 
 HOURLY_TOTALS = keyed("hourly_totals", event_type=TEXT, hour_start=INSTANT).having(
@@ -228,8 +253,6 @@ ROLLING_ERRORS = keyed(
 ERROR_SUMS = keyed("error_sums", model_version=TEXT, horizon=INT, ts=INSTANT, batch_id=LONG).having(
     n=LONG, abs_error=DOUBLE, n_ape=LONG, ape=DOUBLE
 )
-READING_DAYS = keyed("reading_days", series_id=LONG, ts=INSTANT).having(n=LONG)
-SOURCE_VERSIONS = keyed("source_versions", derived_table=TEXT).having(source_version=LONG)
 RECENT_READINGS = keyed("recent_readings", series_id=LONG).having(
     readings=f"array<struct<ts {INSTANT}, consumption_mwh {DOUBLE}>>"
 )

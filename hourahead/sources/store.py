@@ -6,6 +6,8 @@ rows below them. Bulk writes, and layers once they are many, replace just the mo
 touch. The newest file in ``_versions`` lists the folders that count. A job that stops midway
 therefore leaves the table as it was, and a DataFrame read earlier keeps its rows. Nothing is
 overwritten or deleted. A table takes one writer at a time.
+
+A table of series without times has buckets of series in place of months.
 """
 
 from __future__ import annotations
@@ -19,12 +21,12 @@ from functools import partial, reduce
 from itertools import count, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourahead.functions.times import month_start
 from hourahead.operators import rules
-from hourahead.operators.joins import KeyFilter, overlay
+from hourahead.operators.joins import KeyFilter, overlay, series_bucket
 from hourahead.operators.ordering import last_by
 from hourahead.session import materialize, scratch_scope
 from hourahead.sources.filesystem import FileSystem
@@ -36,6 +38,12 @@ log = logging.getLogger(__name__)
 # The most layers that a read resolves, the months counted as one.
 MAX_LAYERS = 16
 
+# The most writes that are looked up one by one. After more, reading the table itself is quicker.
+MAX_TRACED_WRITES = 1_000
+
+# The note that holds the number of the version in which the table was last replaced.
+_REPLACED = "_replaced"
+
 
 class _Layer(NamedTuple):
     """Parquet data, by the name of its folder in the table or, if adopted, by its full URI."""
@@ -46,8 +54,16 @@ class _Layer(NamedTuple):
 
 class _Version(NamedTuple):
     number: int
-    months: dict[str, str]
+    folders: dict[str, str]
     layers: list[_Layer]
+    notes: dict
+
+
+class Changes(NamedTuple):
+    """What was written to a table: the ``months`` of bulk writes, and the ``rows`` of upserts."""
+
+    months: list[str]
+    rows: DataFrame
 
 
 class Store:
@@ -67,6 +83,9 @@ class Table:
 
     If the schema has rules, every write checks them and the key. Rows that fail go to the table
     ``schema.refused`` with their reason, and the others are written.
+
+    A write may bring ``notes``, a few JSON values by name, which take effect along with its rows.
+    Jobs keep in them how far they have read other tables.
     """
 
     def __init__(self, store: Store, schema: Schema):
@@ -89,14 +108,37 @@ class Table:
     def read(self, only: KeyFilter | None = None) -> DataFrame:
         """The table as it is now, or ``only`` some keys of it; empty if it doesn't exist."""
         current = self._current()
-        return self._rows(current, filter(only and only.reaches, current.months), only)
+        return self._rows(current, filter(only and only.reaches, current.folders), only)
+
+    def notes(self) -> dict:
+        """The latest note of each name since the table was last replaced."""
+        return self._current().notes
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def changes(self, since: int | None) -> Changes | None:
+        """What was written after the version ``since``, or None if any row may have changed.
+
+        That is so if the table was replaced, or if those writes are too many or cleared away.
+        """
+        if since is None or not 0 <= self.version() - since <= MAX_TRACED_WRITES:
+            return None
+        months, layers = set(), []
+        for before, after in pairwise(map(self._listing, range(since, self.version() + 1))):
+            if after.notes.get(_REPLACED) == after.number:
+                return None
+            if after.layers:
+                layers.append(after.layers[-1].location)
+            else:
+                months.update(month for month, _ in after.folders.items() - before.folders.items())
+        if not all(self._store.files.exists(self._full(layer)) for layer in layers):
+            return None
+        return Changes(sorted(months), self._scan(layers))
+
+    def upsert(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Add ``rows`` as a layer over stored rows with their keys; return them as written."""
         current = self._current()
         if len(current.layers) + 1 >= MAX_LAYERS:
             current = self._folded(current)
-        return self._commit(current, self._checked(rows, self._write_layer))
+        return self._commit(current, self._checked_layer(rows), notes=notes)
 
     def put(self, *rows: Mapping) -> DataFrame:
         """Upsert a few rows that a job has at hand, such as a log entry."""
@@ -111,95 +153,122 @@ class Table:
 
     def prepare_rewrite(self, rows: DataFrame, keep: Sequence[str] = ()) -> Callable[[], object]:
         """Do the work of a ``rewrite``, which takes effect when the returned function is called."""
-        current = self._current()
+        current, rows = self._current(), self.schema.conform(rows)
+        folded = self._folded(current, rows, keep)
         with scratch_scope():
-            rows = self._checked(rows, materialize if self.schema.rules else lambda same: same)
-            return partial(self._commit, self._folded(current, rows, keep))
+            written = set(folded.folders.values()) - set(current.folders.values())
+            if admitted := self._admitted_instead(rows, written):
+                folded = self._folded(current, admitted, keep)
+        return partial(self._commit, folded)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Make ``rows`` the whole table; return them as written."""
-        emptied = _Version(self.version(), {}, [])
-        return self._commit(emptied, self._checked(rows, self._write_layer))
+        return self._commit(self._emptied(), self._checked_layer(rows), notes=notes)
 
     def adopt(self, path: str) -> DataFrame:
         """Make existing Parquet data the whole table. It is read in place and never changed."""
         source = FileSystem(self._store.spark, path)
-        layer = _Layer(source.absolute(path), source.n_bytes(path))
-        return self._commit(_Version(self.version(), {}, []), layer)
+        return self._commit(self._emptied(), _Layer(source.absolute(path), source.n_bytes(path)))
 
     def compact(self) -> list[str]:
         """Fold all layers into the months; return the paths that only earlier readers need."""
         compacted = self._folded(self._current())
         self._commit(compacted)
-        names_in, used = self._store.files.names_in, set(compacted.months.values())
+        names_in, used = self._store.files.names_in, set(compacted.folders.values())
         parents = {location.partition("/")[0] for location in used}
         beside = {f"{parent}/{name}" for parent in parents for name in names_in(self._full(parent))}
         unused = set(names_in(self.path)) - parents - {"_versions"}
-        unused |= {location for location in beside - used if "/month=" in location}
+        unused |= {location for location in beside - used if "=" in location}
         return sorted(map(self._full, unused))
 
     def _version_file(self, version: int) -> str:
         return f"{self.path}/_versions/{version:010d}.json"
 
     def _current(self) -> _Version:
-        if not (number := self.version()):
-            return _Version(0, {}, [])
-        months, layers = json.loads(self._store.files.read_text(self._version_file(number)))
-        return _Version(number, months, [_Layer(*layer) for layer in layers])
+        return self._listing(self.version())
+
+    def _emptied(self) -> _Version:
+        number = self.version()
+        return _Version(number, {}, [], {_REPLACED: number + 1})
 
-    def _commit(self, version: _Version, *added: _Layer) -> DataFrame:
+    def _listing(self, number: int) -> _Version:
+        if not number:
+            return _Version(0, {}, [], {})
+        folders, layers, notes = json.loads(self._store.files.read_text(self._version_file(number)))
+        return _Version(number, folders, [_Layer(*layer) for layer in layers], notes)
+
+    def _commit(self, version: _Version, *added: _Layer, notes: Mapping | None = None) -> DataFrame:
         """Fails if another writer has made the next version meanwhile; returns the added rows."""
-        listing = json.dumps([version.months, [*version.layers, *added]])
-        self._store.files.publish(self._version_file(version.number + 1), listing)
+        listing = [version.folders, [*version.layers, *added], {**version.notes, **(notes or {})}]
+        self._store.files.publish(self._version_file(version.number + 1), json.dumps(listing))
         return self._scan(layer.location for layer in added)
 
-    def _checked[T](self, rows: DataFrame, write: Callable[[DataFrame], T]) -> T:
-        """Hand ``write`` the rows that the schema's rules admit, and set the others aside."""
-        rows = self.schema.conform(rows)
-        if not self.schema.rules:
-            return write(rows)
-        judged, counts = rules.judge_rows(rows, self.schema), Observation()
-        counted = judged.observe(counts, F.count("verdict").alias("refused"))
-        written = write(counted.where("verdict is null").drop("verdict"))
-        if n_refused := counts.get["refused"]:
-            refused = self._store[self.schema.refused]
-            refused.upsert(rules.refusals(judged.withColumn("copies", F.lit(1)), self.schema))
-            log.warning("Refused %d rows; see %s.", n_refused, refused.path)
-        return written
+    def _checked_layer(self, rows: DataFrame) -> _Layer:
+        layer = self._write_layer(self.schema.conform(rows))
+        if self.schema.rules:
+            with scratch_scope():
+                written = [layer.location]
+                if admitted := self._admitted_instead(self._scan(written), written):
+                    return self._write_layer(admitted)
+        return layer
+
+    def _admitted_instead(self, rows: DataFrame, written: Iterable[str]) -> DataFrame | None:
+        """None if all ``rows`` may be stored. Otherwise those that may; the rest is set aside.
+
+        Most writes are clean, so the rows are ``written`` first, and just their keys are read back
+        and counted. No version lists these folders yet.
+        """
+        if not self.schema.rules or rules.are_valid(self._scan(written), self.schema):
+            return None
+        judged = materialize(rules.judge_rows(rows, self.schema))
+        refusals, refused = rules.refusals(judged, self.schema), self._store[self.schema.refused]
+        if not (n_refused := refusals.agg(F.sum("copies")).first()[0]):
+            return None
+        refused.upsert(refusals)
+        log.warning("Refused %d rows; see %s.", n_refused, refused.path)
+        return self.schema.conform(judged.where("verdict = 'accepted'"))
 
     def _write_layer(self, rows: DataFrame) -> _Layer:
         name = uuid.uuid4().hex
+        # In order of series, a lookup of a few skips most of a layer's row groups and pages.
+        rows = rows.sortWithinPartitions("series_id") if self.schema.is_per_series else rows
         rows.write.parquet(self._full(name))
         return _Layer(name, self._store.files.n_bytes(self._full(name)))
 
     def _folded(
         self, current: _Version, rows: DataFrame | None = None, keep: Sequence[str] = ()
     ) -> _Version:
-        """Write the months that the layers or ``rows`` touch anew. Untimed tables have just one."""
-        month = month_start() if "ts" in self.schema.key else F.lit(None).cast("string")
-        month = F.coalesce(month, F.lit("all")).alias("month")
-        changes = self._scan(layer.location for layer in current.layers)
-        changes = changes if rows is None else changes.union(rows)
-        touched = [row.month for row in changes.select(month).distinct().collect()]
-        merged, name = self._rows(current, current.months.keys() & touched), uuid.uuid4().hex
+        """Write the folders that the layers or ``rows`` touch anew."""
+        (kind, folder), name, touched = self._folder_of_row(), uuid.uuid4().hex, set()
+        if current.folders:
+            changes = self._scan(layer.location for layer in current.layers)
+            changes = changes if rows is None else changes.union(rows)
+            touched = {label for (label,) in changes.select(folder).distinct().collect()}
+        merged = self._rows(current, current.folders.keys() & touched)
         if rows is not None:
             merged = overlay(merged, rows, self.schema.key, keep)
-        by_month = merged.select("*", month).hint("rebalance", "month")
-        in_order = by_month.sortWithinPartitions("month", *self.schema.key)
-        in_order.write.partitionBy("month").parquet(self._full(name))
-        written = {month: f"{name}/month={month}" for month in touched}
-        return _Version(current.number, current.months | written, [])
+        by_folder = merged.withColumn(kind, folder).hint("rebalance", kind)
+        in_order = by_folder.sortWithinPartitions(kind, *self.schema.key)
+        in_order.write.partitionBy(kind).parquet(self._full(name))
+        entries = [entry for entry in self._store.files.names_in(self._full(name)) if "=" in entry]
+        written = {entry.partition("=")[2]: f"{name}/{entry}" for entry in entries}
+        return current._replace(folders=current.folders | written, layers=[])
+
+    def _folder_of_row(self) -> tuple[str, Column]:
+        if "ts" in self.schema.key:
+            return "month", F.coalesce(month_start(), F.lit("all"))
+        return "bucket", series_bucket() if self.schema.is_per_series else F.lit("all")
 
     def _rows(
-        self, version: _Version, months: Iterable[str], only: KeyFilter | None = None
+        self, version: _Version, labels: Iterable[str], only: KeyFilter | None = None
     ) -> DataFrame:
-        """Some months with all layers on top.
+        """Some months or buckets with all layers on top.
 
-        The months and the largest layer are just anti-joined with the keys of later layers, so
+        Those folders and the largest layer are just anti-joined with the keys of later layers, so
         they aren't shuffled as long as those are small enough for Spark to broadcast.
         """
         layers, parts = version.layers, []
-        folders = [version.months[month] for month in months]
+        folders = [version.folders[label] for label in labels]
         if folders or not layers:
             parts.append((self._scan(folders, only), layers))
         if layers:

@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourahead.operators import forecasts, scoring
 from hourahead.operators.feeds import DELIVERIES
-from hourahead.operators.joins import overlay, series_filter
+from hourahead.operators.joins import KeyFilter, overlay, series_filter
 from hourahead.operators.windows import count_days, latest_readings, latest_windows, neighbourhood
 from hourahead.plans.deployment import Model
 from hourahead.plans.forecasting import store_forecasts
 from hourahead.plans.ingest import merge_deliveries
+from hourahead.plans.summaries import reading_days
 from hourahead.session import materialize, together
 from hourahead.settings import WINDOW
 from hourahead.sources.schemas import (
@@ -25,7 +26,6 @@ from hourahead.sources.schemas import (
     READINGS,
     RECENT_READINGS,
     SCALERS,
-    SOURCE_VERSIONS,
 )
 from hourahead.sources.store import Store
 from hourahead.streaming.batches import for_each_batch, now
@@ -39,20 +39,25 @@ def start_next_hour_forecasts(
     Each series has to arrive in time order; late readings are for ``start_late_data_repair``.
     ``recent_readings`` carries every series' last 23 readings to the next batch. It is written
     after the forecasts, so a batch that is handed over again can only repeat some of them.
+
+    That table and the scalers are kept in buckets of series, and a batch looks up only its own.
     """
+    state = store[RECENT_READINGS]
+    if not state.exists():
+        store[SCALERS].compact()
 
     def handle(batch: DataFrame) -> None:
-        series = batch.select("series_id").distinct()
-        recent = store[RECENT_READINGS].read().join(series, "series_id", "semi")
-        earlier = recent.select("series_id", F.inline("readings"))
+        own_series = series_filter(batch)
+        earlier = state.read(own_series).select("series_id", F.inline("readings"))
         stretch = overlay(earlier, batch.select(*earlier.columns), READINGS.key)
 
-        scalers = model.scalers_or(store[SCALERS].read())
+        scalers = _scalers_of(own_series, store, model)
         rows = forecasts.forecast_after_each(stretch, scalers, model.forecaster)
         store_forecasts(store, materialize(rows), model.version, now())
         packed = F.expr("collect_list(struct(ts, consumption_mwh)) as readings")
         tails = latest_readings(stretch, WINDOW - 1).groupBy("series_id").agg(packed)
-        store[RECENT_READINGS].upsert(tails)
+        # The first batch tends to hold every series, so it goes straight into the buckets.
+        (state.upsert if state.exists() else state.rewrite)(tails)
 
     values = readings.select(*READINGS.key, "consumption_mwh")
     return for_each_batch(values, store, "next_hour_forecasts", handle, every)
@@ -68,8 +73,8 @@ def start_late_data_repair(
     ``reading_days``. These tell which days a batch has to read, so it never scans the history.
     """
 
-    def repair(readings: DataFrame, metrics: DataFrame) -> None:
-        scalers, run_at = model.scalers_or(store[SCALERS].read()), now()
+    def repair(readings: DataFrame, metrics: DataFrame, scalers: DataFrame) -> None:
+        run_at = now()
         redone = forecasts.forecast_touched(readings, scalers, model.forecaster).drop("actual")
         ahead = forecasts.forecast_next_hour(latest_windows(readings), scalers, model.forecaster)
         rows = materialize(redone.unionByName(ahead))
@@ -78,13 +83,12 @@ def start_late_data_repair(
         store[POINT_METRICS].upsert(scoring.point_scores(pairs, metrics, run_at))
 
     def count(readings: DataFrame) -> None:
-        store[READING_DAYS].upsert(count_days(readings))
-        _mark_days_counted(store)
+        store[READING_DAYS].upsert(count_days(readings), {READINGS.name: store[READINGS].version()})
 
     def handle(batch: DataFrame) -> None:
         points = DELIVERIES.valid(batch).selectExpr(*READINGS.key, "true as touched")
-        _ensure_days_counted(store)
-        days = store[READING_DAYS].read(series_filter(points))
+        own_series = series_filter(points)
+        days = reading_days(store).read(own_series)
         nearby, _ = together(
             store.spark,
             lambda: neighbourhood(days, points, with_latest=True),
@@ -92,23 +96,12 @@ def start_late_data_repair(
         )
         readings = store[READINGS].read(nearby).select(*READINGS.key, "consumption_mwh")
         readings = materialize(readings.join(points.distinct(), READINGS.key, "left"))
-        metrics = store[POINT_METRICS].read(nearby)
-        together(store.spark, lambda: repair(readings, metrics), lambda: count(readings))
+        metrics, scalers = store[POINT_METRICS].read(nearby), _scalers_of(own_series, store, model)
+        together(store.spark, lambda: repair(readings, metrics, scalers), lambda: count(readings))
 
     return for_each_batch(deliveries, store, "late_data_repair", handle, every)
 
 
-def _ensure_days_counted(store: Store) -> None:
-    """Count all days anew unless the counts are those of the readings' present version.
-
-    That happens at the first start, after another job has written readings, and after a crash
-    between a merge and its count.
-    """
-    mark = store[SOURCE_VERSIONS].read().where(F.col("derived_table") == READING_DAYS.name).first()
-    if mark is None or mark.source_version != store[READINGS].version():
-        store[READING_DAYS].replace(count_days(store[READINGS].read()))
-
-
-def _mark_days_counted(store: Store) -> None:
-    version = store[READINGS].version()
-    store[SOURCE_VERSIONS].put({"derived_table": READING_DAYS.name, "source_version": version})
+def _scalers_of(series: KeyFilter, store: Store, model: Model) -> DataFrame:
+    own = model.scalers and series(model.scalers)
+    return model._replace(scalers=own).scalers_or(store[SCALERS].read(series))

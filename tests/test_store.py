@@ -29,7 +29,8 @@ def test_upserts_of_any_size_read_back_like_updates_to_a_dict(store, monkeypatch
         table.upsert(frame(SCALERS, rows.items()).coalesce(1))
         expected |= rows
         assert_rows(minimums(table), expected.items())
-        assert len({Path(name).parent for name in table.read().inputFiles()}) <= 4
+        folders = {str(Path(name).parent) for name in table.read().inputFiles()}
+        assert len({folder.partition("/bucket=")[0] for folder in folders}) <= 4
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(store):

@@ -2,9 +2,14 @@
 
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
+from hourahead.operators import rules
 from hourahead.plans.ingest import insert_rows
 from hourahead.sources.schemas import MODEL_METADATA, POINT_METRICS
 from tests.compare import assert_rows, rows_of
+from tests.plans import final_plan, written_frames
 from tests.rows import START, at, frame
 
 
@@ -31,6 +36,34 @@ def test_a_bulk_write_of_nothing_but_bad_metrics_stores_none(store):
     assert_rows(refused(store, POINT_METRICS), [("v1", "null_key", 2), ("v" * 51, "too_long", 1)])
 
 
+@pytest.mark.parametrize("write", ["upsert", "rewrite"])
+def test_a_clean_write_is_written_once_and_checked_without_a_sort(store, monkeypatch, write):
+    rows = frame(POINT_METRICS, [(1, at(100 * n), "v1", 1) for n in range(30)])
+    checks, count = [], type(rows).count
+    monkeypatch.setattr(type(rows), "count", lambda check: checks.append(check) or count(check))
+    with written_frames() as frames:
+        getattr(store[POINT_METRICS], write)(rows)
+    (written,), (check,) = map(final_plan, frames), map(final_plan, checks)
+    assert "Window" not in written + check and "Sort" not in check
+    assert not store[POINT_METRICS.refused].exists()
+
+
+def test_a_bulk_write_keeps_one_row_of_a_repeated_key_and_the_stored_rows(store):
+    store[POINT_METRICS].rewrite(frame(POINT_METRICS, [(n, START, "v1", 1, 0.0) for n in (1, 2)]))
+    offered = [(1, START, "v1", 1, 5.0)] * 3 + [(3, START, "v1", 1, 6.0), (3, START, None, 1)]
+    store[POINT_METRICS].rewrite(frame(POINT_METRICS, offered), keep=["created_at"])
+    stored = store[POINT_METRICS].read().select("series_id", "mae")
+    assert_rows(stored, [(1, 5.0), (2, 0.0), (3, 6.0)])
+    assert_rows(refused(store, POINT_METRICS), [("v1", "duplicate", 2), (None, "null_key", 1)])
+
+
+def test_a_key_that_fills_a_write_is_judged_without_a_window(spark):
+    rows = frame(POINT_METRICS, [(1, START, "v1", 1, float(n)) for n in range(500)])
+    verdicts = rules.judge_rows(rows, POINT_METRICS).groupBy("verdict").agg(F.sum("copies"))
+    assert_rows(verdicts, [("accepted", 1), ("duplicate", 499)])
+    assert "Window" not in final_plan(verdicts)
+
+
 def test_inserts_take_the_first_valid_offer_and_a_second_run_takes_none(store):
     store[MODEL_METADATA].put({"model_version": "v1", "model_type": "old", "created_at": START})
     rows = [(1, "v1", "new"), (2, "V1", None), (3, "V1", "first"), (3, "V1", "first")]
