@@ -9,11 +9,11 @@ from datetime import UTC, datetime
 
 from hourahead.model.progress import COMBINING_RULES, SERIES_RECIPE, SHARED_RECIPE, Recipe
 from hourahead.operators.joins import time_filter
-from hourahead.plans import evaluation, forecasting, ingest, setup, training
+from hourahead.plans import evaluation, forecasting, ingest, ranges, setup, training
 from hourahead.plans.database_sync import sync_database
 from hourahead.plans.deployment import deploy_model, load_model
 from hourahead.session import get_session
-from hourahead.settings import DEFAULT_VERSION, SCORING_WAIT_MINUTES
+from hourahead.settings import DEFAULT_VERSION, RANGE_COVERAGE_PCT, SCORING_WAIT_MINUTES
 from hourahead.sources import schemas
 from hourahead.sources.database import Database
 from hourahead.sources.filesystem import FileSystem
@@ -101,6 +101,21 @@ def _cycle(store: Store, args: argparse.Namespace) -> None:
     forecasting.run_cycle(store, args.at, args.version)
 
 
+def _calibrate(store: Store, args: argparse.Namespace) -> None:
+    """Size each series' expected range from the model's errors on it."""
+    ranges.calibrate_ranges(store, args.at, load_model(store, args.version), args.coverage).show()
+
+
+def _forecast_ranges(store: Store, args: argparse.Namespace) -> None:
+    """Forecast the next hour of every calibrated series, with its lower and upper bound."""
+    ranges.issue_with_ranges(store, args.at, load_model(store, args.version)).show()
+
+
+def _complete_hours(store: Store, args: argparse.Namespace) -> None:
+    """Write an hourly history in which the model has estimated the hours without readings."""
+    forecasting.complete_history(store, args.at, args.version).groupBy("status").count().show()
+
+
 def _score(store: Store, args: argparse.Namespace) -> None:
     """Score the stored forecasts whose actual has arrived."""
     evaluation.score_ready(store, args.at, args.version, args.horizon, args.wait_minutes)
@@ -168,6 +183,10 @@ def _parser() -> argparse.ArgumentParser:
     forecast = command(_forecast, versioned=True)
     forecast.add_argument("--since", type=_instant, help="do all hourly runs from this time on")
     command(_cycle, versioned=True)
+    calibrate = command(_calibrate, versioned=True)
+    calibrate.add_argument("--coverage", type=int, default=RANGE_COVERAGE_PCT, help="in percent")
+    command(_forecast_ranges, versioned=True)
+    command(_complete_hours, versioned=True)
     score = command(_score)
     score.add_argument("--version", help="model version (default: all)")
     score.add_argument("--horizon", type=int, help="hours ahead (default: all)")
