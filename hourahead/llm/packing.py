@@ -6,7 +6,6 @@ the line is cut into equal sequences, so that a sequence holds related texts and
 needs padding. Only keys and lengths are sorted. The ids are computed once and moved once.
 """
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -20,10 +19,12 @@ from pyspark.sql import functions as F
 from hourahead.llm.curve import N_BUCKETS, hilbert_keys, project
 from hourahead.llm.frames import number_rows, stage, total_before
 from hourahead.llm.tokenising import TextEncoder, Tokenising
+from hourahead.llm.words import per_row
 from hourahead.session import input_bytes
 
-# The bytes of text or ids that a task works on at a time, unless one document is larger.
-SLICE_BYTES = 4 << 20
+# The bytes of text, and of ids, that a task works on at a time, unless one document is larger.
+TEXT_BYTES = 20 << 20
+ID_BYTES = 2 << 20
 # A task gets quicker as it learns words, so it gets this much input if no core is left idle.
 TASK_BYTES = 128 << 20
 
@@ -54,9 +55,9 @@ def pack(
     """One row for each piece of a document that lies in one sequence. Every id is in just one.
 
     A piece has its document's integer ``key`` as doc_id, the document's ids before it (``start``),
-    its ``length``, the ``ids_crc32`` of its ids as little-endian 32-bit integers, the document's
+    its ``length``, its ``ids`` as the bytes of little-endian 32-bit integers, the document's
     ``doc_tokens`` with the end id, its ``sequence_id`` and ``offset`` there, both gapless from 0,
-    the document's ``curve_key`` and its own ``token_ids``.
+    and the document's ``curve_key``.
 
     A null or empty text is just the end id, and a long one fills as many sequences as it needs.
     Ties on the curve go by the key, nulls first, so a group of copies is spread over tasks like any
@@ -78,16 +79,20 @@ def sequences(pieces: DataFrame, pad_id: int, packing: Packing = DEFAULT_PACKING
     The last two tell where each piece starts, as attention masks need it. A short sequence is
     padded to the full length, unless its own length is a power of two.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+
+    def padded_ids(parts: list[bytes]) -> np.ndarray:
+        ids = np.frombuffer(b"".join(parts), "<i4")
+        missing = 0 if len(ids).bit_count() == 1 else packing.sequence_length - len(ids)
+        return np.append(ids, np.full(missing, pad_id, ids.dtype))
+
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     gathered = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), in_order.alias("pieces")
     )
-    missing = F.when(F.bit_count("n_tokens") > 1, packing.sequence_length - F.col("n_tokens"))
-    padding = F.array_repeat(F.lit(pad_id), missing.otherwise(0).cast("int"))
     return gathered.select(
         "sequence_id",
         "n_tokens",
-        F.concat(F.flatten("pieces.token_ids"), padding).alias("token_ids"),
+        per_row(padded_ids, "array<int>", F.col("pieces.ids")).alias("token_ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
     )
@@ -98,14 +103,19 @@ def _encoded(texts: DataFrame, tokenising: Tokenising, packing: Packing) -> Data
     context = texts.sparkSession.sparkContext
     shared, id_type = context.broadcast(vars(tokenising)), np.dtype(tokenising.id_type)
 
-    def encode_and_locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(Tokenising(**shared.value))
-        for rows in _slices(batches, "text", row_bytes=N_BUCKETS):
+        for rows in _slices(batches, "text", TEXT_BYTES):
             ids = encoder.encode(rows["text"].cast(pa.string()))
-            flat, lengths = _flattened(ids, id_type)
-            points = project(flat, lengths, packing.n_dimensions, packing.seed)
+            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
+            pa.default_memory_pool().release_unused()
+
+    def encode_and_locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(encode(batches), "ids", ID_BYTES, row_bytes=N_BUCKETS):
+            ids, lengths = _flattened(rows["ids"], id_type)
+            points = project(ids, lengths, packing.n_dimensions, packing.seed)
             keys = hilbert_keys(points, bits=62 // packing.n_dimensions)
-            columns = [rows["doc_id"], keys, lengths, ids]
+            columns = [rows["doc_id"], keys, lengths, rows["ids"]]
             yield pa.record_batch(columns, names=["doc_id", "curve_key", "doc_tokens", "ids"])
 
     n_tasks = max(context.defaultParallelism, min(input_bytes(texts) // TASK_BYTES, 1 << 30))
@@ -131,42 +141,41 @@ def _cut(placed: DataFrame, id_type: np.dtype, size: int) -> DataFrame:
     """Cut documents with a ``position`` wherever a sequence of ``size`` tokens ends."""
 
     def cut_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _slices(batches, "ids"):
+        for rows in _slices(batches, "ids", ID_BYTES):
             ids, lengths = _flattened(rows["ids"], id_type)
-            ids, firsts = ids.astype("<i4"), rows["position"].to_numpy()
+            wide, firsts = ids.astype("<u4").tobytes(), rows["position"].to_numpy()
             n_pieces = (firsts + lengths - 1) // size - firsts // size + 1
             doc = np.repeat(np.arange(len(rows)), n_pieces)
             piece_no = np.arange(len(doc)) - (np.cumsum(n_pieces) - n_pieces)[doc]
             sequence = firsts[doc] // size + piece_no
             starts = np.maximum(sequence * size, firsts[doc])
             stops = np.minimum((sequence + 1) * size, (firsts + lengths)[doc])
-            edges = np.cumulative_sum(stops - starts, include_initial=True)
+            edges = np.cumulative_sum(4 * (stops - starts), include_initial=True).tolist()
             pieces = {
                 "doc_id": rows["doc_id"].take(doc),
                 "start": starts - firsts[doc],
                 "length": stops - starts,
-                "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in pairwise(edges)],
+                "ids": [wide[a:b] for a, b in pairwise(edges)],
                 "doc_tokens": lengths[doc],
                 "sequence_id": sequence,
                 "offset": starts % size,
                 "curve_key": rows["curve_key"].take(doc),
-                "token_ids": pa.ListArray.from_arrays(edges.astype(np.int32), ids),
             }
             yield pa.record_batch(pieces)
 
-    layout = """doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
-                sequence_id long, offset long, curve_key long, token_ids array<int>"""
+    layout = """doc_id long, start long, length long, ids binary, doc_tokens long,
+                sequence_id long, offset long, curve_key long"""
     wanted = placed.select("doc_id", "curve_key", "position", "ids")
     return wanted.mapInArrow(cut_into_pieces, layout)
 
 
 def _slices(
-    batches: Iterator[pa.RecordBatch], column: str, row_bytes: int = 0
+    batches: Iterator[pa.RecordBatch], column: str, n_bytes: int, row_bytes: int = 0
 ) -> Iterator[pa.RecordBatch]:
-    """Runs of rows with about ``SLICE_BYTES`` in ``column``, plus ``row_bytes`` for each row."""
+    """Runs of rows with about ``n_bytes`` in ``column``, plus ``row_bytes`` for each row."""
     for batch in filter(len, batches):
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + row_bytes
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // n_bytes)) + 1
         for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
             yield batch.slice(start, stop - start)
 

@@ -161,4 +161,4 @@ FROM cut
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents' pieces in sequences of 2,048 tokens that keep related texts together."""
     pieces = packing.pack(read(spark, data_dir, "documents"), recipes.word_tokenising())
-    return pieces.drop("token_ids")
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

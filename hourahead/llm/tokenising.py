@@ -1,8 +1,7 @@
 """Running a tokenizer of the tokenizers library over a task's texts."""
 
-from collections.abc import Iterator
+import os
 from dataclasses import dataclass
-from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,9 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# The most words whose ids a task remembers, in about 150 MB, and the longest of them.
-KNOWN_WORDS = 1 << 20
-KNOWN_WORD_CHARS = 64
+# The bytes of words whose ids a task remembers, which is about two million of them.
+KNOWN_BYTES = 32 << 20
+
+# New words go to the tokenizer this many at a time, with a separator that no word holds.
+_CALL_WORDS = 512
+_SEPARATOR = "\n"
 
 # A tokenizer that encodes this text differently word by word can't be run that way.
 _TRIAL_TEXT = " It's  one\ttext,\r\nin 2 lines. "
@@ -38,8 +40,8 @@ class Tokenising:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         if by_word:
-            whole = tokenizer.encode(_TRIAL_TEXT, add_special_tokens=False)
-            if whole.ids != _encode_parts(tokenizer, _TRIAL_TEXT.split()).ids:
+            of_words = [n for word in _TRIAL_TEXT.split() for n in _ids(tokenizer, word)]
+            if of_words != _ids(tokenizer, _TRIAL_TEXT):
                 raise ValueError(f"{path} keeps white space, so it can't be run word by word.")
         largest = max(end_id, *tokenizer.get_vocab().values())
         return cls(tokenizer.to_str(), end_id, "<u2" if largest < 1 << 16 else "<u4", by_word)
@@ -52,36 +54,45 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(tokenising.spec)
         self._id_type, self._by_word = np.dtype(tokenising.id_type), tokenising.by_word
         self._end = np.array([tokenising.end_id], self._id_type).tobytes()
-        self._known: dict[str, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        if self._by_word:
+            self._tokenizer.add_special_tokens([_SEPARATOR])
 
     def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
         """The bytes of each text's ids, the end id included."""
         if self._by_word:
             words = pc.ascii_split_whitespace(texts)
-            coded = words.flatten().dictionary_encode()
-            ids = self._of_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-            by_text = pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices))
+            by_text = pa.ListArray.from_arrays(words.offsets, self._of_words(words.flatten()))
             ids = pc.binary_join(by_text, b"")
         else:
-            ids = pa.array([next(self._of_parts([text.as_py()])) for text in texts], pa.binary())
+            each = (np.array(_ids(self._tokenizer, text.as_py()), self._id_type) for text in texts)
+            ids = pa.array([of_text.tobytes() for of_text in each], pa.binary())
         return pc.binary_join_element_wise(ids, self._end, b"")
 
-    def _of_words(self, words: list[str]) -> pa.BinaryArray:
-        ids = list(map(self._known.get, words))
-        for places in batched((n for n, known in enumerate(ids) if known is None), 2048):
-            for n, encoded in zip(places, self._of_parts([words[n] for n in places])):
-                ids[n] = encoded
-                if len(self._known) < KNOWN_WORDS and len(words[n]) <= KNOWN_WORD_CHARS:
-                    self._known[words[n]] = encoded
-        return pa.array(ids, pa.binary())
-
-    def _of_parts(self, parts: list[str]) -> Iterator[bytes]:
-        encoding = _encode_parts(self._tokenizer, parts)
-        data = np.array(encoding.ids, self._id_type).tobytes()
-        edges = np.searchsorted(encoding.word_ids, np.arange(len(parts) + 1))
-        return (data[a:b] for a, b in pairwise((edges * self._id_type.itemsize).tolist()))
-
-
-def _encode_parts(tokenizer: Tokenizer, parts: list[str]):
-    """Encode each part on its own, all in one call."""
-    return tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+    def _of_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """Numbering the known words first leaves the new ones at the end of the dictionary."""
+        if not len(words):
+            return self._known_ids[:0]
+        coded = pa.chunked_array([self._known_words, words]).dictionary_encode().chunks[-1]
+        met = coded.dictionary
+        starts = range(len(self._known_words), len(met), _CALL_WORDS)
+        new = (self._of_new_words(met[n : n + _CALL_WORDS]) for n in starts)
+        ids = pa.concat_arrays([self._known_ids, *new])
+        # The frequent words were met first, so the earliest ones are kept.
+        n_kept = len(met) * KNOWN_BYTES // met.nbytes
+        self._known_words, self._known_ids = met[:n_kept], ids[:n_kept]
+        return ids.take(coded.indices)
+
+    def _of_new_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        joined = _SEPARATOR.join(["", *words.to_numpy(zero_copy_only=False), ""])
+        ids = np.array(_ids(self._tokenizer, joined))
+        is_separator = ids == self._tokenizer.token_to_id(_SEPARATOR)
+        edges = (np.flatnonzero(is_separator) - np.arange(len(words) + 1)) * self._id_type.itemsize
+        parts = edges.astype(np.int32), ids[~is_separator].astype(self._id_type)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, parts)])
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    # A task has one core, so the library's pool of threads would only get in the way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -75,7 +75,7 @@ def test_odd_rows_are_packed_whole_however_they_are_partitioned(spark, many_part
     for piece in pieces:
         if piece.start == 0:
             unpacked.append((piece.doc_id, []))
-        unpacked[-1][1].extend(piece.token_ids)
+        unpacked[-1][1].extend(np.frombuffer(piece.ids, "<u4").tolist())
     assert sorted(map(str, unpacked)) == sorted(str((n, plain_ids(text))) for n, text in rows)
     assert_rows(pack(docs.coalesce(1), WORDS, Packing(100)), pieces)
 
@@ -98,7 +98,7 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(texts):
 
 
 def test_a_full_memory_of_words_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokenising, "KNOWN_WORDS", 10)
+    monkeypatch.setattr(tokenising, "KNOWN_BYTES", 100)
     encoder, text = TextEncoder(WORDS), prose(0, 5000) + " " + "x" * 500
     for _ in range(2):
         (ids,) = encoder.encode(pa.array([text])).to_pylist()
@@ -111,7 +111,8 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
     text, wide = "Two  words\nand a line", Tokenising.from_file(BYTE_FILE, end_id=70_000)
     ids = plain_ids(text, Tokenizer.from_file(BYTE_FILE))[:-1]
     pieces = pack(documents(spark, [(1, text), (2, None)]), wide)
-    assert_rows(pieces.select("doc_id", "token_ids"), [(1, [*ids, 70_000]), (2, [70_000])])
+    found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in pieces.collect()]
+    assert_rows(found, [(1, [*ids, 70_000]), (2, [70_000])])
 
 
 def test_empty_table_and_bad_settings(spark):
