@@ -141,7 +141,10 @@ def _routed(vectors: DataFrame, trie: Trie) -> DataFrame:
     n_levels = crowded.agg(F.max(F.size("node") + 1)).first()[0] or 0
     crowded = broadcast_if_few(crowded)
     walkers = vectors.selectExpr("*", "cast(array() as array<int>) as node", "0 as spent")
-    for depth in range(n_levels):
+    # If any node is crowded, so is the root.
+    if n_levels:
+        walkers = walkers.selectExpr(*vectors.columns, f"inline({_branches(0)})")
+    for depth in range(1, n_levels):
         onward = _branches(depth) if depth < trie.n_groups else _leaf_buckets(trie.leaf_words)
         steps = f"inline(if(size is null, array(struct(node, spent)), {onward}))"
         walkers = walkers.join(crowded, "node", "left").selectExpr(*vectors.columns, steps)
