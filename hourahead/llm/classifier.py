@@ -2,9 +2,11 @@
 
 A text is the set of its hashed token n-grams. Each indicator is scaled by the log of how much more
 common its n-gram is in one class than in the other, and a linear hinge-loss model is fitted to the
-result by dual coordinate descent (Hsieh and others, 2008).
+result by dual coordinate descent (Hsieh and others, 2008). Tasks descend on shards of the examples
+from shared weights, in rounds, until the duality gap certifies the optimum (Ma and others, 2015).
 """
 
+import logging
 import math
 import re
 from collections.abc import Iterator
@@ -19,19 +21,27 @@ from hourahead.llm.frames import stage, workspace
 from hourahead.llm.words import SLICE_ROWS, distinct, gram_hashes, per_row, utf8, word_hashes
 from hourahead.session import broadcast_if_few
 
+log = logging.getLogger(__name__)
+
 # A token is a run of letters, digits and non-ASCII characters, or a run of punctuation.
 TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\s\w\x80-\xff]+")
 
 # The labels that a model learns from by default. They can be broadcast, so no text is shuffled.
 SAMPLE_LABELS = 400_000
 
+_EXAMPLE = ["text_hash", "is_positive"]
+_DESCENT = """moves array<struct<text_hash long, is_positive boolean, move double>>,
+              push array<struct<place long, value double>>, gain double, push_square double"""
+
 
 @dataclass(frozen=True)
 class Recipe:
     """How texts become features and how the model is fitted.
 
     ``shard_indicators`` is the number of indicators that a task holds while it fits, on average.
-    ``cost`` weighs a shard's hinge loss against the size of the weights.
+    ``cost`` weighs the hinge loss against the size of the weights. Fitting ends once that objective
+    is provably within the share ``max_gap`` of its minimum, or with a warning after ``max_rounds``.
+    In a round, a shard makes up to ``max_epochs`` passes, until no margin moves by ``tolerance``.
     """
 
     max_gram: int = 2
@@ -40,7 +50,9 @@ class Recipe:
     smoothing: float = 1.0
     cost: float = 1.0
     max_epochs: int = 30
-    tolerance: float = 0.05
+    tolerance: float = 0.02
+    max_gap: float = 0.01
+    max_rounds: int = 200
     shard_indicators: int = 4_000_000
     seed: int = 0
 
@@ -98,9 +110,9 @@ def with_labels(
 def fit_classifier(examples: DataFrame, recipe: Recipe = Recipe()) -> Classifier:
     """Fit to the ``text`` and ``label`` of all examples; labels other than 0 and 1 are ignored.
 
-    The ratios come from counts over all examples. The examples are then dealt by their hash into
-    shards that fit a task. Each shard is solved on its own and the solutions are averaged, so the
-    model depends on the examples and the recipe, but not on the cluster.
+    The ratios come from counts over all examples. The weights minimise one objective over all of
+    them, however many shards they take. Shards are dealt by a hash, so the model depends on the
+    examples and the recipe, but not on the cluster.
 
     A null text is an empty one, and repeated rows count as often as they occur. Without examples
     every text scores 0.5, and with one class only, every text is put into that class.
@@ -116,7 +128,7 @@ def fit_classifier(examples: DataFrame, recipe: Recipe = Recipe()) -> Classifier
         kept = F.first("features").alias("features"), F.count("*").alias("copies")
         rows = stage(merged.agg(*kept))
         ratios = _log_count_ratios(rows, recipe)
-        solution = _average_solution(rows, ratios, recipe)
+        solution = _solution(rows, ratios, recipe)
     return Classifier(recipe, ratios, solution[:-1], float(solution[-1]))
 
 
@@ -139,14 +151,19 @@ def score_texts(docs: DataFrame, classifier: Classifier, into: str = "score") ->
 
 
 def dual_coordinate_descent(
-    examples: list[tuple[np.ndarray, np.ndarray]], costs: np.ndarray, size: int, recipe: Recipe
-) -> np.ndarray:
-    """The w that minimises |w|^2 / 2 plus the sum of cost * max(0, 1 - w.x).
+    examples: list[tuple[np.ndarray, np.ndarray]],
+    costs: np.ndarray,
+    duals: np.ndarray,
+    weights: np.ndarray,
+    recipe: Recipe,
+    overlap: float = 1.0,
+) -> None:
+    """Move ``duals`` and ``weights`` w towards the minimum of |w|^2 / 2 + cost * max(0, 1 - w.x).
 
     Each example is the places and values of a vector x, negated if it is of the negative class.
+    Every step moves the weights ``overlap`` times as far, in anticipation of other shards' steps.
     """
-    weights, duals = np.zeros(size), [0.0] * len(examples)
-    squared_lengths = [values @ values for _, values in examples]
+    squared_lengths = [overlap * values @ values for _, values in examples]
     random = np.random.default_rng(recipe.seed)
     for _ in range(recipe.max_epochs):
         largest_move = 0.0
@@ -155,12 +172,11 @@ def dual_coordinate_descent(
             shortfall = 1.0 - weights[places] @ values
             dual = min(max(duals[n] + shortfall / squared_lengths[n], 0.0), costs[n])
             if step := dual - duals[n]:
-                weights[places] += step * values
+                weights[places] += overlap * step * values
                 duals[n] = dual
                 largest_move = max(largest_move, abs(step) * squared_lengths[n])
         if largest_move < recipe.tolerance:
             break
-    return weights
 
 
 def _unit_length(values: np.ndarray) -> np.ndarray:
@@ -184,25 +200,83 @@ def _log_count_ratios(rows: DataFrame, recipe: Recipe) -> np.ndarray:
     return np.log(positive / positive.sum()) - np.log(negative / negative.sum())
 
 
-def _average_solution(rows: DataFrame, ratios: np.ndarray, recipe: Recipe) -> np.ndarray:
-    """The weights and then the bias, averaged over the shards by their numbers of examples."""
-    n_rows, n_indicators = rows.agg(F.count("*"), F.sum(F.size("features") + 1)).first()
-    shared, size = rows.sparkSession.sparkContext.broadcast(ratios), len(ratios)
-
-    def solve(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("text_hash", "ascending"), ("is_positive", "ascending")])
-        examples = []
-        for features, is_positive, _ in _examples(shard):
-            values = np.append(_unit_length(shared.value[features]), 1.0)
-            examples.append((np.append(features, size), values if is_positive else -values))
-        costs = recipe.cost * shard["copies"].to_numpy()
-        solution = dual_coordinate_descent(examples, costs, size + 1, recipe)
-        return _sparse(solution * len(shard) / n_rows)
-
-    n_shards = math.ceil((n_indicators or 1) / recipe.shard_indicators)
-    dealt = rows.withColumn("shard", F.pmod("text_hash", n_shards).cast("int"))
-    shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
-    return _summed(shards.applyInArrow(solve, "place long, value double"), size + 1)
+def _solution(rows: DataFrame, ratios: np.ndarray, recipe: Recipe) -> np.ndarray:
+    """The weights and then the bias. The dual variables stay in a table, one row per example."""
+    weights, overlap_share = np.zeros(len(ratios) + 1), 1.0
+    start = f"{recipe.cost}D * copies cost", "size(features) + 1 size", "0D dual", "0D margin"
+    state = rows.selectExpr(*_EXAMPLE, *start)
+    # Examples that are at a bound and would only go beyond it rest. Soon those are nearly all.
+    is_active = F.expr("margin < 1 and dual < cost or margin >= 1 and dual > 0")
+    totals = F.expr("cost * greatest(1 - margin, 0)"), "dual", F.when(is_active, F.col("size"))
+
+    for round_no in range(recipe.max_rounds):
+        loss, duals, n_indicators = (total or 0 for total in state.agg(*map(F.sum, totals)).first())
+        objective, lower_bound = loss + weights @ weights / 2, duals - weights @ weights / 2
+        if objective - lower_bound <= recipe.max_gap * objective or not n_indicators:
+            return weights
+
+        n_shards = math.ceil(n_indicators / recipe.shard_indicators)
+        shard = F.pmod(F.xxhash64("text_hash", F.lit(round_no)), n_shards).cast("int")
+        active = rows.join(broadcast_if_few(state.where(is_active)), _EXAMPLE)
+        dealt = active.withColumn("shard", shard).repartitionById(n_shards, "shard")
+        overlap = max(overlap_share * n_shards, 1.0)
+        descents = stage(_descents(dealt, ratios, weights, recipe, overlap))
+
+        # The shards' moves are added, and taken as far as that raises the dual objective.
+        push = _summed(descents.select(F.inline("push")), len(weights))
+        gain, push_squares = descents.agg(F.sum("gain"), F.sum("push_square")).first()
+        reach = min((gain - weights @ push) / (push @ push), 1.0) if push.any() else 1.0
+        weights = weights + reach * push
+        overlap_share = push @ push / (n_shards * push_squares or 1)
+        moved = state.drop("margin").join(descents.select(F.inline("moves")), _EXAMPLE, "left")
+        moved = moved.withColumn("dual", F.col("dual") + float(reach) * F.zeroifnull("move"))
+        state = stage(moved.drop("move").join(_margins(rows, ratios, weights), _EXAMPLE))
+    log.warning("The classifier hasn't converged in %d rounds.", recipe.max_rounds)
+    return weights
+
+
+def _descents(
+    dealt: DataFrame, ratios: np.ndarray, weights: np.ndarray, recipe: Recipe, overlap: float
+) -> DataFrame:
+    """Per shard: the ``moves`` of its duals, their sum, and the ``push`` they give the weights."""
+    shared = dealt.sparkSession.sparkContext.broadcast((ratios, weights))
+
+    def descend(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([(name, "ascending") for name in _EXAMPLE])
+        (scales, start), before = shared.value, shard["dual"].to_numpy()
+        examples, duals, end = list(_vectors(shard, scales)), before.copy(), start.copy()
+        dual_coordinate_descent(examples, shard["cost"].to_numpy(), duals, end, recipe, overlap)
+        moves = shard.select(_EXAMPLE).append_column("move", pa.array(duals - before))
+        push = (end - start) / overlap
+        lists = {"moves": _as_one_list(moves), "push": _as_one_list(_sparse(push))}
+        return pa.table({**lists, "gain": [np.sum(duals - before)], "push_square": [push @ push]})
+
+    return dealt.groupBy("shard").applyInArrow(descend, _DESCENT)
+
+
+def _margins(rows: DataFrame, ratios: np.ndarray, weights: np.ndarray) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast((ratios, weights))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scales, w = shared.value
+        for batch in batches:
+            margins = [w[places] @ values for places, values in _vectors(batch, scales)]
+            yield batch.select(_EXAMPLE).append_column("margin", pa.array(margins, pa.float64()))
+
+    return rows.mapInArrow(measure, "text_hash long, is_positive boolean, margin double")
+
+
+def _vectors(rows: pa.Table | pa.RecordBatch, ratios: np.ndarray) -> Iterator[tuple]:
+    """Each example's places and values, the bias last, negated for the negative class."""
+    for features, is_positive, _ in _examples(rows):
+        values = np.append(_unit_length(ratios[features]), 1.0)
+        yield np.append(features, len(ratios)), values if is_positive else -values
+
+
+def _as_one_list(rows: pa.Table) -> pa.ListArray:
+    columns = [column.combine_chunks() for column in rows.columns]
+    entries = pa.StructArray.from_arrays(columns, rows.column_names)
+    return pa.ListArray.from_arrays([0, len(rows)], entries)
 
 
 def _examples(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, bool, int]]:

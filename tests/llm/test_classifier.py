@@ -48,7 +48,32 @@ def test_log_count_ratios_count_documents_and_not_occurrences(spark):
 def test_descent_reaches_the_optimum(cost, expected):
     examples = [(np.array([at]), np.array([value])) for at, value in [(0, 2.0), (0, 4.0), (1, 1.0)]]
     recipe = Recipe(tolerance=1e-9, max_epochs=200)
-    assert dual_coordinate_descent(examples, np.full(3, cost), 2, recipe) == pytest.approx(expected)
+    weights = np.zeros(2)
+    dual_coordinate_descent(examples, np.full(3, cost), np.zeros(3), weights, recipe)
+    assert weights == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("shard_indicators", [10**6, 250], ids=["one shard", "six shards"])
+def test_any_number_of_shards_reaches_the_optimum_of_a_plain_solver(spark, shard_indicators):
+    # Every ninth label is wrong on purpose, so that no hyperplane divides the classes.
+    texts = [(text, label ^ (n % 9 == 0)) for n, (text, label) in enumerate(marked_texts(120))]
+    recipe = Recipe(hash_bits=8, shard_indicators=shard_indicators)
+    model = fit_classifier(table(spark, EXAMPLES, texts), recipe)
+    x = np.zeros((len(texts), 257))
+    for row, (text, label) in zip(x, texts):
+        features = recipe.indicators(text.encode())
+        row[features], row[-1] = model.ratios[features] / np.linalg.norm(model.ratios[features]), 1
+        row *= 2 * label - 1
+
+    def objective(w: np.ndarray) -> float:
+        return w @ w / 2 + np.maximum(1 - x @ w, 0).sum()
+
+    gram, duals = x @ x.T, np.zeros(len(x))
+    step = 1 / np.linalg.norm(gram, 2)
+    for _ in range(30_000):
+        duals = np.clip(duals + step * (1 - gram @ duals), 0, recipe.cost)
+    reached = objective(np.append(model.weights, model.bias))
+    assert reached == pytest.approx(objective(duals @ x), rel=recipe.max_gap)
 
 
 def test_shards_give_one_model_whatever_the_partitions_and_it_can_be_saved(spark, tmp_path):
