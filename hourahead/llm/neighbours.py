@@ -5,14 +5,15 @@ beyond it as well. A query walks a graph of the centroids and reads only the lis
 within a ratio of the nearest one's distance. That ratio is calibrated against brute force.
 
 Distances are Euclidean, in double precision. Vectors that are null, zero or hold a null or
-non-finite component take no part, nor do rows without an id or vectors of another length than the
-most common one. Of rows that share an id, the least vector stands for it. Other columns are
-ignored, and an empty table gives empty results.
+non-finite component take no part, nor do rows without an id. Vectors of different lengths have no
+distance, so each length is indexed and searched on its own. Of rows that share an id, the least
+vector stands for it. Other columns are ignored, and an empty table gives empty results.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from hourahead.llm.centroids import CentroidGraph, balanced_centroids, nearest,
 from hourahead.llm.frames import stage
 from hourahead.llm.words import per_row
 from hourahead.operators.inference import as_matrix
+from hourahead.operators.ordering import top_rows
 
 # Queries that a task compares with one part of a list.
 QUERY_BLOCK = 4096
@@ -42,6 +44,7 @@ class IndexSettings:
     all. A vector is posted to up to ``max_replicas`` lists whose centroid is within
     ``boundary_ratio`` of the nearest one's distance. Lists over ``part_rows`` are split evenly.
     Pruning is set to reach ``target_recall`` of the ``k`` true neighbours of ``n_probes`` vectors.
+    No search may ask for more than ``k``.
     """
 
     max_lists: int = 16_384
@@ -57,28 +60,72 @@ class IndexSettings:
 
 
 @dataclass(frozen=True)
-class VectorIndex:
-    """The usable ``vectors``, their ``postings``, the parts of each list and how to choose lists.
+class PostingLists:
+    """All ``vectors`` of one length, their ``postings``, each list's parts and how to choose lists.
 
-    An index of no vectors has nothing else.
+    Ties go to the smaller id, so a group of equal vectors is posted as its k + 1 smallest ids.
+    Those answer every search as the whole group would, and a mass of copies costs a query nothing.
     """
 
     vectors: DataFrame
-    postings: DataFrame | None = None
-    parts: DataFrame | None = None
-    graph: CentroidGraph | None = None
-    pruning_ratio: float = 1.0
+    postings: DataFrame
+    parts: DataFrame
+    graph: CentroidGraph
+    pruning_ratio: float
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """The posting lists for each length of vector, which can give up to ``k`` neighbours."""
+
+    by_length: dict[int, PostingLists]
+    k: int
 
 
 def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
-    """Index every usable row of ``vec_id`` and ``embedding``."""
-    usable = stage(_usable(embeddings))
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    if not (most_common := lengths.orderBy(F.desc("count"), "length").first()):
-        return VectorIndex(usable)
-    length, n_vectors = most_common
-    vectors = usable.where(F.size("vector") == length)
+    """Index every usable row of ``vec_id`` and ``embedding``. Each length takes its own jobs."""
+    usable, by_length = stage(_usable(embeddings)), {}
+    findable = stage(top_rows(usable, ["vector"], "id", settings.k + 1))
+    for length, n_findable in findable.groupBy(F.size("vector")).count().collect():
+        both = (_of_length(rows, length) for rows in (usable, findable))
+        by_length[length] = _posting_lists(*both, length, n_findable, settings)
+    return VectorIndex(by_length, settings.k)
+
+
+def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
+    """Each query's ``k`` nearest found: query_id, rank from 1, vec_id and the distance as score.
 
+    Queries have the columns of the indexed rows, and never find their own id. Ties go to the
+    smaller id. With ``k`` or fewer candidates of the query's length, all are returned.
+
+    A task compares one part of a list with one block of the queries that chose the list, so
+    neither a long list nor a popular one is ever held whole. Only counts per list are broadcast.
+    """
+    if k > index.k:
+        raise ValueError(f"This index was built for up to {index.k} neighbours.")
+    asking = _usable(queries)
+    found = [_scan(lists, _of_length(asking, n), k) for n, lists in index.by_length.items()]
+    return _ranked(reduce(DataFrame.union, found or [_nothing_found(queries)]), k)
+
+
+def measure_recall(
+    index: VectorIndex, queries: DataFrame, found: DataFrame, k: int = 10, n_queries: int = 1000
+) -> float:
+    """The share of true neighbours in ``found``, by brute force for ``n_queries`` per length."""
+    true = _ranked(_nothing_found(queries), k)
+    for length, lists in index.by_length.items():
+        asked = _of_length(_usable(queries), length)
+        probes = _sample(asked, n_queries, asked.count(), seed=0)
+        true = true.union(_true_neighbours(lists.vectors, probes, k))
+    hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
+    marked = true.join(hits, ["query_id", "vec_id"], "left")
+    n_hits, n_true = marked.agg(F.count("hit"), F.count("*")).first()
+    return n_hits / n_true if n_true else 1.0
+
+
+def _posting_lists(
+    usable: DataFrame, vectors: DataFrame, length: int, n_vectors: int, settings: IndexSettings
+) -> PostingLists:
     n_lists = min(math.isqrt(n_vectors), settings.max_lists)
     n_wanted = min(n_lists * settings.sample_per_list, settings.max_sample_values // length + 1)
     _, sample = _sample(vectors, n_wanted, n_vectors, settings.seed)
@@ -92,22 +139,13 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
         sizes[row["list"]] = row["n_home"]
     probes = _sample(vectors, settings.n_probes, n_vectors, settings.seed + 1)
     ratio = _calibrated_ratio(vectors, postings, centroids, probes, settings)
-    return VectorIndex(vectors, postings, parts, CentroidGraph.build(centroids, sizes), ratio)
+    return PostingLists(usable, postings, parts, CentroidGraph.build(centroids, sizes), ratio)
 
 
-def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
-    """Each query's ``k`` nearest found: query_id, rank from 1, vec_id and the distance as score.
-
-    Queries have the columns of the indexed rows, and never find their own id. Ties go to the
-    smaller id. With ``k`` or fewer candidates, all are returned.
-
-    A task compares one part of a list with one block of the queries that chose the list, so
-    neither a long list nor a popular one is ever held whole. Only counts per list are broadcast.
-    """
-    spark = queries.sparkSession
-    if index.graph is None:
-        return _ranked(spark.createDataFrame([], _FOUND), k)
-    shared, ratio = spark.sparkContext.broadcast(vars(index.graph)), index.pruning_ratio
+def _scan(index: PostingLists, queries: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` nearest in every part of the lists that it chooses."""
+    shared = queries.sparkSession.sparkContext.broadcast(vars(index.graph))
+    ratio = index.pruning_ratio
 
     def choose_lists(vector: list[float]) -> np.ndarray:
         return CentroidGraph(**shared.value).lists_for(np.array(vector), ratio, k + 1)
@@ -116,25 +154,17 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
         return _closest(_arrays(block), _arrays(part), k)
 
     chosen = per_row(choose_lists, "array<int>", F.col("vector"))
-    asking = stage(_usable_queries(index, queries).withColumn("lists", chosen))
+    asking = stage(queries.withColumn("lists", chosen))
     asking = asking.select(F.explode("lists").alias("list"), "id", "vector")
     demand = asking.groupBy("list").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("n_blocks"))
     grid = stage(demand.join(index.parts, "list"))
     blocks = _in_cells(asking, grid, own="block", every="part")
     parts = _in_cells(index.postings, grid, own="part", every="block")
-    return _ranked(blocks.cogroup(parts).applyInArrow(scan, _FOUND), k)
+    return blocks.cogroup(parts).applyInArrow(scan, _FOUND)
 
 
-def measure_recall(
-    index: VectorIndex, queries: DataFrame, found: DataFrame, k: int = 10, n_queries: int = 1000
-) -> float:
-    """The share of true neighbours in ``found``, by brute force for up to ``n_queries`` queries."""
-    asked = _usable_queries(index, queries) if index.graph else index.vectors
-    probes = _sample(asked, n_queries, asked.count(), seed=0)
-    hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
-    marked = _true_neighbours(index.vectors, probes, k).join(hits, ["query_id", "vec_id"], "left")
-    n_hits, n_true = marked.agg(F.count("hit"), F.count("*")).first()
-    return n_hits / n_true if n_true else 1.0
+def _nothing_found(queries: DataFrame) -> DataFrame:
+    return queries.sparkSession.createDataFrame([], _FOUND).limit(0)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -145,8 +175,8 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.where(is_usable).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _usable_queries(index: VectorIndex, queries: DataFrame) -> DataFrame:
-    return _usable(queries).where(F.size("vector") == index.graph.centroids.shape[1])
+def _of_length(vectors: DataFrame, length: int) -> DataFrame:
+    return vectors.where(F.size("vector") == length)
 
 
 def _arrays(rows: pa.Table | pa.RecordBatch) -> Vectors:

@@ -42,15 +42,16 @@ def test_recall_and_scores_on_the_sample_embeddings(spark):
     assert recall(found, true) >= 0.9
 
 
-def test_a_third_of_copies_is_split_and_ties_go_to_the_smaller_id(spark, monkeypatch):
+def test_a_third_of_copies_is_collapsed_and_ties_go_to_the_smaller_id(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "QUERY_BLOCK", 8)
     points = clumps(1500)
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     rows = table(spark, EMBEDDINGS, vectors.items())
-    index, asked = build_index(rows, IndexSettings(part_rows=100)), rows.where("vec_id < 60")
-    assert index.postings.where("is_home").count() == 1500 < index.postings.count()
-    assert max(row.n_parts for row in index.parts.collect()) >= 5
+    index, asked = build_index(rows, IndexSettings(part_rows=8)), rows.where("vec_id < 60")
+    lists = index.by_length[8]
+    assert lists.postings.where("is_home").count() == 1000 + 11 < lists.postings.count()
+    assert max(row.n_parts for row in lists.parts.collect()) >= 5
 
     result, true = search(index, asked), brute_force(vectors, range(60))
     found = rows_of(result)
@@ -58,6 +59,28 @@ def test_a_third_of_copies_is_split_and_ties_go_to_the_smaller_id(spark, monkeyp
     assert measure_recall(index, asked, result) == recall(found, true) >= 0.9
 
 
+def test_clustered_vectors_are_found_from_a_small_share_of_the_distances(spark):
+    vectors = dict(enumerate(clumps(6000).tolist()))
+    rows = table(spark, EMBEDDINGS, vectors.items())
+    index, asked = build_index(rows), range(0, 6000, 100)
+    found = rows_of(search(index, rows.where("vec_id % 100 = 0")))
+    assert recall(found, brute_force(vectors, asked)) >= 0.9
+
+    lists = index.by_length[8]
+    sizes = dict(lists.postings.groupBy("list").count().collect())
+    chosen = [lists.graph.lists_for(np.array(vectors[n]), lists.pruning_ratio, 11) for n in asked]
+    assert np.mean([sum(map(sizes.get, numbers)) for numbers in chosen]) < 0.15 * len(vectors)
+
+
+def test_every_length_is_searched_on_its_own(spark):
+    long, short = {0: [1.0, 2.0, 3.0], 1: [1.0, 2.0, 5.0]}, {n: [n, 1.0] for n in (2, 3, 5)}
+    embeddings = table(spark, EMBEDDINGS, (long | short).items())
+    index = build_index(embeddings)
+    assert_rows(search(index, embeddings), brute_force(long, long) + brute_force(short, short))
+    with pytest.raises(ValueError, match="up to 10"):
+        search(index, embeddings, k=11)
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     vectors = {1: [1.0, 0.0], 2: [1.0, 0.0], 3: [0.0, 1e30], 4: [-1.0, 0.0], 5: [3.0, 0.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0] * 5000]
