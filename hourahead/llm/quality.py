@@ -30,30 +30,39 @@ BUCKET_RATIO = 1.02
 
 @dataclass(frozen=True)
 class Rule:
-    """Rejects documents where ``count`` per ``per`` lies far outside their group's middle half.
+    """Rejects documents where ``count`` per ``per`` lies far outside the bulk of their group.
 
-    Far means ``fence`` times the distance between the quartiles, or times ``min_spread`` in groups
-    that hardly vary. So a clean group loses nothing, unlike under a cut at a fixed percentile.
+    The bulk is what remains without the share ``tail`` at either end, and its spread is the ratio
+    of its two ends. The thresholds lie ``fence`` such ratios beyond them, which are Tukey's fences
+    on a logarithmic scale. No threshold is a constant, and a clean group loses nothing, unlike
+    under a cut at a fixed percentile. Junk has to be rarer than the tail to be told from the bulk.
+
+    A count of none is sketched as a count of one. For a measure that is mostly zero, the bulk thus
+    tells what a single stray occurrence would amount to in the group's documents.
     """
 
     name: str
     count: str
     per: str
-    min_spread: float
+    fence: float
     two_sided: bool = False
-    fence: float = 3.0
+    tail: float = 0.15
 
     @property
     def value(self) -> Column:
         return F.try_divide(self.count, self.per)
 
+    @property
+    def sketched_value(self) -> Column:
+        return F.greatest(self.count, F.lit(1)) / F.greatest(self.per, F.lit(1))
+
 
 DEFAULT_RULES = (
-    Rule("symbols", "n_symbols", "n_words", min_spread=0.04),
-    Rule("capitals", "n_capitals", "word_chars", min_spread=0.06),
-    Rule("word_length", "word_chars", "n_words", min_spread=0.6, two_sided=True),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", min_spread=0.1),
-    Rule("repeated_words", "n_repeat_words", "n_words", min_spread=0.08),
+    Rule("symbols", "n_symbols", "n_words", fence=1.0),
+    Rule("capitals", "n_capitals", "word_chars", fence=3.0),
+    Rule("word_length", "word_chars", "n_words", fence=3.0, two_sided=True),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines", fence=0.25),
+    Rule("repeated_words", "n_repeat_words", "n_words", fence=1.5),
 )
 
 
@@ -65,17 +74,19 @@ def judge_quality(
     earlier: DataFrame | None = None,
     carry: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Add ``COUNTS``, base_failed, kept and the ``reason`` for a rejection, replacing such columns.
+    """Add ``COUNTS``, base_failed, kept, a rejection's ``reason`` and the group's ``thresholds``.
 
     A document fails the base rules with fewer than 20 words, or if over 30% of its words lie in
     8-word windows that it holds more than once. The others are sketched and then held against
     their group's thresholds. A group with under ``min_group_size`` of them borrows the merged
-    sketch of its language, or else of the corpus. ``earlier`` sketches from ``sketch_quality`` are
+    sketch of its language, or else of the corpus. One whose bulk doesn't vary, as in a mass of
+    copies, borrows its language's if that does. ``thresholds`` maps each rule to its low and high
+    one and the ``pool`` whose sketch gave them. ``earlier`` sketches from ``sketch_quality`` are
     merged in, so that a small delivery can be judged by all that came before.
 
     A null or empty text has no words and fails. A null language or source is a group of its own.
     Ids play no part: every row, repeated or not, is counted and judged. A value on a threshold
-    passes, and an empty table gives an empty result.
+    passes, an empty table gives an empty result, and columns named like the results are replaced.
 
     Texts are measured once and never shuffled, unless there are too many groups to broadcast. The
     columns in ``carry`` are staged with the counts and returned; leave out the text if you can.
@@ -91,7 +102,7 @@ def judge_quality(
         reason = reason.when(~rule.value.between(allowed["low"], allowed["high"]), rule.name)
     counts = {name: F.col(name) for name in COUNTS}
     verdicts = {"base_failed": _base_failed(), "kept": reason.isNull(), "reason": reason}
-    return unpacked(joined, **counts, **verdicts)
+    return unpacked(joined, **counts, **verdicts, thresholds=F.col("limits"))
 
 
 def sketch_quality(
@@ -166,42 +177,49 @@ def _base_failed() -> Column:
 
 
 def _sketches(measured: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    by_rule = F.create_map(*(x for rule in rules for x in (F.lit(rule.name), rule.value)))
+    by_rule = F.create_map(*(x for rule in rules for x in (F.lit(rule.name), rule.sketched_value)))
     each = F.explode(by_rule.cast("map<string, double>")).alias("rule", "exact")
     values = measured.where(~_base_failed()).select("group", each)
     bucket = F.ceil(F.ln("exact") / math.log(BUCKET_RATIO))
-    rounded = F.when(F.col("exact") > 0, F.pow(F.lit(BUCKET_RATIO), bucket)).otherwise(0.0)
+    rounded = F.pow(F.lit(BUCKET_RATIO), bucket)
     return values.groupBy("group", "rule", rounded.alias("value")).agg(F.count("*").alias("n"))
 
 
 def _limits(sketches: DataFrame, rules: Sequence[Rule], min_group_size: int) -> DataFrame:
-    """Per group, a map from each rule to its low and high threshold."""
+    """Per group, a map from each rule to its thresholds and the pool that they come from."""
     # A group's pools are the corpus, its language and the group itself.
     pools = F.expr("explode(transform(sequence(0, size(group)), n -> slice(group, 1, n)))")
     pooled = sketches.withColumn("pool", pools)
-    quartiles = _quartiles(pooled.groupBy("pool", "rule", "value").agg(F.sum("n").alias("n")))
-    large = quartiles.where((F.col("total") >= min_group_size) | (F.size("pool") == 0))
+    bulks = _bulks(pooled.groupBy("pool", "rule", "value").agg(F.sum("n").alias("n")), rules)
+    large = bulks.where((F.col("total") >= min_group_size) | (F.size("pool") == 0))
     offers = pooled.select("group", "pool", "rule").distinct().join(large, ["pool", "rule"])
-    narrowest = offers.groupBy("group", "rule").agg(
-        *(F.max_by(name, F.size("pool")).alias(name) for name in ("q1", "q3"))
-    )
-    allowed = F.lit(None).cast("struct<low: double, high: double>")
-    for rule in rules:
-        reach = rule.fence * F.greatest(F.col("q3") - F.col("q1"), F.lit(rule.min_spread))
-        low = F.col("q1") - reach if rule.two_sided else F.lit(0.0)
-        bounds = F.struct(low.alias("low"), (F.col("q3") + reach).alias("high"))
-        allowed = F.when(F.col("rule") == rule.name, bounds).otherwise(allowed)
+    merit = F.expr("struct(size(pool) > 0 and lower < upper, size(pool))")
+    best = F.max_by(F.struct("pool", "lower", "upper"), merit).alias("best")
+    chosen = offers.groupBy("group", "rule").agg(best).select("group", "rule", "best.*")
+
+    # The bulk reaches from the start of its lowest bucket to the end of its highest.
+    lower, upper = F.col("lower") / BUCKET_RATIO, F.col("upper")
+    reach = F.pow(upper / lower, _setting(rules, "fence"))
+    low = F.when(_setting(rules, "two_sided") > 0, lower / reach).otherwise(0.0)
+    allowed = F.struct(low.alias("low"), (upper * reach).alias("high"), "pool")
     entries = F.collect_list(F.struct("rule", allowed))
-    return narrowest.groupBy("group").agg(F.map_from_entries(entries).alias("limits"))
+    return chosen.groupBy("group").agg(F.map_from_entries(entries).alias("limits"))
 
 
-def _quartiles(sketches: DataFrame) -> DataFrame:
+def _bulks(sketches: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The window here holds one sketch: some hundred buckets, however many documents it counts."""
     sketch = Window.partitionBy("pool", "rule")
     ranked = sketches.withColumns(
         {"rank": F.sum("n").over(sketch.orderBy("value")), "total": F.sum("n").over(sketch)}
     )
-    return ranked.groupBy("pool", "rule", "total").agg(
-        F.expr("min(value) filter (where 4 * rank >= total) as q1"),
-        F.expr("min(value) filter (where 4 * rank >= 3 * total) as q3"),
+    in_tail = F.floor(F.col("total") * _setting(rules, "tail"))
+    return ranked.withColumn("in_tail", in_tail).groupBy("pool", "rule", "total").agg(
+        F.expr("min(value) filter (where rank > in_tail) as lower"),
+        F.expr("min(value) filter (where rank >= total - in_tail) as upper"),
     )
+
+
+def _setting(rules: Sequence[Rule], field: str) -> Column:
+    """A field of each row's ``rule``, as a number."""
+    entries = (F.lit(x) for rule in rules for x in (rule.name, float(getattr(rule, field))))
+    return F.create_map(*entries).cast("map<string, double>")[F.col("rule")]
