@@ -5,15 +5,21 @@ collections of minhashes, its half keys, and every pair of half keys is the key
 (Andoni and Indyk, 2006). The defaults make 276 tables of 8 minhashes from 96 minhashes, not 2,208.
 
 Documents that meet in a table are candidates, and are linked only if their full shingle sets are
-similar enough. Buckets are neither capped nor expanded into all pairs. Their members are compared
-with a few pivots at a time, and a pair is skipped only if it is already connected or provably too
-different. So the components are those that verifying every candidate would give.
+similar enough. Buckets aren't capped. Their members are compared with a few pivots at a time, and a
+pair is skipped only if it is already connected, already verified or provably too different. So the
+components are those that verifying every candidate would give.
+
+Two kinds of large bucket are settled in linear time: near copies, which one pivot connects, and
+pages on one template, which are told apart by the shingles that each has for itself. Only texts
+that are all nearly linked and yet have nothing of their own are verified pair by pair.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +39,8 @@ from hourahead.session import broadcast_if_few
 
 # Each pass over the buckets that are still divided takes this many times more pivots.
 PIVOT_GROWTH = 64
+# With more unconnected near misses than this in a bucket, its members' own shingles are counted.
+MANY_MISSES = 16
 # Members of a bucket that go to one task; larger buckets are salted.
 LANE_ROWS = 256
 # The length of a document's parity bitmap, in 64-bit words. Larger sets get a wide one as well.
@@ -67,10 +75,8 @@ class Likeness:
 
     def sketch(self, text: bytes) -> tuple:
         """The size of a text's set, a fingerprint of the set, its half keys and its bitmaps."""
-        words = word_hashes(text.lower().split())
-        if not len(words):
+        if not len(shingles := self.hashed_shingles(text).view(np.uint64)):
             return 0, None, None, None, None
-        shingles = distinct(gram_hashes(words, min(self.shingle_words, len(words))))
         permutations = odd_numbers(self.n_half_keys * self.half_key_hashes, self.seed)[:, None]
         blocks = (shingles[n : n + BLOCK_SHINGLES] for n in range(0, len(shingles), BLOCK_SHINGLES))
         minhashes = reduce(np.minimum, ((permutations * block).min(axis=1) for block in blocks))
@@ -80,13 +86,17 @@ class Likeness:
         identity = len(shingles), xxhash.xxh3_128_digest(shingles)
         return *identity, half_keys.view(np.int64), _parity_bitmap(shingles, BITMAP_WORDS), wide
 
-    def are_linked(self, text: bytes, other: bytes) -> bool:
+    def hashed_shingles(self, text: bytes) -> np.ndarray:
+        words = word_hashes(text.lower().split())
+        width = min(self.shingle_words, max(len(words), 1))
+        return distinct(gram_hashes(words, width)).view(np.int64)
+
+    def are_linked(self, ours: set[tuple], theirs: set[tuple]) -> bool:
         """The exact test, on the shingles themselves rather than on their hashes."""
-        ours, theirs = self._shingles(text), self._shingles(other)
         shared = len(ours & theirs)
         return 100 * shared >= self.min_similarity_pct * (len(ours) + len(theirs) - shared)
 
-    def _shingles(self, text: bytes) -> set[tuple]:
+    def shingles(self, text: bytes) -> set[tuple]:
         words = text.lower().split()
         return set(zip(*(words[n:] for n in range(min(self.shingle_words, len(words))))))
 
@@ -173,15 +183,19 @@ def _link(
     remaining members are all connected. For a group of near copies, its first member is enough.
     """
     members = stars = members.where("id != bucket")
-    alone = sketches.withColumn("component", F.col("id"))
+    alone = sketches.selectExpr("*", "id as component", "bigint(null) as n_own")
     for key, side in (("id", "b"), ("bucket", "a")):
         stars = stars.join(alone.select(F.col("id").alias(key), _facts(side)), key)
-    components = connected_components(_verified(_candidates(stars, likeness), texts, likeness))
+    verdicts = stage(_verified(_candidates(stars, likeness), texts, likeness))
+    components, rejected = _merged_by(verdicts), _rejected_in(verdicts)
 
     n_pivots = PIVOT_GROWTH
     while (divided := stage(_divided_buckets(members, components, n_pivots))).count():
+        own = stage(_own_shingles(_near_misses(divided, rejected), texts, likeness))
+        divided = stage(_with_a_chance(divided, own, likeness))
         pairs = _candidates(_meetings(divided.join(sketches, "id")), likeness)
-        merged = connected_components(_verified(pairs, texts, likeness))
+        verdicts = stage(_verified(pairs.join(rejected, ["low", "high"], "anti"), texts, likeness))
+        merged, rejected = _merged_by(verdicts), rejected.union(_rejected_in(verdicts))
         moved = components.join(merged.toDF("component", "into"), "component", "left")
         moved = moved.select("id", F.coalesce("into", "component").alias("component"))
         components = stage(moved.union(merged))
@@ -190,6 +204,46 @@ def _link(
     return components
 
 
+def _merged_by(verdicts: DataFrame) -> DataFrame:
+    links = verdicts.where("is_linked").select("low_component", "high_component")
+    return connected_components(links)
+
+
+def _rejected_in(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where("not is_linked").select("low", "high")
+
+
+def _near_misses(divided: DataFrame, rejected: DataFrame) -> DataFrame:
+    """All ids in the buckets where many members have passed the bitmaps but failed verification."""
+    failed = rejected.select(F.explode(F.array("low", "high")).alias("id")).distinct()
+    failures = divided.join(failed, "id").groupBy("bucket").agg(F.count_distinct("component"))
+    suspect = failures.toDF("bucket", "n").where(F.col("n") > MANY_MISSES)
+    return join_back(divided, suspect, ["bucket"], "semi").select("id").distinct()
+
+
+def _own_shingles(ids: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each of ``ids``, its ``n_all`` shingles and the ``n_own`` that none of the others has."""
+    chosen = texts.join(broadcast_if_few(stage(ids)), "id")
+    hashes = per_row(likeness.hashed_shingles, "array<long>", utf8(F.col("text"))).alias("hashes")
+    held = chosen.select("id", hashes).selectExpr("id", "size(hashes) n", "explode_outer(hashes) h")
+    holders = held.groupBy("h").agg(F.count("*"), F.min("id"), F.min("n"))
+    unique = holders.toDF("h", "n_holders", "id", "n_all").where("n_holders = 1")
+    return unique.groupBy("id", "n_all").agg(F.count("*").alias("n_own"))
+
+
+def _with_a_chance(divided: DataFrame, own: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add ``n_own``, and drop the members that provably link with no one in their bucket.
+
+    A member shares at most the shingles that aren't its own, and its union with another also holds
+    that one's own. Such counts compare only with each other, so all of a bucket has to have them.
+    """
+    counted = stage(divided.join(own, "id", "left"))
+    fewest = counted.groupBy("bucket").agg(F.min(F.zeroifnull("n_own")).alias("fewest"))
+    bounded = join_back(counted, fewest.where("fewest > 0"), ["bucket"], "left")
+    is_hopeless = f"100 * (n_all - n_own) < {likeness.min_similarity_pct} * (n_all + fewest)"
+    return bounded.where(f"({is_hopeless}) is not true").drop("n_all", "fewest")
+
+
 def _divided_buckets(members: DataFrame, components: DataFrame, n_pivots: int) -> DataFrame:
     """The members of buckets that span several components, about ``n_pivots`` of each marked."""
     labelled = members.join(components, "id", "left")
@@ -222,7 +276,7 @@ def _divided_buckets(members: DataFrame, components: DataFrame, n_pivots: int) -
 
 
 def _facts(side: str) -> Column:
-    return F.struct("id", "component", "n_shingles", "bitmap", "wide_bitmap").alias(side)
+    return F.struct("id", "component", "n_shingles", "n_own", "bitmap", "wide_bitmap").alias(side)
 
 
 def _meetings(members: DataFrame) -> DataFrame:
@@ -252,7 +306,7 @@ def _may_be_linked(a: Column, b: Column, min_similarity_pct: int) -> Column:
     """False only if the sets are certainly too different.
 
     Every shingle flips one bit of its document's bitmap, so each bit in which two bitmaps differ
-    stands for at least one shingle that only one of them has.
+    stands for at least one shingle that only one of them has. So does each one's own shingle.
     """
 
     def allows(n_unshared: Column) -> Column:
@@ -267,7 +321,8 @@ def _may_be_linked(a: Column, b: Column, min_similarity_pct: int) -> Column:
     width = F.least(*(F.zeroifnull(F.array_size(side["wide_bitmap"])) for side in (a, b)))
     wide = F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0).cast("long"), add_word)
     narrow = sum(F.bit_count(_xor(a["bitmap"][n], b["bitmap"][n])) for n in range(BITMAP_WORDS))
-    at_a_glance = allows(F.greatest(narrow, F.abs(a["n_shingles"] - b["n_shingles"])))
+    by_counts = a["n_own"] + b["n_own"], F.abs(a["n_shingles"] - b["n_shingles"])
+    at_a_glance = allows(F.greatest(narrow, *by_counts))
     return at_a_glance & ((width == 0) | allows(wide))
 
 
@@ -276,7 +331,16 @@ def _xor(a: Column, b: Column) -> Column:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of components that a candidate's full sets link."""
+    """Add whether a candidate pair ``is_linked`` by its full sets."""
+
+    @F.arrow_udf("boolean")
+    def are_linked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        # The join brings a text's pairs one after the other, so it is shingled once for them all.
+        shingles = lru_cache(maxsize=3)(likeness.shingles)
+        for batch in batches:
+            sets = ((shingles(a.as_py()), shingles(b.as_py())) for a, b in zip(*batch))
+            yield pa.array([likeness.are_linked(*pair) for pair in sets], pa.bool_())
+
     both = pairs.join(texts.toDF("high", "text"), "high").join(texts.toDF("low", "other"), "low")
-    is_linked = per_row(likeness.are_linked, "boolean", utf8(F.col("text")), utf8(F.col("other")))
-    return both.where(is_linked).select("low_component", "high_component")
+    is_linked = are_linked(utf8(F.col("text")), utf8(F.col("other")))
+    return both.select(*pairs.columns, is_linked.alias("is_linked"))

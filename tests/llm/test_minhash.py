@@ -53,6 +53,27 @@ def test_a_large_group_takes_a_few_comparisons_per_document(spark, monkeypatch):
     assert sum(compared) < 10_000
 
 
+def test_pages_on_one_template_are_not_verified_pair_by_pair(spark, monkeypatch):
+    compared, verified = [], minhash._verified
+
+    def noting(pairs, *arguments):
+        compared.extend(pairs.select("low", "high").collect())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(minhash, "_verified", noting)
+    # Any two pages are 77% alike, but the last few repeat most of an earlier one's own words.
+    template, counts = prose("template", 780), []
+    close = [(1000 + n, f"{template} {prose(n, 90)} {prose(f'own{n}', 25)}") for n in (0, 99, 250)]
+    for n_pages in (300, 600):
+        compared.clear()
+        rows = [(n, f"{template} {prose(n, 115)}") for n in range(n_pages)]
+        found = near_duplicate_components(documents(spark, rows + close)).where("not kept")
+        assert_rows(found.select("doc_id", "component_id"), [(n, n - 1000) for n, _ in close])
+        assert len(compared) == len(set(compared))
+        counts.append(len(compared))
+    assert counts[1] < 2.5 * counts[0]
+
+
 def test_odd_texts(spark):
     texts = [None, None, "", " \n", "One", "oNE ", "É", "é", "a b", "a\tb", "b a", "a b a b a"]
     texts += ["1 2 3 4 5", "1 2 3 4 5 6", "7 8 9 10", "7 8 9 10 11"]
