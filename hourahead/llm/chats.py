@@ -3,6 +3,7 @@
 In mail and forum threads, the order of posting isn't the order of replies, but a reply quotes what
 it answers. Quoted passages are therefore normalised, hashed and joined to the message that first
 wrote them. The resulting reply tree is cut into linear conversations, from which the quotes go.
+Lines that start with ``>`` but quote nothing in their thread are the writer's own, and stay.
 
 Messages have conv_id (the thread), turn (the order of posting), role and text; other columns are
 ignored. Repeated rows are one message, and rows that tie on turn are ordered by role and text. A
@@ -13,29 +14,45 @@ null text is empty. An empty table gives an empty result. No step holds a whole
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourahead.llm.frames import join_back, number_rows, stage, workspace
+from hourahead.llm.frames import join_back, let, number_rows, stage, workspace
 
-QUOTE_MARKS = r"^ {0,3}>[> \t]*"
-# A line such as "On Monday, Kim wrote:" that introduces a quote.
-ATTRIBUTION = r"(?md)^.*\bwrote:[ \t\r]*\n(?=\s*>)"
+QUOTE_MARKS = r"(?md)^ {0,3}>(?!=)[> \t]*"
+# A last line such as "On Monday, Kim wrote:", which introduces a quote if one follows.
+ATTRIBUTION = r"(?d)(^|\n).*\bwrote:\s*\z"
 CODE_FENCE = r"\r?\n(?=```)"
 SENTENCE_END = r"(?<=[.!?]) "
 
 # The ChatML format of one message, given its role and content.
 CHATML = "<|im_start|>%s\n%s<|im_end|>\n"
+# Control markers such as those above.
+MARKER = r"<\|(\w+)\|>"
 
 
 def format_chats(messages: DataFrame, template: str = CHATML, max_turns: int = 512) -> DataFrame:
     """One row per conversation of ``link_replies``, with its ``messages`` and their ``text``.
 
-    A conversation longer than ``max_turns`` goes on in further rows, numbered by ``part``.
+    A conversation that branches off starts with the message that it answers, at position -1 and
+    marked ``is_context``. One longer than ``max_turns`` goes on in further rows, numbered by
+    ``part``. In the text, a control marker inside a role or a message gets a backslash before each
+    bar, so that no message can forge a turn.
     """
+
+    def rendered(message: Column) -> Column:
+        escaped = (F.regexp_replace(message[f], MARKER, r"<\\|$1\\|>") for f in ("role", "content"))
+        return F.format_string(template, *escaped)
+
+    numbered, placed = _placed(messages)
+    branches = placed.where("position = 0 and parent is not null")
+    contexts = branches.selectExpr("parent as number", "head", "-1L as position")
+    contexts = contexts.join(placed.drop("head", "position"), "number")
+    linked = _with_content(numbered, placed.unionByName(contexts))
     fields = ("position", "turn", "reply_to_turn", "is_quote_linked", "role", "content")
-    part = F.expr(f"position div {max_turns}").alias("part")
-    grouped = link_replies(messages).groupBy("conv_id", "branch", part)
-    chats = grouped.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("messages"))
-    turns = F.transform("messages", lambda m: F.format_string(template, m["role"], m["content"]))
-    return chats.withColumns({"n_turns": F.size("messages"), "text": F.array_join(turns, "")})
+    message = F.struct(*fields, F.expr("position < 0 as is_context"))
+    part = F.expr(f"greatest(position, 0) div {max_turns} as part")
+    grouped = linked.groupBy("conv_id", "branch", part)
+    chats = grouped.agg(F.sort_array(F.collect_list(message)).alias("messages"))
+    text = F.array_join(F.transform("messages", rendered), "")
+    return chats.withColumns({"n_turns": F.size("messages"), "text": text})
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -49,14 +66,67 @@ def link_replies(messages: DataFrame) -> DataFrame:
     ``branch`` is the place in the thread of a conversation's first message, and ``position`` a
     message's place in the conversation, both from 0.
     """
+    return _with_content(*_placed(messages))
+
+
+def quote_blocks(text: Column) -> Column:
+    """A text's runs of lines with one depth of quotation, each as that ``level`` and its ``text``.
+
+    Between code fences, ``>`` marks nothing.
+    """
+
+    def lines_of(section: Column, n: Column) -> Column:
+        def parsed(line: Column) -> Column:
+            marks = F.when(n % 2 == 0, F.regexp_extract(line, QUOTE_MARKS, 0)).otherwise("")
+            return F.struct(F.regexp_count(marks, F.lit(">")).alias("level"), line.alias("text"))
+
+        return F.transform(F.split(section, r"\r?\n"), parsed)
+
+    def in_blocks(lines: Column) -> Column:
+        def is_edge(n: Column) -> Column:
+            return ~F.get(lines, n)["level"].eqNullSafe(F.get(lines, n - 1)["level"])
+
+        def block(start: Column, stop: Column) -> Column:
+            joined = F.array_join(F.slice(lines, start + 1, stop - start)["text"], "\n")
+            return F.struct(lines[start]["level"].alias("level"), joined.alias("text"))
+
+        def between(edges: Column) -> Column:
+            starts = F.slice(edges, 1, F.size(edges) - 1)
+            return F.transform(starts, lambda start, n: block(start, edges[n + 1]))
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(lines)), is_edge), between)
+
+    sections = F.split(F.concat_ws("", F.lit("\n"), text), CODE_FENCE)
+    return let(F.flatten(F.transform(sections, lines_of)), in_blocks)
+
+
+def _placed(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages by ``number``, and for each its place and which of its blocks are ``quotes``."""
     rows = messages.select("conv_id", "turn", "role", "text").distinct()
     numbered = number_rows(rows, *rows.columns).withColumn("thread", F.struct("conv_id"))
-    numbered = numbered.withColumn("lines", quote_levels(F.col("text")))
+    numbered = numbered.withColumn("blocks", quote_blocks(F.col("text")))
     with workspace() as keep:
-        tree = stage(_reply_tree(numbered))
+        matches = stage(_matches(numbered))
+        tree = stage(_reply_tree(numbered, _quote_links(matches)))
+        quotes = matches.groupBy("number").agg(F.collect_set("block").alias("quotes"))
         answered = numbered.selectExpr("number as parent", "turn as reply_to_turn")
-        placed = keep(tree.join(_conversations(tree), "number").join(answered, "parent", "left"))
-    own_lines = F.filter("lines", lambda line: line["level"] == 0)["text"]
+        placed = tree.join(_conversations(tree), "number").join(quotes, "number", "left")
+        return numbered, keep(placed.join(answered, "parent", "left"))
+
+
+def _with_content(numbered: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each placed message without its quotes, their attributions and lines of bare quote marks."""
+
+    def is_quote(n: Column) -> Column:
+        return F.array_contains("quotes", n)
+
+    def own_text(block: Column, n: Column) -> Column:
+        is_bare = (block["level"] > 0) & ~block["text"].rlike(r"[^>\s]")
+        own = F.when(is_quote(n) | is_bare, None)
+        before_quote = F.regexp_replace(block["text"], ATTRIBUTION, "")
+        return own.when(is_quote(n + 1), F.nullif(before_quote, F.lit(""))).otherwise(block["text"])
+
+    content = F.array_join(F.transform("blocks", own_text), "\n")
     return numbered.join(placed, "number").select(
         "conv_id",
         (F.col("head") - F.col("first")).alias("branch"),
@@ -65,52 +135,43 @@ def link_replies(messages: DataFrame) -> DataFrame:
         "reply_to_turn",
         "is_quote_linked",
         F.coalesce("role", F.lit("unknown")).alias("role"),
-        F.btrim(F.array_join(own_lines, "\n"), F.lit("\r\n")).alias("content"),
+        F.btrim(content, F.lit("\r\n")).alias("content"),
     )
 
 
-def quote_levels(text: Column) -> Column:
-    """A text's lines, each as its depth of quotation and its text without the marks.
-
-    Between code fences, ``>`` marks nothing.
-    """
-
-    def lines_of(section: Column, n: Column) -> Column:
-        def parsed(line: Column) -> Column:
-            marks = F.when(n % 2 == 0, F.regexp_extract(line, QUOTE_MARKS, 0)).otherwise("")
-            level = F.regexp_count(marks, F.lit(">"))
-            return F.struct(level.alias("level"), F.substr(line, F.length(marks) + 1).alias("text"))
-
-        return F.transform(F.split(section, r"\r?\n"), parsed)
-
-    bare = F.regexp_replace(F.concat_ws("", F.lit("\n"), text), ATTRIBUTION, "")
-    return F.flatten(F.transform(F.split(bare, CODE_FENCE), lines_of))
-
-
 def _passages(numbered: DataFrame) -> DataFrame:
-    """The hash and length of each message's passages, by quote level.
+    """The hash and length of the passages in each message's blocks, attributions left out.
 
     Passages are lines, which survive trimming a quote, and sentences, which survive rewrapping it.
     """
 
-    def normalised(text: Column) -> Column:
-        return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
-
-    levels = numbered.withColumn("level", F.explode(F.array_distinct("lines.level")))
-    block = F.filter("lines", lambda line: line["level"] == F.col("level"))["text"]
-    blocks = levels.withColumn("block", F.transform(block, normalised))
-    sentences = F.split(F.array_join(F.array_remove("block", ""), " "), SENTENCE_END)
-    passages = blocks.withColumn("passage", F.explode(F.array_union("block", sentences)))
+    def normalised(block: Column, n: Column) -> Column:
+        introduces = F.get("blocks", n + 1)["level"] > block["level"]
+        text = F.when(introduces, F.regexp_replace(block["text"], ATTRIBUTION, ""))
+        bare = F.lower(F.regexp_replace(text.otherwise(block["text"]), QUOTE_MARKS, ""))
+        lines = F.split(F.trim(F.regexp_replace(bare, r"[\s&&[^\n]]+", " ")), r" ?\n ?")
+        return F.struct(block["level"].alias("level"), F.array_remove(lines, "").alias("lines"))
+
+    each = F.posexplode_outer(F.transform("blocks", normalised)).alias("block", "parsed")
+    blocks = numbered.select("thread", "number", each).select("*", "parsed.*")
+    sentences = F.split(F.array_join("lines", " "), SENTENCE_END)
+    passages = blocks.withColumn("passage", F.explode(F.array_union("lines", sentences)))
     return passages.where("passage != ''").selectExpr(
-        "thread", "number", "level", "xxhash64(passage) as hash", "length(passage) as length"
+        "thread", "number", "block", "level", "xxhash64(passage) hash", "length(passage) length"
     )
 
 
-def _quote_links(numbered: DataFrame) -> DataFrame:
-    """The messages whose parent some quote shows, each with that ``original``."""
+def _matches(numbered: DataFrame) -> DataFrame:
+    """The ``length`` of what each quoted block has from each earlier message, its ``original``."""
     passages, key = stage(_passages(numbered)), ["thread", "hash"]
     own = passages.where("level = 0").groupBy(*key).agg(F.min("number").alias("original"))
-    matches = join_back(passages.where("level > 0"), own, key).where("original < number")
+    found = join_back(passages.where("level > 0"), own, key).where("original < number")
+    by_block = found.groupBy("number", "block", "level", "original")
+    return by_block.agg(F.sum("length").alias("length"))
+
+
+def _quote_links(matches: DataFrame) -> DataFrame:
+    """The messages whose parent some quote shows, each with that ``original``."""
     votes = matches.groupBy("number", "level", "original").agg(F.sum("length").alias("length"))
     sources = votes.groupBy("number", "level").agg(
         F.max_by("original", F.struct("length", "original")).alias("original")
@@ -123,11 +184,11 @@ def _quote_links(numbered: DataFrame) -> DataFrame:
     return links.groupBy("reply").agg(earliest).withColumnRenamed("reply", "number")
 
 
-def _reply_tree(numbered: DataFrame) -> DataFrame:
+def _reply_tree(numbered: DataFrame, links: DataFrame) -> DataFrame:
     """Each message's parent, null for the ``first`` one of its thread."""
     firsts = numbered.groupBy("thread").agg(F.min("number").alias("first"))
     threaded = join_back(numbered.select("thread", "number"), firsts, ["thread"])
-    return threaded.join(_quote_links(numbered), "number", "left").selectExpr(
+    return threaded.join(links, "number", "left").selectExpr(
         "number",
         "first",
         "if(number > first, coalesce(original, number - 1), null) as parent",
