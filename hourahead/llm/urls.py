@@ -1,21 +1,28 @@
 """Judging URLs by site rules and, where none fits, by a weighted vocabulary."""
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from itertools import groupby
 from typing import Literal, NamedTuple
 from urllib.parse import unquote
 
 import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hourahead.llm.frames import packed, unpacked
+from hourahead.llm.url_terms import BOUNDARIES, DEFAULT_VOCABULARY, STRICT, UrlVocabulary
 from hourahead.llm.words import per_row
+from hourahead.session import BROADCAST_ROWS
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# The greatest of these decides, so a block wins where the lengths tie.
+_RANKED_RULE = "struct<length int, host_length int, verdict string, name string, path string>"
+
 
 class SiteRule(NamedTuple):
     """Fits ``host`` and all its subdomains, if a URL's path starts with ``path``."""
@@ -25,31 +32,6 @@ class SiteRule(NamedTuple):
     path: str
 
 
-@dataclass(frozen=True)
-class UrlVocabulary:
-    """Lower-case terms that speak against a URL.
-
-    One ``strict`` term blocks it. ``soft`` terms block it if at least two different ones occur and
-    their weights reach ``soft_limit``.
-    """
-
-    strict: frozenset[str]
-    soft: Mapping[str, float]
-    soft_limit: float = 2.0
-
-
-# Terms of adult, gambling, pill, spam and tracking sites. Everyday words weigh less.
-DEFAULT_VOCABULARY = UrlVocabulary(
-    strict=frozenset({"casino", "cialis", "hentai", "porn", "porno", "viagra", "warez", "xxx"}),
-    soft={
-        **dict.fromkeys(("bets", "betting", "escort", "jackpot", "keygen", "nude", "pills"), 1.5),
-        **dict.fromkeys(("payday", "poker", "roulette", "spam"), 1.5),
-        **dict.fromkeys(("ads", "adult", "crack", "replica", "sex", "slots", "track", "x"), 1.0),
-        **dict.fromkeys(("bonus", "cheap", "click", "farm", "free", "loans", "win"), 0.5),
-    },
-)
-
-
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased."""
     return F.translate(_url_part(url, 1), _UPPER_CASE, _UPPER_CASE.lower())
@@ -70,61 +52,73 @@ def judge_urls(
 
     The longest fitting rule decides; of equally long ones, that with the longer host, and then a
     block. Without one, ``rule`` is null and the vocabulary decides. One Aho-Corasick pass finds
-    its terms in the whole URL, percent-decoded and lower-cased. A term counts only if no letter
-    touches it, so ``essex`` holds no ``sex``, and only once however often it occurs.
+    its terms in the whole URL, percent-decoded and lower-cased. A term counts only where its
+    boundary allows the letters that touch it, so ``essex`` holds no ``sex`` but ``casinos`` holds
+    ``casino``, and only once however often it occurs. Nothing else runs in Python.
 
     A URL that is null or lacks ``://`` has an empty host and path, and null is allowed. Every row
-    is judged on its own without a shuffle, so repeated rows, other nulls, hot hosts and empty
-    tables need no care.
+    is judged on its own, so repeated rows, other nulls and empty tables need no care. Pages are
+    shuffled only if the rules are too many to broadcast.
     """
-    by_host = defaultdict(list)
-    for rule in rules:
-        by_host[rule.host].append((rule.path, rule.verdict))
     automaton = ahocorasick.Automaton()
-    for term in {*vocabulary.strict, *vocabulary.soft}:
-        automaton.add_word(term, (term, term in vocabulary.strict, vocabulary.soft.get(term)))
+    for text, weight, boundary in vocabulary.terms:
+        automaton.add_word(text.lower(), (text.lower(), weight, *BOUNDARIES[boundary]))
     automaton.make_automaton()
-    shared = pages.sparkSession.sparkContext.broadcast((dict(by_host), automaton))
-    soft_limit = vocabulary.soft_limit
-
-    def judge(address: str, host: str, path: str) -> tuple:
-        site_rules, terms = shared.value
-        hits = _whole_terms(terms, unquote(address).lower())
-        strict = [term for term, is_strict, _ in hits if is_strict]
-        soft = {term: weight for term, is_strict, weight in hits if not is_strict}
-        is_bad = strict or (len(soft) > 1 and sum(soft.values()) >= soft_limit)
-        rule, verdict = _longest_rule(site_rules, host, path)
-        return rule, verdict or ("block" if is_bad else "allow"), strict, list(soft)
+    shared = pages.sparkSession.sparkContext.broadcast(automaton)
+
+    def find_terms(address: str) -> tuple[list[str], list[str], float]:
+        hits = _bounded_terms(shared.value, unquote(address).lower())
+        soft = {term: weight for term, weight in hits if weight != STRICT}
+        return [term for term, weight in hits if weight == STRICT], list(soft), sum(soft.values())
 
     address = F.make_valid_utf8(F.coalesce(F.col(url), F.lit("")))
     parts = packed(pages, address=address, host=url_host(address), path=url_path(address))
-    fields = "rule string, verdict string, strict_terms array<string>, soft_terms array<string>"
-    found = per_row(judge, fields, F.col("address"), F.col("host"), F.col("path"))
-    judged = parts.withColumn("found", found).select("row", "host", "path", "found.*")
-    return unpacked(judged, **{name: F.col(name) for name in judged.columns[1:]})
+    fields = "strict array<string>, soft array<string>, weight double"
+    found = per_row(find_terms, fields, F.col("address"))
+    judged = _with_longest_rule(parts, rules).withColumn("found", found)
+    is_heavy = (F.size("found.soft") > 1) & (F.col("found.weight") >= vocabulary.soft_limit)
+    by_terms = F.when((F.size("found.strict") > 0) | is_heavy, "block").otherwise("allow")
+    return unpacked(
+        judged,
+        host=F.col("host"),
+        path=F.col("path"),
+        rule=F.col("longest.name"),
+        verdict=F.coalesce("longest.verdict", by_terms),
+        strict_terms=F.col("found.strict"),
+        soft_terms=F.col("found.soft"),
+    )
 
 
 def _url_part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, group)
 
 
-def _whole_terms(automaton: ahocorasick.Automaton, address: str) -> list[tuple]:
-    """The automaton's entries for the different terms that no letter touches, in order."""
+def _bounded_terms(automaton: ahocorasick.Automaton, address: str) -> list[tuple[str, float]]:
+    """The different terms that occur within their boundaries, in order and with their weights."""
     padded, hits = f" {address} ", set()
     for last, entry in automaton.iter(address) if len(automaton) else ():
-        if not (padded[last + 1 - len(entry[0])].isalpha() or padded[last + 2].isalpha()):
-            hits.add(entry)
+        term, weight, open_before, open_after = entry
+        before, after = padded[last + 1 - len(term)], padded[last + 2]
+        if (open_before or not before.isalpha()) and (open_after or not after.isalpha()):
+            hits.add((term, weight))
     return sorted(hits)
 
 
-def _longest_rule(by_host: dict, host: str, path: str) -> tuple[str, str] | tuple[None, None]:
-    """The name and verdict of the rule that decides. It takes one lookup per label of the host."""
-    # A domain name has at most 127 labels, so no rule can name a longer ending.
-    labels = host.rsplit(".", 127)
-    fitting = [
-        (len(site + prefix), len(site), verdict == "block", site + prefix, verdict)
-        for site in (".".join(labels[n:]) for n in range(len(labels)))
-        for prefix, verdict in by_host.get(site, ())
-        if path.startswith(prefix)
-    ]
-    return max(fitting)[-2:] if fitting else (None, None)
+def _with_longest_rule(parts: DataFrame, rules: Sequence[SiteRule]) -> DataFrame:
+    """Add the ``longest`` rule that fits, by one lookup per number of labels that rules have."""
+    by_depth: dict[int, list[dict]] = {}
+    for site, own in groupby(sorted(rules, key=lambda rule: rule.host), lambda rule: rule.host):
+        named = ((verdict, site + path, path) for verdict, _, path in own)
+        ranked = [(len(name), len(site), verdict, name, path) for verdict, name, path in named]
+        by_depth.setdefault(site.count(".") + 1, []).append({"site": site, "rules": ranked})
+
+    layout = to_arrow_schema(StructType.fromDDL(f"site string, rules array<{_RANKED_RULE}>"))
+    ruled = parts.withColumn("longest", F.lit(None).cast(_RANKED_RULE))
+    for depth, sites in by_depth.items():
+        listed = parts.sparkSession.createDataFrame(pa.Table.from_pylist(sites, layout))
+        listed = F.broadcast(listed) if len(rules) <= BROADCAST_ROWS else listed
+        joined = ruled.withColumn("site", F.substring_index("host", ".", -depth))
+        fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["path"]))
+        longest = F.greatest("longest", F.array_max(fitting)).alias("longest")
+        ruled = joined.join(listed, "site", "left").select(*parts.columns, longest)
+    return ruled

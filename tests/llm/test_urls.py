@@ -1,7 +1,13 @@
 """Site rules and the URL vocabulary. All addresses are made up for the test."""
 
+import re
+from urllib.parse import unquote
+
+import pytest
+
 from hourahead.llm import queries, recipes
-from hourahead.llm.urls import SiteRule, UrlVocabulary, judge_urls
+from hourahead.llm.url_terms import DEFAULT_VOCABULARY, STRICT, Term, UrlVocabulary
+from hourahead.llm.urls import SiteRule, judge_urls
 from tests.compare import assert_rows
 from tests.llm.corpora import plan_of, sample_dir, sample_rows, table, with_clashes
 
@@ -32,12 +38,16 @@ CASES = [
 TERM_CASES = [
     ("CASINO24", "block", ["casino"], []),
     ("c%61sino", "block", ["casino"], []),
-    ("casinos/occasino", "allow", [], []),
+    ("casinos", "block", ["casino"], []),
+    ("bestonlinecasinos", "block", ["onlinecasino"], []),
+    ("occasino/specialist/milford", "allow", [], []),
+    ("x-ray/fast-track", "allow", [], []),
+    ("?x=1&track=2", "allow", [], []),
     ("essex/freedom/roads", "allow", [], []),
     ("pills/pills/pills", "allow", [], ["pills"]),
     ("cheap-pills", "block", [], ["cheap", "pills"]),
-    ("cheap-farm", "allow", [], ["cheap", "farm"]),
-    ("?cheap=farm&free=win", "block", [], ["cheap", "farm", "free", "win"]),
+    ("cheap-loans", "allow", [], ["cheap", "loans"]),
+    ("?cheap=loans&free=prize", "block", [], ["cheap", "free", "loans", "prize"]),
 ]
 
 
@@ -57,7 +67,7 @@ def test_one_strict_or_several_soft_terms_block(spark):
 def test_block_wins_a_tie_and_an_empty_vocabulary_allows(spark):
     rules = [SiteRule("allow", "a.org", "/"), SiteRule("block", "a.org", "/")]
     pages = table(spark, "url string", [("http://a.org/",), ("http://casino.org/",)])
-    judged = judge_urls(pages, rules, UrlVocabulary(frozenset(), {}))
+    judged = judge_urls(pages, rules, UrlVocabulary([]))
     assert_rows(judged.select("host", "verdict"), [("a.org", "block"), ("casino.org", "allow")])
 
 
@@ -65,9 +75,41 @@ def test_empty_table(spark):
     assert judge_urls(table(spark, "url string", [])).collect() == []
 
 
-def test_every_sample_page_is_judged_without_a_shuffle(spark):
-    judged = queries.url_verdicts(spark, sample_dir("sf0.01"))
-    assert "Exchange" not in plan_of(judged) and plan_of(judged).count("judge(") == 1
-    assert_rows(judged.select("page_id"), [row[:1] for row in sample_rows("pages", "sf0.01")])
-    for page in judged.where("rule is null").collect():
-        assert (page.verdict == "block") == ("-" in page.host)
+def test_a_vocabulary_is_read_from_a_file(spark, tmp_path):
+    lines = ["term,weight,boundary", "Scam,,anywhere", "win,1,", "big,1.5,start"]
+    (tmp_path / "terms.csv").write_text("\n".join(lines))
+    terms = UrlVocabulary.from_table(spark.read.csv(str(tmp_path / "terms.csv"), header=True))
+    cases = [("noscams", "block"), ("win/bigger", "block"), ("winter/big", "allow")]
+    judged = judge_urls(table(spark, "url string", cases), vocabulary=terms)
+    assert_rows(judged.select("url", "verdict"), cases)
+    with pytest.raises(ValueError, match="three characters"):
+        UrlVocabulary([Term("x", 1.0)])
+
+
+def plain_verdict(url: str | None) -> tuple:
+    """Host, path, rule and verdict, by trying every rule and every term."""
+    host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+    host = host.encode().lower().decode()
+    fitting = [
+        (rule.host + rule.path, rule.verdict)
+        for rule in recipes.SITE_RULES
+        if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+    ]
+    runs = re.findall(r"[^\W\d_]+", unquote(url or "").lower())
+    holds = {"word": str.__eq__, "start": str.startswith, "anywhere": str.__contains__}
+    weights = [
+        weight
+        for text, weight, boundary in DEFAULT_VOCABULARY.terms
+        if any(holds[boundary](run, text) for run in runs)
+    ]
+    is_bad = STRICT in weights or (len(weights) > 1 and sum(weights) >= 2)
+    by_terms = None, "block" if is_bad else "allow"
+    return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=by_terms)
+
+
+def test_the_sample_pages_are_judged_as_by_brute_force_and_without_a_shuffle(spark):
+    judged = queries.url_verdicts(spark, sample_dir("sf0.1"))
+    assert "partitioning" not in plan_of(judged) and plan_of(judged).count("find_terms(") == 1
+    expected = [(page_id, *plain_verdict(url)) for page_id, url, _ in sample_rows("pages", "sf0.1")]
+    assert_rows(judged.select("page_id", "host", "path", "rule", "verdict"), expected)
+    assert [plain_verdict(url) for url, *_ in CASES] == [case[1:] for case in CASES]
