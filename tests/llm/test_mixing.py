@@ -4,12 +4,13 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from hourahead.llm import queries, recipes
 from hourahead.llm.mixing import Level, Mixture, mix, token_budgets
 from tests.compare import assert_rows
-from tests.llm.corpora import documents, sample_dir, with_clashes
+from tests.llm.corpora import documents, sample_dir, sample_rows, with_clashes, words
 
 TREE = (Level("lang", {"en": 3, "xx": 0}), Level("source"))
 SUPPLIES = {("en", "a"): 100, ("en", "b"): 700, ("de", "a"): 5000, ("xx", "a"): 50}
@@ -54,6 +55,52 @@ def test_each_leaf_takes_the_prefix_of_its_epochs_that_fills_its_budget(spark):
     assert {epoch for _, epoch in expected} == {0, 1}
 
 
+def plain_mixture(docs: list[tuple], budget: float, levels: tuple) -> list[tuple]:
+    """The uses of documents (doc_id, n_tokens, *path), and the tokens left before each."""
+    if not levels:
+        uses = [(epoch, plain_draw(epoch, doc[0]), *doc) for epoch in (0, 1) for doc in docs]
+        taken = []
+        for epoch, _, doc_id, n_tokens in sorted(uses):
+            taken.append((doc_id, epoch, budget))
+            budget -= n_tokens
+        return taken
+    children = defaultdict(list)
+    for doc_id, n_tokens, name, *path in docs:
+        children[name].append((doc_id, n_tokens, *path))
+    room = {name: 2 * sum(doc[1] for doc in own) for name, own in children.items()}
+    given = dict.fromkeys(children, 0.0)
+    # Pour what is left over the children that aren't full, until nothing overflows.
+    for _ in children:
+        unfilled = [name for name in children if given[name] < room[name]]
+        weights = {name: levels[0].weights.get(name, levels[0].default) for name in unfilled}
+        left = budget - sum(given.values())
+        for name, weight in weights.items():
+            given[name] = min(given[name] + left * weight / sum(weights.values()), room[name])
+    return [use for n, own in children.items() for use in plain_mixture(own, given[n], levels[1:])]
+
+
+def plain_draw(epoch: int, doc_id: int) -> int:
+    """Spark's xxhash64 of the seed, the epoch and the id: each hash seeds the next."""
+    state = 42
+    for value, n_bytes in ((recipes.MIXTURE.seed, 4), (epoch, 4), (doc_id, 8)):
+        state = xxhash.xxh64_intdigest(value.to_bytes(n_bytes, "little"), state)
+    return state
+
+
+def test_the_sample_mixture_equals_a_plain_one(spark):
+    domains = {source: name for name, own in recipes.DOMAIN_SOURCES.items() for source in own}
+    docs = [
+        (doc_id, len(words(text)), domains.get(source, "web"), lang, source)
+        for doc_id, text, lang, source, _ in sample_rows("documents", "sf0.01")
+    ]
+    uses = plain_mixture(docs, 0.8 * sum(doc[1] for doc in docs), recipes.MIXTURE.levels)
+    mixed = queries.source_mixture(spark, sample_dir("sf0.01")).select("doc_id", "epoch").collect()
+    # Budgets are whole tokens, so each of the three levels may round by one.
+    certain, possible = ({use[:2] for use in uses if use[2] > slack} for slack in (3, -3))
+    assert certain <= set(mixed) <= possible and len(set(mixed)) == len(mixed)
+    assert len(possible - certain) < 5
+
+
 def test_the_choice_follows_the_seed_and_not_the_partitions(spark):
     def chosen(docs, seed):
         return {row.doc_id for row in mix(docs, Mixture(TREE, 800, seed=seed), F.lit(10)).collect()}
