@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from hourahead.model.progress import COMBINING_RULES, SERIES_RECIPE, SHARED_RECIPE, Recipe
 from hourahead.operators.joins import time_filter
@@ -91,9 +91,10 @@ def _backfill(store: Store, args: argparse.Namespace) -> None:
 def _forecast(store: Store, args: argparse.Namespace) -> None:
     """Forecast the next hour and score what is ready, or catch up on the runs since a time."""
     if args.since:
-        forecasting.catch_up(store, forecasting.run_times(args.since, args.at), args.version)
+        times = forecasting.run_times(args.since, args.at)
+        forecasting.catch_up(store, times, args.version, args.max_age)
     else:
-        forecasting.run_live(store, args.at, load_model(store, args.version))
+        forecasting.run_live(store, args.at, load_model(store, args.version), max_age=args.max_age)
 
 
 def _cycle(store: Store, args: argparse.Namespace) -> None:
@@ -149,6 +150,10 @@ def _instant(text: str) -> datetime:
     return parsed.astimezone(UTC) if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hourahead", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -182,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--only-missing", action="store_true", help="keep issued forecasts")
     forecast = command(_forecast, versioned=True)
     forecast.add_argument("--since", type=_instant, help="do all hourly runs from this time on")
+    forecast.add_argument("--max-age", type=_hours, help="skip series silent for so many hours")
     command(_cycle, versioned=True)
     calibrate = command(_calibrate, versioned=True)
     calibrate.add_argument("--coverage", type=int, default=RANGE_COVERAGE_PCT, help="in percent")
