@@ -162,6 +162,11 @@ def summary_beside_look_back(blocked: DataFrame, extremes: Mapping[str, str]) ->
     return _across_blocks(blocks, SERIES, extremes)
 
 
+def number_in_series(blocked: DataFrame) -> DataFrame:
+    """``number_rows`` in time order, from one scan and one shuffle if every column gets used."""
+    return number_rows(_by_block(blocked), summary_beside_look_back(blocked, {}))
+
+
 def _by_block(blocked: DataFrame) -> DataFrame:
     # Later joins would add this filter to one branch only, and so keep them from sharing a shuffle.
     keyed = blocked.where("series_id is not null and block is not null")

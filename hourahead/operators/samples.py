@@ -20,6 +20,7 @@ from hourahead.operators.ordering import (
     Census,
     join_blocks,
     look_back,
+    number_in_series,
     number_rows,
     place_in_series,
     preceding,
@@ -60,12 +61,13 @@ def history_of(readings: DataFrame) -> Census:
 
 
 def place_samples(history: Census, sampling: Sampling = DEFAULT_SAMPLING) -> DataFrame:
-    """The samples without their inputs, for when only their places matter.
+    """The samples without their values, for when only their places matter.
 
     ``sample_no`` is the 0-based place in the series, and ``split_no`` that among the
     ``split_size`` samples of the split ``split_name``.
     """
-    return _split(number_rows(history.blocked), sampling).where("sample_no >= 0")
+    numbered = number_in_series(history.blocked.drop("actual"))
+    return _split(numbered, sampling).where("sample_no >= 0")
 
 
 def make_samples(
@@ -153,7 +155,7 @@ def fit_on_train_span(readings: DataFrame, sampling: Sampling = DEFAULT_SAMPLING
         all_min="min(actual)",
         all_max="max(actual)",
     )
-    placed = _split(number_rows(history_of(readings).blocked), sampling).where("n_train >= 1")
+    placed = _split(number_in_series(history_of(readings).blocked), sampling).where("n_train >= 1")
     spans = materialize(placed.groupBy("series_id").agg(*extremes))
     n_outside = F.expr("count_if(actual not between train_min and train_max) as n_outside")
     return attach(known_actuals(readings), spans).groupBy(*spans.columns).agg(n_outside)

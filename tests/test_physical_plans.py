@@ -87,7 +87,10 @@ def test_the_readings_are_scanned_no_more_than_needed(spark, odd_dir, query, n_s
     assert "".join(map(final_plan, frames)).count("/readings.parquet") == n_scans
 
 
-@pytest.mark.parametrize("query", [features.training_sequences, training.validation_loss])
+@pytest.mark.parametrize(
+    "query",
+    [features.training_sequences, features.shuffled_training_batches, training.validation_loss],
+)
 def test_samples_scan_a_large_input_twice(spark, odd_dir, monkeypatch, query):
     monkeypatch.setattr(ordering, "SMALL_INPUT", 0)
     test_the_readings_are_scanned_no_more_than_needed(spark, odd_dir, query, 2)
