@@ -64,33 +64,31 @@ def _latest_seen(timed: DataFrame) -> DataFrame:
     """For each run that sees something new of a series: its latest 24 ``seen``, newest first.
 
     The latest 24 of a union are among the latest 24 of its parts. So they are carried from week
-    to week, and then from run to run within each week, however late or dense the readings are.
+    to week, however late or dense the readings are. A week sorts them once together with its own
+    arrivals, and each of its runs takes the first 24 of those that had come by then.
     """
 
     def latest(readings: str) -> str:
         return f"slice(sort_array({readings}, false), 1, {WINDOW})"
 
-    def running(start: str, arrivals: str) -> str:
-        merged = latest("concat(element_at(states, -1), arrived)")
-        step = f"(states, arrived) -> states || array({merged})"
-        return f"aggregate({arrivals}, array({start}), {step})"
-
     by_run = top_rows(timed, ["series_id", "run"], "ts desc", WINDOW).groupBy("series_id", "run")
-    arrivals = by_run.agg(F.expr("collect_list(struct(ts, actual)) as arrived"))
+    arrivals = by_run.agg(F.expr("collect_list(struct(ts, actual, run)) as arrived"))
     by_week = arrivals.groupBy("series_id", F.expr(f"floor(run / {WEEK // HOUR}) as week"))
     weeks = materialize(by_week.agg(F.expr("sort_array(collect_list(struct(run, arrived))) runs")))
 
     weekly = f"sort_array(collect_list(struct(week, {latest('flatten(runs.arrived)')} as arrived)))"
-    before_each = running("slice(weeks[0].arrived, 1, 0)", "weeks.arrived")
+    step = f"(states, arrived) -> states || array({latest('element_at(states, -1) || arrived')})"
+    before_each = f"aggregate(weeks.arrived, array(slice(weeks[0].arrived, 1, 0)), {step})"
     carried = (
         weeks.groupBy("series_id")
         .agg(F.expr(f"{weekly} as weeks"))
         .selectExpr("series_id", f"inline(arrays_zip(weeks.week, {before_each})) (week, earlier)")
     )
-    after_each = f"slice({running('earlier', 'runs.arrived')}, 2, size(runs))"
-    return weeks.join(carried, ["series_id", "week"]).selectExpr(
-        "series_id", f"inline_outer(arrays_zip(runs.run, {after_each})) as (run, seen)"
-    )
+    seen = f"slice(filter(pool, reading -> reading.run <= run), 1, {WINDOW})"
+    pool = F.explode_outer(F.array(F.expr("sort_array(earlier || flatten(runs.arrived), false)")))
+    each_run = f"inline_outer(transform(runs.run, run -> struct(run, {seen}))) as (run, seen)"
+    pooled = weeks.join(carried, ["series_id", "week"]).withColumn("pool", pool)
+    return pooled.selectExpr("series_id", each_run)
 
 
 def _errors(
