@@ -11,7 +11,7 @@ from hourahead.functions.times import DAY, HOUR, hour_start, local_date, plus_ho
 from hourahead.functions.values import finite_or_null, gain_pct, named, percent
 from hourahead.operators.inference import Forecaster
 from hourahead.operators.ordering import block_summary, in_blocks, join_blocks, lagged, look_back
-from hourahead.operators.quantiles import approximate_quantiles
+from hourahead.operators.quantiles import Quantile, approximate_quantiles, exact_quantiles
 from hourahead.operators.scoring import MODEL, SERIES_MODEL, finite_forecasts, look_up_actuals
 from hourahead.operators.windows import actuals_in_blocks, known_actuals, target_windows
 from hourahead.session import materialize
@@ -54,6 +54,13 @@ def error_quantiles(pairs: DataFrame, rank_error: float = 0.001) -> DataFrame:
     return approximate_quantiles(fractions, MODEL, "ape", shares, rank_error)
 
 
+def error_percentiles_per_series(pairs: DataFrame, *percents: int) -> DataFrame:
+    """Per series: ``n`` and exact, interpolated percentiles of the absolute errors in MWh."""
+    errors = pairs.select(*READINGS.key, *row_errors("abs_error")).toDF(*READINGS.key, "value")
+    wanted = {f"error_p{p}": Quantile.interpolated(p / 100) for p in percents}
+    return exact_quantiles(materialize(errors), wanted)
+
+
 def forecasts_beside_actuals(predictions: DataFrame, readings: DataFrame) -> DataFrame:
     """Every finite forecast, matched or not, with the range of its series' and model's actuals."""
     rows = in_blocks(materialize(look_up_actuals(finite_forecasts(predictions), readings)))

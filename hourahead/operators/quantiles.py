@@ -32,6 +32,10 @@ class Quantile(NamedTuple):
     share: float
     place: str
 
+    @classmethod
+    def interpolated(cls, share: float) -> Quantile:
+        return cls(share, f"(n - 1) * {share}D")
+
 
 def approximate_quantiles(
     rows: DataFrame, by: list[str], value: str, shares: dict[str, float], rank_error: float = 0.001
@@ -52,7 +56,7 @@ def describe(rows: DataFrame) -> DataFrame:
     """
     return exact_quantiles(
         rows,
-        {name: Quantile(share, f"(n - 1) * {share}D") for name, share in QUARTILES.items()},
+        {name: Quantile.interpolated(share) for name, share in QUARTILES.items()},
         n_rows="count(*)",
         first_ts="min(ts)",
         last_ts="max(ts)",

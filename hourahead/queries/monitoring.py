@@ -8,9 +8,9 @@ from hourahead.operators import error_trends, monitoring
 from hourahead.operators.inference import seasonal_naive
 from hourahead.operators.profiling import hourly_totals
 from hourahead.queries.snapshot import PAIRS_SQL, pairs, predictions, readings
-from hourahead.settings import DEFAULT_VERSION
+from hourahead.settings import DEFAULT_VERSION, NEXT_HOUR
 from hourahead.sources.schemas import EVENTS, MODEL_METADATA
-from hourahead.sources.tables import read_table
+from hourahead.sources.tables import of_model, read_table
 
 
 def point_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,3 +212,17 @@ FROM (SELECT *, abs(y - lag(y, 24) OVER (PARTITION BY event_type ORDER BY hour_s
       FROM hourly)
 WHERE err IS NOT NULL GROUP BY event_type
 """
+
+
+def series_error_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median and tail of each series' live one-hour errors, as for setting its alarms."""
+    live = of_model(pairs(spark, data_dir), DEFAULT_VERSION, NEXT_HOUR)
+    return monitoring.error_percentiles_per_series(live, 50, 90, 99)
+
+
+SERIES_ERROR_PERCENTILES_SQL = f"""
+WITH {PAIRS_SQL}
+SELECT series_id, count(*) AS n, quantile_cont(err, 0.5) AS error_p50,
+       quantile_cont(err, 0.9) AS error_p90, quantile_cont(err, 0.99) AS error_p99
+FROM pairs WHERE model_version = 'v1' AND horizon = 1 GROUP BY ALL
+"""

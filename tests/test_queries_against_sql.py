@@ -6,12 +6,12 @@ import pytest
 
 from hourahead import session
 from hourahead.operators import joins, ordering
-from hourahead.queries import evaluation, features, ingest, monitoring, profiling, training
+from hourahead.queries import evaluation, features, ingest, monitoring, profiling, training, upkeep
 from tests.compare import assert_matches_sql
 
 CASES = [
     pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-    for module in (evaluation, features, ingest, monitoring, profiling, training)
+    for module in (evaluation, features, ingest, monitoring, profiling, training, upkeep)
     for name, query in vars(module).items()
     if hasattr(module, f"{name.upper()}_SQL") and inspect.getmodule(query) is module
 ]
@@ -30,6 +30,9 @@ def test_query_matches_its_sql(spark, data_dir, query, sql):
         features.training_sequences,
         features.train_span_scaler_fit,
         ingest.late_data_impact,
+        profiling.series_summary,
+        upkeep.live_windows_after_feed,
+        upkeep.rescore_after_feeds,
     ],
 )
 def test_the_ways_for_large_data_give_the_same_rows(spark, odd_dir, monkeypatch, query):

@@ -30,7 +30,7 @@ def test_upserts_of_any_size_read_back_like_updates_to_a_dict(store, monkeypatch
         expected |= rows
         assert_rows(minimums(table), expected.items())
         folders = {str(Path(name).parent) for name in table.read().inputFiles()}
-        assert len({folder.partition("/bucket=")[0] for folder in folders}) <= 4
+        assert len({"buckets" if "/bucket=" in folder else folder for folder in folders}) <= 4
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(store):
