@@ -59,7 +59,7 @@ def key_filter(keys: DataFrame, on: Sequence[Column | str], slack: int = 0) -> K
     Such rows have to lie within ``slack`` microseconds of their key's ``ts``. A scan then skips
     all data outside the keys' time range in each month, so one late key doesn't make it read all
     that came since. If ``on`` names series_id, the same goes for their range of series, by which
-    months are sorted. Few keys are broadcast so that the table isn't shuffled.
+    each day is sorted. Few keys are broadcast so that the table isn't shuffled.
     """
     first, last = f"unix_micros(min(ts)) - {slack}", f"unix_micros(max(ts)) + {slack}"
     months = (month_start(f"timestamp_micros({bound})") for bound in (first, last))

@@ -24,7 +24,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourahead.functions.times import month_start
+from hourahead.functions.times import DAY, month_start, period_no
 from hourahead.operators import rules
 from hourahead.operators.joins import KeyFilter, overlay, series_bucket
 from hourahead.operators.ordering import last_by
@@ -248,7 +248,9 @@ class Table:
         if rows is not None:
             merged = overlay(merged, rows, self.schema.key, keep)
         by_folder = merged.withColumn(kind, folder).hint("rebalance", kind)
-        in_order = by_folder.sortWithinPartitions(kind, *self.schema.key)
+        # Day by day, so that a scan for the last few hours skips the pages of the other days.
+        day = [period_no("ts", DAY)] if kind == "month" else []
+        in_order = by_folder.sortWithinPartitions(kind, *day, *self.schema.key)
         in_order.write.partitionBy(kind).parquet(self._full(name))
         entries = [entry for entry in self._store.files.names_in(self._full(name)) if "=" in entry]
         written = {entry.partition("=")[2]: f"{name}/{entry}" for entry in entries}

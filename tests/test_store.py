@@ -1,6 +1,7 @@
 """The Parquet store and the scratch folder."""
 
 import random
+from datetime import UTC, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -99,6 +100,16 @@ def test_a_rewrite_replaces_only_its_months_and_reads_skip_the_others(store):
     assert folders(table.read(far_apart)) == [march, june] and table.read(far_apart).count() == 2
 
 
+def test_a_read_of_one_hour_skips_most_of_its_month(store):
+    columns = "id div 720 as series_id", "timestamp_seconds(id % 720 * 3600) as ts"
+    store[READINGS].rewrite(store.spark.range(720 * 500).selectExpr(*columns))
+    hour = datetime(1970, 1, 10, 12, tzinfo=UTC)
+    rows = store[READINGS].read(time_filter(hour, hour))
+    assert len(rows.collect()) == 500
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    assert scan.metrics().apply("numOutputRows").value() < 720 * 500 / 8
+
+
 def test_absent_columns_take_their_defaults_but_nulls_stay(store):
     rows = frame(MODEL_METADATA, [("a", "lstm")])
     columns = "target_variable", "is_active"
