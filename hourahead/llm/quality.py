@@ -146,16 +146,26 @@ def _repeat_words(words: Column) -> Column:
     """How many words lie in windows that the text holds more than once."""
 
     def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + n] for n in range(REPEAT_WINDOW)))
-
-    def count_in(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
-        covered = let(let(F.sort_array(placed), _repeated_starts), _covered_words)
-        # Most texts repeat nothing and are spared the sort.
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered)
+        text = F.concat_ws(" ", *(words[start + n] for n in range(REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("at"))
 
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count_in)).otherwise(0)
+    covered = let(let(F.sort_array(windows), _repeated_starts), _covered_words)
+    # Most texts repeat nothing, which hashes prove without any window being spelt out.
+    may_repeat = F.size(F.array_distinct(_window_hashes(words, REPEAT_WINDOW))) < F.size(words)
+    return F.when((F.size(words) > REPEAT_WINDOW) & may_repeat, covered).otherwise(0)
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of the ``width`` words from each word on, made of those of the window's two halves."""
+    if width == 1:
+        return words
+
+    def joined(halves: Column) -> Column:
+        later = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, later, lambda first, second: F.xxhash64(first, second))
+
+    return let(_window_hashes(words, width - width // 2), joined)
 
 
 def _repeated_starts(by_text: Column) -> Column:
