@@ -150,7 +150,8 @@ def _search_subtrees(leaves: DataFrame, search: RepeatSearch) -> DataFrame:
     """Per leaf, the span of its words that repeats a document before its holder; else 0 to 0."""
     prefixes = stage(_group_prefixes(leaves, search))
     # Rare prefixes make tiny groups, so a task takes several at once.
-    n_bins = max(1, math.ceil(2 * leaves.count() / search.group_suffixes))
+    n_tasks = int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_bins = max(2 * n_tasks, math.ceil(2 * leaves.count() / search.group_suffixes))
     grouped = leaves.join(prefixes.where("prefix is not null"), "stem")
     binned = grouped.withColumn("bin", F.pmod("prefix", n_bins)).drop("stem", "prefix")
     schema = leaves.selectExpr("digest", "holder", "lead repeat_start", "lead repeat_end").schema
