@@ -19,14 +19,11 @@ from pyspark.sql import functions as F
 from hourahead.llm.curve import N_BUCKETS, hilbert_keys, project
 from hourahead.llm.frames import number_rows, stage, total_before
 from hourahead.llm.tokenising import TextEncoder, Tokenising
-from hourahead.llm.words import per_row
-from hourahead.session import input_bytes
+from hourahead.llm.words import per_row, utf8
 
 # The bytes of text, and of ids, that a task works on at a time, unless one document is larger.
-TEXT_BYTES = 20 << 20
+TEXT_BYTES = 32 << 20
 ID_BYTES = 2 << 20
-# A task gets quicker as it learns words, so it gets this much input if no core is left idle.
-TASK_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -64,8 +61,7 @@ def pack(
     other rows. A repeated row is packed again. Other columns are ignored, and an empty table gives
     an empty result. The result doesn't depend on how the input is partitioned.
     """
-    valid = F.make_valid_utf8(F.coalesce(text, F.lit("")))
-    texts = docs.select(F.col(key).cast("long").alias("doc_id"), valid.alias("text"))
+    texts = docs.select(F.col(key).cast("long").alias("doc_id"), utf8(F.col(text)).alias("text"))
     encoded = _encoded(texts, tokenising, packing)
     # Staged, so that the numbers that tell repeated rows apart can't change when a task is rerun.
     encoded = stage(encoded.withColumn("row_no", F.monotonically_increasing_id()))
@@ -100,13 +96,13 @@ def sequences(pieces: DataFrame, pad_id: int, packing: Packing = DEFAULT_PACKING
 
 def _encoded(texts: DataFrame, tokenising: Tokenising, packing: Packing) -> DataFrame:
     """Each document's ``ids`` as bytes, their number and checksum, and its ``curve_key``."""
-    context = texts.sparkSession.sparkContext
-    shared, id_type = context.broadcast(vars(tokenising)), np.dtype(tokenising.id_type)
+    shared = texts.sparkSession.sparkContext.broadcast(vars(tokenising))
+    id_type = np.dtype(tokenising.id_type)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(Tokenising(**shared.value))
         for rows in _slices(batches, "text", TEXT_BYTES):
-            ids = encoder.encode(rows["text"].cast(pa.string()))
+            ids = encoder.encode(_decoded(rows["text"]))
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
             pa.default_memory_pool().release_unused()
 
@@ -118,9 +114,8 @@ def _encoded(texts: DataFrame, tokenising: Tokenising, packing: Packing) -> Data
             columns = [rows["doc_id"], keys, lengths, rows["ids"]]
             yield pa.record_batch(columns, names=["doc_id", "curve_key", "doc_tokens", "ids"])
 
-    n_tasks = max(context.defaultParallelism, min(input_bytes(texts) // TASK_BYTES, 1 << 30))
     layout = "doc_id long, curve_key long, doc_tokens long, ids binary"
-    encoded = texts.coalesce(n_tasks).mapInArrow(encode_and_locate, layout)
+    encoded = texts.mapInArrow(encode_and_locate, layout)
     return encoded.withColumn("checksum", F.xxhash64("ids"))
 
 
@@ -180,6 +175,14 @@ def _slices(
             yield batch.slice(start, stop - start)
 
 
+def _decoded(texts: pa.BinaryArray) -> pa.StringArray:
+    """Bytes that aren't UTF-8 become U+FFFD."""
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
+
+
 def _flattened(ids: pa.BinaryArray, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """All rows' ids end to end, and how many each row has."""
     lengths = pc.binary_length(ids).to_numpy().astype(np.int64) // id_type.itemsize

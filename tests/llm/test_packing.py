@@ -88,6 +88,7 @@ def test_a_short_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, n
 
 
 TRICKY = [" ", "\t", "\x1c", "\x85", "\xa0", " ", "́", "'s", "'", "Σ", "İ", "<|endoftext|>"]
+TRICKY += [".", ",", "aaa", "Straße", "tion" * 3]
 
 
 @given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=4)).map("".join), min_size=1))
@@ -97,12 +98,19 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(texts):
     assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == list(map(plain_ids, texts))
 
 
-def test_a_full_memory_of_words_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokenising, "KNOWN_BYTES", 100)
-    encoder, text = TextEncoder(WORDS), prose(0, 5000) + " " + "x" * 500
-    for _ in range(2):
-        (ids,) = encoder.encode(pa.array([text])).to_pylist()
-        assert np.frombuffer(ids, "<u2").tolist() == plain_ids(text)
+def test_words_of_any_alphabet_and_ending_give_the_ids_of_the_library():
+    rng, characters = random.Random(0), list(map(chr, range(0x41, 0x540)))
+    endings = ["", ".", ",", ".,", "!"]
+    words = ["".join([*rng.choices(characters, k=3), rng.choice(endings)]) for _ in range(20_000)]
+    (ids,) = ENCODER.encode(pa.array([" ".join(words)])).to_pylist()
+    assert np.frombuffer(ids, "<u2").tolist() == plain_ids(" ".join(words))
+
+
+def test_small_batches_and_long_words_change_nothing(monkeypatch):
+    monkeypatch.setattr(tokenising, "_BATCH_WORDS", 100)
+    text = prose(0, 5000) + " " + "x" * 500
+    (ids,) = ENCODER.encode(pa.array([text])).to_pylist()
+    assert np.frombuffer(ids, "<u2").tolist() == plain_ids(text)
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
@@ -115,6 +123,13 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
     assert_rows(found, [(1, [*ids, 70_000]), (2, [70_000])])
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # This text is corrupted on purpose.
+    docs = spark.sql("select 1L as doc_id, string(x'61FF2062') as text")
+    (piece,) = pack(docs, WORDS).collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == plain_ids("a\ufffd b")
+
+
 def test_empty_table_and_bad_settings(spark):
     assert sequences(pack(documents(spark, []), WORDS), pad_id=0).collect() == []
     with pytest.raises(ValueError, match="positive length"):
