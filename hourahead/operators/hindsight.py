@@ -1,30 +1,42 @@
-"""Replaying every hourly run on just the readings that had arrived by then.
+"""What every hourly run could forecast from just the readings that had arrived by then.
 
 A backfill sees late readings that the live run didn't, and so looks better than the service was.
-Runs are numbered by their hour since the Unix epoch.
+Most runs missed nothing, so one pass over the history scores their window for both. Only the runs
+that a late reading touches are replayed. Runs are numbered by their hour since the Unix epoch.
 """
 
 from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourahead.functions.times import HOUR, MINUTE, WEEK, plus_hours
 from hourahead.functions.values import named
 from hourahead.operators.forecasts import forecast_of
 from hourahead.operators.inference import Forecaster
-from hourahead.operators.joins import attach
-from hourahead.operators.ordering import look_back, preceding, top_rows
+from hourahead.operators.joins import series_filter
+from hourahead.operators.ordering import (
+    in_blocks,
+    join_blocks,
+    lagged,
+    look_back,
+    per_block,
+    preceding,
+    top_rows,
+)
 from hourahead.operators.scalers import SCALER
-from hourahead.operators.windows import actuals_in_blocks, as_actuals, known_actuals
+from hourahead.operators.windows import as_actuals
 from hourahead.session import materialize, task_count
 from hourahead.settings import RUN_MINUTE, WINDOW
 from hourahead.sources.schemas import READINGS
 
 _FIRST_RUN = datetime(1970, 1, 1, minute=RUN_MINUTE, tzinfo=UTC)
 
+_IS_FINITE = f"size(window) = {WINDOW}"
+_SERIES_WEEK = ["series_id", "week"]
+
 
 def live_against_hindsight(
     readings: DataFrame, scalers: DataFrame, forecaster: Forecaster, until: datetime
@@ -36,21 +48,27 @@ def live_against_hindsight(
     same one, seen or not. Both are scored where that window and the target are finite.
     """
     last_run = (until - _FIRST_RUN) // timedelta(hours=1)
-    runs = named(due=_first_run_from("ts"), run=_first_run_from("greatest(ts, created_at)"))
-    timed = as_actuals(readings, "created_at").select("*", *runs)
+    numbers = named(due=_first_run_from("ts"), run=_first_run_from("greatest(ts, created_at)"))
+    timed = as_actuals(readings, "created_at").select(*READINGS.key, "actual", *numbers)
     n_due = F.expr(f"count(distinct if(due <= {last_run}, due, null)) as n_due")
 
-    is_fresh = f"{_first_run_from('seen[0].ts')} = run"
-    is_usable = f"size(array_compact(seen.actual)) = {WINDOW}"
-    issued = _latest_seen(timed.where(f"run <= {last_run}")).where(f"{is_fresh} and {is_usable}")
-    issued = issued.selectExpr("series_id", "seen[0].ts as ts", "reverse(seen.actual) as live")
-    issued = materialize(issued)
-    n_issued = issued.groupBy("series_id").agg(F.count("*").alias("n_issued"))
+    windows = _hindsight_windows(timed, scalers, last_run)
+    runs = materialize(_scored(windows, forecaster, "hindsight_error"))
+    untouched = runs.where("is_finite and not is_touched")
+    untouched = untouched.withColumn("live_error", F.col("hindsight_error"))
+    replayed = _live_windows(timed, runs.where("is_touched")).where(_IS_FINITE)
+    replayed = replayed.repartition(task_count(readings), "series_id", "run")
+    issued = untouched.unionByName(_scored(replayed, forecaster, "live_error"))
+    measures = named(
+        n_issued="count(*)",
+        n_scored="count(target)",
+        live_mae="avg(live_error)",
+        hindsight_mae="avg(hindsight_error)",
+    )
     return (
         timed.groupBy("series_id")
         .agg(n_due)
-        .join(n_issued, "series_id", "left")
-        .join(_errors(issued, readings, scalers, forecaster), "series_id", "left")
+        .join(issued.groupBy("series_id").agg(*measures), "series_id", "left")
         .fillna(0, ["n_issued", "n_scored"])
     )
 
@@ -60,60 +78,74 @@ def _first_run_from(instant: str) -> str:
     return f"({since} + pmod(-{since}, {HOUR})) div {HOUR}"
 
 
-def _latest_seen(timed: DataFrame) -> DataFrame:
-    """For each run that sees something new of a series: its latest 24 ``seen``, newest first.
+def _hindsight_windows(timed: DataFrame, scalers: DataFrame, last_run: int) -> DataFrame:
+    """For each run that saw a reading of its hour: the ``window`` of 24 that ends at the latest.
 
-    The latest 24 of a union are among the latest 24 of its parts. So they are carried from week
-    to week, however late or dense the readings are. A week sorts them once together with its own
-    arrivals, and each of its runs takes the first 24 of those that had come by then.
+    The run ``is_touched`` if one of those came after it. ``target`` is the reading one hour later,
+    or null if the window can't be scored.
     """
+    on_time = timed.where(f"run = due and run <= {last_run}")
+    ends = on_time.groupBy("series_id", "run").agg(*named(ts="max(ts)", is_end="true")).drop("run")
+    targets = timed.select("series_id", plus_hours("ts", -1), "actual")
+    ends = ends.join(targets.toDF(*READINGS.key, "target"), READINGS.key, "left")
+
+    blocked = in_blocks(timed.drop("due"))
+    windows = look_back(
+        blocked.join(materialize(ends), READINGS.key, "left"),
+        WINDOW - 1,
+        window=preceding("collect_list(actual)", WINDOW - 1, up_to="current row"),
+        seen_by=preceding("max(run)", WINDOW - 1, up_to="current row"),
+        window_start=lagged("ts", WINDOW - 1),
+    ).where("is_end and window_start is not null")
+    block_scalers = per_block(scalers.select(*SCALER), blocked)
+    facts = named(
+        is_touched="seen_by > run",
+        is_finite=_IS_FINITE,
+        target=f"if({_IS_FINITE} and data_min is not null, target, null)",
+    )
+    return join_blocks(windows, block_scalers, how="left").select(*SCALER, "run", "window", *facts)
 
-    def latest(readings: str) -> str:
-        return f"slice(sort_array({readings}, false), 1, {WINDOW})"
 
-    by_run = top_rows(timed, ["series_id", "run"], "ts desc", WINDOW).groupBy("series_id", "run")
-    arrivals = by_run.agg(F.expr("collect_list(struct(ts, actual, run)) as arrived"))
-    by_week = arrivals.groupBy("series_id", F.expr(f"floor(run / {WEEK // HOUR}) as week"))
-    weeks = materialize(by_week.agg(F.expr("sort_array(collect_list(struct(run, arrived))) runs")))
+def _live_windows(timed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add the ``window`` that each of ``runs`` had: the finite ones of the latest 24 that it saw.
 
-    weekly = f"sort_array(collect_list(struct(week, {latest('flatten(runs.arrived)')} as arrived)))"
-    step = f"(states, arrived) -> states || array({latest('element_at(states, -1) || arrived')})"
+    The latest 24 of a union are among the latest 24 of its parts. So they are carried from week
+    to week, however late or dense the readings are. A week with such runs sorts them once together
+    with its own arrivals, and each run takes the first 24 of those that had come by then.
+    """
+    week = F.expr(f"floor(run / {WEEK // HOUR}) as week")
+    arrivals = top_rows(series_filter(runs)(timed), ["series_id", "run"], "ts desc", WINDOW)
+    newest_first = F.expr("sort_array(collect_list(struct(ts, actual, run)), false) as arrived")
+    weeks = materialize(arrivals.groupBy("series_id", week).agg(newest_first))
+
+    weekly = f"sort_array(collect_list(struct(week, slice(arrived, 1, {WINDOW}) as arrived)))"
+    latest = f"slice(sort_array(element_at(states, -1) || arrived, false), 1, {WINDOW})"
+    step = f"(states, arrived) -> states || array({latest})"
     before_each = f"aggregate(weeks.arrived, array(slice(weeks[0].arrived, 1, 0)), {step})"
     carried = (
         weeks.groupBy("series_id")
         .agg(F.expr(f"{weekly} as weeks"))
         .selectExpr("series_id", f"inline(arrays_zip(weeks.week, {before_each})) (week, earlier)")
     )
+    wanted = runs.groupBy("series_id", week).agg(F.collect_list(F.struct("*")).alias("runs"))
+    pool = F.explode_outer(F.array(F.expr("sort_array(earlier || arrived, false)"))).alias("pool")
     seen = f"slice(filter(pool, reading -> reading.run <= run), 1, {WINDOW})"
-    pool = F.explode_outer(F.array(F.expr("sort_array(earlier || flatten(runs.arrived), false)")))
-    each_run = f"inline_outer(transform(runs.run, run -> struct(run, {seen}))) as (run, seen)"
-    pooled = weeks.join(carried, ["series_id", "week"]).withColumn("pool", pool)
-    return pooled.selectExpr("series_id", each_run)
-
-
-def _errors(
-    issued: DataFrame, readings: DataFrame, scalers: DataFrame, forecaster: Forecaster
-) -> DataFrame:
-    window = preceding("collect_list(actual)", WINDOW - 1, up_to="current row")
-    complete = look_back(actuals_in_blocks(readings), WINDOW - 1, hindsight=window)
-    complete = complete.where(f"size(hindsight) = {WINDOW}").select(*READINGS.key, "hindsight")
-    scored = (
-        issued.join(complete, READINGS.key)
-        .withColumn("ts", plus_hours("ts", 1))
-        .repartition(task_count(readings), *READINGS.key)
-        .join(known_actuals(readings), READINGS.key)
-    )
-    measures = named(
-        n_scored="count_if(is_live)",
-        live_mae="avg(abs(actual - yhat)) filter (where is_live)",
-        hindsight_mae="avg(abs(actual - yhat)) filter (where is_hindsight)",
-    )
-    kinds = named(is_live="window = live", is_hindsight="window = hindsight")
-    # Mostly nothing was late. The two windows are then equal, and the network runs once.
     return (
-        attach(scored, materialize(scalers.select(*SCALER)))
-        .withColumn("window", F.expr("explode_outer(array_distinct(array(live, hindsight)))"))
-        .select("series_id", "actual", *kinds, forecast_of(forecaster))
-        .groupBy("series_id")
-        .agg(*measures)
+        wanted.join(weeks, _SERIES_WEEK)
+        .join(carried, _SERIES_WEEK)
+        .select("runs", pool)
+        .selectExpr("pool", "inline(runs)")
+        .withColumn("window", F.expr(f"explode_outer(array(reverse({seen}.actual)))"))
+        .select(*runs.columns, F.array_compact("window").alias("window"))
     )
+
+
+def _scored(runs: DataFrame, forecaster: Forecaster, name: str) -> DataFrame:
+    """Replace each run's ``window`` by its forecast's absolute error, null without a ``target``."""
+
+    def where_scored(scaled: Column) -> Column:
+        # A forecaster takes only whole windows. Zeros stand in for the others, which spares a pass.
+        zeros = F.array_repeat(F.lit(0.0), WINDOW)
+        return forecaster(F.when(F.isnotnull("target"), scaled).otherwise(zeros))
+
+    return runs.withColumn(name, F.abs(F.col("target") - forecast_of(where_scored))).drop("window")
