@@ -11,12 +11,13 @@ components are those that verifying every candidate would give.
 
 Two kinds of large bucket are settled in linear time: near copies, which one pivot connects, and
 pages on one template, which are told apart by the shingles that each has for itself. Only texts
-that are all nearly linked and yet have nothing of their own are verified pair by pair.
+that are all nearly linked and yet have nothing of their own are verified pair by pair. Pairs are
+verified in blocks, so even then a text travels and is shingled once for dozens of them.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,9 @@ LANE_ROWS = 256
 BITMAP_WORDS = 16
 # Shingles that are minhashed at a time, which bounds the memory for very long texts.
 BLOCK_SHINGLES = 2048
+# About how many texts, and how many of their shingles, a task holds while it verifies a block.
+TILE_TEXTS = 64
+TILE_SHINGLES = 100_000
 
 _DOCUMENT = ["id", "text_hash"]
 _SKETCH = """n_shingles long, fingerprint binary, half_keys array<long>,
@@ -299,6 +303,7 @@ def _candidates(meetings: DataFrame, likeness: Likeness) -> DataFrame:
         "greatest(a.id, b.id) as high",
         "least(a.component, b.component) as low_component",
         "greatest(a.component, b.component) as high_component",
+        "if(a.id < b.id, a.n_shingles, b.n_shingles) as low_shingles",
     ).distinct()
 
 
@@ -331,16 +336,57 @@ def _xor(a: Column, b: Column) -> Column:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Add whether a candidate pair ``is_linked`` by its full sets."""
+    """Add whether a candidate pair ``is_linked`` by its full sets.
 
-    @F.arrow_udf("boolean")
-    def are_linked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        # The join brings a text's pairs one after the other, so it is shingled once for them all.
-        shingles = lru_cache(maxsize=3)(likeness.shingles)
+    A task holds the sets of one block's low texts and streams the block's high texts past them.
+    """
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held = None, {}
         for batch in batches:
-            sets = ((shingles(a.as_py()), shingles(b.as_py())) for a, b in zip(*batch))
-            yield pa.array([likeness.are_linked(*pair) for pair in sets], pa.bool_())
+            keys, verdicts = (batch[name].to_pylist() for name in ("block", "id", "lows")), []
+            for block, doc, lows, text in zip(*keys, batch["text"]):
+                if block != current:
+                    current, held = block, {}
+                shingles = likeness.shingles(text.as_py())
+                if lows is None:
+                    held[doc] = shingles
+                else:
+                    verdicts += [likeness.are_linked(held[low], shingles) for low in lows]
+            judged = pa.RecordBatch.from_struct_array(batch["pairs"].flatten())
+            yield judged.append_column("is_linked", pa.array(verdicts, pa.bool_()))
+
+    pairs = stage(pairs)
+    layout = pairs.withColumn("is_linked", F.lit(None).cast("boolean")).schema
+    contents = F.col("pairs.low").alias("lows"), utf8(F.col("text")).alias("text")
+    return (
+        _in_blocks(pairs)
+        .join(texts, "id")
+        .select("block", "id", "pairs", *contents)
+        .repartition("block")
+        .sortWithinPartitions("block", F.isnotnull("lows"))
+        .mapInArrow(verify, layout)
+    )
+
 
-    both = pairs.join(texts.toDF("high", "text"), "high").join(texts.toDF("low", "other"), "low")
-    is_linked = are_linked(utf8(F.col("text")), utf8(F.col("other")))
-    return both.select(*pairs.columns, is_linked.alias("is_linked"))
+def _in_blocks(pairs: DataFrame) -> DataFrame:
+    """One row per ``block`` and ``id`` on either side of it. Those on the high side list ``pairs``.
+
+    Low texts with much the same partners agree in their partners' smallest hash, and are dealt into
+    tiles of bounded size. A block is a tile with one lane of its partners, so the pivot of a large
+    group is spread over many tasks.
+    """
+    weight = F.greatest(F.max("low_shingles") / TILE_SHINGLES, F.lit(1 / TILE_TEXTS))
+    lows = pairs.groupBy("low").agg(
+        F.min(F.xxhash64("high")).alias("kin"), F.count("*").alias("n"), weight.alias("weight")
+    )
+    grids = lows.groupBy("kin").agg(
+        F.ceil(F.sum("weight")).alias("n_tiles"), F.ceil(F.max("n") / LANE_ROWS).alias("n_lanes")
+    )
+    tile, lane = F.pmod(F.hash("low"), "n_tiles"), F.pmod(F.hash("high"), "n_lanes")
+    placed = pairs.join(join_back(lows, grids, ["kin"]), "low")
+    placed = stage(placed.select(F.xxhash64("kin", tile, lane).alias("block"), *pairs.columns))
+    held = placed.select("block", F.col("low").alias("id")).distinct()
+    streamed = placed.groupBy("block", F.col("high").alias("id"))
+    streamed = streamed.agg(F.collect_list(F.struct(*pairs.columns)).alias("pairs"))
+    return held.unionByName(streamed, allowMissingColumns=True)

@@ -1,7 +1,8 @@
 """Near duplicates and components against comparing all pairs."""
 
 import random
-from itertools import pairwise
+from collections import Counter
+from itertools import combinations, pairwise
 
 from hourahead.llm import minhash, queries
 from hourahead.llm.components import connected_components
@@ -18,6 +19,9 @@ from tests.llm.corpora import (
     with_clashes,
 )
 
+PAIRS = "low long, high long, low_shingles long"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def edited(words: list[str], n_edits: int, seed: int) -> str:
     places = random.Random(seed).sample(range(len(words)), n_edits)
@@ -74,6 +78,35 @@ def test_pages_on_one_template_are_not_verified_pair_by_pair(spark, monkeypatch)
     assert counts[1] < 2.5 * counts[0]
 
 
+def test_a_text_travels_once_for_many_pairs_and_a_pivot_is_spread(spark):
+    dense = [(low, high, 1000) for low, high in combinations(range(300), 2)]
+    star = [(1000, high, 1000) for high in range(1001, 6001)]
+    rows = minhash._in_blocks(table(spark, PAIRS, dense + star)).collect()
+    assert sorted(tuple(pair) for row in rows for pair in row.pairs or []) == dense + star
+    assert sum(row.id < 300 for row in rows) < len(dense) / 10
+    assert max(Counter(row.block for row in rows).values()) < 2 * minhash.LANE_ROWS
+
+
+def test_blocks_give_the_verdicts_of_single_pairs(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "LANE_ROWS", 8)
+    monkeypatch.setattr(minhash, "TILE_SHINGLES", 500)
+    base = random_words("base", 120)
+    rows = [(n, edited(base, 1 + n % 2, n)) for n in range(40)]
+    expected = [
+        (a[0], b[0], 116, not all(kept for *_, kept in plain.near_duplicates([a, b], 5)))
+        for a, b in combinations(rows, 2)
+    ]
+    assert {is_linked for *_, is_linked in expected} == {True, False}
+    pairs = table(spark, PAIRS, [verdict[:3] for verdict in expected])
+    texts = table(spark, "id long, text string", rows)
+    # Batches this short cut through every block.
+    spark.conf.set(BATCH_ROWS, 3)
+    try:
+        assert_rows(minhash._verified(pairs, texts, Likeness()), expected)
+    finally:
+        spark.conf.unset(BATCH_ROWS)
+
+
 def test_odd_texts(spark):
     texts = [None, None, "", " \n", "One", "oNE ", "É", "é", "a b", "a\tb", "b a", "a b a b a"]
     texts += ["1 2 3 4 5", "1 2 3 4 5 6", "7 8 9 10", "7 8 9 10 11"]
