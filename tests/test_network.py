@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hourahead.model import gradient as backpropagation
 from hourahead.model.gradient import Backprop
 from hourahead.model.network import Network
 from hourahead.model.progress import Progress, Recipe
@@ -57,6 +58,26 @@ def test_gradients_match_finite_differences(n_layers, dropout):
     assert (loss == pytest.approx(without_dropout)) == (dropout == 0)
 
 
+def test_a_batch_makes_no_arrays_step_by_step_and_leaves_no_trace_in_the_next(monkeypatch):
+    made = []
+
+    class Counted(np.ndarray):
+        def __array_finalize__(self, _source):
+            made.append(self.shape)
+
+    def arrays_in_a_batch(steps):
+        backprop = Backprop(Network.random(1, 3, seed=2), 5, steps)
+        batch = WINDOWS[:5, :steps], WINDOWS[5, :5], 0.2
+        _, first = backprop.loss_and_gradient(*batch, np.random.default_rng(3))
+        made.clear()
+        _, again = backprop.loss_and_gradient(*batch, np.random.default_rng(3))
+        assert first.tolist() == again.tolist()
+        return len(made)
+
+    monkeypatch.setattr(backpropagation, "aligned", Counted)
+    assert arrays_in_a_batch(24) == arrays_in_a_batch(4)
+
+
 def test_the_first_step_of_adam_moves_weights_by_the_learning_rate():
     run = Progress(Recipe(num_layers=1, hidden_size=4, dropout=0.0, lr=0.01))
     before = run.network.weights
