@@ -36,6 +36,7 @@ from hourahead.llm.words import (
     utf8,
     word_hashes,
 )
+from hourahead.operators.sieve import sift
 from hourahead.session import broadcast_if_few
 
 # Each pass over the buckets that are still divided takes this many times more pivots.
@@ -121,13 +122,17 @@ def near_duplicate_components(docs: DataFrame, likeness: Likeness = Likeness())
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One whole row of every component of ``near_duplicate_components``, that of its smallest id.
 
-    Rows without a doc_id all stay, unjudged.
+    Rows without a doc_id all stay, unjudged. Only the texts that may have to go are shuffled.
     """
-    winners = _classes(docs, likeness).where("id = component").select(*_DOCUMENT)
-    rows = packed(docs, id=F.col("doc_id"), text_hash=F.xxhash64("text"))
+    classes = _classes(docs, likeness)
+    winners = classes.where("id = component").select(*_DOCUMENT)
+    rows = packed(docs, id=F.col("doc_id"), text_hash=F.xxhash64("text")).where("id is not null")
+    repeated = rows.groupBy("id").count().where("count > 1").select("id")
+    contested = stage(classes.where("id != component").select("id").union(repeated))
+    doubtful, clear = sift(rows, contested, ["id"])
     copy = F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy("id"))
-    kept = rows.join(winners, _DOCUMENT, "semi").withColumn("copy", copy).where("copy = 1")
-    return unpacked(kept).union(docs.where("doc_id is null"))
+    kept = doubtful.join(winners, _DOCUMENT, "semi").withColumn("copy", copy).where("copy = 1")
+    return unpacked(clear).union(unpacked(kept)).union(docs.where("doc_id is null"))
 
 
 def _parity_bitmap(shingles: np.ndarray, n_words: int) -> np.ndarray:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from hourahead.llm.frames import join_back, packed, stage, unpacked, workspace
 from hourahead.llm.suffix_tree import SuffixTree
 from hourahead.llm.words import gram_hashes, per_row, utf8, word_hashes
+from hourahead.operators.sieve import sift
 
 _DOCUMENT = ["id", "text_hash"]
 
@@ -61,8 +62,10 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     """
     rows = packed(docs, id=F.col("doc_id"), text_hash=F.hash("text"))
     texts = rows.where("id is not null").select(*_DOCUMENT, utf8(F.col("row.text")).alias("text"))
-    marked = rows.join(_repeated_spans(texts, search), _DOCUMENT, "left")
-    # Only the texts that lose something are sent to Python.
+    spans = _repeated_spans(texts, search)
+    # Only the texts that may lose something are shuffled, and those that do are sent to Python.
+    doubtful, whole = sift(rows, spans, _DOCUMENT)
+    marked = doubtful.join(spans, _DOCUMENT, "left").unionByName(whole, allowMissingColumns=True)
     losing = F.when(F.col("starts").isNotNull(), utf8(F.col("row.text")))
     fields = "text binary, n_removed long, spans array<struct<start: int, end: int>>"
     cut = marked.withColumn("cut", per_row(_cut, fields, losing, F.col("starts"), F.col("ends")))
@@ -115,7 +118,9 @@ def _shared_suffixes(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         each = F.inline(F.arrays_zip("stem", "digest", "start", "lead", "length"))
         suffixes = stage(lists.select(*_DOCUMENT, each))
         stems = suffixes.groupBy("stem").agg((F.min("id") < F.max("id")).alias("is_shared"))
-        return keep(join_back(suffixes, stems.where("is_shared"), ["stem"], "semi"))
+        shared = stage(stems.where("is_shared").select("stem"))
+        likely, _ = sift(suffixes, shared, ["stem"])
+        return keep(likely.join(shared, "stem", "semi"))
 
 
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -139,9 +144,10 @@ def _leaves(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
     place = F.min(F.struct(*_DOCUMENT, "start")).alias("first")
     firsts = suffixes.groupBy("digest", "stem", "lead", "length").agg(place).select("*", "first.*")
     leaf = F.struct("digest", "stem", "lead", "length", "start")
-    wanted = firsts.groupBy(*_DOCUMENT).agg(F.collect_list(leaf).alias("leaf"))
+    wanted = stage(firsts.groupBy(*_DOCUMENT).agg(F.collect_list(leaf).alias("leaf")))
+    holders, _ = sift(texts, wanted, _DOCUMENT)
     words = per_row(copy_out, "array<binary>", *map(F.col, ("text", "leaf.start", "leaf.length")))
-    copied = texts.join(wanted, _DOCUMENT).dropDuplicates(_DOCUMENT).withColumn("words", words)
+    copied = holders.join(wanted, _DOCUMENT).dropDuplicates(_DOCUMENT).withColumn("words", words)
     leaves = copied.select(F.col("id").alias("holder"), F.inline(F.arrays_zip("leaf", "words")))
     return leaves.select("leaf.digest", "leaf.stem", "leaf.lead", "holder", "words")
 

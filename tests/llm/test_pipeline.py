@@ -5,8 +5,10 @@ from hashlib import sha256
 import pytest
 
 import corpus_pipeline
+from hourahead.session import materialize
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import documents, prose, with_clashes
+from tests.plans import n_shuffled, no_automatic_broadcasts, written_frames
 
 PASSAGE = prose("passage", 60)
 TEXTS = {
@@ -55,3 +57,23 @@ def test_run_reads_the_folder_and_returns_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert result and {row.doc_id for row in result} <= {1, 4, *range(10, 20)}
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in result)
+
+
+def test_the_quality_filter_stages_no_text_and_judges_rows_of_one_id_apart(spark):
+    good = [(doc_id, prose(0, 100), None, "src1", 1) for doc_id in (1, 1, None)]
+    bad = [(doc_id, "too short", None, "src1", 1) for doc_id in (1, None)]
+    with written_frames() as frames:
+        kept = corpus_pipeline.filter_by_quality(spark, documents(spark, good + bad), "")
+    assert_rows(kept, good)
+    assert not any("text:" in rows.schema.simpleString() for rows in frames)
+
+
+@pytest.mark.parametrize(
+    "apply_stage", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages]
+)
+def test_texts_that_stay_as_they_are_pass_without_a_shuffle(spark, apply_stage):
+    rows = [(n, prose(n % 60, 80), "en", "src1", 1) for n in range(62)]
+    with no_automatic_broadcasts():
+        left = apply_stage(spark, materialize(documents(spark, rows)), "")
+        assert n_shuffled(left, "text") < 10
+    assert_rows(left, rows[:60])

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -40,3 +40,32 @@ def scans_of(folder: str, frames: list[DataFrame]) -> list[list[str]]:
 
     plans = (rows._jdf.queryExecution().optimizedPlan() for rows in frames)
     return [scan for plan in plans for scan in walk(plan, [])]
+
+
+@contextmanager
+def no_automatic_broadcasts() -> Iterator[None]:
+    """Join as Spark does when both sides are large."""
+    conf, setting = SparkSession.active().conf, "spark.sql.autoBroadcastJoinThreshold"
+    own = conf.get(setting)
+    conf.set(setting, -1)
+    try:
+        yield
+    finally:
+        conf.set(setting, own)
+
+
+def n_shuffled(rows: DataFrame, column: str) -> int:
+    """How many rows that hold ``column``, nested or not, are shuffled to compute ``rows``."""
+
+    def under(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return under(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return under(node.plan())
+        counts = name == "Exchange" and re.search(rf"\b{column}:", node.schema().catalogString())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return own + sum(under(children.apply(place)) for place in range(children.size()))
+
+    rows.collect()
+    return under(rows._jdf.queryExecution().executedPlan())
