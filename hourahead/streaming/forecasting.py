@@ -47,9 +47,13 @@ def start_next_hour_forecasts(
         store[SCALERS].compact()
 
     def handle(batch: DataFrame) -> None:
-        own_series = series_filter(batch)
-        earlier = state.read(own_series).select("series_id", F.inline("readings"))
-        stretch = overlay(earlier, batch.select(*earlier.columns), READINGS.key)
+        # Each use of a batch would otherwise read all its columns from the source again.
+        batch = materialize(batch)
+        starts = materialize(batch.groupBy("series_id").agg(F.min("ts").alias("start")))
+        own_series = series_filter(starts)
+        earlier = materialize(state.read(own_series).select("series_id", F.inline("readings")))
+        is_new = earlier.join(starts, "series_id").where("ts >= start").isEmpty()
+        stretch = earlier.unionByName(batch) if is_new else overlay(earlier, batch, READINGS.key)
 
         scalers = _scalers_of(own_series, store, model)
         rows = forecasts.forecast_after_each(stretch, scalers, model.forecaster)
