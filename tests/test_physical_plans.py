@@ -106,3 +106,12 @@ def test_a_cycle_fits_scalers_once(spark, odd_dir):
         forecasting.hourly_forecast_cycle(spark, odd_dir)
     fits = [rows for rows in frames if "fitted_at" in rows.columns]
     assert len(scans_of("readings.parquet", fits)) == 1
+
+
+def test_a_rewrite_sorts_by_columns_and_computes_nothing_in_its_comparisons(store):
+    with written_frames() as frames:
+        store[READINGS].rewrite(frame(READINGS, hourly(1, wave(50))))
+    (order,) = re.findall(r"Sort \[(.*?)\]", final_plan(*frames))
+    assert "(" not in order
+    on_disk = store.spark.read.parquet(*store[READINGS].read().inputFiles())
+    assert on_disk.columns == list(READINGS.types)
