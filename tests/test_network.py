@@ -78,6 +78,18 @@ def test_a_batch_makes_no_arrays_step_by_step_and_leaves_no_trace_in_the_next(mo
     assert arrays_in_a_batch(24) == arrays_in_a_batch(4)
 
 
+@pytest.mark.parametrize(("n_layers", "hidden"), [(1, 16), (2, 16), (1, 50), (2, 50), (3, 1)])
+@pytest.mark.parametrize("lengths", [(64, 65, 100, 131, 70, 96, 79), (40, 33), (0, 5, 40)])
+def test_shards_that_run_in_step_end_exactly_as_they_do_alone(n_layers, hidden, lengths):
+    run = Progress(Recipe(n_layers, hidden, lr=0.01))
+    run.advance(run.fit(WINDOWS[:40], WINDOWS[:40, 0])[0], n_shards=3)
+    shards = {k: (WINDOWS[k : k + n], WINDOWS[k : k + n, -1]) for k, n in enumerate(lengths)}
+    for shard, (state, losses) in zip(shards, run.fit_in_step(shards), strict=True):
+        state_alone, losses_alone = run.fit(*shards[shard], shard)
+        assert np.array_equal(state, state_alone) and losses == losses_alone
+        assert state[-1] == 2 + len(losses) == 2 + math.ceil(lengths[shard] / 32)
+
+
 def test_the_first_step_of_adam_moves_weights_by_the_learning_rate():
     run = Progress(Recipe(num_layers=1, hidden_size=4, dropout=0.0, lr=0.01))
     before = run.network.weights
