@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 from tokenizers import Regex, pre_tokenizers
 
-from hourahead.llm.frames import packed, unpacked
+from hourahead.llm.frames import limit_text_batches, packed, unpacked
 from hourahead.llm.merging import LETTER, NUMBER, OTHER, SPACE, Encoder
 from hourahead.llm.words import per_row, utf8
 
@@ -129,6 +129,7 @@ def _from_ids(
     rows: DataFrame, vocabulary: Vocabulary, text: str, finish: Callable, result_type: str
 ) -> Column:
     """What ``finish`` makes of each text's ids and the vocabulary's tokens."""
+    limit_text_batches(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(vars(vocabulary))
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourahead.llm.components import connected_components
-from hourahead.llm.frames import join_back, packed, stage, unpacked, workspace
+from hourahead.llm.frames import join_back, limit_text_batches, packed, stage, unpacked, workspace
 from hourahead.llm.words import (
     distinct,
     gram_hashes,
@@ -141,6 +141,7 @@ def _parity_bitmap(shingles: np.ndarray, n_words: int) -> np.ndarray:
 
 
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
+    limit_text_batches(docs.sparkSession)
     texts = docs.where("doc_id is not null").select(
         F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), "text"
     )

@@ -101,7 +101,8 @@ def _encoded(texts: DataFrame, tokenising: Tokenising, packing: Packing) -> Data
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(Tokenising(**shared.value))
-        for rows in _slices(batches, "text", TEXT_BYTES):
+        # A word is encoded once per slice, so a session's small batches would repeat that work.
+        for rows in _slices(_joined(batches, TEXT_BYTES // 2), "text", TEXT_BYTES):
             ids = encoder.encode(_decoded(rows["text"]))
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
             pa.default_memory_pool().release_unused()
@@ -164,6 +165,17 @@ def _cut(placed: DataFrame, id_type: np.dtype, size: int) -> DataFrame:
     return wanted.mapInArrow(cut_into_pieces, layout)
 
 
+def _joined(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``n_bytes``, but for the last."""
+    for first in batches:
+        rows, size = [first], first.nbytes
+        while size < n_bytes and (batch := next(batches, None)) is not None:
+            rows.append(batch)
+            size += batch.nbytes
+        rows = pa.Table.from_batches(rows).combine_chunks().to_batches()
+        yield from rows
+
+
 def _slices(
     batches: Iterator[pa.RecordBatch], column: str, n_bytes: int, row_bytes: int = 0
 ) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourahead.llm.frames import join_back, packed, stage, unpacked, workspace
+from hourahead.llm.frames import join_back, limit_text_batches, packed, stage, unpacked, workspace
 from hourahead.llm.suffix_tree import SuffixTree
 from hourahead.llm.words import gram_hashes, per_row, utf8, word_hashes
 from hourahead.operators.sieve import sift
@@ -60,15 +60,18 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     each cut, but not because of each other. A row without one neither loses words nor takes any
     from others. An empty table gives an empty result.
     """
+    limit_text_batches(docs.sparkSession)
     rows = packed(docs, id=F.col("doc_id"), text_hash=F.hash("text"))
     texts = rows.where("id is not null").select(*_DOCUMENT, utf8(F.col("row.text")).alias("text"))
     spans = _repeated_spans(texts, search)
     # Only the texts that may lose something are shuffled, and those that do are sent to Python.
     doubtful, whole = sift(rows, spans, _DOCUMENT)
-    marked = doubtful.join(spans, _DOCUMENT, "left").unionByName(whole, allowMissingColumns=True)
     losing = F.when(F.col("starts").isNotNull(), utf8(F.col("row.text")))
-    fields = "text binary, n_removed long, spans array<struct<start: int, end: int>>"
-    cut = marked.withColumn("cut", per_row(_cut, fields, losing, F.col("starts"), F.col("ends")))
+    layout = "struct<text: binary, n_removed: long, spans: array<struct<start: int, end: int>>>"
+    shortened = per_row(_cut, layout, losing, F.col("starts"), F.col("ends"), once=True)
+    untouched = F.struct(F.lit(None), F.lit(0), F.array()).cast(layout)
+    cut = doubtful.join(spans, _DOCUMENT, "left").select("row", shortened.alias("cut"))
+    cut = cut.union(whole.select("row", untouched))
     text = F.coalesce(F.col("cut.text").cast("string"), "row.text")
     cut = cut.withColumn("row", F.col("row").withField("text", text))
     return unpacked(cut, n_removed=F.col("cut.n_removed"), removed_spans=F.col("cut.spans"))

@@ -56,8 +56,12 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
-def per_row(function: Callable, result_type: str, *arguments: Column) -> Column:
-    """``function`` of each row's ``arguments``, which reach Python in Arrow batches."""
+def per_row(function: Callable, result_type: str, *arguments: Column, once: bool = False) -> Column:
+    """``function`` of each row's ``arguments``, which reach Python in Arrow batches.
+
+    Spark copies the call into any later filter on its result, and each copy takes a Python worker
+    of its own in every task. With ``once`` no filter is moved below the call, so none copies it.
+    """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -69,4 +73,5 @@ def per_row(function: Callable, result_type: str, *arguments: Column) -> Column:
 
     apply.__name__ = function.__name__
     fields = [argument.alias(f"argument{n}") for n, argument in enumerate(arguments)]
-    return F.arrow_udf(apply, spark_type)(F.struct(*fields))
+    call = F.arrow_udf(apply, spark_type)
+    return (call.asNondeterministic() if once else call)(F.struct(*fields))

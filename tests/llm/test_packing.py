@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from hourahead.llm import queries, recipes, tokenising
 from hourahead.llm.curve import hilbert_keys
-from hourahead.llm.packing import Packing, pack, sequences
+from hourahead.llm.packing import Packing, _joined, pack, sequences
 from hourahead.llm.tokenising import TextEncoder, Tokenising
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, prose, random_words, sample_dir, sample_rows, with_clashes
@@ -134,3 +134,11 @@ def test_empty_table_and_bad_settings(spark):
     assert sequences(pack(documents(spark, []), WORDS), pad_id=0).collect() == []
     with pytest.raises(ValueError, match="positive length"):
         Packing(sequence_length=0)
+
+
+def test_small_batches_are_joined_in_order_and_large_ones_pass_as_they_are():
+    edges = [0, 4, 8, 8, 12, 40, 43]
+    batches = (pa.record_batch({"n": np.arange(*ends)}) for ends in pairwise(edges))
+    joined = [batch["n"].to_pylist() for batch in _joined(batches, 80)]
+    assert joined == [[*range(12)], [*range(12, 40)], [*range(40, 43)]]
+    assert [*_joined(iter([]), 80)] == []

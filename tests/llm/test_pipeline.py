@@ -2,14 +2,22 @@
 
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from hourahead.session import materialize
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpora import documents, prose, with_clashes
+from tests.llm.corpora import documents, plan_of, prose, with_clashes
 from tests.plans import n_shuffled, no_automatic_broadcasts, written_frames
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+PYTHON_STAGES = [
+    corpus_pipeline.drop_near_duplicates,
+    corpus_pipeline.cut_repeated_passages,
+    corpus_pipeline.tokenise,
+]
+
 PASSAGE = prose("passage", 60)
 TEXTS = {
     1: f"{prose(1, 100)} {PASSAGE}",
@@ -77,3 +85,33 @@ def test_texts_that_stay_as_they_are_pass_without_a_shuffle(spark, apply_stage):
         left = apply_stage(spark, materialize(documents(spark, rows)), "")
         assert n_shuffled(left, "text") < 10
     assert_rows(left, rows[:60])
+
+
+def test_passages_are_cut_by_one_python_step_although_the_result_is_filtered(spark):
+    docs = documents(spark, [(n, TEXTS[n]) for n in (1, 4, 5)])
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert plan_of(left).count("ArrowEvalPython") == 1
+    assert_rows(left.select("doc_id", "text"), [(1, TEXTS[1]), (4, prose(4, 100))])
+
+
+@pytest.mark.parametrize("apply_stage", PYTHON_STAGES)
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, apply_stage):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"n_rows": [len(batch)], "n_bytes": [batch.nbytes]})
+
+    session = spark.newSession()
+    apply_stage(session, documents(session, []), "")
+    texts = session.range(0, 100, 1, 1).selectExpr("repeat('word ', 20000 + int(id)) as text")
+    batches = texts.mapInArrow(sizes, "n_rows long, n_bytes long").collect()
+    assert sum(batch.n_rows for batch in batches) == 100
+    assert max(batch.n_bytes for batch in batches) < 3 << 20
+
+
+def test_the_sessions_own_batch_size_stays_and_longer_texts_are_encoded_whole(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES, "1000")
+    encoded = corpus_pipeline.tokenise(session, documents(session, ROWS), "")
+    digests = [(n, sha256((text or "").encode()).hexdigest()) for n, text in TEXTS.items()]
+    assert_rows(encoded.select("doc_id", "decoded_sha256"), digests)
+    assert session.conf.get(BATCH_BYTES) == "1000"
